@@ -15,9 +15,12 @@ from hireloom.functions.arrays import to_matrix, to_vectors
 from hireloom.functions.network import Layers, finish
 from hireloom.functions.resumes import has_finite_score, held_skills, required_skills
 from hireloom.operators.lookup import VectorLookup
-from hireloom.runtime import collect_if_small, concurrently
+from hireloom.runtime import concurrently
 from hireloom.schemas import DOUBLE, MODEL_WEIGHTS
 
+# The later layers follow from the network's shape and not from the data, and always travel with the tasks.
+MAX_UNITS = 4096
+
 
 def weights_table(layers: Layers, vocabulary: DataFrame) -> DataFrame:
     """A fitted network and the vocabulary of its inputs as one table of weights."""
@@ -35,9 +38,9 @@ def weights_table(layers: Layers, vocabulary: DataFrame) -> DataFrame:
 
 def _dense_layers(weights: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The matrices after the first layer, and all biases."""
-    listed = collect_if_small(weights.where("kind IN ('unit', 'bias')"))
-    if not listed:
-        raise ValueError("The model's dense layers are missing or too large to broadcast.")
+    listed = weights.where("kind IN ('unit', 'bias')").limit(MAX_UNITS + 1).toArrow()
+    if not 0 < len(listed) <= MAX_UNITS:
+        raise ValueError(f"A match network must have between 1 and {MAX_UNITS} unit and bias rows.")
     rows = {(row["layer"], row["name"]): row["weights"] for row in listed.to_pylist()}
     biases = [np.array(rows[layer, "bias"]) for layer in range(1, max(rows)[0] + 1)]
     matrices = [
