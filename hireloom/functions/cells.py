@@ -11,11 +11,11 @@ _SLACK = 1e-6
 
 def spread_pivots(sample: np.ndarray, wanted: int, iterations: int = 10) -> np.ndarray:
     """Up to ``wanted`` unit vectors at the dense spots of a sample, by spherical k-means."""
-    points = np.unique(unit_rows(sample), axis=0)
+    points = unit_rows(np.array(list({vector.tobytes(): vector for vector in sample}.values())))
     pivots = np.random.default_rng(0).permutation(points)[:wanted]
     for _ in range(iterations):
-        sums = np.zeros_like(pivots)
-        np.add.at(sums, nearest_pivot(points, pivots), points)
+        nearest = nearest_pivot(points, pivots)
+        sums = np.column_stack([np.bincount(nearest, values, len(pivots)) for values in points.T])
         pivots = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), pivots)
     return pivots
 

@@ -1,23 +1,37 @@
-"""Matrix routines that reduce one tile's inner products to what a job keeps of them.
+"""Matrix routines that reduce one tile's scores to what a job keeps of them.
 
-Scores are compared by *level*, their value rounded to six decimals, so that floating-point noise
-does not decide an order.
+A query and an item score the inner product of their vectors plus both offsets. Scores are compared by
+*level*, their value in whole millionths, so that floating-point noise does not decide an order.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from hireloom.functions.arrays import unit_rows
+from hireloom.functions.cells import nearest_pivot, spread_pivots
+
 LEVELS_PER_UNIT = 1e6
 
 # A block of scores of this shape stays in the processor's cache.
 _BLOCK_QUERIES = 1024
 _BLOCK_ITEMS = 256
+# A tile is clustered as finely as leaves each cluster this many items, and this many queries to pay for it.
+_CLUSTER_ITEMS = 768
+_CLUSTER_QUERIES = 32
+_CLUSTER_SAMPLE = 32
 _NOISE = 1e-12
 
 
+class Points(NamedTuple):
+    """The queries or the items of a tile."""
+
+    vectors: np.ndarray
+    offsets: np.ndarray
+
+
 class Pairs(NamedTuple):
     """Query rows, item rows and their scores."""
 
@@ -25,18 +39,26 @@ class Pairs(NamedTuple):
     items: np.ndarray
     scores: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Pairs":
+        """The pairs picked by a mask or by positions."""
+        return Pairs(*(column[chosen] for column in self))
+
+    def places(self) -> np.ndarray:
+        """Each pair's place, from 0, among those of its query. The pairs must be sorted by query."""
+        return np.arange(len(self.queries)) - np.searchsorted(self.queries, self.queries)
+
 
 class Block(NamedTuple):
-    """The scores of some query rows against a run of item rows."""
+    """The matrix of scores between some query rows and some item rows."""
 
     queries: np.ndarray
-    items: slice
+    items: np.ndarray
     scores: np.ndarray
 
     def pairs(self, chosen: np.ndarray) -> Pairs:
         """The pairs picked by a mask over ``scores``."""
         rows, columns = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
-        return Pairs(self.queries[rows], self.items.start + columns, self.scores[rows, columns])
+        return Pairs(self.queries[rows], self.items[columns], self.scores[rows, columns])
 
 
 def level(scores: np.ndarray | float) -> np.ndarray:
@@ -44,86 +66,131 @@ def level(scores: np.ndarray | float) -> np.ndarray:
     return np.rint(scores * LEVELS_PER_UNIT)
 
 
-def lowest_score(levels: np.ndarray) -> np.ndarray:
-    """A bound just under every score of the given level."""
-    return (levels - 0.5) / LEVELS_PER_UNIT - _NOISE
+def level_start(scores: np.ndarray | float) -> np.ndarray:
+    """A bound just under every score of the same level."""
+    return (level(scores) - 0.5) / LEVELS_PER_UNIT - _NOISE
+
+
+def _matrices(queries: Points, items: Points) -> tuple[np.ndarray, np.ndarray]:
+    """Matrices whose plain inner products are the scores: two more dimensions carry the offsets."""
+    return (
+        np.column_stack([*queries, np.ones(len(queries.offsets))]),
+        np.column_stack([items.vectors, np.ones(len(items.offsets)), items.offsets]),
+    )
 
 
-def blocks_reaching(
-    queries: np.ndarray, items: np.ndarray, bars: np.ndarray, cuts: np.ndarray | None = None
-) -> Iterator[Block]:
-    """Exact scores, item run by item run, of the queries that may reach their bar in that run.
+def _neighbourhoods(queries: Points, items: Points) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query rows and item rows that between them cover every pair once, likely matches first.
 
-    A single-precision product, which is twice as fast, rules the other queries out. The caller may
-    raise ``bars`` between blocks.
+    The items are clustered, and each query meets its own cluster before any other.
     """
-    cuts = np.arange(0, len(items), _BLOCK_ITEMS) if cuts is None else cuts
-    rough_queries, rough_items = queries.astype(np.float32), items.astype(np.float32)
-    largest = np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()
-    error = largest * (queries.shape[1] + 2) * np.finfo(np.float32).eps
-    for start, stop in pairwise([*cuts, len(items)]):
-        for first in range(0, len(queries), _BLOCK_QUERIES):
-            band = slice(first, first + _BLOCK_QUERIES)
-            best = (rough_items[start:stop] @ rough_queries[band].T).max(axis=0)
-            rows = first + np.flatnonzero(best + error[band] >= bars[band])
+    clusters = min(len(items.offsets) // _CLUSTER_ITEMS, len(queries.offsets) // _CLUSTER_QUERIES)
+    if clusters < 2:
+        yield np.arange(len(queries.offsets)), np.arange(len(items.offsets))
+        return
+    pivots = spread_pivots(items.vectors[:: len(items.offsets) // (clusters * _CLUSTER_SAMPLE)], clusters)
+    homes, cluster_of = nearest_pivot(queries.vectors, pivots), nearest_pivot(items.vectors, pivots)
+    for at_home in (True, False):
+        for cluster in np.unique(cluster_of):
+            yield np.flatnonzero((homes == cluster) == at_home), np.flatnonzero(cluster_of == cluster)
+
+
+def _rings(queries: Points, items: Points) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each neighbourhood's queries, a ring of its items around their mean direction, and the queries' ceilings there.
+
+    An inner product is at most that of the parts along the direction plus that of the lengths off it.
+    """
+    query_squares, item_squares = (np.einsum("ij,ij->i", side.vectors, side.vectors) for side in (queries, items))
+    for rows, members in _neighbourhoods(queries, items):
+        vectors = items.vectors[members]
+        axis = unit_rows(vectors.sum(axis=0, keepdims=True))[0]
+        query_along, item_along = (queries.vectors @ axis)[rows], vectors @ axis
+        query_off = np.sqrt(np.maximum(query_squares[rows] - query_along**2, 0))
+        item_off = np.sqrt(np.maximum(item_squares[members] - item_along**2, 0))
+        for ring in np.array_split(np.argsort(-item_along), math.ceil(len(members) / _BLOCK_ITEMS)):
+            along = np.maximum(query_along * item_along[ring[0]], query_along * item_along[ring[-1]])
+            offsets = queries.offsets[rows] + items.offsets[members[ring]].max()
+            yield rows, members[ring], along + query_off * item_off[ring].max() + offsets
+
+
+def blocks_reaching(queries: Points, items: Points, bars: np.ndarray) -> Iterator[Block]:
+    """Blocks of exact scores that between them hold every pair reaching its query's bar.
+
+    Other pairs are ruled out by the ceilings of the rings, or else in single precision, which is twice
+    as fast. The caller may raise ``bars`` between blocks.
+    """
+    left, right = _matrices(queries, items)
+    rough_left, rough_right = left.astype(np.float32), right.astype(np.float32)
+    largest = np.linalg.norm(rough_left, axis=1) * np.linalg.norm(rough_right, axis=1).max()
+    error = largest * np.float64(left.shape[1] + 2) * np.finfo(np.float32).eps
+    for asking, ring, ceilings in _rings(queries, items):
+        hopeful = asking[ceilings + error[asking] >= bars[asking]]
+        for start in range(0, len(hopeful), _BLOCK_QUERIES):
+            rows = hopeful[start : start + _BLOCK_QUERIES]
+            rows = rows[(rough_right[ring] @ rough_left[rows].T).max(axis=0) + error[rows] >= bars[rows]]
             if len(rows):
-                yield Block(rows, slice(start, stop), queries[rows] @ items[start:stop].T)
+                yield Block(rows, ring, left[rows] @ right[ring].T)
 
 
-def best_pairs(queries: np.ndarray, items: np.ndarray, floors: np.ndarray, k: int, owners: np.ndarray) -> Pairs:
-    """Each query's ``k`` best items that reach its floor, best first; of equals the earlier item wins.
+def best_pairs(queries: Points, items: Points, floors: np.ndarray, k: int, ranks: np.ndarray) -> Pairs:
+    """Each query's ``k`` best items that reach its floor, best first; of equals the lower rank wins.
 
-    Adjacent item rows may be versions of one item, which then counts once with its best score.
-    ``owners`` gives the first row of each row's item.
+    ``ranks`` lie below the number of item rows. Rows of equal rank are versions of one item, which counts
+    once with its best score.
     """
-    bars = lowest_score(level(floors))
-    is_first = owners == np.arange(len(items))
-    found = [Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    unsorted = 0
-    for block in blocks_reaching(queries, items, bars, np.unique(owners[::_BLOCK_ITEMS])):
+
+    def merit(pairs: Pairs) -> np.ndarray:
+        return level(pairs.scores) * len(ranks) - ranks[pairs.items]
+
+    def keep_best(found: list[Pairs]) -> tuple[Pairs, Pairs]:
+        """Each query's list so far, and the last pairs of the lists that are full."""
+        pairs = Pairs(*map(np.concatenate, zip(*found)))
+        identity = pairs.queries * len(ranks) + ranks[pairs.items]
+        order = np.argsort(identity) if is_first.all() else np.lexsort((-pairs.scores, identity))
+        pairs = pairs.take(order[np.diff(identity[order], prepend=-1) != 0])
+        pairs = pairs.take(np.lexsort((-level(pairs.scores), pairs.queries)))
+        places = pairs.places()
+        return pairs.take(places < k), pairs.take(places == k - 1)
+
+    is_first = np.zeros(len(ranks), bool)
+    is_first[np.unique(ranks, return_index=True)[1]] = True
+    bars, worst = level_start(floors), np.full(len(floors), -np.inf)
+    found, unsorted = [Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+    for block in blocks_reaching(queries, items, bars):
         passing = block.scores >= bars[block.queries, None]
-        if np.count_nonzero(passing) > 2 * k * len(block.queries) and np.count_nonzero(is_first[block.items]) >= k:
-            kth = np.partition(block.scores[:, is_first[block.items]], -k, axis=1)[:, [-k]]
-            passing &= block.scores >= lowest_score(level(kth))
-        found.append(block.pairs(passing))
+        distinct = is_first[block.items]
+        if np.count_nonzero(passing) > 2 * k * len(block.queries) and np.count_nonzero(distinct) >= k:
+            kth = np.partition(block.scores[:, distinct], -k, axis=1)[:, -k]
+            bars[block.queries] = np.maximum(bars[block.queries], level_start(kth))
+            passing = block.scores >= bars[block.queries, None]
+        pairs = block.pairs(passing)
+        found.append(pairs.take(merit(pairs) >= worst[pairs.queries]))
         unsorted += len(found[-1].scores)
-        if unsorted >= k * len(queries):
-            best, places = _keep_best(found, k, owners)
-            last = places == k - 1
-            bars[best.queries[last]] = lowest_score(level(best.scores[last]) + 1)
+        if unsorted > k * len(floors):
+            best, last = keep_best(found)
+            bars[last.queries], worst[last.queries] = level_start(last.scores), merit(last)
             found, unsorted = [best], 0
-    return _keep_best(found, k, owners)[0]
-
-
-def _keep_best(found: list[Pairs], k: int, owners: np.ndarray) -> tuple[Pairs, np.ndarray]:
-    """The ``k`` best distinct items of each query, and the place of each in its query's list."""
-    queries, items, scores = (np.concatenate(column) for column in zip(*found))
-    pair = queries * len(owners) + owners[items]
-    order = np.lexsort((-scores, pair))
-    order = order[np.diff(pair[order], prepend=-1) != 0]
-    order = order[np.lexsort((-level(scores[order]), queries[order]))]
-    places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
-    order = order[places < k]
-    return Pairs(queries[order], items[order], scores[order]), places[places < k]
+    return keep_best(found)[0]
 
 
 def bucket_counts(
-    queries: np.ndarray, query_copies: np.ndarray, items: np.ndarray, item_copies: np.ndarray, per_unit: int
+    queries: Points, query_copies: np.ndarray, items: Points, item_copies: np.ndarray, per_unit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The score buckets of width 1 / ``per_unit`` that occur, and their numbers of pairs, copies included.
 
     Blocks whose rows all have the same number of copies count faster, so pass rows sorted by it.
     """
-    shift = int(np.linalg.norm(queries, axis=1).max() * np.linalg.norm(items, axis=1).max() * per_unit) + 2
-    # One more dimension rounds each score and moves it above zero, where truncation is the floor.
-    lift = np.full(len(queries), shift + per_unit * 0.5 / LEVELS_PER_UNIT)
-    queries, items = np.column_stack([queries * per_unit, lift]), np.column_stack([items, np.ones(len(items))])
+    left, right = _matrices(queries, items)
+    shift = int(np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max() * per_unit) + 2
+    # The offset also rounds each score and lifts it above zero, where truncation gives the floor.
+    left[:, -2] += shift / per_unit + 0.5 / LEVELS_PER_UNIT
+    left *= per_unit
     counts = np.zeros(2 * shift + 1, np.int64)
-    for first in range(0, len(queries), _BLOCK_QUERIES):
+    for first in range(0, len(left), _BLOCK_QUERIES):
         band = slice(first, first + _BLOCK_QUERIES)
-        for start in range(0, len(items), _BLOCK_ITEMS):
+        for start in range(0, len(right), _BLOCK_ITEMS):
             run = slice(start, start + _BLOCK_ITEMS)
-            buckets = (queries[band] @ items[run].T).astype(np.intp).ravel()
+            buckets = (left[band] @ right[run].T).astype(np.intp).ravel()
             if np.ptp(query_copies[band]) or np.ptp(item_copies[run]):
                 np.add.at(counts, buckets, np.outer(query_copies[band], item_copies[run]).ravel())
             else:

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from hireloom.functions.arrays import to_matrix, unit_rows
 from hireloom.functions.evaluation import once
 from hireloom.functions.resumes import known_score, skills_text
-from hireloom.functions.scoring import blocks_reaching, bucket_counts, level, lowest_score
+from hireloom.functions.scoring import blocks_reaching, bucket_counts, level, level_start
 from hireloom.functions.text import digest, words
 from hireloom.functions.vectors import cosine, inverse_length
 from hireloom.operators.encoders import TextEncoder
 from hireloom.operators.overlap import PositionWords
 from hireloom.operators.ranking import top_per_group
-from hireloom.operators.search import SearchTuning, VectorIndex, best_first, scaled_vectors, score_matrices
+from hireloom.operators.search import SearchTuning, VectorIndex, best_first, points
 from hireloom.operators.tiles import salted, tile_all
 from hireloom.runtime import Counted, concurrently
 from hireloom.schemas import RANKED_MATCH
@@ -209,18 +209,17 @@ class Matcher:
         """Every pair whose rounded score reaches ``at_least``, with the three similarities behind it."""
 
         def explain(queries: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
-            descriptions = scaled_vectors(items["vector"], items["scale"])
+            offered = points(items)
             objectives, skills = (unit_rows(to_matrix(queries[name])) for name in kept[:2])
-            bars = lowest_score(level(at_least)).repeat(len(queries))
-            for block in blocks_reaching(*score_matrices(queries, items), bars):
+            for block in blocks_reaching(points(queries), offered, level_start(at_least).repeat(len(queries))):
                 chosen = level(block.scores) >= level(at_least)
-                pairs = block.pairs(chosen)
+                pairs, descriptions = block.pairs(chosen), offered.vectors[block.items]
                 yield pa.table(
                     {
                         "candidate_id": queries["candidate_id"].take(pairs.queries),
                         "id": items["id"].take(pairs.items),
-                        "description_match": (objectives[block.queries] @ descriptions[block.items].T)[chosen],
-                        "skills_match": (skills[block.queries] @ descriptions[block.items].T)[chosen],
+                        "description_match": (objectives[block.queries] @ descriptions.T)[chosen],
+                        "skills_match": (skills[block.queries] @ descriptions.T)[chosen],
                         "responsibilities_match": queries["responsibilities_match"].take(pairs.queries),
                         "match_score": pairs.scores,
                     }
@@ -243,9 +242,8 @@ class Matcher:
 
         def count(queries: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
             queries, items = queries.sort_by("count"), items.sort_by("count")
-            query_matrix, item_matrix = score_matrices(queries, items)
             buckets, pairs = bucket_counts(
-                query_matrix, queries["count"].to_numpy(), item_matrix, items["count"].to_numpy(), buckets_per_unit
+                points(queries), queries["count"].to_numpy(), points(items), items["count"].to_numpy(), buckets_per_unit
             )
             yield pa.table({"bucket": pa.array(buckets, pa.int32()), "pairs": pairs})
 
@@ -262,7 +260,9 @@ class Matcher:
 
     def _contenders(self, items: DataFrame, alike: Sequence[str], ties: Sequence[str]) -> DataFrame:
         """Of items that always score the same, the first list's worth; no later one can be listed."""
-        return top_per_group(items, alike, [F.asc_nulls_last(name) for name in ties], self.list_length).drop("rank")
+        # A leading hash spares the sort from comparing long texts that start alike.
+        hashed, order = items.withColumn("text_hash", F.xxhash64(*alike)), [*map(F.asc_nulls_last, ties)]
+        return top_per_group(hashed, ["text_hash", *alike], order, self.list_length).drop("text_hash", "rank")
 
     def _posting_vectors(self, postings: DataFrame) -> DataFrame:
         embedded = self.encoder.embed(postings, {"vector": "description"}).drop("description")

@@ -22,12 +22,12 @@ from pyspark.sql.types import StructType
 
 from hireloom.functions.arrays import to_matrix
 from hireloom.functions.cells import Cells, nearest_pivot, spread_pivots
-from hireloom.functions.scoring import LEVELS_PER_UNIT, Pairs, best_pairs, level, lowest_score
+from hireloom.functions.scoring import LEVELS_PER_UNIT, Pairs, Points, best_pairs, level_start
 from hireloom.operators.numbering import uniform_draw
 from hireloom.operators.ranking import top_per_group
 from hireloom.operators.tiles import MATRIX_SIDES, Sides, Tiles, salted, tile_all, tile_cells
 from hireloom.runtime import Counted, materialize
-from hireloom.schemas import DOUBLE
+from hireloom.schemas import DOUBLE, INT, struct_of
 
 MAX_CELLS = 2048
 _SAMPLE_PER_CELL = 64
@@ -42,8 +42,8 @@ Router = Callable[[Cells, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 class SearchTuning:
     """When dividing the items pays for its extra passes, and how large tiles get. Results do not depend on it."""
 
-    prune_from_pairs: int = 3_000_000_000
-    prune_from_items: int = 16_384
+    prune_from_pairs: int = 5_000_000_000
+    prune_from_items: int = 400_000
     sides: Sides = MATRIX_SIDES
 
 
@@ -52,13 +52,9 @@ def scaled_vectors(vector: pa.Array | pa.ChunkedArray, scale: pa.Array | pa.Chun
     return to_matrix(vector) * np.asarray(scale)[:, None]
 
 
-def score_matrices(queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Matrices whose plain inner products are the scores: two more dimensions carry the offsets."""
-    query_vectors, item_vectors = (scaled_vectors(rows["vector"], rows["scale"]) for rows in (queries, items))
-    return (
-        np.column_stack([query_vectors, queries["offset"], np.ones(len(queries))]),
-        np.column_stack([item_vectors, np.ones(len(items)), items["offset"]]),
-    )
+def points(rows: pa.Table) -> Points:
+    """The vectors and offsets of one side of a tile."""
+    return Points(scaled_vectors(rows["vector"], rows["scale"]), np.asarray(rows["offset"]))
 
 
 def best_first(score: str, ties: Sequence[str]) -> list[Column]:
@@ -81,11 +77,11 @@ def _best_in_tile(
 ) -> tuple[pa.Table, Pairs]:
     """A tile's items in tie order, and each query's best of them."""
     items = items.sort_by([(name, "ascending") for name in ties])
-    owners = np.arange(len(items))
+    ranks = np.arange(len(items))
     if versioned:
-        owners = pc.rank(items[ties[0]], tiebreaker="min").to_numpy().astype(int) - 1
+        ranks = pc.rank(items[ties[0]], tiebreaker="min").to_numpy().astype(int) - 1
     floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(queries), -np.inf)
-    return items, best_pairs(*score_matrices(queries, items), floors, k, owners)
+    return items, best_pairs(points(queries), points(items), floors, k, ranks)
 
 
 class VectorIndex:
@@ -106,9 +102,10 @@ class VectorIndex:
 
     def top_k(self, queries: Counted, k: int) -> DataFrame:
         """Each query's exact ``k`` best items, with ``score`` and ``rank``."""
-        if not self._worth_pruning(queries):
-            return self._ranked(tile_all(queries, self.items, self._tuning.sides), k, self._versioned)
-        return self._ranked(self._within_reach(self._with_floors(queries.frame, k)), k, self._versioned)
+        if self._worth_pruning(queries):
+            return self._ranked(self._within_reach(self._with_floors(queries.frame, k)), k)
+        tiles = tile_all(queries, self.items, self._tuning.sides)
+        return self._best_per_tile(tiles, k) if tiles.left_whole else self._ranked(tiles, k)
 
     def top_k_sharing(self, queries: Counted, keys: str, k: int) -> DataFrame:
         """Each query's exact ``k`` best among the items that share an element of the array column ``keys``."""
@@ -125,7 +122,7 @@ class VectorIndex:
             return self.top_k(queries, k)
         visits = self._visits_needed(queries, k, recall)
         routed = self._route(queries.frame, lambda cells, vectors, *_: cells.nearest(vectors, visits, k))
-        return self._ranked(tile_cells(routed, self._divided[0], self._tuning.sides), k, self._versioned)
+        return self._ranked(tile_cells(routed, self._divided[0], self._tuning.sides), k)
 
     def tiles_reaching(self, queries: Counted, score: float) -> Tiles:
         """Tiles that between them hold every pair scoring at least ``score``, each exactly once."""
@@ -140,7 +137,7 @@ class VectorIndex:
     @cached_property
     def _divided(self) -> tuple[DataFrame, Cells]:
         """The items with their ``cell``, and a summary of at most ``MAX_CELLS`` cells."""
-        wanted = min(math.isqrt(self.items.rows) // 8 + 2, MAX_CELLS)
+        wanted = min(math.isqrt(self.items.rows) // 16 + 4, MAX_CELLS)
         sample = _sample(self.items, wanted * _SAMPLE_PER_CELL).select("vector", "scale").toArrow()
         if not len(sample):
             sample = self.items.frame.select("vector", "scale").limit(1).toArrow()
@@ -190,39 +187,39 @@ class VectorIndex:
 
     def _within_reach(self, queries: DataFrame) -> Tiles:
         def reachable(cells: Cells, vectors: np.ndarray, offsets: np.ndarray, floors: np.ndarray) -> np.ndarray:
-            return cells.ceilings(vectors, offsets) >= lowest_score(level(floors))[:, None]
+            return cells.ceilings(vectors, offsets) >= level_start(floors)[:, None]
 
         return tile_cells(self._route(queries, reachable), self._divided[0], self._tuning.sides)
 
-    def _ranked(self, tiles: Tiles, k: int, may_repeat: bool) -> DataFrame:
-        """Take each tile's ``k`` best per query and merge them; ``may_repeat`` if two tiles can find one item."""
+    def _best_per_tile(self, tiles: Tiles, k: int) -> DataFrame:
+        """Each tile's ``k`` best items per query, with their ``score`` and their ``rank`` in that tile."""
         ties, versioned = self._ties, self._versioned
-        query_columns, item_columns = _carried(tiles.left.columns), _carried(tiles.right.columns)
+        query_fields, item_fields = (side.drop(*_SEARCH_COLUMNS).schema for side in (tiles.left, tiles.right))
 
         def keep_best(queries: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
             items, best = _best_in_tile(queries, items, k, ties, versioned)
             yield pa.table(
-                {name: queries[name].take(best.queries) for name in query_columns}
-                | {name: items[name].take(best.items) for name in item_columns}
-                | {"score": best.scores}
+                {name: queries[name].take(best.queries) for name in query_fields.names}
+                | {name: items[name].take(best.items) for name in item_fields.names}
+                | {"score": best.scores, "rank": pa.array(best.places() + 1, pa.int32())}
             )
 
-        fields = [*map(tiles.left.schema.__getitem__, query_columns), *map(tiles.right.schema.__getitem__, item_columns)]
-        found = tiles.apply(keep_best, StructType(fields).add("score", DOUBLE))
-        if may_repeat:
-            found = (
-                found.repartition(*query_columns)
-                .groupBy(*query_columns, *item_columns)
-                .agg(F.max("score").alias("score"))
-            )
-        return top_per_group(found, query_columns, best_first("score", ties), k)
+        return tiles.apply(keep_best, StructType([*query_fields, *item_fields, *struct_of(score=DOUBLE, rank=INT)]))
+
+    def _ranked(self, tiles: Tiles, k: int, may_repeat: bool = False) -> DataFrame:
+        """The ``k`` best per query over all its tiles; ``may_repeat`` if two tiles can hold the same pair."""
+        query_columns, item_columns = _carried(tiles.left.columns), _carried(tiles.right.columns)
+        found = self._best_per_tile(tiles, k).drop("rank").repartition(*query_columns)
+        if may_repeat or self._versioned:
+            found = found.groupBy(*query_columns, *item_columns).agg(F.max("score").alias("score"))
+        return top_per_group(found, query_columns, best_first("score", self._ties), k)
 
     def _visits_needed(self, queries: Counted, k: int, recall: float) -> int:
         items, cells = self._divided
         sample = salted(_sample(queries, _CALIBRATION_QUERIES))
         numbered = Counted(sample.frame.selectExpr("salt AS query", "salt", "vector", "scale", "offset"), sample.rows)
         marked = Counted(items.withColumnRenamed("cell", "found_in"), self.items.rows)
-        exact = self._ranked(tile_all(numbered, marked, self._tuning.sides), k, self._versioned)
+        exact = self._ranked(tile_all(numbered, marked, self._tuning.sides), k)
         found = exact.select("query", "found_in").join(F.broadcast(numbered.frame), "query").toArrow()
         vectors = scaled_vectors(found["vector"], found["scale"])
         places = cells.places(vectors)[np.arange(len(found)), np.searchsorted(cells.numbers, found["found_in"])]

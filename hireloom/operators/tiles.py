@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireloom.runtime import Counted, broadcast_if_small, materialize_counted, materialize_measured
+from hireloom.runtime import Counted, is_small, materialize_counted, materialize_measured
 
 TileKernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
@@ -28,10 +29,11 @@ class Sides(NamedTuple):
     largest: int
 
 
-MATRIX_SIDES = Sides(4096, 32768)
+MATRIX_SIDES = Sides(3072, 49152)
 JOIN_SIDES = Sides(1024, 8192)
 
 _TILES_PER_CORE = 4
+_WIDENING = 3
 _MAX_TASKS = 200_000
 _MAX_COPIES_IN_PLACE = 16
 _PLACE = ("cell", "tile")
@@ -44,11 +46,12 @@ def salted(frame: DataFrame) -> Counted:
 
 @dataclass(frozen=True)
 class Tiles:
-    """Two tables whose rows have been copied to the tiles they belong in."""
+    """Two tables whose rows have been copied to their tiles; ``left_whole`` if no cell splits its right rows."""
 
     left: DataFrame
     right: DataFrame
     tasks: int
+    left_whole: bool
 
     def join(self) -> DataFrame:
         """The equi-join of both tables on their ``cell``."""
@@ -60,16 +63,15 @@ class Tiles:
 
         def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(batches)
-            left, right = (rows[side].drop_null() for side in ("left", "right"))
+            left, right = _own_rows(rows, "left"), _own_rows(rows, "right")
             if len(left) and len(right):
-                for result in kernel(pa.Table.from_struct_array(left), pa.Table.from_struct_array(right)):
+                for result in kernel(left, right):
                     yield from result.to_batches()
 
         # Tiles are small in bytes but heavy in work, so they are dealt out to tasks in turn.
         task = F.expr(f"int(pmod(hash(cell) + tile, {self.tasks}))")
         return (
-            _packed(self.left, "left")
-            .unionByName(_packed(self.right, "right"), allowMissingColumns=True)
+            _stacked({"left": self.left, "right": self.right})
             .withColumn("task", task)
             .repartitionById(self.tasks, "task")
             .groupBy("task", *_PLACE)
@@ -79,11 +81,10 @@ class Tiles:
 
 def tile_all(left: Counted, right: Counted, sides: Sides) -> Tiles:
     """Tile two salted tables as a single cell."""
-    cores = left.frame.sparkSession.sparkContext.defaultParallelism
-    side = _side(left.rows * right.rows, cores, sides)
-    down, across = (max(1, math.ceil(table.rows / side)) for table in (left, right))
-    grid = {"cell": F.lit(0), "down": F.lit(down).cast("long"), "across": F.lit(across).cast("long")}
-    return _place(left.frame.withColumns(grid), right.frame.withColumns(grid), down, across, down * across)
+    height, width = _shape(left.frame, left.rows * right.rows, right.rows, sides)
+    down, across = max(math.ceil(left.rows / height), 1), max(math.ceil(right.rows / width), 1)
+    grid = ("*", "0 AS cell", f"{down}L AS down", f"{across}L AS across")
+    return _place(left.frame.selectExpr(*grid), right.frame.selectExpr(*grid), down, across, down * across)
 
 
 def tile_cells(left: DataFrame, right: DataFrame, sides: Sides, *, one_band: bool = False) -> Tiles:
@@ -97,44 +98,75 @@ def tile_cells(left: DataFrame, right: DataFrame, sides: Sides, *, one_band: boo
         .groupBy("cell")
         .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
         .where("left_rows > 0 AND right_rows > 0"),
+        cells=F.expr("count(1)"),
+        octets=F.expr("coalesce(sum(octet_length(string(cell))), 0)"),
         pairs=F.expr("coalesce(sum(double(left_rows) * right_rows), 0)"),
         rows=F.expr("coalesce(sum(left_rows + right_rows), 0)"),
         most_left=F.expr("coalesce(max(left_rows), 0)"),
         most_right=F.expr("coalesce(max(right_rows), 0)"),
     )
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    side = _side(total["pairs"], cores, sides)
-    grid = broadcast_if_small(
-        sizes.selectExpr("cell", f"ceil(left_rows / {side}) AS down", f"ceil(right_rows / {side}) AS across")
-    )
+    height, width = _shape(left, total["pairs"], total["most_right"], sides)
+    grid = sizes.selectExpr("cell", f"ceil(left_rows / {height}) AS down", f"ceil(right_rows / {width}) AS across")
+    if is_small(total["cells"], total["octets"]):
+        grid = F.broadcast(grid)
     left, right = left.join(grid, "cell"), right.join(grid, "cell")
+    down, across = math.ceil(total["most_left"] / height), math.ceil(total["most_right"] / width)
+    pairs = total["pairs"]
     if one_band:
         left = left.withColumn("across", F.lit(1))
         right = right.where("pmod(salt, across) = 0").withColumn("across", F.lit(1))
-    by_rows = total["rows"] / (2 * sides.largest)
-    by_work = min(total["pairs"] / side**2, total["rows"] / side) if one_band else total["pairs"] / side**2
-    tasks = math.ceil(max(by_rows, by_work, min(cores, total["rows"] / sides.smallest), 1))
-    return _place(left, right, total["most_left"] / side, 1 if one_band else total["most_right"] / side, tasks)
+        across, pairs = 1, min(pairs, total["rows"] * width)
+    # Small cells share a task, so tasks follow from the work and the rows rather than from the tiles.
+    busy_cores = min(_cores(left), total["rows"] / sides.smallest)
+    tasks = math.ceil(max(pairs / (height * width), total["rows"] / sides.largest, busy_cores, 1))
+    return _place(left, right, down, across, tasks)
+
+
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def _side(pairs: float, cores: int, sides: Sides) -> int:
-    """The longest side that still gives every core a few tiles; longer sides mean fewer copies."""
-    return min(max(math.isqrt(int(pairs) // (_TILES_PER_CORE * cores)), sides.smallest), sides.largest)
+def _shape(frame: DataFrame, pairs: float, right_rows: int, sides: Sides) -> tuple[int, int]:
+    """A tile's left and right rows: as many as still give every core a few tiles, since that means fewer copies.
+
+    Tiles are wide rather than square, because a left row's results from several tiles must be merged.
+    """
+    area = max(int(pairs) // (_TILES_PER_CORE * _cores(frame)), sides.smallest**2)
+    width = min(_WIDENING * math.isqrt(area), sides.largest, max(right_rows, 1))
+    return min(max(area // width, 1), sides.largest), width
 
 
-def _place(left: DataFrame, right: DataFrame, down: float, across: float, tasks: int) -> Tiles:
+def _place(left: DataFrame, right: DataFrame, down: int, across: int, tasks: int) -> Tiles:
     """Copy each left row along one row of its cell's grid, and each right row down one column."""
     tasks = min(tasks, _MAX_TASKS)
 
-    def copied(frame: DataFrame, copies: float, tiles: str) -> DataFrame:
+    def copied(frame: DataFrame, copies: int, tiles: str) -> DataFrame:
         if copies > _MAX_COPIES_IN_PLACE:
-            frame = frame.repartition(tasks, "salt")
+            frame = frame.repartition(math.ceil(tasks / _TILES_PER_CORE), "salt")
         return frame.withColumn("tile", F.expr(f"explode({tiles})")).drop("salt", "down", "across")
 
     along = "sequence(pmod(salt, down) * across, (pmod(salt, down) + 1) * across - 1)"
     downwards = "sequence(pmod(salt, across), down * across - 1, bigint(across))"
-    return Tiles(copied(left, across, along), copied(right, down, downwards), tasks)
+    return Tiles(copied(left, across, along), copied(right, down, downwards), tasks, left_whole=across <= 1)
+
+
+def _stacked(sides: dict[str, DataFrame]) -> DataFrame:
+    """Both tables as one, each row with its ``side`` and blanks in the other side's columns.
+
+    Blank arrays are empty and not null, because Spark is slow to write runs of null lists to Arrow.
+    """
+
+    def widened(own: str) -> DataFrame:
+        columns = [
+            f"{name if side == own else 'array()' if kind.startswith('array') else 'NULL'} AS {side}_{name}"
+            for side, frame in sides.items()
+            for name, kind in frame.drop(*_PLACE).dtypes
+        ]
+        return sides[own].selectExpr(*_PLACE, f"'{own}' AS side", *columns)
+
+    return widened("left").union(widened("right"))
 
 
-def _packed(frame: DataFrame, side: str) -> DataFrame:
-    return frame.select(*_PLACE, F.struct(*(name for name in frame.columns if name not in _PLACE)).alias(side))
+def _own_rows(rows: pa.Table, side: str) -> pa.Table:
+    names = {name: name.removeprefix(f"{side}_") for name in rows.column_names if name.startswith(f"{side}_")}
+    return rows.select(list(names)).rename_columns(names).filter(pc.equal(rows["side"], side)).combine_chunks()

@@ -69,6 +69,11 @@ def materialize_counted(frame: DataFrame) -> Counted:
     return Counted(stored, measures["rows"])
 
 
+def is_small(rows: int, octets: int) -> bool:
+    """Whether a table of this measured size may be broadcast."""
+    return rows <= MAX_BROADCAST_ROWS and octets <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Materialize a join side, and mark it for broadcast only if its measured size allows.
 
@@ -77,8 +82,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     stored, size = materialize_measured(
         frame, rows=F.expr("count(1)"), octets=F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)")
     )
-    small = size["rows"] <= MAX_BROADCAST_ROWS and size["octets"] <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if small else stored
+    return F.broadcast(stored) if is_small(**size) else stored
 
 
 def collect_if_small(frame: DataFrame, share: float = 1.0) -> pa.Table | None:
