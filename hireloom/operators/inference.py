@@ -51,11 +51,9 @@ def _dense_layers(weights: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray
 
 def with_predictions(resumes: DataFrame, weights: DataFrame) -> DataFrame:
     """Résumés with the network's unclamped ``prediction``. Skills that it does not list add nothing."""
-    skills = weights.where("layer = 1 AND kind IN ('held', 'required')")
+    named = weights.where("layer = 1").selectExpr("concat(kind, ':', name) AS name", "weights AS vector")
     first_layer, (matrices, biases) = concurrently(
-        resumes.sparkSession,
-        lambda: VectorLookup(skills.selectExpr("concat(kind, ':', name) AS name", "weights AS vector")),
-        lambda: _dense_layers(weights),
+        resumes.sparkSession, lambda: VectorLookup(named), lambda: _dense_layers(weights)
     )
     inputs = F.concat(
         F.transform(held_skills(), lambda skill: F.concat(F.lit("held:"), skill)),

@@ -28,8 +28,9 @@ def _with_records(files: DataFrame, records: Column) -> DataFrame:
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of parsed JSON files, with its ``file_id`` and its place in the file."""
-    return parsed.selectExpr("file_id", "posexplode(records) AS (record_no, record)").select(*RECORD_ORDER, "record.*")
+    """One row per record of parsed JSON files, with its file and its place in that file."""
+    records = parsed.selectExpr("file_id", "file_name", "posexplode(records) AS (record_no, record)")
+    return records.select("file_id", "file_name", "record_no", "record.*")
 
 
 def _text_objects(content: Column, fields: Sequence[str]) -> Column:

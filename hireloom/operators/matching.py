@@ -79,28 +79,19 @@ def resume_embeddings(resumes: DataFrame, encoder: TextEncoder) -> DataFrame:
     return _embed_candidates(_texts(resumes, "candidate_id"), encoder)
 
 
+def text_embeddings(postings: DataFrame, resumes: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Every text that matching uses, as its posting's or résumé's ``owner_id``, its ``field`` and its ``embedding``."""
+    descriptions = postings.selectExpr("id AS owner_id", "'description' AS field", "description AS text")
+    resume_texts = _texts(resumes, "candidate_id").unpivot("candidate_id", list(CANDIDATE_TEXTS), "field", "text")
+    return encoder.embed(descriptions.union(resume_texts), {"embedding": "text"}).drop("text")
+
+
 def objective_fit(resumes: DataFrame, encoder: TextEncoder) -> DataFrame:
     """The cosine between each résumé's objective and the responsibilities of its target position."""
     fit = cosine("responsibilities_embedding", "objective_embedding")
     return resume_embeddings(resumes, encoder).select("candidate_id", fit.alias("responsibilities_match"))
 
 
-def merge_lists(earlier: DataFrame, new: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best postings per candidate of two sets of lists, with each one's ``previous_rank``.
-
-    A posting in both keeps its higher score, so merging the same lists again changes nothing.
-    """
-    merged = (
-        earlier.selectExpr("candidate_id", "id", "match_score", "rank AS previous_rank")
-        .unionByName(new.select("candidate_id", "id", "match_score"), allowMissingColumns=True)
-        .repartition("candidate_id")
-        .groupBy("candidate_id", "id")
-        .agg(F.max("match_score").alias("match_score"), F.min("previous_rank").alias("previous_rank"))
-    )
-    ranked = top_per_group(merged, ["candidate_id"], best_first("match_score", ["id"]), k)
-    return ranked.select(*RANKED_MATCH.names, "previous_rank")
-
-
 def company_exposure(lists: DataFrame) -> DataFrame:
     """Per company, the list places it fills, the candidates who see it, its first places and its mean score."""
     return lists.groupBy("company").agg(
@@ -174,6 +165,22 @@ class Matcher:
         """``best_postings`` for candidates and postings that are already encoded."""
         return _lists(profiles.members, index.top_k(profiles.vectors, self.list_length))
 
+    def refreshed(self, profiles: Profiles, lists: DataFrame, postings: DataFrame) -> DataFrame:
+        """Earlier ``lists`` with further postings merged in, and each listed posting's ``previous_rank``.
+
+        A posting that is seen again keeps its higher score, so merging the same postings twice changes nothing.
+        """
+        new = self.search(profiles, self.index(postings.select("id", "description"), versioned=True))
+        merged = (
+            lists.selectExpr("candidate_id", "id", "match_score", "rank AS previous_rank")
+            .unionByName(new.drop("rank"), allowMissingColumns=True)
+            .repartition("candidate_id")
+            .groupBy("candidate_id", "id")
+            .agg(F.max("match_score").alias("match_score"), F.min("previous_rank").alias("previous_rank"))
+        )
+        ranked = top_per_group(merged, ["candidate_id"], best_first("match_score", ["id"]), self.list_length)
+        return ranked.select(*RANKED_MATCH.names, "previous_rank")
+
     def good_postings(self, candidates: DataFrame, postings: DataFrame, recall: float = 0.97) -> DataFrame:
         """Lists that hold about ``recall`` of the best postings, from a small share of the pairs."""
         # Candidates are not grouped here, so that copies weigh on the measured recall as they do on the result.

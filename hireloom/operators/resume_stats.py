@@ -96,10 +96,13 @@ def top_degrees(resumes: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def top_majors(resumes: DataFrame, k: int = TOP_K, exclude: Sequence[str] = ()) -> DataFrame:
-    """The named fields of study among the ``k`` largest groups; placeholders in ``exclude`` do not compete."""
+    """The named fields of study among the ``k`` largest groups.
+
+    Null takes up a place, unless placeholders are given to ``exclude``: then neither they nor null compete.
+    """
     counts = count_elements(resumes, _majors(), "major")
     if exclude:
-        counts = counts.where(F.col("major").isNull() | ~F.col("major").isin(*exclude))
+        counts = counts.where(~F.col("major").isin(*exclude))
     return counts.orderBy(*largest_first("count", "major")).limit(k).where("major IS NOT NULL")
 
 

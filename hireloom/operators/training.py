@@ -212,17 +212,21 @@ def split_examples(resumes: DataFrame, vocabulary: Counted, settings: TrainingSe
     return shard_examples(resumes, vocabulary, (split_name(seed=settings.seed) == "test").cast("int"), 2, settings)
 
 
-def linear_predictions(examples: Examples, penalty: float = 0.002, iterations: int = 30) -> DataFrame:
-    """Every example's prediction by a ridge regression that is fitted to the training split."""
+def linear_predictions(examples: Examples, penalty: float = 2.0, iterations: int = 50) -> DataFrame:
+    """Every example's prediction by a ridge regression that is fitted to the training split.
+
+    The penalty is on unscaled weights and against the total error, so it holds back only rare skills.
+    """
     if not examples.part_rows[0]:
         raise ValueError("Training needs résumés with a finite matched_score.")
     # MLlib builds sparse vectors only from terms, so the input numbers serve as terms.
     named = examples.frame.withColumn("terms", F.expr("array_append(CAST(active AS array<string>), 'any')"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=examples.inputs + 1)
     featured = vectorizer.fit(named).transform(named)
-    fitted = LinearRegression(solver="l-bfgs", regParam=penalty, maxIter=iterations, tol=1e-4).fit(
-        featured.where("part = 0")
+    regression = LinearRegression(
+        solver="l-bfgs", regParam=penalty / examples.part_rows[0], standardization=False, maxIter=iterations, tol=1e-2
     )
+    fitted = regression.fit(featured.where("part = 0"))
     return fitted.transform(featured).selectExpr(
         "candidate_id", "IF(part = 0, 'train', 'test') AS split", "label AS matched_score", "prediction"
     )

@@ -15,6 +15,8 @@ from hireloom.sources.output import OutputTable
 
 log = logging.getLogger(__name__)
 
+_FILE = ["file_id", "file_name"]
+
 
 def load_posting_files(files: DataFrame, table: OutputTable) -> Counted:
     """Insert the unseen postings of JSON hand-off files, and return them with the place they came from."""
@@ -31,7 +33,7 @@ def load_resume_files(files: DataFrame, path: str) -> DataFrame:
     next_id = 0
     if table.current_paths():
         next_id = table.read().selectExpr("coalesce(max(candidate_id) + 1, 0)").first()[0]
-        files = files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+        files = files.join(table.read().select(*_FILE).distinct(), _FILE, "left_anti")
     records = landed.file_records(_stored(landed.parse_resume_files(files)))
     numbered = records.withColumn("candidate_id", F.monotonically_increasing_id() + next_id)
     log.info("Loaded %d résumés.", table.append(numbered.select(*LOADED_RESUME.names)).rows)
@@ -48,7 +50,7 @@ def convert_export_files(files: DataFrame, root: str) -> DataFrame:
 
     concurrently(files.sparkSession, *(partial(convert, kind) for kind in EXPORTS))
     return parsed.selectExpr(
-        "file_id",
+        *_FILE,
         "kind",
         "IF(status = 'ok', 'converted', status) AS status",
         "bigint(coalesce(array_size(records), 0)) AS records_written",

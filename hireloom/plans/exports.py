@@ -5,9 +5,10 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hireloom.operators import conversion
-from hireloom.runtime import Counted
+from hireloom.runtime import Counted, observed
 from hireloom.schemas import FLAT_RESUME_FIELDS, JOB_DESCRIPTION_FIELDS, MERGED_JOB_FIELDS
 from hireloom.sources.files import read_csv_export
 from hireloom.sources.output import OutputTable
@@ -26,6 +27,12 @@ def convert_resumes(cells: DataFrame, path: str) -> Counted:
     return _write_json(conversion.nest_resumes(cells), path)
 
 
+def store_resumes(cells: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet résumé table with converted cells. Each row gets a ``candidate_id`` as it is written."""
+    resumes = conversion.nest_resumes(cells).withColumn("candidate_id", F.monotonically_increasing_id())
+    return OutputTable(cells.sparkSession, path).replace(resumes).frame
+
+
 def convert_merged_jobs(cells: DataFrame, path: str) -> Counted:
     """Write merged job cells as records without the row index and with real nulls."""
     return _write_json(conversion.clean_cells(cells), path)
@@ -35,7 +42,7 @@ def convert_job_descriptions(cells: DataFrame, path: str) -> Counted:
     """Write job description cells as typed records, and warn about malformed literals."""
     malformed = Observation()
     written = _write_json(conversion.type_job_descriptions(cells, malformed), path)
-    for column, cells_lost in malformed.get.items():
+    for column, cells_lost in observed(malformed).items():
         if cells_lost:
             log.warning("%d cells of %s are malformed and were written as null.", cells_lost, column)
     return written
@@ -57,4 +64,4 @@ EXPORTS = {
 
 def convert_csv(spark: SparkSession, kind: str, source: str, path: str) -> Counted:
     """Read a headed CSV export of any size from ``source``, repair its header and convert it."""
-    return EXPORTS[kind].convert(read_csv_export(spark, source), path)
+    return EXPORTS[kind].convert(read_csv_export(spark, source, EXPORTS[kind].fields), path)

@@ -8,8 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators import conversion, market
+from hireloom.operators import market
 from hireloom.operators.resume_stats import REPORTS, Report
+from hireloom.plans.exports import store_resumes
 from hireloom.runtime import concurrently, materialize_counted
 from hireloom.schemas import LONG, POSTING, TEXT, struct_of
 from hireloom.sources.output import OutputTable
@@ -63,8 +64,7 @@ def publish_resume_reports(resumes: DataFrame, root: str) -> DataFrame:
 
 def publish_from_cells(cells: DataFrame, table_path: str, root: str) -> DataFrame:
     """Convert raw résumé cells into the résumé table, then publish the reports from that table."""
-    resumes = OutputTable(cells.sparkSession, table_path).replace(conversion.nest_resumes(cells))
-    return publish_resume_reports(resumes.frame, root)
+    return publish_resume_reports(store_resumes(cells, table_path), root)
 
 
 def store_region(

@@ -31,7 +31,7 @@ def convert_job_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed CSV file's status and number of records, after converting them all."""
     files = spread(read_files(spark, data_dir, *exports.EXPORTS))
-    return deliveries.convert_export_files(files, scratch_path(spark, "exports"))
+    return deliveries.convert_export_files(files, scratch_path(spark, "exports")).drop("file_name")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +60,4 @@ def resume_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_resume_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed résumé table after loading the landed résumé files."""
     files = spread(read_files(spark, data_dir, "resumes_json"))
-    return deliveries.load_resume_files(files, scratch_path(spark, "resumes"))
+    return deliveries.load_resume_files(files, scratch_path(spark, "resumes")).drop("file_name")

@@ -65,6 +65,11 @@ def top_majors(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_stats.top_majors(_resumes(spark, data_dir))
 
 
+def top_stated_majors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most common fields of study, with null and the placeholder 'N/A' left out of the running."""
+    return resume_stats.top_majors(_resumes(spark, data_dir), exclude=["N/A"])
+
+
 def top_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most common degree names."""
     return resume_stats.top_degrees(_resumes(spark, data_dir))

@@ -29,6 +29,8 @@ TOP_MAJORS = f"""
     SELECT major, count FROM ({_top_five("education", "entry.major_field_of_studies", "major")})
     WHERE major IS NOT NULL ORDER BY rank"""
 
+TOP_STATED_MAJORS = _counts("education", "entry.major_field_of_studies", "major", "major != 'N/A'") + " LIMIT 5"
+
 RESUME_REPORT = f"""
     SELECT * FROM (
         SELECT 'Top Skills' AS report, skill AS category, count FROM ({TOP_SKILLS})

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def observed(observation: Observation) -> dict[str, Any]:
-    """The measures of a finished observation."""
-    return observation.get
+    """The measures taken midway through a finished plan; none if Spark skipped that part as empty."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,6 +1,7 @@
 """Readers for raw CSV exports and JSON files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,26 +9,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.functions.csv_text import field_names
-from hireloom.operators.numbering import number_rows
-from hireloom.runtime import broadcast_if_small, spread
+from hireloom.functions.text import quoted_name
+from hireloom.runtime import spread
 from hireloom.schemas import TABLE_SCHEMAS, TEXT, struct_of
 
 log = logging.getLogger(__name__)
 
-_CSV_DIALECT = {"multiLine": "true", "escape": '"'}
+# Left to detect CRLF itself, the reader would also rewrite the line breaks inside quoted cells.
+_CSV_DIALECT = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, expected: Sequence[str] = ()) -> DataFrame:
     """The cells of a headed CSV export as text, under repaired snake-case column names.
 
-    ``path`` is one file or several with the same columns. Cells may span lines, so a file cannot be
-    split; its records are spread over the cluster after the scan.
+    ``path`` is one file or several with the same columns; ``expected`` columns that they lack are null.
+    Cells may span lines, so a file cannot be split, and its records are spread out after the scan.
     """
     header = spark.read.options(**_CSV_DIALECT).csv(path).first()
     if header is None:
         raise ValueError(f"{path} has no header.")
-    schema = struct_of(**dict.fromkeys(field_names(header), TEXT))
-    return spread(spark.read.options(**_CSV_DIALECT).csv(path, schema=schema, header=True))
+    names = field_names([title and title.removesuffix("\r") for title in header])
+    cells = spark.read.options(**_CSV_DIALECT).csv(path, struct_of(**dict.fromkeys(names, TEXT)), header=True)
+    return (
+        spread(cells)
+        .where(~F.col(quoted_name(names[0])).eqNullSafe("\r"))
+        .select(
+            *(F.rtrim(quoted_name(name), F.lit("\r")).alias(name) for name in names),
+            *(F.lit(None).cast(TEXT).alias(name) for name in expected if name not in names),
+        )
+    )
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -42,7 +52,8 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType | None =
 def read_landed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """One row per file of a delivery, with its whole text, so that each file can be judged alone.
 
-    ``file_id`` numbers the files by modification time, then path. A delivery that never came has no rows.
+    ``file_id`` rises with the modification time and is the same on every read, whatever other files lie
+    there. A delivery that never came has no rows.
     """
     try:
         files = spark.read.format("binaryFile").load(path)
@@ -51,10 +62,8 @@ def read_landed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
             raise
         log.warning("No files at %s.", path)
         return spark.createDataFrame([], TABLE_SCHEMAS["landed_files"])
-    order = ["modificationTime", "path"]
-    numbers = number_rows(files.select(*order), order, "file_id").frame.select("path", "file_id")
-    return files.join(broadcast_if_small(numbers), "path").select(
-        "file_id",
+    return files.select(
+        F.expr("shiftleft(unix_millis(modificationTime), 21) + pmod(xxhash64(path), shiftleft(1, 21)) AS file_id"),
         F.lit(kind).alias("kind"),
         F.col("path").alias("file_name"),
         F.expr("convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS landed_at"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.schemas import TABLE_SCHEMAS
+from hireloom.sources.output import OutputTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a job wrote, or else plain Parquet files."""
+    written = OutputTable(spark, path)
+    return written.read() if written.current_paths() else spark.read.parquet(path)
+
+
 def read_files(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     """The rows of ``landed_files`` that are of the given kinds."""
     return read_table(spark, data_dir, "landed_files").where(F.col("kind").isin(*kinds))

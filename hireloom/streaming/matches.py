@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from hireloom.operators.hits import USABLE_ID
 from hireloom.operators.matching import MIN_SCORE, Matcher, displayed, strong
 from hireloom.operators.ranking import first_per_key
-from hireloom.plans.recommend import refresh_lists
 from hireloom.runtime import materialize
 from hireloom.schemas import RANKED_MATCH, RECOMMENDATION
 from hireloom.sources.output import OutputTable
@@ -55,6 +54,9 @@ def follow_best_matches(
     """
     table = OutputTable(hits.sparkSession, path, RANKED_MATCH)
     candidates = matcher.profiles(strong(resumes, min_score))
-    usable = hits.where(USABLE_ID).select("id", "description")
-    run_batches(usable, lambda batch: refresh_lists(candidates, batch, matcher, table), checkpoint, every=every)
+
+    def upsert_lists(batch: DataFrame) -> None:
+        table.replace(matcher.refreshed(candidates, table.read(), batch).drop("previous_rank"))
+
+    run_batches(hits.where(USABLE_ID).select("id", "description"), upsert_lists, checkpoint, every=every)
     return table.read()

@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from hireloom.queries import matching, matching_sql
+from hireloom.queries.catalog import all_queries
 from tests.support import assert_same, records, run_sql
 
 ORDERED = {
@@ -27,18 +28,11 @@ SIZE_CHECKED = [
     "skill_supply_demand",
     "word_overlap_pairs",
 ]
-
-
-def _stated_queries():
-    for area in ("embeddings", "exports", "ingest", "market", "matching", "model", "resumes"):
-        module, statements = (import_module(f"hireloom.queries.{area}{suffix}") for suffix in ("", "_sql"))
-        for name, query in vars(module).items():
-            if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_"):
-                if hasattr(statements, name.upper()):
-                    yield name, (query, getattr(statements, name.upper()))
-
-
-STATED = dict(_stated_queries())
+STATED = {
+    name: (query, statement)
+    for name, query in all_queries().items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
 
 def _check(spark, data_dir, name):
