@@ -16,7 +16,7 @@ from hireloom.operators.matching import MIN_SCORE, Matcher, Weights
 from hireloom.operators.training import TrainingSettings
 from hireloom.plans import deliveries, exports, ingest, model, recommend, reports
 from hireloom.queries.catalog import all_queries
-from hireloom.schemas import FLAT_RESUME_FIELDS, TABLE_SCHEMAS
+from hireloom.schemas import TABLE_SCHEMAS
 from hireloom.sources.files import read_csv_export, read_landed_files
 from hireloom.sources.output import OutputTable
 from hireloom.sources.pages import PageSource, live_pages, recorded_pages
@@ -139,7 +139,7 @@ def _load_resume_files(spark: SparkSession, args: Arguments) -> None:
 @_command("load-resume-csv", "files table")
 def _load_resume_csv(spark: SparkSession, args: Arguments) -> None:
     """Replace the résumé table with the converted records of a CSV export."""
-    exports.store_resumes(read_csv_export(spark, args.files, FLAT_RESUME_FIELDS), args.table)
+    exports.store_resumes(read_csv_export(spark, args.files), args.table)
 
 
 @_command("convert", "kind files out")

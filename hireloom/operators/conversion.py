@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from hireloom.functions import literals
 from hireloom.functions.csv_text import INDEX_COLUMN
 from hireloom.functions.text import decimal_number, missing_as_null, quoted_name, sql_strings, whole_number
-from hireloom.schemas import GROUP_FIELDS, LIST_VALUED_FIELDS, RESUME, RESUME_GROUPS
+from hireloom.schemas import FLAT_RESUME_FIELDS, GROUP_FIELDS, LIST_VALUED_FIELDS, RESUME, RESUME_GROUPS
 
 # The kinds of literal that each literal-valued column is meant to hold.
 RESUME_LITERALS = dict.fromkeys(("skills", *GROUP_FIELDS), ("list",))
 JOB_DESCRIPTION_LITERALS = {"benefits": ("set", "list", "braces"), "company_profile": ("dict", "braces")}
+_JOB_DESCRIPTION_NUMBERS = {"job_id": whole_number, "company_size": whole_number, "rating": decimal_number}
 
 
-def clean_cells(cells: DataFrame) -> DataFrame:
-    """Drop the exported row index and turn missing tokens into null."""
-    kept = [(name, data_type) for name, data_type in cells.dtypes if name != INDEX_COLUMN]
-    return cells.select(*(missing_as_null(name) if kind == "string" else quoted_name(name) for name, kind in kept))
+def clean_cells(cells: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
+    """Drop the exported row index and turn missing tokens into null. ``needed`` columns that are absent are null."""
+    kept = {name: kind for name, kind in cells.dtypes if name != INDEX_COLUMN}
+    return cells.select(
+        *(missing_as_null(name) if kind == "string" else quoted_name(name) for name, kind in kept.items()),
+        *(F.expr(f"string(NULL) AS {name}") for name in needed if name not in kept),
+    )
 
 
 def _zipped(group: str) -> str:
@@ -33,7 +37,7 @@ def _zipped(group: str) -> str:
 def nest_resumes(cells: DataFrame) -> DataFrame:
     """Flat résumé cells as nested records: 25 parallel lists become five arrays of structs."""
     flat, nested = literals.list_decoder(), literals.nested_list_decoder()
-    decoded = clean_cells(cells).withColumns(
+    decoded = clean_cells(cells, FLAT_RESUME_FIELDS).withColumns(
         {
             "skills": literals.skills_decoder()("skills"),
             "matched_score": decimal_number(F.col("matched_score")),
@@ -49,7 +53,7 @@ def type_job_descriptions(cells: DataFrame, malformed: Observation | None = None
 
     A bad cell becomes null and keeps its row. ``malformed`` observes how many literals were lost so.
     """
-    decoded = clean_cells(cells).withColumns(
+    decoded = clean_cells(cells, (*_JOB_DESCRIPTION_NUMBERS, *JOB_DESCRIPTION_LITERALS)).withColumns(
         {
             "decoded_benefits": literals.set_decoder()("benefits"),
             "decoded_company_profile": literals.dict_decoder()("company_profile"),
@@ -60,9 +64,7 @@ def type_job_descriptions(cells: DataFrame, malformed: Observation | None = None
         decoded = decoded.observe(malformed, *(F.expr(lost.format(name)) for name in JOB_DESCRIPTION_LITERALS))
     return decoded.withColumns(
         {
-            "job_id": whole_number(F.col("job_id")),
-            "company_size": whole_number(F.col("company_size")),
-            "rating": decimal_number(F.col("rating")),
+            **{name: parse(F.col(name)) for name, parse in _JOB_DESCRIPTION_NUMBERS.items()},
             **{name: F.col(f"decoded_{name}") for name in JOB_DESCRIPTION_LITERALS},
         }
     ).drop("decoded_benefits", "decoded_company_profile")

@@ -1,7 +1,6 @@
 """Readers for raw CSV exports and JSON files."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +18,11 @@ log = logging.getLogger(__name__)
 _CSV_DIALECT = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
 
 
-def read_csv_export(spark: SparkSession, path: str, expected: Sequence[str] = ()) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """The cells of a headed CSV export as text, under repaired snake-case column names.
 
-    ``path`` is one file or several with the same columns; ``expected`` columns that they lack are null.
-    Cells may span lines, so a file cannot be split, and its records are spread out after the scan.
+    ``path`` is one file or several with the same columns. Cells may span lines, so a file cannot be
+    split, and its records are spread out after the scan.
     """
     header = spark.read.options(**_CSV_DIALECT).csv(path).first()
     if header is None:
@@ -33,10 +32,7 @@ def read_csv_export(spark: SparkSession, path: str, expected: Sequence[str] = ()
     return (
         spread(cells)
         .where(~F.col(quoted_name(names[0])).eqNullSafe("\r"))
-        .select(
-            *(F.rtrim(quoted_name(name), F.lit("\r")).alias(name) for name in names),
-            *(F.lit(None).cast(TEXT).alias(name) for name in expected if name not in names),
-        )
+        .select(*(F.rtrim(quoted_name(name), F.lit("\r")).alias(name) for name in names))
     )
 
 
