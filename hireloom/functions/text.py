@@ -1,6 +1,7 @@
 """Expressions over titles, locations, skills and raw text cells."""
 
 import re
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -65,7 +66,8 @@ def words(text: Column | str) -> Column:
 
 def tokens(text: Column | str, also: str = "") -> Column:
     """The lower-cased runs of ASCII letters, digits and the characters in ``also``."""
-    spaced = F.regexp_replace(text, f"[^A-Za-z0-9{re.escape(also)} ]+", " ")
+    # The JVM tests a class of single characters several times faster than one of ranges.
+    spaced = F.regexp_replace(text, f"[^{string.ascii_letters}{string.digits}{re.escape(also)} ]", " ")
     return F.array_remove(words(F.lower(spaced)), "")
 
 

@@ -10,6 +10,7 @@ from hireloom.functions.evaluation import once
 from hireloom.functions.text import digest
 from hireloom.functions.vectors import inverse_length
 from hireloom.operators.encoders import TextEncoder
+from hireloom.operators.joins import join_back
 from hireloom.runtime import materialize_counted
 
 
@@ -40,4 +41,4 @@ def cluster_descriptions(postings: DataFrame, encoder: TextEncoder, clusters: in
         "text_key", "cluster", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance")
     )
     members = postings.select("id", digest("description").alias("text_key"))
-    return members.join(placed, "text_key", "left").select("id", "cluster", "distance")
+    return join_back(members, placed, ["text_key"], "left").select("id", "cluster", "distance")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.arrays import sum_named_rows, to_matrix
+from hireloom.operators.joins import join_back
 from hireloom.runtime import collect_if_small
 
 
@@ -42,8 +43,7 @@ class VectorLookup:
             .agg(F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(width))}) AS _sum"))
         )
         return (
-            keyed.drop("_names")
-            .join(sums, "_bag", "left")
+            join_back(keyed.drop("_names"), sums, ["_bag"], "left")
             .withColumn(output, F.expr(f"coalesce(_sum, array_repeat(0D, {width}))"))
             .drop("_bag", "_sum")
         )

@@ -22,6 +22,7 @@ from hireloom.functions.scoring import blocks_reaching, bucket_counts, level, le
 from hireloom.functions.text import digest, words
 from hireloom.functions.vectors import cosine, inverse_length
 from hireloom.operators.encoders import TextEncoder
+from hireloom.operators.joins import join_back
 from hireloom.operators.overlap import PositionWords
 from hireloom.operators.ranking import top_per_group
 from hireloom.operators.search import SearchTuning, VectorIndex, best_first, points
@@ -121,7 +122,7 @@ def _lists(members: DataFrame, found: DataFrame) -> DataFrame:
     """Hand each profile's list to all of its members."""
     owner = [name for name in members.columns if name != "profile"]
     item = [name for name in found.columns if name not in ("profile", "rank", "score")]
-    return members.join(found, "profile").selectExpr(*owner, "rank", *item, "score AS match_score")
+    return join_back(members, found, ["profile"]).selectExpr(*owner, "rank", *item, "score AS match_score")
 
 
 @dataclass(frozen=True)

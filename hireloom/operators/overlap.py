@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import sql_strings, words
+from hireloom.operators.joins import join_back
 from hireloom.operators.tiles import JOIN_SIDES, salted, tile_cells
 from hireloom.runtime import LITERAL_SHARE, collect_if_small, concurrently, materialize_measured
 from hireloom.schemas import POSTING_FIELDS
@@ -38,7 +39,7 @@ class PositionWords:
             .groupBy("title")
             .agg(F.expr("sort_array(collect_list(word)) AS words"))
         )
-        return postings.join(titles, "title").select(*postings.columns, "words")
+        return join_back(postings, titles, ["title"]).select(*postings.columns, "words")
 
 
 def relevant(postings: DataFrame, candidates: DataFrame) -> DataFrame:

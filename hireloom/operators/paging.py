@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.evaluation import once
 from hireloom.functions.json_text import has_null, parse_whole, quote_fractions
 from hireloom.functions.text import whole_number
+from hireloom.operators.joins import join_back
 from hireloom.operators.tiles import JOIN_SIDES, salted, tile_all
 from hireloom.runtime import LITERAL_SHARE, collect_if_small, materialize
 from hireloom.schemas import CRAWLED_HIT
@@ -75,12 +76,8 @@ def page_hits(pages: DataFrame) -> DataFrame:
     An absent key gives '' while a JSON null stays null, so jobs are parsed as maps. The location is
     the one searched, not the town that the job names.
     """
-    counted = (
-        pages.select(*SEARCH, "page", "location", "body")
-        .dropDuplicates([*SEARCH, "page"])
-        .join(_stops(_page_outcomes(pages)), SEARCH)
-        .where("page >= 1 AND page < stop_page")
-    )
+    bodies = pages.select(*SEARCH, "page", "location", "body").dropDuplicates([*SEARCH, "page"])
+    counted = join_back(bodies, _stops(_page_outcomes(pages)), SEARCH).where("page >= 1 AND page < stop_page")
     jobs = F.from_json(quote_fractions(F.col("body")), "jobs array<map<string, string>>")["jobs"]
     fields = [f"IF(map_contains_key(job, '{key}'), job['{key}'], '') AS {name}" for name, key in RESPONSE_KEYS.items()]
     return (
@@ -105,7 +102,7 @@ def crawl_coverage(pages: DataFrame, locations: DataFrame) -> DataFrame:
     """For each crawl and location, the pages and jobs that count and why paging stopped."""
     outcomes = materialize(_page_outcomes(pages))
     searches = (
-        outcomes.join(_stops(outcomes), SEARCH)
+        join_back(outcomes, _stops(outcomes), SEARCH)
         .groupBy(*SEARCH, "stop_page", "stop_reason")
         .agg(F.expr("sum(hits) FILTER (WHERE page < stop_page) AS hits"))
     )

@@ -7,7 +7,8 @@ from hireloom.functions.evaluation import once
 from hireloom.functions.resumes import held_skills, required_skills
 from hireloom.functions.text import tokens
 from hireloom.operators.features import skill_terms
-from hireloom.runtime import broadcast_if_small, concurrently, materialize_measured
+from hireloom.operators.joins import join_back
+from hireloom.runtime import broadcast_if_small, materialize_measured
 
 # These belong to a token, so that C, C++ and C# stay apart.
 _SKILL_SIGNS = "+#"
@@ -32,32 +33,27 @@ def supply_and_demand(resumes: DataFrame, postings: DataFrame) -> DataFrame:
         skill_terms(resumes)
         .groupBy(F.col("term").alias("skill"))
         .agg(F.expr("count_if(side = 'held') AS held_by"), F.expr("count_if(side = 'required') AS required_by"))
-        .withColumn("phrase", tokens("skill", _SKILL_SIGNS)),
-        longest=F.expr("coalesce(max(array_size(phrase)), 0)"),
+        .withColumn("tokens", tokens("skill", _SKILL_SIGNS))
+        .withColumn("phrase", F.array_join("tokens", " ")),
+        longest=F.expr("coalesce(max(array_size(tokens)), 0)"),
     )
-    mentions = _count_mentions(postings, skills.select("phrase").where("array_size(phrase) > 0"), measures["longest"])
-    return skills.join(mentions, "phrase", "left").selectExpr(
+    openers = skills.where("phrase != ''").selectExpr("tokens[0] AS token", "array_size(tokens) AS length").distinct()
+    mentions = _count_runs(postings, broadcast_if_small(openers), measures["longest"])
+    return join_back(skills, mentions, ["phrase"], "left").selectExpr(
         "skill", "held_by", "required_by", "coalesce(postings, 0) AS postings"
     )
 
 
-def _count_mentions(postings: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
-    """The number of ``postings`` whose whole description has each phrase's tokens side by side.
+def _count_runs(postings: DataFrame, openers: DataFrame, longest: int) -> DataFrame:
+    """The number of ``postings`` whose whole description has each run of adjacent tokens as a ``phrase``.
 
-    Only where a token opens some phrase are the runs of those phrases' lengths looked up.
+    Only runs with the first token and the length of some skill are formed.
     """
-    openers, known = concurrently(
-        postings.sparkSession,
-        lambda: broadcast_if_small(phrases.selectExpr("phrase[0] AS token", "array_size(phrase) AS length").distinct()),
-        lambda: broadcast_if_small(phrases.distinct()),
-    )
     return (
         postings.select("id", once(tokens("description", _SKILL_SIGNS)).alias("tokens"))
         .selectExpr("id", "tokens", "posexplode(tokens) AS (place, token)")
         .selectExpr("id", "token", f"slice(tokens, place + 1, {longest}) AS ahead")
         .join(openers, "token")
-        .selectExpr("id", "slice(ahead, 1, length) AS phrase")
-        .join(known, "phrase")
-        .groupBy("phrase")
+        .groupBy(F.expr("array_join(slice(ahead, 1, length), ' ') AS phrase"))
         .agg(F.count_distinct("id").alias("postings"))
     )

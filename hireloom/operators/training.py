@@ -121,70 +121,90 @@ class Trainer:
 
     def errors(self, state: State) -> np.ndarray:
         """Each trial's mean squared error on its training rows and on its held-out rows (NaN if it has none)."""
-        return self._pass(state, None)[1]
+        return self._pass(state, None, measure=True)[1]
 
-    def epoch(self, state: State, number: int) -> tuple[State, np.ndarray]:
+    def epoch(self, state: State, number: int) -> State:
+        """The state after one more epoch."""
+        return self._pass(state, number, measure=False)[0]
+
+    def measured_epoch(self, state: State, number: int) -> tuple[State, np.ndarray]:
         """The state after one more epoch and, from the same pass, the ``errors`` of the state before it."""
-        return self._pass(state, number)
+        return self._pass(state, number, measure=True)
 
-    def _pass(self, state: State, epoch: int | None) -> tuple[State, np.ndarray]:
-        trials, widths, seed = self._trials, self.widths, self._seed
+    def _pass(self, state: State, epoch: int | None, measure: bool) -> tuple[State, np.ndarray]:
         batch_rows = _clamp(int(self.rows.max()) // (self._examples.shards * _STEPS_PER_EPOCH), _BATCH_ROWS)
-        shared = self._examples.frame.sparkSession.sparkContext.broadcast(tuple(state))
-
-        def run_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            given, moved = shared.value[0], np.array(shared.value)
-            squared_errors, trained_rows = np.zeros((len(trials), 2)), np.zeros((len(trials), 1))
-            for batch in batches:
-                active, labels, parts = batch["active"], batch["label"].to_numpy(), batch["part"].to_numpy()
-                for number, trial in enumerate(trials):
-                    misses = network.predict(network.as_layers(given[number], widths), active) - labels
-                    squared_errors[number] += np.bincount(parts == trial.held_out, misses**2, minlength=2)
-                    if epoch is not None:
-                        rows = np.random.default_rng([seed, epoch]).permutation(np.flatnonzero(parts != trial.held_out))
-                        lesson = (active.take(rows), labels[rows].astype(np.float32))
-                        network.descend(*moved[:, number], widths, *lesson, trial.learning_rate, batch_rows)
-                        trained_rows[number] += len(rows)
-            return np.append(squared_errors, [] if epoch is None else moved * trained_rows)
-
-        tallies = self.rows.size
-        length = tallies + (0 if epoch is None else 2 * state.parameters.size)
+        shard_pass = _ShardPass(self._trials, self.widths, batch_rows, self._seed, epoch, measure)
+        length = self.rows.size + (0 if epoch is None else 2 * state.parameters.size)
+        shared = self._examples.frame.sparkSession.sparkContext.broadcast(np.stack(state))
         try:
-            totals = _sum_over_shards(self._examples, run_shard, length)
+            totals = _sum_over_shards(self._examples, lambda batches: shard_pass.run(shared.value, batches), length)
         finally:
             shared.destroy()
         if not np.isfinite(totals).all():
             raise FloatingPointError("The loss is no longer finite; check the labels and the learning rate.")
+        squared_errors, weighted_state = np.split(totals, [self.rows.size])
         if epoch is not None:
-            state = State(*(totals[tallies:].reshape(2, len(trials), -1) / self.rows[:, :1]).astype(np.float32))
-        return state, totals[:tallies].reshape(-1, 2) / np.where(self.rows > 0, self.rows, np.nan)
+            state = State(*(weighted_state.reshape(2, len(self._trials), -1) / self.rows[:, :1]).astype(np.float32))
+        return state, squared_errors.reshape(-1, 2) / np.where(self.rows > 0, self.rows, np.nan)
+
+
+class _ShardPass(NamedTuple):
+    """What a task does with its shard: measure the given networks, train them for an ``epoch``, or both."""
+
+    trials: Sequence[Trial]
+    widths: Sequence[int]
+    batch_rows: int
+    seed: int
+    epoch: int | None
+    measure: bool
+
+    def run(self, given: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """The sums of squared errors, followed by the trained state times the rows it was trained on."""
+        moved = given.copy()
+        squared_errors, trained_rows = np.zeros((len(self.trials), 2)), np.zeros((len(self.trials), 1))
+        for batch in batches:
+            active, labels, parts = batch["active"], batch["label"].to_numpy(), batch["part"].to_numpy()
+            for number, (learning_rate, held_out) in enumerate(self.trials):
+                if self.measure:
+                    misses = network.predict(network.as_layers(given[0, number], self.widths), active) - labels
+                    squared_errors[number] += np.bincount(parts == held_out, misses**2, minlength=2)
+                if self.epoch is not None:
+                    rows = np.random.default_rng([self.seed, self.epoch]).permutation(np.flatnonzero(parts != held_out))
+                    lesson = (active.take(rows), labels[rows].astype(np.float32))
+                    network.descend(*moved[:, number], self.widths, *lesson, learning_rate, self.batch_rows)
+                    trained_rows[number] += len(rows)
+        moved *= trained_rows
+        return np.concatenate([squared_errors.ravel(), [] if self.epoch is None else moved.ravel()], dtype=np.float32)
 
 
 def _sum_over_shards(
     examples: Examples, task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
 ) -> np.ndarray:
-    """The sum of the vectors that ``task`` returns for the shards.
+    """The sum of the single-precision vectors that ``task`` returns for the shards.
 
     If together they exceed the broadcast bound, the executors add them up first, piece by piece.
     """
 
     def piece(start: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"start": [start], "values": [values.tobytes()]})
+        return pa.record_batch({"start": [start], "values": [values.astype(np.float32).tobytes()]})
+
+    def unpacked(values: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = task(batches)
         return (piece(start, vector[start : start + _PIECE_VALUES]) for start in range(0, length, _PIECE_VALUES))
 
     def add_pieces(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield piece(key[0].as_py(), sum(np.frombuffer(part.as_buffer()) for rows in batches for part in rows["values"]))
+        yield piece(key[0].as_py(), sum(unpacked(values) for batch in batches for values in batch["values"]))
 
     pieces = examples.frame.mapInArrow(run_task, "start long, values binary")
-    if examples.shards * length * 8 > runtime.MAX_BROADCAST_BYTES:
+    if examples.shards * length * 4 > runtime.MAX_BROADCAST_BYTES:
         pieces = pieces.groupBy("start").applyInArrow(add_pieces, pieces.schema)
     total = np.zeros(length)
     for start, values in zip(*pieces.toArrow().columns):
-        total[start.as_py() : start.as_py() + _PIECE_VALUES] += np.frombuffer(values.as_buffer())
-    return total
+        total[start.as_py() : start.as_py() + _PIECE_VALUES] += unpacked(values)
+    return total.astype(np.float32)
 
 
 def cross_validate(examples: Examples, learning_rates: Sequence[float], settings: TrainingSettings) -> DataFrame:
@@ -194,7 +214,7 @@ def cross_validate(examples: Examples, learning_rates: Sequence[float], settings
     trainer = Trainer(examples, trials, settings)
     state = trainer.start()
     for number in range(settings.epochs):
-        state, _ = trainer.epoch(state, number)
+        state = trainer.epoch(state, number)
     errors = trainer.errors(state)[:, 1]
     best = rates[np.nanmean(errors.reshape(len(rates), -1), axis=1).argmin()]
     results = {

@@ -69,7 +69,7 @@ def fit(resumes: DataFrame, progress_path: str, settings: TrainingSettings = Tra
     progress = _Progress(progress_path, examples, settings)
     state, errors = progress.latest(settings.epochs) or (trainer.start(), [])
     for epoch in range(len(errors), settings.epochs):
-        state, before = trainer.epoch(state, epoch)
+        state, before = trainer.measured_epoch(state, epoch)
         log.info("After %d epochs: train error %.6f, test error %.6f.", epoch, *before[0])
         errors.append(before[0])
         progress.save(state, errors)

@@ -106,7 +106,7 @@ def test_the_saved_model_gives_the_errors_of_its_last_epoch(spark, resumes, tmp_
 
 def test_a_stopped_run_goes_on_from_its_last_finished_epoch(resumes, tmp_path, monkeypatch):
     expected = rows(model.fit(resumes, tmp_path / "unbroken", BRIEF).history)
-    started, run_epoch = [], Trainer.epoch
+    started, run_epoch = [], Trainer.measured_epoch
 
     def stop_once(trainer, state, number):
         started.append(number)
@@ -114,7 +114,7 @@ def test_a_stopped_run_goes_on_from_its_last_finished_epoch(resumes, tmp_path, m
             raise InterruptedError
         return run_epoch(trainer, state, number)
 
-    monkeypatch.setattr(Trainer, "epoch", stop_once)
+    monkeypatch.setattr(Trainer, "measured_epoch", stop_once)
     with pytest.raises(InterruptedError):
         model.fit(resumes, tmp_path / "stopped", BRIEF)
     assert_same(rows(model.fit(resumes.repartition(5), tmp_path / "stopped", BRIEF).history), expected)
