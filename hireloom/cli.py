@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import market
+from hireloom.operators.candidates import MIN_SCORE
 from hireloom.operators.encoders import TokenMeanEncoder, TransformerEncoder
 from hireloom.operators.inference import with_predictions
-from hireloom.operators.matching import MIN_SCORE, Matcher, Weights
+from hireloom.operators.matching import Matcher, Weights
 from hireloom.operators.training import TrainingSettings
 from hireloom.plans import deliveries, exports, ingest, model, recommend, reports
 from hireloom.queries.catalog import all_queries
@@ -151,8 +152,9 @@ def _convert(spark: SparkSession, args: Arguments) -> None:
 @_command("convert-delivery", "files out")
 def _convert_delivery(spark: SparkSession, args: Arguments) -> None:
     """Convert a folder with one subfolder of CSV files per kind, and account for every file."""
-    files = reduce(DataFrame.union, (read_landed_files(spark, f"{args.files}/{kind}", kind) for kind in exports.EXPORTS))
-    OutputTable(spark, f"{args.out}/accounts").replace(deliveries.convert_export_files(files, args.out))
+    per_kind = [read_landed_files(spark, f"{args.files}/{kind}", kind) for kind in exports.EXPORTS]
+    accounts = deliveries.convert_export_files(reduce(DataFrame.union, per_kind), args.out)
+    OutputTable(spark, f"{args.out}/accounts").replace(accounts)
 
 
 @_command("resume-report", "resumes out")

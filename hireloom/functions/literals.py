@@ -5,9 +5,11 @@ where each distinct cell of a batch is decoded once.
 """
 
 import ast
+import json
 import re
 import warnings
 from collections.abc import Callable
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
@@ -21,15 +23,18 @@ from hireloom.schemas import TEXT, TEXTS
 
 Decoder = Callable[[Column | str], Column]
 
-_PLAIN_STRING = r"'[^'\\\r\n\0]*'"
-_PLAIN_LIST = re.compile(rf"\[{_PLAIN_STRING}(?:, {_PLAIN_STRING})*\]")
+# Most cells are lists of None and of strings without escapes. As JSON those parse several times faster.
+_PLAIN_LIST = re.compile(r"""\[(?:'[^'"\\\x00-\x1f]*+'|None|[\[\], ])*+""")
 _CONTAINERS = (list, tuple, set, dict)
 
 
 def parse_literal(cell: str) -> Any:
     """The value of a literal; ``None`` for prose, cut-off text and expressions."""
     if _PLAIN_LIST.fullmatch(cell):
-        return cell.split("'")[1::2]
+        pieces = cell.split("'")
+        pieces[::2] = [between.replace("None", "null") for between in pieces[::2]]
+        with suppress(ValueError, RecursionError):
+            return json.loads('"'.join(pieces))
     try:
         return ast.literal_eval(cell)
     except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):

@@ -23,3 +23,9 @@ def inverse_length(vector: str) -> Column:
 def cosine(left: str, right: str) -> Column:
     """The cosine of two vector columns; 0 if either is zero or null."""
     return F.expr(f"coalesce(try_divide({_dot(left, right)}, {_length(left)} * {_length(right)}), 0D)")
+
+
+def distance(left: str, right: str) -> Column:
+    """The Euclidean distance between two vector columns."""
+    gaps = f"zip_with({quoted_name(left)}, {quoted_name(right)}, (x, y) -> double(x) - y)"
+    return F.expr(f"sqrt(aggregate({gaps}, 0D, (total, gap) -> total + gap * gap))")

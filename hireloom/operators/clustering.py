@@ -1,5 +1,7 @@
 """Job families: k-means over description embeddings."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -8,11 +10,16 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.evaluation import once
 from hireloom.functions.text import digest
-from hireloom.functions.vectors import inverse_length
+from hireloom.functions.vectors import distance, inverse_length
 from hireloom.operators.encoders import TextEncoder
 from hireloom.operators.joins import join_back
 from hireloom.runtime import materialize_counted
 
+_POSTINGS_PER_TASK = 200_000
+_MIN_TASKS = 8
+# Centres that move less than this have settled: almost no unit vector changes its cluster any more.
+_SETTLED = 2e-3
+
 
 def cluster_descriptions(postings: DataFrame, encoder: TextEncoder, clusters: int = 16, seed: int = 0) -> DataFrame:
     """Each posting's ``cluster`` and its ``distance`` from the mean of that cluster's unit vectors.
@@ -20,25 +27,36 @@ def cluster_descriptions(postings: DataFrame, encoder: TextEncoder, clusters: in
     Each distinct description is encoded once and weighted by its postings. One that embeds as zeros
     has no direction, so its postings get nulls.
     """
-    # A fixed layout makes the seeded choice of starting points independent of how the input is split.
-    partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = postings.groupBy("description").count().withColumn("text_key", digest("description"))
-    points, distinct = materialize_counted(
-        encoder.embed(texts.repartition(partitions, "text_key").sortWithinPartitions("text_key"), {"raw": "description"})
-        .select("text_key", "count", "raw", once(inverse_length("raw")).alias("scale"))
-        .where("scale > 0")
-        .select("text_key", "count", array_to_vector(F.expr("transform(raw, x -> x * scale)")).alias("features"))
-    )
+    points, distinct = materialize_counted(_directions(postings, encoder))
     if not distinct:
         return postings.selectExpr("id", "int(NULL) AS cluster", "double(NULL) AS distance")
 
-    fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, weightCol="count", predictionCol="cluster").fit(points)
-    assigned = fitted.transform(points)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=_SETTLED, weightCol="count", predictionCol="cluster")
+    assigned = k_means.fit(points).transform(points)
     mean = Summarizer.mean(F.col("features"), F.col("count").cast("double"))
     means = assigned.groupBy("cluster").agg(vector_to_array(mean).alias("mean"))
-    squares = F.zip_with(vector_to_array("features"), "mean", lambda x, y: (x - y) * (x - y))
-    placed = assigned.join(F.broadcast(means), "cluster").select(
-        "text_key", "cluster", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance")
+    placed = (
+        assigned.join(F.broadcast(means), "cluster")
+        .withColumn("point", vector_to_array("features"))
+        .select("text_key", "cluster", distance("point", "mean").alias("distance"))
     )
     members = postings.select("id", digest("description").alias("text_key"))
     return join_back(members, placed, ["text_key"], "left").select("id", "cluster", "distance")
+
+
+def _directions(postings: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """The unit vector and ``count`` of each distinct description.
+
+    Their layout follows from the data alone, because the seeded choice of starting points depends on it.
+    """
+    tasks = max(math.ceil(postings.count() / _POSTINGS_PER_TASK), _MIN_TASKS)
+    texts = postings.groupBy("description").count().withColumn("text_key", digest("description"))
+    return (
+        encoder.embed(texts, {"raw": "description"})
+        .select("text_key", "count", "raw")
+        .repartition(tasks, "text_key")
+        .sortWithinPartitions("text_key")
+        .select("*", once(inverse_length("raw")).alias("scale"))
+        .where("scale > 0")
+        .select("text_key", "count", array_to_vector(F.expr("transform(raw, x -> x * scale)")).alias("features"))
+    )

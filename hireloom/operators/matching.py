@@ -9,30 +9,28 @@ so a candidate is one vector plus an offset, and matching is an inner-product se
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.arrays import to_matrix, unit_rows
 from hireloom.functions.evaluation import once
-from hireloom.functions.resumes import known_score, skills_text
 from hireloom.functions.scoring import blocks_reaching, bucket_counts, level, level_start
 from hireloom.functions.text import digest, words
 from hireloom.functions.vectors import cosine, inverse_length
+from hireloom.operators.candidates import CANDIDATE_TEXTS, candidate_texts, embed_candidate_texts
 from hireloom.operators.encoders import TextEncoder
 from hireloom.operators.joins import join_back
 from hireloom.operators.overlap import PositionWords
 from hireloom.operators.ranking import top_per_group
 from hireloom.operators.search import SearchTuning, VectorIndex, best_first, points
-from hireloom.operators.tiles import salted, tile_all
+from hireloom.operators.tiles import salted
 from hireloom.runtime import Counted, concurrently
-from hireloom.schemas import RANKED_MATCH
-
-MIN_SCORE = 0.85
-UNKNOWN_POSITION = "Unknown Position"
-CANDIDATE_TEXTS = ("career_objective", "skills_text", "responsibilities_1")
+from hireloom.schemas import EXPLAINED_MATCH, RANKED_MATCH
 
 
 class Weights(NamedTuple):
@@ -50,24 +48,6 @@ class Profiles(NamedTuple):
     vectors: Counted
 
 
-def strong(resumes: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The résumés whose label is strictly above ``min_score``; these are the candidates."""
-    return resumes.where((F.col("matched_score") > min_score) & known_score().isNotNull())
-
-
-def prepared(candidates: DataFrame) -> DataFrame:
-    """Candidates with a lower-cased position and their three texts as the encoder gets them."""
-    position = F.lower(F.coalesce("job_position_name", F.lit(UNKNOWN_POSITION)))
-    return candidates.select(
-        "candidate_id",
-        position.alias("job_position_name"),
-        skills_text().alias("skills_text"),
-        "career_objective",
-        "responsibilities_1",
-        "matched_score",
-    )
-
-
 def displayed(postings: DataFrame, *also: str) -> DataFrame:
     """A posting's description, and its id, title and company as a list shows them."""
     return postings.selectExpr(
@@ -75,24 +55,6 @@ def displayed(postings: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def resume_embeddings(resumes: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """The embeddings of each résumé's objective, skills and target responsibilities."""
-    return _embed_candidates(_texts(resumes, "candidate_id"), encoder)
-
-
-def text_embeddings(postings: DataFrame, resumes: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """Every text that matching uses, as its posting's or résumé's ``owner_id``, its ``field`` and its ``embedding``."""
-    descriptions = postings.selectExpr("id AS owner_id", "'description' AS field", "description AS text")
-    resume_texts = _texts(resumes, "candidate_id").unpivot("candidate_id", list(CANDIDATE_TEXTS), "field", "text")
-    return encoder.embed(descriptions.union(resume_texts), {"embedding": "text"}).drop("text")
-
-
-def objective_fit(resumes: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """The cosine between each résumé's objective and the responsibilities of its target position."""
-    fit = cosine("responsibilities_embedding", "objective_embedding")
-    return resume_embeddings(resumes, encoder).select("candidate_id", fit.alias("responsibilities_match"))
-
-
 def company_exposure(lists: DataFrame) -> DataFrame:
     """Per company, the list places it fills, the candidates who see it, its first places and its mean score."""
     return lists.groupBy("company").agg(
@@ -103,19 +65,11 @@ def company_exposure(lists: DataFrame) -> DataFrame:
     )
 
 
-def _texts(candidates: DataFrame, *also: str) -> DataFrame:
-    return candidates.withColumn("skills_text", skills_text()).select(*also, *CANDIDATE_TEXTS)
-
-
-def _embed_candidates(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
-    names = ("objective_embedding", "skills_embedding", "responsibilities_embedding")
-    return encoder.embed(texts, dict(zip(names, CANDIDATE_TEXTS))).drop(*CANDIDATE_TEXTS)
-
-
 def _grouped(rows: DataFrame, texts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows with a ``profile`` key in place of their texts, and the distinct texts with that key."""
     profile = digest(*texts)
-    return rows.withColumn("profile", profile).drop(*texts), rows.select(*texts).distinct().withColumn("profile", profile)
+    members = rows.withColumn("profile", profile).drop(*texts)
+    return members, rows.select(*texts).distinct().withColumn("profile", profile)
 
 
 def _lists(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -149,7 +103,7 @@ class Matcher:
 
     def profiles(self, candidates: DataFrame, keys: Sequence[str] = ("candidate_id",)) -> Profiles:
         """Encode candidates once for any number of searches."""
-        members, texts = _grouped(_texts(candidates, *keys), CANDIDATE_TEXTS)
+        members, texts = _grouped(candidate_texts(candidates, *keys), CANDIDATE_TEXTS)
         return Profiles(members, salted(self._candidate_vectors(texts)))
 
     def index(self, postings: DataFrame, *, versioned: bool = False) -> VectorIndex:
@@ -160,7 +114,7 @@ class Matcher:
         """
         ties = [name for name in postings.columns if name != "description"]
         contenders = self._contenders(postings.distinct() if versioned else postings, ["description"], ties)
-        return VectorIndex(salted(self._posting_vectors(contenders)), ties, versioned=versioned, tuning=self.tuning)
+        return VectorIndex(self._posting_vectors(contenders), ties, versioned=versioned, tuning=self.tuning)
 
     def search(self, profiles: Profiles, index: VectorIndex) -> DataFrame:
         """``best_postings`` for candidates and postings that are already encoded."""
@@ -184,87 +138,49 @@ class Matcher:
 
     def good_postings(self, candidates: DataFrame, postings: DataFrame, recall: float = 0.97) -> DataFrame:
         """Lists that hold about ``recall`` of the best postings, from a small share of the pairs."""
+        contenders = self._contenders(postings.select("id", "description"), ["description"], ["id"])
         # Candidates are not grouped here, so that copies weigh on the measured recall as they do on the result.
-        queries, index = concurrently(
-            candidates.sparkSession,
-            lambda: salted(self._candidate_vectors(_texts(candidates, "candidate_id"))),
-            lambda: self.index(postings.select("id", "description")),
-        )
+        asking = self._candidate_vectors(candidate_texts(candidates, "candidate_id"))
+        queries, index = self._stored(asking, self._posting_vectors(contenders), ["id"])
         found = index.top_k_nearby(queries, self.list_length, recall)
         return found.selectExpr("candidate_id", "rank", "id", "score AS match_score")
 
     def best_overlapping_postings(self, candidates: DataFrame, postings: DataFrame) -> DataFrame:
         """Each candidate's best postings among those whose title shares a word with its own position."""
-        asked = ("job_position_name", *CANDIDATE_TEXTS)
-        members, texts = _grouped(_texts(candidates, "candidate_id", "job_position_name"), asked)
+        positioned = candidate_texts(candidates, "candidate_id", "job_position_name")
+        members, texts = _grouped(positioned, ("job_position_name", *CANDIDATE_TEXTS))
         worded = texts.withColumn("words", F.array_distinct(words("job_position_name"))).drop("job_position_name")
         offered = displayed(PositionWords(candidates).shared_with(postings), "words")
-        queries, items = self._store(
-            self._candidate_vectors(worded),
-            self._posting_vectors(self._contenders(offered, ["description", "words"], ["id"])),
-        )
-        index = VectorIndex(items, ["id"], tuning=self.tuning)
+        contenders = self._contenders(offered, ["description", "words"], ["id"])
+        queries, index = self._stored(self._candidate_vectors(worded), self._posting_vectors(contenders), ["id"])
         return _lists(members, index.top_k_sharing(queries, "words", self.list_length))
 
     def best_candidates(self, postings: DataFrame, candidates: DataFrame) -> DataFrame:
         """Each posting's best candidates."""
         members, texts = _grouped(postings.select("id", "description"), ["description"])
-        contenders = self._contenders(_texts(candidates, "candidate_id"), CANDIDATE_TEXTS, ["candidate_id"])
-        queries, items = self._store(self._posting_vectors(texts), self._candidate_vectors(contenders))
-        return self.search(Profiles(members, queries), VectorIndex(items, ["candidate_id"], tuning=self.tuning))
+        ties = ["candidate_id"]
+        contenders = self._contenders(candidate_texts(candidates, *ties), CANDIDATE_TEXTS, ties)
+        queries, index = self._stored(self._posting_vectors(texts), self._candidate_vectors(contenders), ties)
+        return self.search(Profiles(members, queries), index)
 
     def pairs_scoring(self, candidates: DataFrame, postings: DataFrame, at_least: float = 0.75) -> DataFrame:
         """Every pair whose rounded score reaches ``at_least``, with the three similarities behind it."""
-
-        def explain(queries: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
-            offered = points(items)
-            objectives, skills = (unit_rows(to_matrix(queries[name])) for name in kept[:2])
-            for block in blocks_reaching(points(queries), offered, level_start(at_least).repeat(len(queries))):
-                chosen = level(block.scores) >= level(at_least)
-                pairs, descriptions = block.pairs(chosen), offered.vectors[block.items]
-                yield pa.table(
-                    {
-                        "candidate_id": queries["candidate_id"].take(pairs.queries),
-                        "id": items["id"].take(pairs.items),
-                        "description_match": (objectives[block.queries] @ descriptions.T)[chosen],
-                        "skills_match": (skills[block.queries] @ descriptions.T)[chosen],
-                        "responsibilities_match": queries["responsibilities_match"].take(pairs.queries),
-                        "match_score": pairs.scores,
-                    }
-                )
-
         kept = ("objective_embedding", "skills_embedding", "responsibilities_match")
-        queries, items = self._store(
-            self._candidate_vectors(_texts(candidates, "candidate_id"), kept),
-            self._posting_vectors(postings.select("id", "description")),
-        )
-        tiles = VectorIndex(items, ["id"], tuning=self.tuning).tiles_reaching(queries, at_least)
-        return tiles.apply(
-            explain,
-            """candidate_id long, id long, description_match double, skills_match double,
-               responsibilities_match double, match_score double""",
-        )
+        asking = self._candidate_vectors(candidate_texts(candidates, "candidate_id"), kept)
+        queries, index = self._stored(asking, self._posting_vectors(postings.select("id", "description")), ["id"])
+        return index.tiles_reaching(queries, at_least).apply(partial(_explained_pairs, at_least), EXPLAINED_MATCH)
 
     def score_histogram(self, candidates: DataFrame, postings: DataFrame, buckets_per_unit: int = 20) -> DataFrame:
-        """The number of pairs per score bucket. Each two distinct texts are scored once, and only counts leave a task."""
-
-        def count(queries: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
-            queries, items = queries.sort_by("count"), items.sort_by("count")
-            buckets, pairs = bucket_counts(
-                points(queries), queries["count"].to_numpy(), points(items), items["count"].to_numpy(), buckets_per_unit
-            )
-            yield pa.table({"bucket": pa.array(buckets, pa.int32()), "pairs": pairs})
-
-        queries, items = self._store(
-            self._candidate_vectors(_texts(candidates).groupBy(*CANDIDATE_TEXTS).count()),
-            self._posting_vectors(postings.groupBy("description").count()),
-        )
-        counts = tile_all(queries, items, self.tuning.sides).apply(count, "bucket int, pairs long")
+        """The number of pairs per score bucket. Equal texts are scored once, and only counts leave a task."""
+        asking = self._candidate_vectors(candidate_texts(candidates).groupBy(*CANDIDATE_TEXTS).count())
+        queries, index = self._stored(asking, self._posting_vectors(postings.groupBy("description").count()), [])
+        counts = index.all_tiles(queries).apply(partial(_counted_pairs, buckets_per_unit), "bucket int, pairs long")
         return counts.groupBy("bucket").agg(F.sum("pairs").alias("pairs"))
 
-    @staticmethod
-    def _store(queries: DataFrame, items: DataFrame) -> list[Counted]:
-        return concurrently(queries.sparkSession, lambda: salted(queries), lambda: salted(items))
+    def _stored(self, queries: DataFrame, items: DataFrame, ties: Sequence[str]) -> tuple[Counted, VectorIndex]:
+        return concurrently(
+            queries.sparkSession, lambda: salted(queries), lambda: VectorIndex(items, ties, tuning=self.tuning)
+        )
 
     def _contenders(self, items: DataFrame, alike: Sequence[str], ties: Sequence[str]) -> DataFrame:
         """Of items that always score the same, the first list's worth; no later one can be listed."""
@@ -274,7 +190,7 @@ class Matcher:
 
     def _posting_vectors(self, postings: DataFrame) -> DataFrame:
         embedded = self.encoder.embed(postings, {"vector": "description"}).drop("description")
-        return embedded.withColumns({"scale": inverse_length("vector"), "offset": F.lit(0.0)})
+        return embedded.selectExpr("*", "true AS unit", "0D AS offset")
 
     def _candidate_vectors(self, texts: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
         factors = F.struct(
@@ -284,14 +200,41 @@ class Matcher:
         )
         blend = "zip_with(objective_embedding, skills_embedding, (o, s) -> o * objective_factor + s * skills_factor)"
         return (
-            _embed_candidates(texts, self.encoder)
+            embed_candidate_texts(texts, self.encoder)
             .select("*", once(factors).alias("factors"))
             .select("*", "factors.*")
             .select(
                 *(name for name in texts.columns if name not in CANDIDATE_TEXTS),
                 *kept,
                 F.expr(f"{blend} AS vector"),
-                F.expr("1D AS scale"),
+                F.expr("false AS unit"),
                 (F.col("responsibilities_match") * self.weights.responsibilities).alias("offset"),
             )
         )
+
+
+def _explained_pairs(at_least: float, candidates: pa.Table, postings: pa.Table) -> Iterator[pa.Table]:
+    """A tile's pairs that reach a score, block by block, so that a dense tile is never held whole."""
+    offered = points(postings)
+    objectives, skills = (unit_rows(to_matrix(candidates[f"{text}_embedding"])) for text in ("objective", "skills"))
+    for block in blocks_reaching(points(candidates), offered, np.full(len(candidates), level_start(at_least))):
+        chosen = level(block.scores) >= level(at_least)
+        pairs, descriptions = block.pairs(chosen), offered.vectors[block.items]
+        yield pa.table(
+            {
+                "candidate_id": candidates["candidate_id"].take(pairs.queries),
+                "id": postings["id"].take(pairs.items),
+                "description_match": (objectives[block.queries] @ descriptions.T)[chosen],
+                "skills_match": (skills[block.queries] @ descriptions.T)[chosen],
+                "responsibilities_match": candidates["responsibilities_match"].take(pairs.queries),
+                "match_score": pairs.scores,
+            }
+        )
+
+
+def _counted_pairs(buckets_per_unit: int, candidates: pa.Table, postings: pa.Table) -> Iterator[pa.Table]:
+    """A tile's pairs per score bucket, where each row stands for ``count`` copies."""
+    candidates, postings = candidates.sort_by("count"), postings.sort_by("count")
+    asking, offered = ((points(side), side["count"].to_numpy()) for side in (candidates, postings))
+    buckets, pairs = bucket_counts(*asking, *offered, buckets_per_unit)
+    yield pa.table({"bucket": pa.array(buckets, pa.int32()), "pairs": pairs})

@@ -1,17 +1,19 @@
 """Inner-product search between two tables of vectors, neither of which has to fit on one machine.
 
-A row's vector is its ``vector`` column times its ``scale``. A query and an item score the inner product
-of their vectors plus both of their ``offset`` values. All other columns are carried into the result.
+Each row has a ``vector``, which is scaled to length one where ``unit`` is true, and an ``offset``. A query
+and an item score the inner product of their vectors plus both offsets. All other columns are carried
+into the result.
 
-Small inputs are scored tile by tile. Beyond that, the items are divided into cells around pivots. A
-query first learns from its own cell what score it can count on, then visits only the cells that could
-match that score. The result is the same either way.
+Up to a bounded number of items or pairs, the tables simply meet in tiles. Beyond that the items are
+divided into cells around pivots. A query first learns from its own cell what score it can count on, then
+visits only the cells that could match that score. The result is the same either way.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireloom.functions.arrays import to_matrix
+from hireloom.functions.arrays import to_matrix, unit_rows
 from hireloom.functions.cells import Cells, nearest_pivot, spread_pivots
 from hireloom.functions.scoring import LEVELS_PER_UNIT, Pairs, Points, best_pairs, level_start
 from hireloom.operators.numbering import uniform_draw
 from hireloom.operators.ranking import top_per_group
-from hireloom.operators.tiles import MATRIX_SIDES, Sides, Tiles, salted, tile_all, tile_cells
-from hireloom.runtime import Counted, materialize
+from hireloom.operators.tiles import Sides, Tiles, salted, tile_all, tile_cells, with_salt
+from hireloom.runtime import Counted, materialize, materialize_measured
 from hireloom.schemas import DOUBLE, INT, struct_of
 
 MAX_CELLS = 2048
-_SAMPLE_PER_CELL = 64
-_CALIBRATION_QUERIES = 512
-_SEARCH_COLUMNS = ("vector", "scale", "offset", "floor", "salt", "cell", "tile")
+_SAMPLE_PER_CELL = 48
+_CALIBRATION_QUERIES = 256
+_ROUTED_AT_ONCE = 1024
+_SEARCH_COLUMNS = ("vector", "unit", "offset", "floor", "salt", "cell", "tile")
 
-# Picks cells for queries, given their vectors, offsets and floors.
-Router = Callable[[Cells, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Marks the cells that each query should visit, given the queries and their floors.
+Router = Callable[[Cells, Points, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -44,17 +47,25 @@ class SearchTuning:
 
     prune_from_pairs: int = 5_000_000_000
     prune_from_items: int = 400_000
-    sides: Sides = MATRIX_SIDES
+    sides: Sides = Sides(3072, 49152)
+    numbers_per_side: int = 8_000_000
 
 
-def scaled_vectors(vector: pa.Array | pa.ChunkedArray, scale: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors of a batch of rows as a matrix."""
-    return to_matrix(vector) * np.asarray(scale)[:, None]
+class _Division(NamedTuple):
+    """The items with their ``cell``, a summary of the cells, and their sizes as a table."""
+
+    items: DataFrame
+    cells: Cells
+    sizes: DataFrame
+
+
+def _vectors(vector: pa.Array | pa.ChunkedArray, unit: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unit_rows(to_matrix(vector)) if pc.any(unit).as_py() else to_matrix(vector)
 
 
 def points(rows: pa.Table) -> Points:
     """The vectors and offsets of one side of a tile."""
-    return Points(scaled_vectors(rows["vector"], rows["scale"]), np.asarray(rows["offset"]))
+    return Points(_vectors(rows["vector"], rows["unit"]), np.asarray(rows["offset"]))
 
 
 def best_first(score: str, ties: Sequence[str]) -> list[Column]:
@@ -62,14 +73,14 @@ def best_first(score: str, ties: Sequence[str]) -> list[Column]:
     return [F.expr(f"rint({score} * {LEVELS_PER_UNIT}D)").desc(), *map(F.asc_nulls_last, ties)]
 
 
-def _carried(names: Sequence[str]) -> list[str]:
-    return [name for name in names if name not in _SEARCH_COLUMNS]
+def _carried(frame: DataFrame) -> StructType:
+    return frame.drop(*_SEARCH_COLUMNS).schema
 
 
 def _sample(table: Counted, rows: int) -> DataFrame:
     """At most ``rows`` rows, picked by their content so that every run picks the same."""
-    draw = uniform_draw([*_carried(table.frame.columns), "vector"], "sample")
-    return table.frame.where(draw < 2 * rows / max(table.rows, 1)).orderBy(draw).limit(rows)
+    draw = uniform_draw([*_carried(table.frame).names, "vector"], "sample")
+    return table.frame.where(draw < 2 * rows / table.rows).orderBy(draw).limit(rows)
 
 
 def _best_in_tile(
@@ -85,17 +96,22 @@ def _best_in_tile(
 
 
 class VectorIndex:
-    """Stored items that any number of query tables can be run against.
+    """Items, stored once, that any number of query tables can be run against.
 
     Equal scores are ordered by the ``ties`` columns. If ``versioned``, rows that agree in the first of
-    them are versions of one item, which takes one place with its best score. Queries must be distinct
-    in their carried columns, and both tables must come from ``salted``.
+    them are versions of one item, which takes one place with its best score. Query tables must come from
+    ``salted`` and be distinct in their carried columns. ``unit`` must be constant within a table.
     """
 
     def __init__(
-        self, items: Counted, ties: Sequence[str], *, versioned: bool = False, tuning: SearchTuning = SearchTuning()
+        self, items: DataFrame, ties: Sequence[str], *, versioned: bool = False, tuning: SearchTuning = SearchTuning()
     ):
-        self.items = items
+        stored, size = materialize_measured(
+            with_salt(items), rows=F.expr("count(1)"), width=F.expr("coalesce(max(array_size(vector)), 1)")
+        )
+        longest_side = min(tuning.sides.largest, tuning.numbers_per_side // size["width"])
+        self._items = Counted(stored, size["rows"])
+        self._sides = Sides(min(tuning.sides.smallest, longest_side), longest_side)
         self._ties = tuple(ties)
         self._versioned = versioned
         self._tuning = tuning
@@ -103,14 +119,14 @@ class VectorIndex:
     def top_k(self, queries: Counted, k: int) -> DataFrame:
         """Each query's exact ``k`` best items, with ``score`` and ``rank``."""
         if self._worth_pruning(queries):
-            return self._ranked(self._within_reach(self._with_floors(queries.frame, k)), k)
-        tiles = tile_all(queries, self.items, self._tuning.sides)
-        return self._best_per_tile(tiles, k) if tiles.left_whole else self._ranked(tiles, k)
+            return self._merged(self._within_reach(self._with_floors(queries.frame, k)), k)
+        tiles = self.all_tiles(queries)
+        return self._best_per_tile(tiles, k) if tiles.left_whole else self._merged(tiles, k)
 
     def top_k_sharing(self, queries: Counted, keys: str, k: int) -> DataFrame:
         """Each query's exact ``k`` best among the items that share an element of the array column ``keys``."""
-        left, right = (table.frame.withColumn("cell", F.explode(keys)).drop(keys) for table in (queries, self.items))
-        return self._ranked(tile_cells(left, right, self._tuning.sides), k, may_repeat=True)
+        left, right = (table.frame.withColumn("cell", F.explode(keys)).drop(keys) for table in (queries, self._items))
+        return self._merged(tile_cells(left, right, self._sides), k, may_repeat=True)
 
     def top_k_nearby(self, queries: Counted, k: int, recall: float) -> DataFrame:
         """Each query's ``k`` best items in its nearest cells, with true scores.
@@ -118,83 +134,91 @@ class VectorIndex:
         The number of cells to visit is the smallest that finds ``recall`` of the exact lists of a sample
         of the queries.
         """
-        if not (queries.rows and self.items.rows):
+        if not (queries.rows and self._items.rows):
             return self.top_k(queries, k)
         visits = self._visits_needed(queries, k, recall)
-        routed = self._route(queries.frame, lambda cells, vectors, *_: cells.nearest(vectors, visits, k))
-        return self._ranked(tile_cells(routed, self._divided[0], self._tuning.sides), k)
+        tiles = self._routed(queries.frame, lambda cells, asking, _: cells.nearest(asking.vectors, visits, k))
+        return self._merged(tiles, k)
+
+    def all_tiles(self, queries: Counted) -> Tiles:
+        """Tiles that between them hold every pair exactly once."""
+        return tile_all(queries, self._items, self._sides)
 
     def tiles_reaching(self, queries: Counted, score: float) -> Tiles:
         """Tiles that between them hold every pair scoring at least ``score``, each exactly once."""
-        if not self._worth_pruning(queries):
-            return tile_all(queries, self.items, self._tuning.sides)
-        return self._within_reach(queries.frame.withColumn("floor", F.lit(float(score))))
+        if self._worth_pruning(queries):
+            return self._within_reach(queries.frame.withColumn("floor", F.lit(float(score))))
+        return self.all_tiles(queries)
 
     def _worth_pruning(self, queries: Counted) -> bool:
-        pairs = queries.rows * self.items.rows
-        return pairs > self._tuning.prune_from_pairs and self.items.rows > self._tuning.prune_from_items
+        items = self._items.rows
+        return queries.rows * items > self._tuning.prune_from_pairs and items > self._tuning.prune_from_items
 
     @cached_property
-    def _divided(self) -> tuple[DataFrame, Cells]:
-        """The items with their ``cell``, and a summary of at most ``MAX_CELLS`` cells."""
-        wanted = min(math.isqrt(self.items.rows) // 16 + 4, MAX_CELLS)
-        sample = _sample(self.items, wanted * _SAMPLE_PER_CELL).select("vector", "scale").toArrow()
-        if not len(sample):
-            sample = self.items.frame.select("vector", "scale").limit(1).toArrow()
-        pivots = spread_pivots(scaled_vectors(sample["vector"], sample["scale"]), wanted)
+    def _division(self) -> _Division:
+        """Divide the items into at most ``MAX_CELLS`` cells, around pivots found in a bounded sample."""
+        items = self._items.frame
+        wanted = min(math.isqrt(self._items.rows) // 16 + 4, MAX_CELLS)
+        sample = _sample(self._items, wanted * _SAMPLE_PER_CELL).toArrow() or items.limit(1).toArrow()
+        pivots = spread_pivots(points(sample).vectors, wanted)
 
         @F.arrow_udf("cell int, length double")
-        def locate(vector: pa.Array, scale: pa.Array) -> pa.Array:
-            vectors = scaled_vectors(vector, scale)
+        def locate(vector: pa.Array, unit: pa.Array) -> pa.Array:
+            vectors = _vectors(vector, unit)
             found = [nearest_pivot(vectors, pivots), np.linalg.norm(vectors, axis=1)]
             return pa.StructArray.from_arrays(found, ["cell", "length"])
 
-        located = materialize(self.items.frame.withColumn("located", locate("vector", "scale")))
-        summary = located.groupBy("located.cell").agg(F.expr("count(1)"), F.max("located.length"), F.max("offset"))
-        numbers, sizes, lengths, offsets = map(np.asarray, summary.toArrow().sort_by("cell").columns)
-        cells = Cells(numbers, pivots[numbers], sizes, lengths, offsets)
-        return located.withColumn("cell", F.col("located.cell")).drop("located"), cells
+        located = materialize(items.withColumn("located", locate("vector", "unit"))).select(*items.columns, "located.*")
+        measures = (F.expr("count(1) AS count"), F.max("length"), F.max("offset"))
+        summary = located.groupBy("cell").agg(*measures).toArrow().sort_by("cell")
+        numbers, sizes, lengths, offsets = map(np.asarray, summary.columns)
+        return _Division(
+            located.drop("length"),
+            Cells(numbers, pivots[numbers], sizes, lengths, offsets),
+            items.sparkSession.createDataFrame(summary.select(["cell", "count"])),
+        )
 
-    def _route(self, queries: DataFrame, router: Router) -> DataFrame:
-        """One salted row per query and ``cell`` that the router picks for it."""
-        cells = self._divided[1]
+    def _routed(self, queries: DataFrame, router: Router, *, one_band: bool = False) -> Tiles:
+        """Tiles in which each query meets the cells that the router picks for it."""
+        items, cells, sizes = self._division
 
         @F.arrow_udf("array<int>")
-        def pick_cells(vector: pa.Array, scale: pa.Array, offset: pa.Array, floor: pa.Array) -> pa.Array:
-            columns = (scaled_vectors(vector, scale), np.asarray(offset), np.asarray(floor))
-            bands = zip(*(np.array_split(column, len(vector) // 1024 + 1) for column in columns))
-            picked = np.concatenate([router(cells, *band) for band in bands])
+        def pick_cells(vector: pa.Array, unit: pa.Array, offset: pa.Array, floor: pa.Array) -> pa.Array:
+            vectors, offsets, floors = _vectors(vector, unit), np.asarray(offset), np.asarray(floor)
+            bands = (slice(start, start + _ROUTED_AT_ONCE) for start in range(0, len(vectors), _ROUTED_AT_ONCE))
+            picked = np.vstack([router(cells, Points(vectors[band], offsets[band]), floors[band]) for band in bands])
             ends = np.cumsum([0, *picked.sum(axis=1)], dtype=np.int32)
             return pa.ListArray.from_arrays(ends, cells.numbers[np.nonzero(picked)[1]])
 
         floor = F.col("floor") if "floor" in queries.columns else F.lit(-math.inf)
-        routed = salted(queries.withColumn("cells", pick_cells("vector", "scale", "offset", floor))).frame
-        return routed.withColumn("cell", F.explode("cells")).drop("cells")
+        routes = salted(queries.withColumn("cell", pick_cells("vector", "unit", "offset", floor))).frame
+        visits = routes.withColumn("cell", F.explode("cell"))
+        return tile_cells(visits, items, self._sides, right_sizes=sizes, one_band=one_band)
 
     def _with_floors(self, queries: DataFrame, k: int) -> DataFrame:
         """Queries with a ``floor``: their k-th best score in one tile of their own cell."""
         ties, versioned = self._ties, self._versioned
 
-        def add_floors(tile_queries: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
-            _, best = _best_in_tile(tile_queries, items, k, ties, versioned)
-            found = np.bincount(best.queries, minlength=len(tile_queries))
-            floors = np.where(found == k, best.scores[np.cumsum(found) - 1], -np.inf)
-            yield tile_queries.append_column("floor", pa.array(floors))
+        def add_floors(asking: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
+            _, best = _best_in_tile(asking, items, k, ties, versioned)
+            last = best.take(best.places() == k - 1)
+            floors = np.full(len(asking), -np.inf)
+            floors[last.queries] = last.scores
+            yield asking.append_column("floor", pa.array(floors))
 
-        at_home = self._route(queries, lambda cells, vectors, *_: cells.nearest(vectors, 1))
-        tiles = tile_cells(at_home, self._divided[0], self._tuning.sides, one_band=True)
-        return tiles.apply(add_floors, StructType(list(queries.drop("salt").schema)).add("floor", DOUBLE))
+        at_home = self._routed(queries, lambda cells, asking, _: cells.nearest(asking.vectors, 1), one_band=True)
+        return at_home.apply(add_floors, StructType([*queries.drop("salt").schema, *struct_of(floor=DOUBLE)]))
 
     def _within_reach(self, queries: DataFrame) -> Tiles:
-        def reachable(cells: Cells, vectors: np.ndarray, offsets: np.ndarray, floors: np.ndarray) -> np.ndarray:
-            return cells.ceilings(vectors, offsets) >= level_start(floors)[:, None]
+        def reachable(cells: Cells, asking: Points, floors: np.ndarray) -> np.ndarray:
+            return cells.ceilings(*asking) >= level_start(floors)[:, None]
 
-        return tile_cells(self._route(queries, reachable), self._divided[0], self._tuning.sides)
+        return self._routed(queries, reachable)
 
     def _best_per_tile(self, tiles: Tiles, k: int) -> DataFrame:
         """Each tile's ``k`` best items per query, with their ``score`` and their ``rank`` in that tile."""
         ties, versioned = self._ties, self._versioned
-        query_fields, item_fields = (side.drop(*_SEARCH_COLUMNS).schema for side in (tiles.left, tiles.right))
+        query_fields, item_fields = _carried(tiles.left), _carried(tiles.right)
 
         def keep_best(queries: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
             items, best = _best_in_tile(queries, items, k, ties, versioned)
@@ -206,22 +230,22 @@ class VectorIndex:
 
         return tiles.apply(keep_best, StructType([*query_fields, *item_fields, *struct_of(score=DOUBLE, rank=INT)]))
 
-    def _ranked(self, tiles: Tiles, k: int, may_repeat: bool = False) -> DataFrame:
+    def _merged(self, tiles: Tiles, k: int, may_repeat: bool = False) -> DataFrame:
         """The ``k`` best per query over all its tiles; ``may_repeat`` if two tiles can hold the same pair."""
-        query_columns, item_columns = _carried(tiles.left.columns), _carried(tiles.right.columns)
-        found = self._best_per_tile(tiles, k).drop("rank").repartition(*query_columns)
+        query, item = _carried(tiles.left).names, _carried(tiles.right).names
+        found = self._best_per_tile(tiles, k).drop("rank").repartition(*query)
         if may_repeat or self._versioned:
-            found = found.groupBy(*query_columns, *item_columns).agg(F.max("score").alias("score"))
-        return top_per_group(found, query_columns, best_first("score", self._ties), k)
+            found = found.groupBy(*query, *item).agg(F.max("score").alias("score"))
+        return top_per_group(found, query, best_first("score", self._ties), k)
 
     def _visits_needed(self, queries: Counted, k: int, recall: float) -> int:
-        items, cells = self._divided
-        sample = salted(_sample(queries, _CALIBRATION_QUERIES))
-        numbered = Counted(sample.frame.selectExpr("salt AS query", "salt", "vector", "scale", "offset"), sample.rows)
-        marked = Counted(items.withColumnRenamed("cell", "found_in"), self.items.rows)
-        exact = self._ranked(tile_all(numbered, marked, self._tuning.sides), k)
-        found = exact.select("query", "found_in").join(F.broadcast(numbered.frame), "query").toArrow()
-        vectors = scaled_vectors(found["vector"], found["scale"])
+        items, cells, _ = self._division
+        sample, sampled = salted(_sample(queries, _CALIBRATION_QUERIES))
+        numbered = sample.selectExpr("salt AS query", "salt", "vector", "unit", "offset")
+        marked = Counted(items.withColumnRenamed("cell", "found_in"), self._items.rows)
+        exact = self._merged(tile_all(Counted(numbered, sampled), marked, self._sides), k)
+        found = exact.select("query", "found_in").join(F.broadcast(numbered), "query").toArrow()
+        vectors = points(found).vectors
         places = cells.places(vectors)[np.arange(len(found)), np.searchsorted(cells.numbers, found["found_in"])]
         # A zero vector scores the same everywhere, so any cell serves it.
         places = places[vectors.any(axis=1)]

@@ -29,7 +29,6 @@ class Sides(NamedTuple):
     largest: int
 
 
-MATRIX_SIDES = Sides(3072, 49152)
 JOIN_SIDES = Sides(1024, 8192)
 
 _TILES_PER_CORE = 4
@@ -39,9 +38,14 @@ _MAX_COPIES_IN_PLACE = 16
 _PLACE = ("cell", "tile")
 
 
+def with_salt(frame: DataFrame) -> DataFrame:
+    """Give each row the ``salt`` that picks its band. It must be stored before use; no result depends on it."""
+    return frame.withColumn("salt", F.expr("xxhash64(monotonically_increasing_id())"))
+
+
 def salted(frame: DataFrame) -> Counted:
-    """Store and count a table, giving each row the ``salt`` that picks its band. No result depends on it."""
-    return materialize_counted(frame.withColumn("salt", F.expr("xxhash64(monotonically_increasing_id())")))
+    """A table salted, stored and counted, ready for tiling."""
+    return materialize_counted(with_salt(frame))
 
 
 @dataclass(frozen=True)
@@ -87,16 +91,19 @@ def tile_all(left: Counted, right: Counted, sides: Sides) -> Tiles:
     return _place(left.frame.selectExpr(*grid), right.frame.selectExpr(*grid), down, across, down * across)
 
 
-def tile_cells(left: DataFrame, right: DataFrame, sides: Sides, *, one_band: bool = False) -> Tiles:
-    """Tile two salted tables by their ``cell`` column. Both are read twice, so they should be stored.
+def tile_cells(
+    left: DataFrame, right: DataFrame, sides: Sides, *, right_sizes: DataFrame | None = None, one_band: bool = False
+) -> Tiles:
+    """Tile two salted tables by their ``cell`` column; ``right_sizes`` spares counting the right one per cell.
 
     With ``one_band`` each left row meets only one tile's worth of the right rows in its cell.
     """
+    right_sizes = right.groupBy("cell").count() if right_sizes is None else right_sizes
     sizes, total = materialize_measured(
-        left.selectExpr("cell", "true AS is_left")
-        .unionByName(right.selectExpr("cell", "false AS is_left"))
+        left.selectExpr("cell", "1L AS left_rows")
+        .unionByName(right_sizes.selectExpr("cell", "count AS right_rows"), allowMissingColumns=True)
         .groupBy("cell")
-        .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
+        .agg(F.sum("left_rows").alias("left_rows"), F.sum("right_rows").alias("right_rows"))
         .where("left_rows > 0 AND right_rows > 0"),
         cells=F.expr("count(1)"),
         octets=F.expr("coalesce(sum(octet_length(string(cell))), 0)"),

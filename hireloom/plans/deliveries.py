@@ -1,15 +1,17 @@
 """Jobs over deliveries of whole files. Missing and malformed files are reported and stop nothing."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hireloom.operators import landed
 from hireloom.plans.exports import EXPORTS
 from hireloom.plans.ingest import load_hits
-from hireloom.runtime import Counted, concurrently, materialize_measured
+from hireloom.runtime import Counted, concurrently, materialize, observed
 from hireloom.schemas import LOADED_RESUME
 from hireloom.sources.output import OutputTable
 
@@ -20,8 +22,8 @@ _FILE = ["file_id", "file_name"]
 
 def load_posting_files(files: DataFrame, table: OutputTable) -> Counted:
     """Insert the unseen postings of JSON hand-off files, and return them with the place they came from."""
-    parsed = _stored(landed.parse_posting_files(files))
-    return load_hits(landed.posting_records(parsed), table, landed.RECORD_ORDER)
+    with _reporting_skipped(landed.parse_posting_files(files)) as parsed:
+        return load_hits(landed.posting_records(parsed), table, landed.RECORD_ORDER)
 
 
 def load_resume_files(files: DataFrame, path: str) -> DataFrame:
@@ -34,15 +36,17 @@ def load_resume_files(files: DataFrame, path: str) -> DataFrame:
     if table.current_paths():
         next_id = table.read().selectExpr("coalesce(max(candidate_id) + 1, 0)").first()[0]
         files = files.join(table.read().select(*_FILE).distinct(), _FILE, "left_anti")
-    records = landed.file_records(_stored(landed.parse_resume_files(files)))
-    numbered = records.withColumn("candidate_id", F.monotonically_increasing_id() + next_id)
-    log.info("Loaded %d résumés.", table.append(numbered.select(*LOADED_RESUME.names)).rows)
+    with _reporting_skipped(landed.parse_resume_files(files)) as parsed:
+        numbered = landed.file_records(parsed).withColumn("candidate_id", F.monotonically_increasing_id() + next_id)
+        loaded = table.append(numbered.select(*LOADED_RESUME.names))
+    log.info("Loaded %d résumés.", loaded.rows)
     return table.read()
 
 
 def convert_export_files(files: DataFrame, root: str) -> DataFrame:
     """Convert CSV files into one JSON folder per ``kind`` under ``root``, and account for every file."""
-    parsed = _stored(landed.parse_csv_files(files.where(F.col("kind").isin(*EXPORTS))))
+    with _reporting_skipped(landed.parse_csv_files(files.where(F.col("kind").isin(*EXPORTS)))) as split:
+        parsed = materialize(split)
 
     def convert(kind: str) -> None:
         cells = landed.csv_table(parsed.where(F.col("kind") == kind), EXPORTS[kind].fields)
@@ -57,14 +61,16 @@ def convert_export_files(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _stored(parsed: DataFrame) -> DataFrame:
-    """Parse the files once, and warn about those that give nothing."""
-    stored, skipped = materialize_measured(
-        parsed,
-        missing=F.expr("count_if(status = 'missing')"),
-        malformed=F.expr("count_if(status = 'malformed')"),
-        example=F.expr("min(IF(status = 'ok', NULL, file_name))"),
+@contextmanager
+def _reporting_skipped(parsed: DataFrame) -> Iterator[DataFrame]:
+    """Count the files that give nothing while the block's one action reads them, and warn afterwards."""
+    observation = Observation()
+    yield parsed.observe(
+        observation,
+        F.expr("count_if(status = 'missing') AS missing"),
+        F.expr("count_if(status = 'malformed') AS malformed"),
+        F.expr("min(IF(status = 'ok', NULL, file_name)) AS example"),
     )
-    if skipped["missing"] or skipped["malformed"]:
+    skipped = observed(observation)
+    if skipped.get("example") is not None:
         log.warning("Skipped %(missing)d missing and %(malformed)d malformed files, such as %(example)s.", skipped)
-    return stored

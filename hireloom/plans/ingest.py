@@ -25,7 +25,7 @@ def hand_off(spark: SparkSession, path: str) -> OutputTable:
     return OutputTable(spark, path, CRAWLED_HIT, file_format="json")
 
 
-def crawl(source: PageSource, locations: DataFrame, output: OutputTable) -> Counted:
+def crawl(source: PageSource, locations: DataFrame | None, output: OutputTable) -> Counted:
     """Page through the search for every location and save the hits with their arrival order."""
     saved = output.replace(paging.page_hits(source(locations)))
     log.info("Saved %d hits.", saved.rows)
@@ -43,7 +43,7 @@ def load_hits(hits: DataFrame, table: OutputTable, arrival: Sequence[str] = pagi
     return inserted
 
 
-def ingest(source: PageSource, locations: DataFrame, hits: OutputTable, table: OutputTable) -> Counted:
+def ingest(source: PageSource, locations: DataFrame | None, hits: OutputTable, table: OutputTable) -> Counted:
     """Crawl, then load. The hand-off is kept, so ``load_hits(hits.read(), table)`` repeats the load alone."""
     return load_hits(crawl(source, locations, hits).frame, table)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators import clustering, matching
+from hireloom.operators import candidates, clustering
 from hireloom.operators.encoders import TextEncoder, TokenMeanEncoder
 from hireloom.plans import embeddings
 from hireloom.runtime import scratch_path
@@ -22,12 +22,12 @@ def embed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeddings of every résumé's objective, skills and target responsibilities."""
-    return matching.resume_embeddings(read_table(spark, data_dir, "resumes"), standard_encoder(spark, data_dir))
+    return candidates.resume_embeddings(read_table(spark, data_dir, "resumes"), standard_encoder(spark, data_dir))
 
 
 def objective_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each résumé's objective fits the responsibilities of its target position."""
-    return matching.objective_fit(read_table(spark, data_dir, "resumes"), standard_encoder(spark, data_dir))
+    return candidates.objective_fit(read_table(spark, data_dir, "resumes"), standard_encoder(spark, data_dir))
 
 
 def refresh_embedding_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,8 @@ def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting table after crawling and loading all recorded pages; ``is_new`` marks the inserted rows."""
     pages, table = read_table(spark, data_dir, "api_pages"), fresh_posting_table(spark, data_dir)
     before = table.read()
-    searched = pages.select("location_ord", "location").distinct()
     output = ingest.hand_off(spark, scratch_path(spark, "hits"))
-    inserted = ingest.ingest(lambda _: pages, searched, output, table).frame
+    inserted = ingest.ingest(recorded_pages(pages), None, output, table).frame
     return before.selectExpr("*", "false AS is_new").union(inserted.selectExpr(*POSTING_FIELDS, "true AS is_new"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import matching, overlap, paging
+from hireloom.operators.candidates import prepared, strong
 from hireloom.operators.hits import unseen_postings
 from hireloom.operators.matching import Matcher
 from hireloom.plans import recommend
@@ -26,7 +27,7 @@ def _resumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matching.strong(_resumes(spark, data_dir))
+    return strong(_resumes(spark, data_dir))
 
 
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def company_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strong résumés with their texts ready for the encoder."""
-    return matching.prepared(_candidates(spark, data_dir))
+    return prepared(_candidates(spark, data_dir))
 
 
 def word_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,8 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)

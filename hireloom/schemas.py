@@ -112,6 +112,14 @@ CRAWLED_HIT = struct_of(crawl_id=LONG, location_ord=LONG, page=INT, pos=INT, **_
 LOADED_RESUME = struct_of(file_id=LONG, file_name=TEXT, record_no=INT, candidate_id=LONG, **_RESUME)
 RANKED_MATCH = struct_of(candidate_id=LONG, rank=INT, id=LONG, match_score=DOUBLE)
 RECOMMENDATION = struct_of(candidate_id=LONG, rank=INT, id=LONG, title=TEXT, company=TEXT, match_score=DOUBLE)
+EXPLAINED_MATCH = struct_of(
+    candidate_id=LONG,
+    id=LONG,
+    description_match=DOUBLE,
+    skills_match=DOUBLE,
+    responsibilities_match=DOUBLE,
+    match_score=DOUBLE,
+)
 STORED_EMBEDDING = struct_of(description=TEXT, embedding=VECTOR)
 MODEL_WEIGHTS = struct_of(layer=INT, kind=TEXT, name=TEXT, weights=VECTOR)
 

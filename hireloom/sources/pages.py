@@ -15,14 +15,14 @@ from hireloom.runtime import materialize
 from hireloom.schemas import PAGE
 
 # Turns search locations (location_ord, location) into rows of the page schema.
-PageSource = Callable[[DataFrame], DataFrame]
+PageSource = Callable[[DataFrame | None], DataFrame]
 # Takes a location, a page number and a page size, and returns the HTTP status and the body.
 Fetch = Callable[[str, int, int], tuple[int | None, str | None]]
 
 
 def recorded_pages(pages: DataFrame) -> PageSource:
-    """A source that replays stored responses for the locations asked for."""
-    return lambda locations: pages.join(locations, "location_ord", "left_semi")
+    """A source that replays stored responses for the locations asked for, or all of them given ``None``."""
+    return lambda locations: pages if locations is None else pages.join(locations, "location_ord", "left_semi")
 
 
 def live_pages(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from hireloom.operators.candidates import MIN_SCORE, strong
 from hireloom.operators.hits import USABLE_ID
-from hireloom.operators.matching import MIN_SCORE, Matcher, displayed, strong
+from hireloom.operators.matching import Matcher, displayed
 from hireloom.operators.ranking import first_per_key
 from hireloom.runtime import materialize
 from hireloom.schemas import RANKED_MATCH, RECOMMENDATION

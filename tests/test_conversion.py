@@ -9,7 +9,10 @@ from itertools import zip_longest
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from hireloom.functions.literals import parse_literal
 from hireloom.functions.text import MISSING_TOKENS
 from hireloom.operators import conversion
 from hireloom.plans import exports
@@ -135,6 +138,13 @@ def test_skills_cells(spark, tmp_path):
     assert not (tmp_path / "ran").exists()
 
 
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.lists(st.sampled_from(["[", "]", ", ", ",", " ", "'", "'a'", "'None'", "None", '"', "\\", "\n", "é", "1"])))
+def test_the_shortcut_for_plain_lists_agrees_with_python(pieces):
+    cell = f"[{''.join(pieces)}]"
+    assert parse_literal(cell) == literal(cell)
+
+
 def test_groups_are_padded_to_their_longest_list(spark):
     cells = {
         "degree_names": "['BSc', 'MSc']",

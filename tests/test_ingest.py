@@ -134,6 +134,12 @@ def test_broken_files_are_reported_and_spoil_nothing(spark, tmp_path, caplog):
     assert deliveries.load_posting_files(delivery, postings).rows == 0
 
 
+def test_a_delivery_without_one_sound_file_is_still_reported(spark, tmp_path, caplog):
+    postings = ingest.posting_table(spark, tmp_path, table(spark, "stored_postings", [{"id": 1}]))
+    assert deliveries.load_posting_files(files(spark, "postings_json", ["[", None]), postings).rows == 0
+    assert "1 missing and 1 malformed" in caplog.text
+
+
 def test_files_on_disk_load_in_landing_order(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for age, name in enumerate("ba"):

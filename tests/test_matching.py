@@ -9,7 +9,8 @@ import pytest
 
 from hireloom.functions.arrays import unit_rows
 from hireloom.functions.vectors import cosine
-from hireloom.operators import matching, overlap
+from hireloom.operators import overlap
+from hireloom.operators.candidates import strong
 from hireloom.operators.encoders import TokenMeanEncoder
 from hireloom.operators.matching import Matcher, Weights
 from hireloom.operators.search import SearchTuning
@@ -65,7 +66,7 @@ def test_cosines_of_zero_and_null_vectors_are_zero(spark):
 
 def test_only_scores_strictly_above_the_threshold_make_candidates(spark):
     resumes = candidates(spark, *({"matched_score": score} for score in (0.85, 0.850001, None, math.nan)))
-    assert rows(matching.strong(resumes), "candidate_id") == [(1,)]
+    assert rows(strong(resumes), "candidate_id") == [(1,)]
 
 
 def test_the_score_is_a_weighted_sum_of_three_cosines(spark, matcher):

@@ -45,9 +45,13 @@ def lists_by_hand(queries, items, ids, k):
         yield from ((query, rank, int(item), float(best[item])) for rank, item in enumerate(order, 1))
 
 
-def stored(spark, points, name, ids):
-    columns = {name: ids, "vector": to_vectors(points.vectors * 2), "scale": np.full(len(ids), 0.5)}
-    return salted(spark.createDataFrame(pa.table(columns | {"offset": points.offsets})).repartition(3))
+def as_table(spark, points, name, ids):
+    columns = {name: ids, "vector": to_vectors(points.vectors), "unit": [False] * len(ids), "offset": points.offsets}
+    return spark.createDataFrame(pa.table(columns)).repartition(3)
+
+
+def as_queries(spark, points):
+    return salted(as_table(spark, points, "query", np.arange(len(points.offsets))))
 
 
 @settings(max_examples=40, deadline=None, database=None)
@@ -106,15 +110,15 @@ def test_a_hot_cell_becomes_many_bounded_tiles_that_hold_each_pair_once(spark):
 @pytest.mark.parametrize("tuning", TUNINGS)
 def test_every_strategy_gives_the_exact_lists(spark, tuning, versions):
     queries, items, ids = cloud(2, 130), cloud(3, 1500), np.arange(1500) // versions
-    index = VectorIndex(stored(spark, items, "id", ids), ["id"], versioned=versions > 1, tuning=TUNINGS[tuning])
-    found = index.top_k(stored(spark, queries, "query", np.arange(130)), 10)
+    index = VectorIndex(as_table(spark, items, "id", ids), ["id"], versioned=versions > 1, tuning=TUNINGS[tuning])
+    found = index.top_k(as_queries(spark, queries), 10)
     assert_same(rows(found, "query", "rank", "id", "score"), lists_by_hand(queries, items, ids, 10))
 
 
 def test_cells_out_of_reach_are_not_visited(spark):
     queries, items = cloud(4, 100, 0.05), cloud(5, 9000, 0.05)
-    index = VectorIndex(stored(spark, items, "id", np.arange(9000)), ["id"], tuning=SearchTuning(0, 0))
-    met = set(rows(index.tiles_reaching(stored(spark, queries, "query", np.arange(100)), 1.0).join(), "query", "id"))
+    index = VectorIndex(as_table(spark, items, "id", np.arange(9000)), ["id"], tuning=SearchTuning(0, 0))
+    met = set(rows(index.tiles_reaching(as_queries(spark, queries), 1.0).join(), "query", "id"))
     wanted = set(zip(*np.nonzero(all_scores(queries, items) >= 1.0)))
     assert wanted and wanted <= met
     assert len(met) < 100 * 9000 / 3
@@ -122,6 +126,6 @@ def test_cells_out_of_reach_are_not_visited(spark):
 
 def test_nearby_search_fills_lists_from_few_items(spark):
     queries, items = cloud(6, 20), cloud(7, 7)
-    index = VectorIndex(stored(spark, items, "id", np.arange(7)), ["id"])
-    found = index.top_k_nearby(stored(spark, queries, "query", np.arange(20)), 10, recall=0.1)
+    index = VectorIndex(as_table(spark, items, "id", np.arange(7)), ["id"])
+    found = index.top_k_nearby(as_queries(spark, queries), 10, recall=0.1)
     assert_same(rows(found, "query", "rank", "id", "score"), lists_by_hand(queries, items, np.arange(7), 10))

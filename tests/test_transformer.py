@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from hireloom.operators.candidates import text_embeddings
 from hireloom.operators.encoders import TransformerEncoder
-from hireloom.operators.matching import Matcher, text_embeddings
+from hireloom.operators.matching import Matcher
 from tests.support import assert_same, rows, table
 
 tokenizers = pytest.importorskip("tokenizers")
