@@ -18,7 +18,7 @@ from hireloom.operators.training import TrainingSettings
 from hireloom.plans import deliveries, exports, ingest, model, recommend, reports
 from hireloom.queries.catalog import all_queries
 from hireloom.schemas import TABLE_SCHEMAS
-from hireloom.sources.files import read_csv_export, read_landed_files
+from hireloom.sources.files import read_csv_export, read_landed_files, read_posting_json, read_resume_json
 from hireloom.sources.output import OutputTable
 from hireloom.sources.pages import PageSource, live_pages, recorded_pages
 from hireloom.sources.tables import open_table, stream_files
@@ -39,8 +39,8 @@ _OPTIONS = {
     "start-from": {"help": "postings to fill a new posting table with"},
     "files": {"help": "file, folder or pattern of input files"},
     "kind": {"help": "which export the CSV is", "choices": list(exports.EXPORTS)},
-    "postings": {"help": "table of postings or search hits"},
-    "resumes": {"help": "table of nested résumés with a candidate_id"},
+    "postings": {"help": "table of postings or search hits, or a .json array of them"},
+    "resumes": {"help": "table of nested résumés with a candidate_id, or a .json array of résumés"},
     "out": {"help": "folder for the result"},
     "region-name": {"help": "text that a location may contain", "default": market.REGION_NAME},
     "region-code": {"help": "text that a location may equal", "default": market.REGION_CODE},
@@ -78,6 +78,16 @@ def _page_source(spark: SparkSession, args: Arguments) -> PageSource:
     return live_pages(pkgutil.resolve_name(args.fetch), crawl_id=int(datetime.now().timestamp()))
 
 
+def _postings(spark: SparkSession, args: Arguments) -> DataFrame:
+    read = read_posting_json if args.postings.endswith(".json") else open_table
+    return read(spark, args.postings)
+
+
+def _resumes(spark: SparkSession, args: Arguments) -> DataFrame:
+    read = read_resume_json if args.resumes.endswith(".json") else open_table
+    return read(spark, args.resumes)
+
+
 def _posting_table(spark: SparkSession, args: Arguments) -> OutputTable:
     table = ingest.posting_table(spark, args.table)
     if args.start_from and not table.current_paths():
@@ -160,20 +170,20 @@ def _convert_delivery(spark: SparkSession, args: Arguments) -> None:
 @_command("resume-report", "resumes out")
 def _resume_report(spark: SparkSession, args: Arguments) -> None:
     """Publish the five daily résumé reports."""
-    reports.publish_resume_reports(open_table(spark, args.resumes), args.out)
+    reports.publish_resume_reports(_resumes(spark, args), args.out)
 
 
 @_command("market-report", "postings table", "region-name region-code as-of out")
 def _market_report(spark: SparkSession, args: Arguments) -> None:
     """Store a region's postings and report on its job market."""
     region, as_of = (args.region_name, args.region_code), args.as_of or datetime.now(timezone.utc)
-    _deliver(reports.regional_market_report(open_table(spark, args.postings), args.table, as_of, *region), args)
+    _deliver(reports.regional_market_report(_postings(spark, args), args.table, as_of, *region), args)
 
 
 @_command("recommend", "postings resumes", f"{_MATCHING} out")
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Recommend postings to every strong candidate."""
-    hits, resumes = open_table(spark, args.postings), open_table(spark, args.resumes)
+    hits, resumes = _postings(spark, args), _resumes(spark, args)
     _deliver(recommend.recommend(hits, resumes, _matcher(spark, args), args.min_score), args)
 
 
@@ -181,13 +191,13 @@ def _recommend(spark: SparkSession, args: Arguments) -> None:
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and save the match model, going on from its last finished epoch."""
     settings = TrainingSettings(epochs=args.epochs, learning_rate=args.learning_rate)
-    _deliver(model.train(open_table(spark, args.resumes), args.model, settings), args)
+    _deliver(model.train(_resumes(spark, args), args.model, settings), args)
 
 
 @_command("predict", "resumes model", "out")
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Score résumés with a saved match model."""
-    scored = with_predictions(open_table(spark, args.resumes), open_table(spark, f"{args.model}/weights"))
+    scored = with_predictions(_resumes(spark, args), open_table(spark, f"{args.model}/weights"))
     _deliver(scored.select("candidate_id", "prediction"), args)
 
 
@@ -212,14 +222,14 @@ def _stream_reports(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-recommend", "files postings table checkpoint", f"{_MATCHING} every")
 def _stream_recommend(spark: SparkSession, args: Arguments) -> None:
     """Recommend postings to résumés as they land."""
-    inputs = _stream(spark, args, "resumes"), open_table(spark, args.postings), _matcher(spark, args)
+    inputs = _stream(spark, args, "resumes"), _postings(spark, args), _matcher(spark, args)
     matches.recommend_to_arrivals(*inputs, args.table, args.checkpoint, args.min_score, args.every)
 
 
 @_command("stream-matches", "files resumes table checkpoint", f"{_MATCHING} every")
 def _stream_matches(spark: SparkSession, args: Arguments) -> None:
     """Keep every candidate's list current as hits land."""
-    inputs = _stream(spark, args, "posting_hits"), open_table(spark, args.resumes), _matcher(spark, args)
+    inputs = _stream(spark, args, "posting_hits"), _resumes(spark, args), _matcher(spark, args)
     matches.follow_best_matches(*inputs, args.table, args.checkpoint, args.min_score, args.every)
 
 

@@ -1,7 +1,7 @@
 """Splitting CSV text that is held in a column, and repairing export headers.
 
 Spark's CSV reader takes one header for all files and cannot tell that a file ends inside quotes.
-Deliveries mix layouts and must be judged file by file, so their text is split with patterns.
+Deliveries mix layouts and must be checked file by file, so their text is split with patterns.
 """
 
 import re

@@ -96,7 +96,7 @@ def _neighbourhoods(queries: Points, items: Points) -> Iterator[tuple[np.ndarray
 
 
 def _rings(queries: Points, items: Points) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each neighbourhood's queries, a ring of its items around their mean direction, and the queries' ceilings there.
+    """Each neighbourhood's queries, a ring of items around its mean direction, and the queries' ceilings there.
 
     An inner product is at most that of the parts along the direction plus that of the lengths off it.
     """
@@ -182,7 +182,7 @@ def bucket_counts(
     """
     left, right = _matrices(queries, items)
     shift = int(np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max() * per_unit) + 2
-    # The offset also rounds each score and lifts it above zero, where truncation gives the floor.
+    # The offset also adds the half level of rounding and lifts scores above zero, where truncation is the floor.
     left[:, -2] += shift / per_unit + 0.5 / LEVELS_PER_UNIT
     left *= per_unit
     counts = np.zeros(2 * shift + 1, np.int64)

@@ -50,12 +50,12 @@ def _page_outcomes(pages: DataFrame) -> DataFrame:
     so gaps are found by aggregation and a long search is never sorted in one task.
     """
     envelope = parse_whole(F.col("body"), "struct<jobs: array<struct<>>>")
-    judged = pages.select(*SEARCH, "page", "status", once(envelope).alias("envelope")).select(
+    parsed = pages.select(*SEARCH, "page", "status", once(envelope).alias("envelope")).select(
         *SEARCH, "page", _outcome(F.col("envelope")).alias("outcome"), F.array_size("envelope.jobs").alias("hits")
     )
     mentions = "stack(3, bigint(page), outcome, hits, page + 1L, NULL, NULL, 1L, NULL, NULL) AS (page, outcome, hits)"
     return (
-        judged.selectExpr(*SEARCH, mentions)
+        parsed.selectExpr(*SEARCH, mentions)
         .where("page >= 1")
         .groupBy(*SEARCH, "page")
         .agg(F.expr("coalesce(max(outcome), 'missing_page') AS outcome"), F.max("hits").alias("hits"))

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from hireloom.operators import landed
 from hireloom.plans.exports import EXPORTS
 from hireloom.plans.ingest import load_hits
-from hireloom.runtime import Counted, concurrently, materialize, observed
+from hireloom.runtime import Counted, concurrently, materialize_measured, observed
 from hireloom.schemas import LOADED_RESUME
 from hireloom.sources.output import OutputTable
 
 log = logging.getLogger(__name__)
 
 _FILE = ["file_id", "file_name"]
+# A file with more records than this is too much for the task that read it, and is shared out.
+_RECORDS_PER_TASK = 20_000
 
 
 def load_posting_files(files: DataFrame, table: OutputTable) -> Counted:
@@ -46,10 +48,12 @@ def load_resume_files(files: DataFrame, path: str) -> DataFrame:
 def convert_export_files(files: DataFrame, root: str) -> DataFrame:
     """Convert CSV files into one JSON folder per ``kind`` under ``root``, and account for every file."""
     with _reporting_skipped(landed.parse_csv_files(files.where(F.col("kind").isin(*EXPORTS)))) as split:
-        parsed = materialize(split)
+        parsed, largest = materialize_measured(split, records=F.expr("coalesce(max(array_size(records)), 0)"))
 
     def convert(kind: str) -> None:
         cells = landed.csv_table(parsed.where(F.col("kind") == kind), EXPORTS[kind].fields)
+        if largest["records"] > _RECORDS_PER_TASK:
+            cells = cells.repartition(*landed.RECORD_ORDER)
         EXPORTS[kind].convert(cells, f"{root}/{kind}")
 
     concurrently(files.sparkSession, *(partial(convert, kind) for kind in EXPORTS))

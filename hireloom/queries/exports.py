@@ -42,14 +42,13 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def literal_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per literal-valued column, the cells that are missing, decode or fail, which shows what conversion loses."""
-    expected = {"resume_cells": conversion.RESUME_LITERALS, "job_description_cells": conversion.JOB_DESCRIPTION_LITERALS}
-    resumes, descriptions = (
-        conversion.audit_literals(spread(read_table(spark, data_dir, table)), kinds).select(
-            F.lit(table).alias("source_table"), "*"
-        )
-        for table, kinds in expected.items()
-    )
-    return resumes.union(descriptions)
+
+    def audit(table: str, expected: dict[str, tuple[str, ...]]) -> DataFrame:
+        tallies = conversion.audit_literals(spread(read_table(spark, data_dir, table)), expected)
+        return tallies.select(F.lit(table).alias("source_table"), "*")
+
+    resumes = audit("resume_cells", conversion.RESUME_LITERALS)
+    return resumes.union(audit("job_description_cells", conversion.JOB_DESCRIPTION_LITERALS))
 
 
 def resume_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def _catalog_rows(table: str, description: str) -> str:
 
 REGIONAL_POSTINGS = """
     SELECT * FROM stored_postings
-    WHERE contains(translate(location, 'CALIFORN', 'californ'), 'california') OR translate(location, 'CA', 'ca') = 'ca'"""
+    WHERE contains(translate(location, 'CALIFORN', 'californ'), 'california')
+       OR translate(location, 'CA', 'ca') = 'ca'"""
 
 RECENT_POSTINGS = f"SELECT * FROM ({REGIONAL_POSTINGS}) WHERE {_POSTED_AT} >= TIMESTAMP '2024-03-01'"
 
@@ -41,7 +42,8 @@ REGIONAL_MARKET_REPORT = f"""
 
 TOP_COMPANIES_BY_LOCATION = """
     SELECT location,
-           CAST(row_number() OVER (PARTITION BY location ORDER BY count(*) DESC, company NULLS LAST) AS INTEGER) AS rank,
+           CAST(row_number() OVER (PARTITION BY location ORDER BY count(*) DESC, company NULLS LAST) AS INTEGER)
+               AS rank,
            company, count(*) AS job_count, count(DISTINCT [title]) AS title_count
     FROM stored_postings GROUP BY location, company QUALIFY rank <= 10"""
 

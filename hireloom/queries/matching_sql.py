@@ -41,7 +41,9 @@ def _rank(owner: str, ties: str) -> str:
 
 
 def _top_ten(pairs: str) -> str:
-    return f"SELECT candidate_id, {_rank('candidate_id', 'id')} AS rank, id, match_score FROM ({pairs}) QUALIFY rank <= 10"
+    return f"""
+        SELECT candidate_id, {_rank("candidate_id", "id")} AS rank, id, match_score
+        FROM ({pairs}) QUALIFY rank <= 10"""
 
 
 def _lists(pairs: str, also: str = "") -> str:
@@ -69,7 +71,8 @@ _STORED_AND_NEW = f"""
 
 PREPARE_CANDIDATES = f"""
     SELECT candidate_id, coalesce(lower(job_position_name), 'unknown position') AS job_position_name,
-           coalesce(array_to_string(skills, ' '), '') AS skills_text, career_objective, responsibilities_1, matched_score
+           coalesce(array_to_string(skills, ' '), '') AS skills_text,
+           career_objective, responsibilities_1, matched_score
     FROM ({CANDIDATES})"""
 
 RELEVANT_POSTINGS = _relevant("SELECT * FROM posting_hits")

@@ -5,12 +5,11 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hireloom.functions.csv_text import field_names
-from hireloom.functions.text import quoted_name
-from hireloom.runtime import spread
-from hireloom.schemas import TABLE_SCHEMAS, TEXT, struct_of
+from hireloom.functions.text import quoted_name, whole_number
+from hireloom.runtime import materialize, spread
+from hireloom.schemas import POSTING_FIELDS, TABLE_SCHEMAS, TEXT, struct_of
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +35,25 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The records of well-formed files that each hold a JSON array, under repaired column names.
+def read_posting_json(spark: SparkSession, path: str) -> DataFrame:
+    """The ten posting fields from files that each hold a JSON array. A damaged file is an error, a bad id null."""
+    as_text = struct_of(**dict.fromkeys(POSTING_FIELDS, TEXT))
+    records = spark.read.json(path, as_text, multiLine=True, mode="FAILFAST")
+    return spread(records).withColumn("id", whole_number(F.col("id")))
 
-    The schema is inferred unless given. A damaged file is an error; see ``read_landed_files``.
+
+def read_resume_json(spark: SparkSession, path: str) -> DataFrame:
+    """Nested résumés from files that each hold a JSON array, under their inferred schema and repaired names.
+
+    The rows are stored as they get their ``candidate_id``, so it holds for as long as the result is used.
     """
-    records = spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
-    return records.toDF(*field_names(records.columns))
+    records = spark.read.json(path, multiLine=True, mode="FAILFAST")
+    repaired = spread(records).toDF(*field_names(records.columns))
+    return materialize(repaired.withColumn("candidate_id", F.monotonically_increasing_id()))
 
 
 def read_landed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """One row per file of a delivery, with its whole text, so that each file can be judged alone.
+    """One row per file of a delivery, with its whole text, so that each file can be checked alone.
 
     ``file_id`` rises with the modification time and is the same on every read, whatever other files lie
     there. A delivery that never came has no rows.

@@ -9,7 +9,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hireloom.schemas import FLAT_RESUME_FIELDS, JOB_DESCRIPTION_FIELDS, LONG, MERGED_JOB_FIELDS, TABLE_SCHEMAS, TEXT, struct_of
+from hireloom.schemas import (
+    FLAT_RESUME_FIELDS,
+    JOB_DESCRIPTION_FIELDS,
+    LONG,
+    MERGED_JOB_FIELDS,
+    TABLE_SCHEMAS,
+    TEXT,
+    struct_of,
+)
 
 NOON = datetime(2024, 3, 1, 12)
 

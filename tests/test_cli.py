@@ -20,8 +20,9 @@ POSTING_TABLE = f"SELECT * EXCLUDE (is_new) FROM ({ingest_sql.INGEST_POSTINGS})"
 @pytest.fixture
 def run(spark, data_root, tmp_path):
     def run_commands(*commands, read="out"):
+        paths = {"data": data_root / "sf0.001", "tmp": tmp_path, "out": tmp_path / "out"}
         for command in commands:
-            main([word.format(data=data_root / "sf0.001", tmp=tmp_path, out=tmp_path / "out") for word in command.split()])
+            main([word.format(**paths) for word in command.split()])
         return open_table(spark, str(tmp_path / read))
 
     return run_commands
@@ -39,7 +40,7 @@ def run(spark, data_root, tmp_path):
             market_sql.REGIONAL_MARKET_REPORT,
         ),
         (
-            ["recommend --postings {data}/posting_hits.parquet --resumes {data}/resumes.parquet --out {out} " + ENCODER],
+            ["recommend --postings {data}/posting_hits.* --resumes {data}/resumes.* --out {out} " + ENCODER],
             matching_sql.RECOMMEND_JOBS,
         ),
         (
@@ -78,14 +79,16 @@ def test_from_a_resume_csv_to_reports_and_predictions(run, tmp_path):
     assert predicted.count() == 20 and len(set(rows(predicted, "prediction"))) == 2
 
 
-def test_from_json_files_to_recommendations(run, tmp_path):
+@pytest.mark.parametrize("suffix", ["", ".json"], ids=["loaded", "direct"])
+def test_from_json_files_to_recommendations(run, tmp_path, suffix):
+    resume = {"\ufeffjob_position_name": "Chef", "skills": [], "career_objective": None, "responsibilities.1": "Stir"}
+    (tmp_path / "resumes.json").write_text(json.dumps([resume | {"matched_score": 0.6}]))
     (tmp_path / "postings.json").write_text(json.dumps([{"id": n, "title": "Chef"} for n in (3, 1, 2)]))
-    (tmp_path / "resumes.json").write_text(json.dumps([{"\ufeffjob_position_name": "Chef", "matched_score": 0.6}]))
+    inputs = f"--postings {{tmp}}/postings{suffix} --resumes {{tmp}}/resumes{suffix}"
     lists = run(
         "load-posting-files --files {tmp}/postings.json --table {tmp}/postings",
         "load-resume-files --files {tmp}/resumes.json --table {tmp}/resumes",
-        "recommend --postings {tmp}/postings --resumes {tmp}/resumes --min-score 0.5 --list-length 2 --out {out} "
-        + ENCODER,
+        f"recommend {inputs} {ENCODER} --min-score 0.5 --list-length 2 --out {{out}}",
     )
     assert_same(rows(lists, "rank", "id"), [(1, 1), (2, 2)])
 

@@ -207,8 +207,10 @@ def test_a_resume_csv_gives_the_same_records_as_its_cells(spark, data_dir, tmp_p
 
 @pytest.mark.parametrize(("index_header", "line_end"), [("", "\n"), ("Unnamed: 0", "\r\n")])
 def test_a_merged_csv_keeps_unknown_columns_and_odd_text(spark, tmp_path, index_header, line_end):
-    lines = [f"{index_header},Job Title,Pay.Band", '0,"say ""hi"",\nthen\r\ngo\\", N/A', '1,NA,"none"', "", "2,short", "3"]
+    header = f"{index_header},Job Title,Pay.Band"
+    lines = [header, '0,"say ""hi"",\nthen\r\ngo\\", N/A', '1,NA,"none"', "", "2,short", "3"]
     (tmp_path / "jobs.csv").write_bytes(line_end.join(lines).encode())
     written = exports.convert_csv(spark, "merged_csv", str(tmp_path / "jobs.csv"), tmp_path / "out")
     assert written.frame.columns == ["job_title", "pay_band"]
-    assert_same(rows(written.frame), [('say "hi",\nthen\r\ngo\\', " N/A"), (None, "none"), ("short", None), (None, None)])
+    expected = [('say "hi",\nthen\r\ngo\\', " N/A"), (None, "none"), ("short", None), (None, None)]
+    assert_same(rows(written.frame), expected)

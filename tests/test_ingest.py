@@ -8,9 +8,9 @@ import pytest
 from hireloom.operators import landed, paging
 from hireloom.plans import deliveries, ingest
 from hireloom.schemas import POSTING
-from hireloom.sources.files import read_json_arrays, read_landed_files
+from hireloom.sources.files import read_landed_files, read_posting_json, read_resume_json
 from hireloom.sources.pages import live_pages, recorded_pages
-from tests.support import NOON, assert_same, files, records, rows, table
+from tests.support import NOON, assert_same, files, rows, table
 
 
 def listing(*ids):
@@ -154,11 +154,13 @@ def test_files_on_disk_load_in_landing_order(spark, tmp_path):
 
 def test_large_json_arrays_are_read_with_or_without_a_schema(spark, tmp_path):
     path = tmp_path / "records.json"
-    path.write_text(json.dumps([{"id": 3, "\ufeffjob_position_name": "Cook", "responsibilities.1": "Stir"}], indent=4))
-    assert rows(read_json_arrays(spark, str(path), POSTING), "id", "title") == [(3, None)]
-    assert records(read_json_arrays(spark, str(path))) == [
-        {"id": 3, "job_position_name": "Cook", "responsibilities_1": "Stir"}
-    ]
+    path.write_text(json.dumps([{"\ufeffjob_position_name": "Cook", "responsibilities.1": "Stir"}] * 2, indent=4))
+    resumes = read_resume_json(spark, str(path))
+    assert rows(resumes, "job_position_name", "responsibilities_1") == [("Cook", "Stir")] * 2
+    assert len(set(rows(resumes, "candidate_id"))) == 2
+
+    path.write_text('[{"id": 3}, {"id": "", "salary": 5}]')
+    assert_same(rows(read_posting_json(spark, str(path)), "id", "salary"), [(3, None), (None, "5")])
     path.write_text('[{"id": 3}, {"id"')
     with pytest.raises(Exception, match="FAILFAST"):
-        read_json_arrays(spark, str(path), POSTING).collect()
+        read_posting_json(spark, str(path)).collect()

@@ -11,7 +11,7 @@ from hireloom.plans import deliveries
 from hireloom.queries import exports
 from hireloom.schemas import RESUME, RESUME_GROUPS
 from hireloom.sources.output import OutputTable
-from tests.support import assert_same, files, records, rows, stored_records
+from tests.support import assert_same, files, rows, stored_records
 
 
 def split_by_hand(content):
@@ -62,9 +62,8 @@ def test_a_delivery_with_mixed_layouts_is_converted_and_a_rerun_replaces_it(spar
     assert_same(rows(accounts, "status", "records_written"), [("converted", 1)] * 3 + [("malformed", 0)])
 
     jobs, nested = (OutputTable(spark, tmp_path / kind, file_format="json") for kind in ("merged_csv", "resumes_csv"))
-    assert_same(
-        rows(jobs.read(), "job_title", "company", "other_columns.shift"), [("Cook", None, None), ("Host", "Inn", "late")]
-    )
+    written = rows(jobs.read(), "job_title", "company", "other_columns.shift")
+    assert_same(written, [("Cook", None, None), ("Host", "Inn", "late")])
     assert rows(nested.read(), "experience.responsibilities", "job_position_name", "responsibilities_1") == [
         (["Stir"], "Chef", "Taste")
     ]

@@ -104,7 +104,9 @@ def test_of_many_equal_postings_the_lowest_ids_are_listed(spark, matcher):
     )
 
 
-@pytest.mark.parametrize("name", ["recommend_jobs", "top_candidates_per_posting", "strong_matches", "top_matches_stream"])
+@pytest.mark.parametrize(
+    "name", ["recommend_jobs", "top_candidates_per_posting", "strong_matches", "top_matches_stream"]
+)
 def test_the_route_for_large_tables_gives_the_same_results(spark, data_dir, monkeypatch, name):
     tuning = SearchTuning(prune_from_pairs=0, prune_from_items=0, sides=Sides(50, 200))
     monkeypatch.setattr(matching_queries, "Matcher", lambda encoder: Matcher(encoder, tuning=tuning))
@@ -113,10 +115,10 @@ def test_the_route_for_large_tables_gives_the_same_results(spark, data_dir, monk
 
 
 def test_overlaps_of_short_and_wordy_texts_equal_a_nested_loop(spark):
-    draw = random.Random(1)
+    draw, words = random.Random(1), ["", *"abcdefghijklmnopqrstuvw"]
 
     def texts(count):
-        return [None] + [" ".join(draw.choices(["", *"abcdefghijklmnopqrstuvw"], k=draw.randrange(14))) for _ in range(count)]
+        return [None] + [" ".join(draw.choices(words, k=draw.randrange(14))) for _ in range(count)]
 
     titles, positions = texts(120), texts(40)
     hits = table(spark, "posting_hits", [{"title": title} for title in titles])
@@ -153,7 +155,8 @@ def test_approximate_lists_are_full_true_repeatable_and_mostly_best(spark, data_
     found = rows(matching_queries.recommend_jobs_approx(spark, data_dir))
     assert_same([row[:2] for row in found], [(row["candidate_id"], row["rank"]) for row in exact])
     assert len({(candidate, posting) for candidate, _, posting, _ in found}) == len(found)
-    assert all(abs(true_scores.get((candidate, posting), score) - score) < 1e-9 for candidate, _, posting, score in found)
+    for candidate, _, posting, score in found:
+        assert score == pytest.approx(true_scores.get((candidate, posting), score), abs=1e-9)
     assert np.mean([score >= tenth[candidate] - 1e-6 for candidate, _, _, score in found]) >= 0.9
     assert_same(rows(matching_queries.recommend_jobs_approx(spark, data_dir)), found)
 

@@ -54,6 +54,6 @@ def test_result_is_the_same_when_nothing_can_be_broadcast(spark, data_root, noth
 
 def test_lists_from_files(spark, data_dir):
     found = records(matching.recommend_from_files(spark, data_dir))
-    identities = {(row["file_id"], row["record_no"], row.pop("candidate_id")) for row in found}
-    assert len(identities) == len({identity[:2] for identity in identities}) == len({identity[2] for identity in identities})
+    places, ids = zip(*{((row["file_id"], row["record_no"]), row.pop("candidate_id")) for row in found})
+    assert len(ids) == len(set(ids)) == len(set(places))
     assert_same(found, run_sql(matching_sql.LISTS_BY_FILE_RECORD, data_dir).to_pylist())

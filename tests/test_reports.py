@@ -33,9 +33,9 @@ def test_dates_parse_strictly_and_in_utc(spark):
         "2024-02-29T20:00:00-08:00": datetime(2024, 3, 1, 4),
         "2024-03-01T05:00:00.5+05:30": datetime(2024, 2, 29, 23, 30),
         "2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30),
-    } | dict.fromkeys(
-        ["2023-02-29", "2024-3-1", "2024-03-01 10:00:00", "2024-03-01T24:00:00", "2024-03-01Z", "2024-03-01\n", "", None]
-    )
+    }
+    unreadable = ["2023-02-29", "2024-3-1", "2024-03-01 10:00:00", "2024-03-01T24:00:00", "2024-03-01Z", "2024-03-01\n"]
+    cases |= dict.fromkeys([*unreadable, "", None])
     parsed = postings(spark, "date", cases).select("date", utc_instant(F.col("date")))
     assert dict(rows(parsed)) == cases
 

@@ -55,7 +55,8 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 
 
 def test_any_text_survives_as_a_sql_literal(spark):
-    texts = ["", "it's", "\\", "\\'", "a\\nb", "a\nb", "${spark.master}", "%_", '"', "--", "/*", "数😀", "\\u0041", "\0"]
+    texts = ["", "it's", "\\", "\\'", "a\\nb", "a\nb", "${spark.master}"]
+    texts += ["%_", '"', "--", "/*", "数😀", "\\u0041", "\0"]
     assert spark.range(1).selectExpr(f"array({sql_strings(texts)})").first()[0] == texts
 
 

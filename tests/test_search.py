@@ -66,7 +66,7 @@ def as_queries(spark, points):
 def test_a_tile_finds_exactly_the_best_items(seed, queries, items, k, versions, spread):
     asking, offered, ids = cloud(seed, queries, spread), cloud(seed + 1, items, spread), np.arange(items) // versions
     best = best_pairs(asking, offered, np.full(queries, -np.inf), k, ids)
-    found = list(zip(best.queries.tolist(), (best.places() + 1).tolist(), ids[best.items].tolist(), best.scores.tolist()))
+    found = list(zip(best.queries, best.places() + 1, ids[best.items], best.scores))
     assert_same(found, list(lists_by_hand(asking, offered, ids, k)), ordered=True)
 
 

@@ -76,7 +76,7 @@ def test_resume_reports(data_dir, interrupted):
 
 def test_lists_for_arriving_resumes(spark, data_dir, interrupted):
     fixed = read_table(spark, data_dir, "stored_postings"), Matcher(standard_encoder(spark, data_dir))
-    found = interrupted(matches, "resumes", lambda stream, *paths: matches.recommend_to_arrivals(stream, *fixed, *paths))
+    found = interrupted(matches, "resumes", lambda new, *paths: matches.recommend_to_arrivals(new, *fixed, *paths))
     assert_same(found, run_sql(matching_sql.RECOMMEND_JOBS_STREAM, data_dir).to_pylist())
 
 

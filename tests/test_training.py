@@ -23,7 +23,12 @@ BRIEF = TrainingSettings(hidden=(8, 4), epochs=3)
 @pytest.fixture(scope="module")
 def resumes(spark):
     labelled = [
-        {"candidate_id": n, "skills": [f"s{n % 7}", None, ""], "skills_required": f"s{n % 3}\n", "matched_score": n % 7 / 7}
+        {
+            "candidate_id": n,
+            "skills": [f"s{n % 7}", None, ""],
+            "skills_required": f"s{n % 3}\n",
+            "matched_score": n % 7 / 7,
+        }
         for n in range(120)
     ]
     odd = [{"candidate_id": -n, "matched_score": score} for n, score in enumerate([None, math.nan, math.inf, 0.5], 1)]
