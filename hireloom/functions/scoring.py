@@ -31,6 +31,10 @@ class Points(NamedTuple):
     vectors: np.ndarray
     offsets: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "Points":
+        """The points at the given positions."""
+        return Points(self.vectors[rows], self.offsets[rows])
+
 
 class Pairs(NamedTuple):
     """Query rows, item rows and their scores."""
@@ -45,7 +49,11 @@ class Pairs(NamedTuple):
 
     def places(self) -> np.ndarray:
         """Each pair's place, from 0, among those of its query. The pairs must be sorted by query."""
-        return np.arange(len(self.queries)) - np.searchsorted(self.queries, self.queries)
+        return _places(self.queries)
+
+    def at_place(self, place: int) -> "Pairs":
+        """The pair at one place of each query that has so many."""
+        return self.take(self.places() == place)
 
 
 class Block(NamedTuple):
@@ -71,6 +79,11 @@ def level_start(scores: np.ndarray | float) -> np.ndarray:
     return (level(scores) - 0.5) / LEVELS_PER_UNIT - _NOISE
 
 
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each element's place, from 0, among the equal elements of a sorted array."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
 def _matrices(queries: Points, items: Points) -> tuple[np.ndarray, np.ndarray]:
     """Matrices whose plain inner products are the scores: two more dimensions carry the offsets."""
     return (
@@ -135,42 +148,56 @@ def blocks_reaching(queries: Points, items: Points, bars: np.ndarray) -> Iterato
 def best_pairs(queries: Points, items: Points, floors: np.ndarray, k: int, ranks: np.ndarray) -> Pairs:
     """Each query's ``k`` best items that reach its floor, best first; of equals the lower rank wins.
 
-    ``ranks`` lie below the number of item rows. Rows of equal rank are versions of one item, which counts
-    once with its best score.
+    Item rows of equal rank are versions of one item, which counts once with its best score. Different
+    texts can share a vector, so equal queries are answered once and only ``k`` of equal items compete.
     """
+    asked, answer_of = _equal_rows(*queries, floors)
+    alike = _equal_rows(*items)[1]
+    offered = np.unique(alike * (ranks.max() + 1) + ranks, return_index=True)[1]
+    offered = offered[_places(alike[offered]) < k]
+    best = _search(queries.take(asked), items.take(offered), floors[asked], k, ranks[offered])
+
+    rows = np.repeat(np.arange(len(floors)), np.bincount(best.queries, minlength=len(asked))[answer_of])
+    answers = best.take(np.searchsorted(best.queries, answer_of)[rows] + _places(rows))
+    return Pairs(rows, offered[answers.items], answers.scores)
+
+
+def _equal_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row number per group of equal rows, and each row's group."""
+    rows = np.column_stack(columns)
+    return np.unique(rows.ravel().view(f"V{rows[0].nbytes}"), return_index=True, return_inverse=True)[1:]
+
 
-    def merit(pairs: Pairs) -> np.ndarray:
-        return level(pairs.scores) * len(ranks) - ranks[pairs.items]
-
-    def keep_best(found: list[Pairs]) -> tuple[Pairs, Pairs]:
-        """Each query's list so far, and the last pairs of the lists that are full."""
-        pairs = Pairs(*map(np.concatenate, zip(*found)))
-        identity = pairs.queries * len(ranks) + ranks[pairs.items]
-        order = np.argsort(identity) if is_first.all() else np.lexsort((-pairs.scores, identity))
-        pairs = pairs.take(order[np.diff(identity[order], prepend=-1) != 0])
-        pairs = pairs.take(np.lexsort((-level(pairs.scores), pairs.queries)))
-        places = pairs.places()
-        return pairs.take(places < k), pairs.take(places == k - 1)
-
-    is_first = np.zeros(len(ranks), bool)
-    is_first[np.unique(ranks, return_index=True)[1]] = True
-    bars, worst = level_start(floors), np.full(len(floors), -np.inf)
+def _search(queries: Points, items: Points, floors: np.ndarray, k: int, ranks: np.ndarray) -> Pairs:
+    """Gather the pairs that reach their query's bar, raising the bars as the lists fill."""
+    is_first_version = np.zeros(len(ranks), bool)
+    is_first_version[np.unique(ranks, return_index=True)[1]] = True
+    bars = level_start(floors)
     found, unsorted = [Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
     for block in blocks_reaching(queries, items, bars):
         passing = block.scores >= bars[block.queries, None]
-        distinct = is_first[block.items]
+        distinct = is_first_version[block.items]
         if np.count_nonzero(passing) > 2 * k * len(block.queries) and np.count_nonzero(distinct) >= k:
             kth = np.partition(block.scores[:, distinct], -k, axis=1)[:, -k]
             bars[block.queries] = np.maximum(bars[block.queries], level_start(kth))
             passing = block.scores >= bars[block.queries, None]
-        pairs = block.pairs(passing)
-        found.append(pairs.take(merit(pairs) >= worst[pairs.queries]))
+        found.append(block.pairs(passing))
         unsorted += len(found[-1].scores)
         if unsorted > k * len(floors):
-            best, last = keep_best(found)
-            bars[last.queries], worst[last.queries] = level_start(last.scores), merit(last)
-            found, unsorted = [best], 0
-    return keep_best(found)[0]
+            found, unsorted = [_keep_best(found, k, ranks)], 0
+            last = found[0].at_place(k - 1)
+            bars[last.queries] = level_start(last.scores)
+    return _keep_best(found, k, ranks)
+
+
+def _keep_best(found: list[Pairs], k: int, ranks: np.ndarray) -> Pairs:
+    """Of the pairs found, each query's ``k`` best distinct items, in order."""
+    pairs = Pairs(*map(np.concatenate, zip(*found)))
+    identity = pairs.queries * (ranks.max() + 1) + ranks[pairs.items]
+    order = np.lexsort((-pairs.scores, identity))
+    pairs = pairs.take(order[np.diff(identity[order], prepend=-1) != 0])
+    pairs = pairs.take(np.lexsort((-level(pairs.scores), pairs.queries)))
+    return pairs.take(pairs.places() < k)
 
 
 def bucket_counts(

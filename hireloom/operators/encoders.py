@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.arrays import to_vectors
-from hireloom.functions.text import tokens
+from hireloom.functions.text import digest, tokens
+from hireloom.operators.joins import join_back
 from hireloom.operators.lookup import VectorLookup
+from hireloom.runtime import materialize, materialize_counted
 from hireloom.schemas import VECTOR
 
 # The input length that the models are defined for; a shorter text is padded to it.
 MODEL_TOKENS = 128
 
+_TEXTS_PER_TASK = 5000
 _TOKEN_BYTES = bytes(ord(chr(code).lower()) if code < 128 and chr(code).isalnum() else ord(" ") for code in range(256))
 
 
@@ -37,12 +40,6 @@ def _split_tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(cleaned))
 
 
-def _encode_distinct(texts: pa.Array, encode: Callable[[pa.Array], np.ndarray]) -> pa.ListArray:
-    """Encode each distinct text of a batch once."""
-    distinct = texts.fill_null("").dictionary_encode()
-    return to_vectors(encode(distinct.dictionary).astype(np.float32, copy=False)[distinct.indices.to_numpy()])
-
-
 class TokenMeanEncoder:
     """The mean of a table's vectors (``token``, ``vector``) over the model's input places.
 
@@ -62,12 +59,11 @@ class TokenMeanEncoder:
                 frame = self._lookup.joined(frame, F.slice(tokens(text), 1, places), name)
             return frame.withColumns({name: F.transform(name, lambda x: (x / places).cast("float")) for name in texts})
 
-        def encode(batch: pa.Array) -> np.ndarray:
-            return sum_vectors(pc.list_slice(_split_tokens(batch), 0, places)) / places
-
         @F.arrow_udf(VECTOR)
         def embed_tokens(batch: pa.Array) -> pa.Array:
-            return _encode_distinct(batch, encode)
+            distinct = batch.fill_null("").dictionary_encode()
+            means = sum_vectors(pc.list_slice(_split_tokens(distinct.dictionary), 0, places)) / places
+            return to_vectors(means[distinct.indices.to_numpy()])
 
         return frame.withColumns({name: embed_tokens(text) for name, text in texts.items()})
 
@@ -80,26 +76,34 @@ class TransformerEncoder:
     """
 
     def __init__(
-        self, spark: SparkSession, model: str, tokenizer: str, places: int = MODEL_TOKENS, texts_per_call: int = 32
+        self, spark: SparkSession, model: str, tokenizer: str, places: int = MODEL_TOKENS, texts_per_call: int = 8
     ):
         for path in (model, tokenizer):
             spark.sparkContext.addFile(path)
         self._settings = (os.path.basename(model), os.path.basename(tokenizer), places, texts_per_call)
 
     def embed(self, frame: DataFrame, texts: Mapping[str, Column | str]) -> DataFrame:
-        """``frame`` with an embedding per key of ``texts``. The model is loaded once per task."""
-        settings, names = self._settings, list(texts)
+        """``frame`` with an embedding per key of ``texts``.
 
-        @F.arrow_udf(", ".join(f"{name} array<float>" for name in names))
+        Inference costs far more than a shuffle, so each distinct text is encoded once, in tasks sized by
+        their number of texts, and the stored embeddings are joined back.
+        """
+        settings = self._settings
+
+        @F.arrow_udf(VECTOR)
         def embed_transformer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = _load_transformer(*settings)
-            for batch in batches:
-                yield pa.StructArray.from_arrays([_encode_distinct(text, encode) for text in batch.flatten()], names)
-
-        inputs = F.struct(*(F.concat(text).alias(name) for name, text in texts.items()))
-        # Inference costs far more than a shuffle, so tasks are sized by cores and not by bytes.
-        balanced = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
-        return balanced.withColumn("_embedded", embed_transformer(inputs)).select("*", "_embedded.*").drop("_embedded")
+            return (to_vectors(encode(batch)) for batch in batches)
+
+        frame = materialize(frame.withColumns({name: F.coalesce(text, F.lit("")) for name, text in texts.items()}))
+        distinct, count = materialize_counted(frame.select(F.explode(F.array(*texts)).alias("text")).distinct())
+        tasks = max(frame.sparkSession.sparkContext.defaultParallelism, count // _TEXTS_PER_TASK)
+        encoded = materialize(distinct.repartition(tasks, "text").select(digest("text"), embed_transformer("text")))
+        # Spark's size estimate ignores the length of arrays, so it must not be left to choose a broadcast.
+        for name in texts:
+            keyed = frame.withColumn("_text_key", digest(name)).drop(name)
+            frame = join_back(keyed, encoded.toDF("_text_key", name).hint("merge"), ["_text_key"]).drop("_text_key")
+        return frame
 
 
 def _load_transformer(model: str, tokenizer: str, places: int, texts_per_call: int) -> Callable[[pa.Array], np.ndarray]:

@@ -201,7 +201,7 @@ class VectorIndex:
 
         def add_floors(asking: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
             _, best = _best_in_tile(asking, items, k, ties, versioned)
-            last = best.take(best.places() == k - 1)
+            last = best.at_place(k - 1)
             floors = np.full(len(asking), -np.inf)
             floors[last.queries] = last.scores
             yield asking.append_column("floor", pa.array(floors))

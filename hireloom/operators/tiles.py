@@ -31,8 +31,9 @@ class Sides(NamedTuple):
 
 JOIN_SIDES = Sides(1024, 8192)
 
-_TILES_PER_CORE = 4
-_WIDENING = 3
+_TILES_PER_CORE = 3
+# A copy of a left row costs this many copies of a right row, because its results must be merged again.
+_LEFT_COST = 4
 _MAX_TASKS = 200_000
 _MAX_COPIES_IN_PLACE = 16
 _PLACE = ("cell", "tile")
@@ -84,9 +85,13 @@ class Tiles:
 
 
 def tile_all(left: Counted, right: Counted, sides: Sides) -> Tiles:
-    """Tile two salted tables as a single cell."""
-    height, width = _shape(left.frame, left.rows * right.rows, right.rows, sides)
-    down, across = max(math.ceil(left.rows / height), 1), max(math.ceil(right.rows / width), 1)
+    """Tile two salted tables as a single cell, in the grid that keeps the cores busy with the fewest copies."""
+    fewest_down, fewest_across = (max(math.ceil(table.rows / sides.largest), 1) for table in (left, right))
+    busy = min(_cores(left.frame), (_LEFT_COST * left.rows + right.rows) // sides.smallest + 1)
+    down, across = min(
+        ((max(bands, fewest_down), max(busy // bands, fewest_across)) for bands in _divisors(busy)),
+        key=lambda shape: _LEFT_COST * left.rows * shape[1] + right.rows * shape[0],
+    )
     grid = ("*", "0 AS cell", f"{down}L AS down", f"{across}L AS across")
     return _place(left.frame.selectExpr(*grid), right.frame.selectExpr(*grid), down, across, down * across)
 
@@ -133,13 +138,14 @@ def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def _shape(frame: DataFrame, pairs: float, right_rows: int, sides: Sides) -> tuple[int, int]:
-    """A tile's left and right rows: as many as still give every core a few tiles, since that means fewer copies.
+def _divisors(number: int) -> list[int]:
+    return [divisor for divisor in range(1, number + 1) if number % divisor == 0]
 
-    Tiles are wide rather than square, because a left row's results from several tiles must be merged.
-    """
+
+def _shape(frame: DataFrame, pairs: float, right_rows: int, sides: Sides) -> tuple[int, int]:
+    """A tile's left and right rows: as many as still give every core a few tiles, since that means fewer copies."""
     area = max(int(pairs) // (_TILES_PER_CORE * _cores(frame)), sides.smallest**2)
-    width = min(_WIDENING * math.isqrt(area), sides.largest, max(right_rows, 1))
+    width = min(math.isqrt(_LEFT_COST * area), sides.largest, max(right_rows, 1))
     return min(max(area // width, 1), sides.largest), width
 
 
@@ -149,7 +155,7 @@ def _place(left: DataFrame, right: DataFrame, down: int, across: int, tasks: int
 
     def copied(frame: DataFrame, copies: int, tiles: str) -> DataFrame:
         if copies > _MAX_COPIES_IN_PLACE:
-            frame = frame.repartition(math.ceil(tasks / _TILES_PER_CORE), "salt")
+            frame = frame.repartition(max(tasks // _TILES_PER_CORE, _cores(frame)), "salt")
         return frame.withColumn("tile", F.expr(f"explode({tiles})")).drop("salt", "down", "across")
 
     along = "sequence(pmod(salt, down) * across, (pmod(salt, down) + 1) * across - 1)"
@@ -163,9 +169,12 @@ def _stacked(sides: dict[str, DataFrame]) -> DataFrame:
     Blank arrays are empty and not null, because Spark is slow to write runs of null lists to Arrow.
     """
 
+    def blank(kind: str) -> str:
+        return "array()" if kind.startswith("array") else "NULL"
+
     def widened(own: str) -> DataFrame:
         columns = [
-            f"{name if side == own else 'array()' if kind.startswith('array') else 'NULL'} AS {side}_{name}"
+            f"{name if side == own else blank(kind)} AS {side}_{name}"
             for side, frame in sides.items()
             for name, kind in frame.drop(*_PLACE).dtypes
         ]
