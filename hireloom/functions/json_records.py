@@ -83,15 +83,17 @@ def _scalar_type(value: Any) -> str:
     return "boolean" if type(value) is bool else "string"
 
 
-def _tally(value: Any, path: str, counts: Counter) -> None:
-    if type(value) is dict:
-        for key, inner in value.items():
-            _tally(inner, f"{path}/{key}", counts)
-    elif type(value) is list:
-        for inner in value:
-            _tally(inner, f"{path}[]", counts)
-    elif value is not None:
-        counts[path, _scalar_type(value)] += 1
+def _scalars(records: list[dict]) -> Iterator[tuple[str, str]]:
+    """The path and type of every non-null scalar, however deeply it is nested."""
+    pending = [("", record) for record in records]
+    while pending:
+        path, value = pending.pop()
+        if type(value) is dict:
+            pending += [(f"{path}/{key}", inner) for key, inner in value.items()]
+        elif type(value) is list:
+            pending += [(f"{path}[]", inner) for inner in value]
+        elif value is not None:
+            yield path, _scalar_type(value)
 
 
 def count_scalars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +101,7 @@ def count_scalars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         counts = Counter()
         for text in batch["content"]:
-            for record in _records(text.as_py()) or ():
-                _tally(record, "", counts)
+            counts.update(_scalars(_records(text.as_py()) or []))
         if counts:
             yield pa.RecordBatch.from_pylist(
                 [

@@ -1,10 +1,12 @@
-"""Joining results back to rows whose keys may be hot."""
+"""Joins in the forms that hot keys and very unequal sides need."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.runtime import broadcast_if_small
+
 
 def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give ``rows`` the results computed for their keys, in a form that lets Spark split a hot key.
@@ -15,3 +17,12 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, per_key))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def stored_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` in ``batch`` that ``stored`` has too.
+
+    An anti-join cannot broadcast its left side, so checking a small batch against a large table would
+    shuffle that table. Here a small batch's keys travel to the table's scan instead.
+    """
+    return stored.select(key).join(broadcast_if_small(batch.select(key).distinct()), key, "left_semi")

@@ -232,7 +232,7 @@ def split_examples(resumes: DataFrame, vocabulary: Counted, settings: TrainingSe
     return shard_examples(resumes, vocabulary, (split_name(seed=settings.seed) == "test").cast("int"), 2, settings)
 
 
-def linear_predictions(examples: Examples, penalty: float = 2.0, iterations: int = 50) -> DataFrame:
+def linear_predictions(examples: Examples, penalty: float = 2.0, iterations: int = 20) -> DataFrame:
     """Every example's prediction by a ridge regression that is fitted to the training split.
 
     The penalty is on unscaled weights and against the total error, so it holds back only rare skills.

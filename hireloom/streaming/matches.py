@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from hireloom.operators.candidates import MIN_SCORE, strong
 from hireloom.operators.hits import USABLE_ID
+from hireloom.operators.joins import stored_keys
 from hireloom.operators.matching import Matcher, displayed
 from hireloom.operators.ranking import first_per_key
 from hireloom.runtime import materialize
@@ -30,7 +31,7 @@ def recommend_to_arrivals(
     index = matcher.index(displayed(postings))
 
     def append_lists(batch: DataFrame) -> None:
-        served = table.read().where("rank = 1").select("candidate_id")
+        served = stored_keys(table.read().where("rank = 1"), batch, "candidate_id")
         waiting = first_per_key(batch, "candidate_id", ["submitted_at"]).join(served, "candidate_id", "left_anti")
         table.append(matcher.search(matcher.profiles(materialize(waiting)), index))
 

@@ -1,16 +1,20 @@
 """Loading and monitoring the posting feed as it lands."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType
 
-from hireloom.operators.hits import daily_hits
-from hireloom.operators.paging import page_hits
-from hireloom.plans.ingest import load_hits
+from hireloom.operators.hits import daily_hits, unseen_postings
+from hireloom.operators.joins import stored_keys
+from hireloom.operators.paging import ARRIVAL, page_hits
 from hireloom.runtime import materialize
 from hireloom.schemas import LONG, TEXT, struct_of
 from hireloom.sources.output import OutputTable
 from hireloom.streaming.batches import run_batches
 
+log = logging.getLogger(__name__)
+
 DAILY_HITS = struct_of(fetch_day=DateType(), location=TEXT, hits=LONG, invalid_ids=LONG)
 
 
@@ -19,7 +23,13 @@ def load_pages(pages: DataFrame, table: OutputTable, checkpoint: str, every: str
 
     An id is unique for all time, which a watermark could not uphold, so the table is the only state.
     """
-    run_batches(pages, lambda batch: load_hits(page_hits(batch), table), checkpoint, every=every)
+
+    def insert(batch: DataFrame) -> None:
+        hits = materialize(page_hits(batch))
+        inserted = table.append(unseen_postings(hits, stored_keys(table.read(), hits, "id"), ARRIVAL))
+        log.info("Inserted %d new postings.", inserted.rows)
+
+    run_batches(pages, insert, checkpoint, every=every)
 
 
 def monitor_hits(hits: DataFrame, path: str, checkpoint: str, every: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from hireloom.operators import hits, paging
-from hireloom.operators.joins import join_back
+from hireloom.operators.joins import join_back, stored_keys
 from hireloom.queries.catalog import all_queries
 
 
@@ -70,6 +70,11 @@ def test_copies_of_an_id_are_reduced_before_they_are_shuffled(spark, nothing_is_
     assert re.search(r"(?s)LeftAnti.*Exchange hashpartitioning.*partial_min_by", steps)
 
 
+def test_a_small_batch_is_checked_without_shuffling_the_table(spark, settings):
+    settings(autoBroadcastJoinThreshold=-1)
+    assert "hashpartitioning" not in plan(stored_keys(spark.range(10**12), spark.range(5), "id"))
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
