@@ -5,8 +5,8 @@ Deliveries mix layouts and must be checked file by file, so their text is split
 """
 
 import re
-from collections import Counter
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -83,12 +83,11 @@ def header_fields(header: Column) -> Column:
     return let(F.transform(header, snake_case), number_repeats)
 
 
-def field_names(header: Sequence[str | None]) -> list[str]:
+def field_names(header: Sequence[str]) -> list[str]:
     """Distinct snake-case names for headers: 'Job ID' gives job_id, and a second 'x' gives x_1."""
-    seen = Counter()
     names = []
     for title in header:
-        name = re.sub(_NAME_SEPARATORS, "_", (title or "").replace(BYTE_ORDER_MARK, "").lower()) or INDEX_COLUMN
-        names.append(f"{name}_{seen[name]}" if seen[name] else name)
-        seen[name] += 1
+        name = re.sub(_NAME_SEPARATORS, "_", title.replace(BYTE_ORDER_MARK, "").lower()) or INDEX_COLUMN
+        choices = (f"{name}_{number}" if number else name for number in count())
+        names.append(next(choice for choice in choices if choice not in names))
     return names

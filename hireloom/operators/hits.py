@@ -23,8 +23,12 @@ def posting_versions(hits: DataFrame) -> DataFrame:
 
 
 def earliest_hits(hits: DataFrame, rows: int = 1000) -> DataFrame:
-    """The first hits to arrive, as a repeatable input for a trial run."""
-    return hits.select("hit_id", *POSTING_FIELDS).orderBy("hit_id").limit(rows)
+    """The first hits to arrive, as a repeatable input for a trial run.
+
+    The last ``hit_id`` to take is found from that column alone, so the scan of whole rows can skip the rest.
+    """
+    last = hits.select("hit_id").orderBy("hit_id").limit(rows).agg(F.max("hit_id")).first()[0]
+    return hits.where(F.col("hit_id") <= last).select("hit_id", *POSTING_FIELDS).orderBy("hit_id").limit(rows)
 
 
 def batch_outcomes(hits: DataFrame, stored: DataFrame, inserted: DataFrame) -> DataFrame:

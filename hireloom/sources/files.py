@@ -17,16 +17,28 @@ log = logging.getLogger(__name__)
 _CSV_DIALECT = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
 
 
+def _common_header(spark: SparkSession, path: str) -> list[str]:
+    """The header of the files at ``path``. Spark assigns cells by position, so all files must share it."""
+    lines = spark.read.options(**_CSV_DIALECT).csv(path)
+    first = lines.first()
+    if first is None:
+        raise ValueError(f"{path} has no header.")
+    header = [(title or "").rstrip("\r") for title in first]
+    if len(lines.inputFiles()) > 1:
+        line = F.rtrim(F.array_join(F.array(*lines.columns), ",", ""), F.lit("\r"))
+        files = lines.groupBy("_metadata.file_path").agg(F.bool_or(line == ",".join(header)).alias("agrees"))
+        if odd := files.where("NOT agrees").first():
+            raise ValueError(f"{odd.file_path} has another header than the first file; convert them as a delivery.")
+    return header
+
+
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """The cells of a headed CSV export as text, under repaired snake-case column names.
 
-    ``path`` is one file or several with the same columns. Cells may span lines, so a file cannot be
+    ``path`` is one file or several with the same header. Cells may span lines, so a file cannot be
     split, and its records are spread out after the scan.
     """
-    header = spark.read.options(**_CSV_DIALECT).csv(path).first()
-    if header is None:
-        raise ValueError(f"{path} has no header.")
-    names = field_names([title and title.removesuffix("\r") for title in header])
+    names = field_names(_common_header(spark, path))
     cells = spark.read.options(**_CSV_DIALECT).csv(path, struct_of(**dict.fromkeys(names, TEXT)), header=True)
     return (
         spread(cells)

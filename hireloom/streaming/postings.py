@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from hireloom.operators.hits import daily_hits, unseen_postings
@@ -41,7 +42,9 @@ def monitor_hits(hits: DataFrame, path: str, checkpoint: str, every: str | None
 
     def upsert(batch: DataFrame) -> None:
         changed = materialize(batch)
-        table.replace(table.read().join(changed, ["fetch_day", "location"], "left_anti").unionByName(changed))
+        keys = changed.selectExpr("fetch_day AS day", "location AS place")
+        untouched = table.read().join(keys, F.expr("fetch_day <=> day AND location <=> place"), "left_anti")
+        table.replace(untouched.unionByName(changed))
 
     run_batches(daily_hits(hits), upsert, checkpoint, output_mode="update", every=every)
     return table.read()

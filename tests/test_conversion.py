@@ -19,6 +19,7 @@ from hireloom.plans import exports
 from hireloom.queries import exports as export_queries
 from hireloom.queries import market, resumes, resumes_sql
 from hireloom.schemas import FLAT_RESUME_FIELDS, GROUP_FIELDS, LIST_VALUED_FIELDS, RESUME, RESUME_GROUPS
+from hireloom.sources.files import read_csv_export
 from hireloom.sources.output import OutputTable
 from tests.support import assert_same, records, rows, run_sql, stored_records, table
 
@@ -214,3 +215,13 @@ def test_a_merged_csv_keeps_unknown_columns_and_odd_text(spark, tmp_path, index_
     assert written.frame.columns == ["job_title", "pay_band"]
     expected = [('say "hi",\nthen\r\ngo\\', " N/A"), (None, "none"), ("short", None), (None, None)]
     assert_same(rows(written.frame), expected)
+
+
+def test_the_files_of_one_export_must_share_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b",Company,Location\n0,Inn,Here\n")
+    (tmp_path / "b.csv").write_bytes(b",Company,Location\r\n0,Mill,There\r\n")
+    cells = read_csv_export(spark, str(tmp_path))
+    assert_same(rows(cells, "company", "location"), [("Inn", "Here"), ("Mill", "There")])
+    (tmp_path / "c.csv").write_bytes(b",Location,Company\n0,Yonder,Farm\n")
+    with pytest.raises(ValueError, match="another header"):
+        read_csv_export(spark, str(tmp_path))
