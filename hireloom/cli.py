@@ -54,9 +54,11 @@ _OPTIONS = {
     "epochs": {"help": "passes over the training rows", "type": int, "default": TrainingSettings.epochs},
     "learning-rate": {"help": "RMSprop step size", "type": float, "default": TrainingSettings.learning_rate},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "files-per-batch": {"help": "most files to take in one micro-batch; all waiting ones by default", "type": int},
     "every": {"help": "polling interval such as '5 minutes'; without it the stream ends when it has caught up"},
 }
 _SOURCE = "pages fetch"
+_PACE = "every files-per-batch"
 _MATCHING = "token-vectors transformer min-score weights list-length"
 
 _COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
@@ -106,7 +108,7 @@ def _matcher(spark: SparkSession, args: Arguments) -> Matcher:
 
 
 def _stream(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
-    return stream_files(spark, args.files, TABLE_SCHEMAS[table])
+    return stream_files(spark, args.files, TABLE_SCHEMAS[table], args.files_per_batch)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -201,32 +203,32 @@ def _predict(spark: SparkSession, args: Arguments) -> None:
     _deliver(scored.select("candidate_id", "prediction"), args)
 
 
-@_command("stream-pages", "files table checkpoint", "start-from every")
+@_command("stream-pages", "files table checkpoint", f"start-from {_PACE}")
 def _stream_pages(spark: SparkSession, args: Arguments) -> None:
-    """Load search pages into the posting table as they land."""
+    """Load search pages into the posting table as they land, a whole crawl per file."""
     postings.load_pages(_stream(spark, args, "api_pages"), _posting_table(spark, args), args.checkpoint, args.every)
 
 
-@_command("stream-hit-counts", "files table checkpoint", "every")
+@_command("stream-hit-counts", "files table checkpoint", _PACE)
 def _stream_hit_counts(spark: SparkSession, args: Arguments) -> None:
     """Count hits per day and location as they land."""
     postings.monitor_hits(_stream(spark, args, "posting_hits"), args.table, args.checkpoint, args.every)
 
 
-@_command("stream-reports", "files out checkpoint", "every")
+@_command("stream-reports", "files out checkpoint", _PACE)
 def _stream_reports(spark: SparkSession, args: Arguments) -> None:
     """Keep the résumé reports current as résumés land."""
     publish_reports(_stream(spark, args, "resumes"), args.out, args.checkpoint, args.every)
 
 
-@_command("stream-recommend", "files postings table checkpoint", f"{_MATCHING} every")
+@_command("stream-recommend", "files postings table checkpoint", f"{_MATCHING} {_PACE}")
 def _stream_recommend(spark: SparkSession, args: Arguments) -> None:
     """Recommend postings to résumés as they land."""
     inputs = _stream(spark, args, "resumes"), _postings(spark, args), _matcher(spark, args)
     matches.recommend_to_arrivals(*inputs, args.table, args.checkpoint, args.min_score, args.every)
 
 
-@_command("stream-matches", "files resumes table checkpoint", f"{_MATCHING} every")
+@_command("stream-matches", "files resumes table checkpoint", f"{_MATCHING} {_PACE}")
 def _stream_matches(spark: SparkSession, args: Arguments) -> None:
     """Keep every candidate's list current as hits land."""
     inputs = _stream(spark, args, "posting_hits"), _resumes(spark, args), _matcher(spark, args)
