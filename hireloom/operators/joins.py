@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from hireloom.runtime import broadcast_if_small
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that none of the columns of ``frame`` has, in any case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give ``rows`` the results computed for their keys, in a form that lets Spark split a hot key.
 
@@ -15,8 +23,9 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
     step relies on the join's partitioning. A side that was just grouped by the same keys does not. Adding
     their hash to the join keys meets both conditions, and makes the sort compare numbers first.
     """
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, per_key))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    key_hash = unused_name(rows, "_key_hash")
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, per_key))
+    return left.join(right, [key_hash, *keys], how).drop(key_hash)
 
 
 def stored_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
