@@ -32,7 +32,11 @@ def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFram
 
 
 def drop_site_boilerplate(
-    docs: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3
+    docs: DataFrame,
+    host: str = "source",
+    max_ratio: float = 0.02,
+    min_pages: int = 3,
+    count_column: str = "dropped_lines",
 ) -> DataFrame:
     """Remove from ``text`` each line that more than ``max_ratio`` of the pages of its ``host`` contain.
 
@@ -40,9 +44,9 @@ def drop_site_boilerplate(
     Lines end at LF, compare without surrounding white space, and count once per page. Blank lines stay.
     Counting moves only hashes, and texts are joined by page and never by host, so a hot host fills no task.
 
-    Every row comes back with its other columns and ``dropped_lines``, which replaces a column of that name.
-    A null text stays null, a page of nothing but boilerplate becomes empty, null hosts form one site, and a
-    repeated row counts as another page.
+    Every row comes back with its other columns, and with the number of lines removed in ``count_column``, which
+    replaces a column of that name. A null text stays null, a page of nothing but boilerplate becomes empty, null
+    hosts form one site, and a repeated row counts as another page.
     """
     page, dropped, lines = (unused_name(docs, name) for name in ("page", "dropped", "lines"))
     page_key = F.struct("doc_id", F.xxhash64(host, "text").alias("content"))
@@ -67,7 +71,7 @@ def drop_site_boilerplate(
         .withColumns(
             {
                 "text": F.when(touched, rewritten).otherwise(F.col("text")),
-                "dropped_lines": F.when(touched, F.size(dropped)).otherwise(0),
+                count_column: F.when(touched, F.size(dropped)).otherwise(0),
             }
         )
         .drop(page, dropped, lines)

@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.llm.bpe import BytePairCodec
+from hireloom.llm.decontamination import contamination
+from hireloom.llm.extraction import main_text
+from hireloom.llm.language_model import score_documents
 from hireloom.llm.line_dedup import drop_site_boilerplate
+from hireloom.llm.quality import rank_quality
 from hireloom.llm.simhash import near_duplicate_groups
 from hireloom.llm.top_k import quantize, top_k_inner_product
+from hireloom.llm.toxicity import learn_insults, score_toxicity
 from hireloom.llm.url_filter import filter_urls
 from hireloom.runtime import spread
 from hireloom.sources.tables import read_table
@@ -22,6 +27,10 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 TOKENIZER_FILE = "word_bpe_49k.json"
+# The documents that each model never learns from, as (folds, fold).
+_QUALITY_TEST_FOLD = (3, 1)
+_LANGUAGE_TEST_FOLD = (7, 2)
+_TOXICITY_TEST_FOLD = (4, 2)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +47,28 @@ def standard_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> Byt
     return BytePairCodec(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def quality_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the quality ranking may learn from."""
+    return read_table(spark, data_dir, "labels").where(~_in_fold(*_QUALITY_TEST_FOLD))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality from 0 to 1 and whether it passes; a third of the labels is held out."""
+    scores = rank_quality(read_table(spark, data_dir, "documents"), quality_training_labels(spark, data_dir)).scores
+    return scores.select("doc_id", _in_fold(*_QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted", "strength")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it shares a passage with the benchmark, with which items, and how many words."""
+    return contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    texts = spread(read_table(spark, data_dir, "pages")).select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the longest policy rule that fits, and whether the page is allowed."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -57,6 +88,11 @@ def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", F.length("text").cast("long").alias("n_chars"), "dropped_lines")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a recurrent model and a unigram one; a seventh is held out."""
+    return score_documents(_documents(spark, data_dir), _in_fold(*_LANGUAGE_TEST_FOLD))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with SHA-256 digests of its ids and of the text decoded from them."""
     coded = _documents(spark, data_dir).select("doc_id", standard_codec(spark).round_trip("text").alias("coded"))
@@ -72,3 +108,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest doc_id that links of up to four bits lead to."""
     groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity from 0 to 1, flagged from 0.3, and its worst clause; a quarter is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(*_TOXICITY_TEST_FOLD)
+    insults = learn_insults(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scores = score_toxicity(spread(docs), insults, threshold=0.3)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "matched_clauses", "worst_clause")

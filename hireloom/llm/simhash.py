@@ -5,13 +5,13 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.llm.components import smallest_reachable
 from hireloom.llm.pivots import spanning_links
 from hireloom.llm.text import map_texts
-from hireloom.operators.joins import join_back
+from hireloom.operators.joins import join_back, unused_name
 from hireloom.runtime import broadcast_if_small, materialize
 
 _HASH_SEED = 42
@@ -62,3 +62,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     )
     grouped = join_back(prints, broadcast_if_small(shared), ["fingerprint"], "left")
     return grouped.select("doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """One row of ``docs`` for each group: that with the smallest doc_id, with all its columns.
+
+    Where that id is repeated, one of its rows stays. Rows without a doc_id belong to no group and stay too.
+    """
+    surplus = (
+        near_duplicate_groups(docs, shingle_words, max_distance)
+        .groupBy("doc_id")
+        .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("rows"))
+        .where(~F.col("leads") | (F.col("rows") > 1))
+    )
+    surplus = broadcast_if_small(surplus.select(F.col("doc_id").alias("id"), "leads"))
+    kept = docs.join(surplus, docs["doc_id"] == surplus["id"], "left_anti")
+    repeated = surplus.where("leads")
+    if repeated.isEmpty():
+        return kept
+    place = unused_name(docs, "place")
+    rivals = docs.join(repeated, docs["doc_id"] == repeated["id"], "left_semi")
+    placed = rivals.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
+    return kept.union(placed.where(F.col(place) == 1).drop(place))
