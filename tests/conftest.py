@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,3 +50,22 @@ def nothing_is_small(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def losing_shuffles(spark):
+    """Drop all shuffle output again and again, as happens when executors are lost."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose_shuffles():
+        # Losses grow rarer, so that even a slow machine gets through its longest chain of stages.
+        pause = 0.3
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.3
+
+    thread = threading.Thread(target=lose_shuffles)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

@@ -1,31 +1,11 @@
 """Results stay whole when shuffle output keeps vanishing, as it does when executors are lost."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_same, records, run_sql
 from tests.test_queries_against_sql import STATED
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def lose_shuffles():
-        # Losses grow rarer, so that even a slow machine gets through its longest chain of stages.
-        pause = 0.3
-        while not done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.3
-
-    thread = threading.Thread(target=lose_shuffles)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("name", ["ingest_postings", "refresh_recommendations", "skill_features", "word_overlap_pairs"])
 def test_result_is_unchanged(spark, data_root, losing_shuffles, name):
     query, statement = STATED[name]
