@@ -15,7 +15,7 @@ Tag = IntEnum("Tag", "WORD INSULT HARM INTENT PERSON NEGATOR REPORT QUOTE PAUSE
 # The English words of each class. An apostrophe separates words, so "isn't" ends in 't' and "I'll" in 'll'.
 WORD_CLASSES = {
     Tag.INSULT: """asshole bastard bitch cretin dimwit dumbass halfwit idiot idiotic idiots imbecile jackass jerk
-        lowlife moron moronic morons scum scumbag stupid""",
+        loser losers lowlife moron moronic morons scum scumbag stupid""",
     Tag.HARM: "beat burn choke destroy hang hurt kill murder punch shoot slap stab strangle torture",
     Tag.INTENT: "going gonna ll shall should wanna want will",
     Tag.PERSON: "he her him she them they u you your yourself yourselves",

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
+from hireloom.functions.text import BYTE_ORDER_MARK
+
 # Elements whose content is not text of the page, up to their end tag.
 _RAW = "script|style|title|textarea|noscript|noframes|noembed|template|iframe|svg"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -77,7 +79,7 @@ class Page:
         self._in_link = self._after_break = False
         self._muted_tag, self._muted_depth, self._muted_in = "", 0, self._path
         parts = _MARKUP.split(markup)
-        self._text(parts[0].removeprefix("﻿"))
+        self._text(parts[0].removeprefix(BYTE_ORDER_MARK))
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:
                 self._end(tag.lower())

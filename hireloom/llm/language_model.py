@@ -150,6 +150,7 @@ def score_documents(
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
+    log_total = math.log10(vocabulary.tokens + vocabulary.distinct + 1)
     return (
         _network_scores(encoded, weights)
         .join(rare, "row", "left")
@@ -159,7 +160,7 @@ def score_documents(
             "n_tokens",
             (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
             F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-            (log_counts - F.col("n_tokens") * math.log10(vocabulary.tokens + vocabulary.distinct + 1)).alias("base_score"),
+            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
             (F.col("network") + log_counts - F.col("log_masses")).alias("score"),
         )
     )

@@ -20,7 +20,7 @@ from hireloom.runtime import materialize
 
 # Strengths are counted in bins of this width. Features lie in [0, 1], so the weights bound the number of bins.
 _BIN = 2.0**-10
-_RIDGE = 1e-5
+_RIDGE = 1e-6
 _PAIRS_PER_EXAMPLE = 4
 
 

@@ -76,5 +76,8 @@ def _word_shares(texts: pa.StringArray) -> np.ndarray:
 
 
 def text_features(texts: pa.StringArray) -> np.ndarray:
-    """A row of the measures in ``FEATURE_NAMES`` for each whole text."""
-    return np.hstack([_byte_shares(texts), _word_shares(texts)])
+    """A row of the measures in ``FEATURE_NAMES`` for each whole text.
+
+    They are square roots of shares, because the step from no junk to a little says more than any later one.
+    """
+    return np.sqrt(np.hstack([_byte_shares(texts), _word_shares(texts)]))

@@ -14,13 +14,14 @@ from hireloom.llm.abuse_grammar import WORD_CLASSES, Tag, abuse_grammar
 from hireloom.llm.examples import labelled_examples
 from hireloom.llm.text import Words, bounded_slices, fold, map_texts, offsets_of, split_words, whole_text
 from hireloom.llm.transducers import Transducer
+from hireloom.runtime import materialize
 
 # What the grammar sees of punctuation: clause ends, pauses and quotation marks.
 _MARKS = {**dict.fromkeys(".!?;\n", "."), ",": ",", '"': '"'}
 # A term is a whole word, or a stem of one of these lengths followed by '*'.
-_STEM_LENGTHS = (4, 5, 6)
-_MAX_TERM_LENGTH = 40
-_MIN_PRECISION = 0.9
+_STEM_LENGTHS = range(3, 9)
+_MAX_WORD_LENGTH = 40
+_EVEN_ODDS = 0.5
 _VOTES_PER_TEXT = 3
 _SCORED = "severity double, matched_clauses int, worst_clause string"
 
@@ -47,12 +48,8 @@ def _first_term(words: pa.StringArray, terms: pa.StringArray) -> np.ndarray:
     return np.min([pc.index_in(own, terms).fill_null(len(terms)).to_numpy() for own in _terms(words)], axis=0)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term, the uses in toxic and in clean texts; a word is used once by each text that holds it."""
-
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        totals = pa.concat_tables(tables).group_by("term", use_threads=False)
-        return totals.aggregate([("toxic", "sum"), ("clean", "sum")]).rename_columns(["term", "toxic", "clean"])
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word, the numbers of toxic and of clean texts that hold it."""
 
     def uses(batch: pa.RecordBatch) -> pa.Table:
         words = split_words(fold(batch["text"]))
@@ -60,46 +57,50 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, len(distinct)), np.int64)
         for positive, (start, stop) in zip(batch["positive"].to_pylist(), pairwise(offsets_of(words.counts))):
             counts[int(positive), codes[start:stop]] += 1
-        return pa.table({"term": distinct, "toxic": counts[1], "clean": counts[0]})
+        return pa.table({"word": distinct, "toxic": counts[1], "clean": counts[0]})
 
     for batch in batches:
-        by_word = summed([uses(batch[part]) for part in bounded_slices(batch["text"])])
-        yield from summed([by_word.set_column(0, "term", own) for own in _terms(by_word["term"])]).to_batches()
+        parts = pa.concat_tables(uses(batch[part]) for part in bounded_slices(batch["text"]))
+        totals = parts.group_by("word", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
+        yield from totals.rename_columns(parts.column_names).to_batches()
 
 
-def _candidates(examples: DataFrame, max_terms: int) -> pa.Table:
-    """Terms (term, confidence) that are too much confined to toxic texts for chance, the strongest first."""
-    texts, toxic_texts = examples.agg(F.count("*"), F.count_if("positive")).first()
+def _by_term(words: DataFrame) -> DataFrame:
+    """Each counted word once for every ``term`` that covers it."""
+    stems = (f"IF(length(word) >= {size}, concat(left(word, {size}), '*'), NULL)" for size in _STEM_LENGTHS)
+    return words.withColumn("term", F.expr(f"explode(array(word, {', '.join(stems)}))")).dropna()
+
+
+def _candidates(words: DataFrame, texts: int, toxic_texts: int, max_terms: int) -> pa.Table:
+    """The terms that are too much confined to toxic texts for chance, the strongest first.
+
+    A term's ``prior`` is the chance that a new word under it is toxic, judged by the words that were seen once.
+    """
     base = (toxic_texts + 1) / (texts + 2)
     toxic, clean = F.col("toxic"), F.col("clean")
-    share = toxic / (toxic + clean)
+    share, once = toxic / (toxic + clean), toxic + clean == 1
     log_likelihood_ratio = toxic * F.log(share / base) + F.coalesce(clean * F.log((1 - share) / (1 - base)), F.lit(0))
     return (
-        examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
-        .where(F.length("term") <= _MAX_TERM_LENGTH)
+        _by_term(words)
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .agg(
+            F.sum(toxic).alias("toxic"),
+            F.sum(clean).alias("clean"),
+            F.count_if(once).alias("once"),
+            F.count_if(once & (toxic == 1)).alias("toxic_once"),
+        )
         .withColumn("evidence", log_likelihood_ratio)
         # Every text brings some hundred terms that could look toxic by luck.
-        .where((share >= _MIN_PRECISION) & (F.col("evidence") >= math.log(100 * (texts + 1))))
+        .where((share > max(base, _EVEN_ODDS)) & (F.col("evidence") >= math.log(100 * (texts + 1))))
         .orderBy(F.desc("evidence"), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
         .limit(max_terms)
-        .select("term", (toxic / (toxic + clean + 1)).alias("confidence"))
+        .select("term", ((F.col("toxic_once") + base) / (F.col("once") + 1)).alias("prior"))
         .toArrow()
     )
 
 
-def learn_insults(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 50_000, max_terms: int = 20_000
-) -> dict[str, float]:
-    """At most ``max_terms`` words and stems that mark label 1, in any language, each with its confidence.
-
-    They are learned from at most ``max_examples`` labelled documents. Each toxic example vouches only for its
-    strongest few terms, so the harmless words of a much-copied toxic text do not become insults. Null labels are
-    ignored, and without toxic examples nothing is learned.
-    """
-    examples = labelled_examples(docs, labels, label, max_examples).select("positive", whole_text("text").alias("text"))
-    candidates = _candidates(examples, max_terms)
+def _vouched(toxic_texts: DataFrame, candidates: pa.Table) -> pa.Table:
+    """The candidates that are among the strongest few of some toxic text."""
     terms = candidates["term"].combine_chunks()
 
     def strongest(texts: pa.StringArray) -> pa.ListArray:
@@ -108,9 +109,54 @@ def learn_insults(
         ranks = np.split(_first_term(distinct, terms)[codes], offsets_of(words.counts)[1:])[:-1]
         return pa.array([np.unique(own[own < len(terms)])[:_VOTES_PER_TEXT] for own in ranks], pa.list_(pa.int32()))
 
-    votes = examples.where("positive").select(map_texts(strongest, "text", "array<int>").alias("ranks"))
-    vouched = votes.select(F.explode("ranks").alias("rank")).distinct().toArrow().sort_by("rank")
-    return dict(zip(*candidates.take(vouched["rank"]).to_pydict().values()))
+    votes = toxic_texts.select(map_texts(strongest, "text", "array<int>").alias("ranks"))
+    return candidates.take(votes.select(F.explode("ranks").alias("rank")).distinct().toArrow().sort_by("rank")["rank"])
+
+
+def learn_insults(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 50_000, max_terms: int = 20_000
+) -> dict[str, float]:
+    """Words and stems that mark label 1, in any language, each with the confidence that it is an insult.
+
+    At most ``max_terms`` of either kind are learned from at most ``max_examples`` labelled documents. Each toxic
+    example vouches only for its strongest few terms, so the harmless words of a much-copied toxic text do not become
+    insults. The words seen under a stem come first with their own confidence, which clears the harmless ones.
+    Null labels are ignored, and without toxic examples nothing is learned.
+    """
+    examples = labelled_examples(docs, labels, label, max_examples).select("positive", whole_text("text").alias("text"))
+    words = materialize(
+        examples.mapInArrow(_count_words, "word string, toxic long, clean long")
+        .where(F.length("word") <= _MAX_WORD_LENGTH)
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    )
+    texts, toxic_texts = examples.agg(F.count("*"), F.count_if("positive")).first()
+    terms = _vouched(examples.where("positive"), _candidates(words, texts, toxic_texts, max_terms))
+    # A clean text speaks against a word more than a toxic one speaks for it, as any word may stand in a toxic text.
+    confidence = F.expr("max((toxic + 2 * prior) / (toxic + 3 * clean + 2)) AS confidence")
+    covered = (
+        _by_term(words)
+        .join(F.broadcast(docs.sparkSession.createDataFrame(terms)), "term")
+        .groupBy("word")
+        .agg(confidence, F.expr("max(toxic + clean) AS uses"))
+        .orderBy(F.desc("uses"), "word")
+        .limit(max_terms)
+    )
+    stems = {row["term"]: row["prior"] for row in terms.to_pylist() if row["term"].endswith("*")}
+    return {word: confidence for word, confidence, _ in covered.collect()} | stems
+
+
+def _lexicon(insults: dict[str, float]) -> pa.RecordBatch:
+    """Rows (term, tag, confidence); of the terms that cover a word, the first one decides."""
+    entries = {
+        word: (tag, float(tag in (Tag.INSULT, Tag.HARM)))
+        for tag, words in WORD_CLASSES.items()
+        for word in words.split()
+    }
+    for term, confidence in insults.items():
+        entries.setdefault(term, (Tag.INSULT, confidence) if confidence > _EVEN_ODDS else (Tag.WORD, 0.0))
+    tags, confidences = zip(*entries.values())
+    return pa.record_batch({"term": list(entries), "tag": list(map(int, tags)), "confidence": confidences})
 
 
 def _score_texts(texts: pa.StringArray, lexicon: pa.RecordBatch, grammar: Transducer) -> pa.StructArray:
@@ -149,14 +195,7 @@ def score_toxicity(docs: DataFrame, insults: dict[str, float] | None = None, thr
     A null or empty text scores 0 and has no worst clause. Of equally bad clauses the first is shown, in lower
     case. Repeated rows each get a result, and other columns are ignored.
     """
-    entries = {
-        word: (tag, float(tag in (Tag.INSULT, Tag.HARM))) for tag, words in WORD_CLASSES.items() for word in words.split()
-    }
-    for term, confidence in (insults or {}).items():
-        entries.setdefault(term, (Tag.INSULT, confidence))
-    tags, confidences = zip(*entries.values())
-    lexicon = pa.record_batch({"term": list(entries), "tag": list(map(int, tags)), "confidence": confidences})
-    grammar = abuse_grammar()
+    lexicon, grammar = _lexicon(insults or {}), abuse_grammar()
     found = map_texts(lambda texts: _score_texts(texts, lexicon, grammar), "text", _SCORED)
     score = 1 - F.exp(-F.col("found.severity"))
     return docs.select("doc_id", found.alias("found")).select(
