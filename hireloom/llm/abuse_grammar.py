@@ -1,7 +1,7 @@
 """The grammar of abusive clauses: five small transducers over word classes, composed into one.
 
-Negation and reported speech come first and disarm the words in their scope. Insults and threats then rewrite what
-is left as abuse, and the target machine adds weight where abuse is aimed at someone. A clause of weight w is toxic
+Negation and reported speech come first and disarm the words in their scope. The insult and threat machines then
+mark what is left, and the target machine adds weight where that is aimed at someone. A clause of weight w is toxic
 with the chance 1 - exp(-w).
 """
 
@@ -10,7 +10,7 @@ from functools import reduce
 
 from hireloom.llm.transducers import Arc, Transducer
 
-Tag = IntEnum("Tag", "WORD INSULT HARM INTENT PERSON NEGATOR REPORT QUOTE PAUSE END ABUSE", start=0)
+Tag = IntEnum("Tag", "WORD INSULT HARM INTENT PERSON NEGATOR REPORT QUOTE PAUSE END ABUSE THREAT", start=0)
 
 # The English words of each class. An apostrophe separates words, so "isn't" ends in 't' and "I'll" in 'll'.
 WORD_CLASSES = {
@@ -28,9 +28,16 @@ WORD_CLASSES = {
 
 # How many words a negator, an intention or a target reaches.
 _REACH = 4
-_NEGATED, _REPORTED = 0.03, 0.1
+_NEGATED, _REPORTED = 0.005, 0.02
 _INSULT, _PILED_INSULT = 0.7, 1.0
-_INTENDED_HARM, _AIMED_HARM, _AIMED_ABUSE = 0.2, 0.5, 1.5
+_INTENDED_HARM = 0.02
+# What a target adds, by the two classes that meet, in their order.
+_AIMED = {
+    (Tag.PERSON, Tag.ABUSE): 1.5,
+    (Tag.ABUSE, Tag.PERSON): 1.5,
+    (Tag.HARM, Tag.PERSON): 0.5,
+    (Tag.THREAT, Tag.PERSON): 2.5,
+}
 _LOADED = (Tag.INSULT, Tag.HARM)
 
 
@@ -62,19 +69,15 @@ def _threat(reach: int, tag: Tag) -> Arc:
     if tag == Tag.INTENT:
         return Arc(_REACH, Tag.WORD)
     if reach and tag == Tag.HARM:
-        return Arc(0, Tag.HARM, _INTENDED_HARM)
+        return Arc(0, Tag.THREAT, _INTENDED_HARM)
     return Arc(max(reach - 1, 0), tag)
 
 
 def _target(state: tuple[Tag, int], tag: Tag) -> Arc:
-    """Weigh abuse with a person on either side of it, and harm with a person as its object."""
+    """Weigh abuse with a person on either side of it, and harm or a threat with a person as its object."""
     last, reach = state
-    if {last, tag} == {Tag.PERSON, Tag.ABUSE}:
-        return Arc((Tag.WORD, 0), tag, _AIMED_ABUSE)
-    if (last, tag) == (Tag.HARM, Tag.PERSON):
-        return Arc((tag, _REACH), tag, _AIMED_HARM)
-    if tag in (Tag.PERSON, Tag.ABUSE, Tag.HARM):
-        return Arc((tag, 1 if tag == Tag.HARM else _REACH), tag)
+    if tag in (Tag.PERSON, Tag.ABUSE, Tag.HARM, Tag.THREAT):
+        return Arc((tag, _REACH if tag in (Tag.PERSON, Tag.ABUSE) else 1), tag, _AIMED.get((last, tag), 0.0))
     return Arc((last, reach - 1) if reach > 1 else (Tag.WORD, 0), tag)
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from hireloom.llm.bpe import BytePairCodec
 from hireloom.llm.decontamination import contamination
 from hireloom.llm.extraction import main_text
+from hireloom.llm.insults import learn_insults
 from hireloom.llm.language_model import score_documents
 from hireloom.llm.line_dedup import drop_site_boilerplate
 from hireloom.llm.quality import rank_quality
 from hireloom.llm.simhash import near_duplicate_groups
 from hireloom.llm.top_k import quantize, top_k_inner_product
-from hireloom.llm.toxicity import learn_insults, score_toxicity
+from hireloom.llm.toxicity import score_toxicity
 from hireloom.llm.url_filter import filter_urls
 from hireloom.runtime import spread
 from hireloom.sources.tables import read_table
@@ -113,6 +114,6 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity from 0 to 1, flagged from 0.3, and its worst clause; a quarter is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(*_TOXICITY_TEST_FOLD)
-    insults = learn_insults(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    insults = learn_insults(docs, read_table(spark, data_dir, "labels").where(~held_out), threshold=0.3)
     scores = score_toxicity(spread(docs), insults, threshold=0.3)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "matched_clauses", "worst_clause")

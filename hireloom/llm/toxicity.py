@@ -1,29 +1,20 @@
-"""Toxicity scores from a weighted finite-state grammar of clauses, with insults learned from labelled texts."""
-
-import math
-from collections.abc import Iterator
-from itertools import pairwise
+"""Toxicity scores from a weighted finite-state grammar of clauses."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.abuse_grammar import WORD_CLASSES, Tag, abuse_grammar
-from hireloom.llm.examples import labelled_examples
-from hireloom.llm.text import Words, bounded_slices, fold, map_texts, offsets_of, split_words, whole_text
+from hireloom.llm.text import Words, fold, map_texts, offsets_of, split_words
 from hireloom.llm.transducers import Transducer
-from hireloom.runtime import materialize
 
+# A term is a whole word, or a stem of one of these lengths followed by '*'.
+STEM_LENGTHS = range(3, 9)
 # What the grammar sees of punctuation: clause ends, pauses and quotation marks.
 _MARKS = {**dict.fromkeys(".!?;\n", "."), ",": ",", '"': '"'}
-# A term is a whole word, or a stem of one of these lengths followed by '*'.
-_STEM_LENGTHS = range(3, 9)
-_MAX_WORD_LENGTH = 40
-_EVEN_ODDS = 0.5
-_VOTES_PER_TEXT = 3
-_SCORED = "severity double, matched_clauses int, worst_clause string"
+_FINDINGS = "severity double, matched_clauses int, worst_clause string"
 
 
 def _tokens(texts: pa.StringArray) -> Words:
@@ -38,114 +29,16 @@ def _terms(words: pa.StringArray) -> list[pa.StringArray]:
     lengths = pc.utf8_length(words)
     stems = (
         pc.if_else(pc.less(lengths, size), None, pc.utf8_replace_slice(words, size, 2**31 - 1, "*"))
-        for size in _STEM_LENGTHS
+        for size in STEM_LENGTHS
     )
     return [words, *stems]
 
 
-def _first_term(words: pa.StringArray, terms: pa.StringArray) -> np.ndarray:
+def first_term(words: pa.StringArray, terms: pa.StringArray) -> np.ndarray:
     """For each word, the position of the first of ``terms`` that covers it, or else the number of terms."""
     return np.min([pc.index_in(own, terms).fill_null(len(terms)).to_numpy() for own in _terms(words)], axis=0)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, the numbers of toxic and of clean texts that hold it."""
-
-    def uses(batch: pa.RecordBatch) -> pa.Table:
-        words = split_words(fold(batch["text"]))
-        codes, distinct = words.coded()
-        counts = np.zeros((2, len(distinct)), np.int64)
-        for positive, (start, stop) in zip(batch["positive"].to_pylist(), pairwise(offsets_of(words.counts))):
-            counts[int(positive), codes[start:stop]] += 1
-        return pa.table({"word": distinct, "toxic": counts[1], "clean": counts[0]})
-
-    for batch in batches:
-        parts = pa.concat_tables(uses(batch[part]) for part in bounded_slices(batch["text"]))
-        totals = parts.group_by("word", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
-        yield from totals.rename_columns(parts.column_names).to_batches()
-
-
-def _by_term(words: DataFrame) -> DataFrame:
-    """Each counted word once for every ``term`` that covers it."""
-    stems = (f"IF(length(word) >= {size}, concat(left(word, {size}), '*'), NULL)" for size in _STEM_LENGTHS)
-    return words.withColumn("term", F.expr(f"explode(array(word, {', '.join(stems)}))")).dropna()
-
-
-def _candidates(words: DataFrame, texts: int, toxic_texts: int, max_terms: int) -> pa.Table:
-    """The terms that are too much confined to toxic texts for chance, the strongest first.
-
-    A term's ``prior`` is the chance that a new word under it is toxic, judged by the words that were seen once.
-    """
-    base = (toxic_texts + 1) / (texts + 2)
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share, once = toxic / (toxic + clean), toxic + clean == 1
-    log_likelihood_ratio = toxic * F.log(share / base) + F.coalesce(clean * F.log((1 - share) / (1 - base)), F.lit(0))
-    return (
-        _by_term(words)
-        .groupBy("term")
-        .agg(
-            F.sum(toxic).alias("toxic"),
-            F.sum(clean).alias("clean"),
-            F.count_if(once).alias("once"),
-            F.count_if(once & (toxic == 1)).alias("toxic_once"),
-        )
-        .withColumn("evidence", log_likelihood_ratio)
-        # Every text brings some hundred terms that could look toxic by luck.
-        .where((share > max(base, _EVEN_ODDS)) & (F.col("evidence") >= math.log(100 * (texts + 1))))
-        .orderBy(F.desc("evidence"), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
-        .limit(max_terms)
-        .select("term", ((F.col("toxic_once") + base) / (F.col("once") + 1)).alias("prior"))
-        .toArrow()
-    )
-
-
-def _vouched(toxic_texts: DataFrame, candidates: pa.Table) -> pa.Table:
-    """The candidates that are among the strongest few of some toxic text."""
-    terms = candidates["term"].combine_chunks()
-
-    def strongest(texts: pa.StringArray) -> pa.ListArray:
-        words = split_words(fold(texts))
-        codes, distinct = words.coded()
-        ranks = np.split(_first_term(distinct, terms)[codes], offsets_of(words.counts)[1:])[:-1]
-        return pa.array([np.unique(own[own < len(terms)])[:_VOTES_PER_TEXT] for own in ranks], pa.list_(pa.int32()))
-
-    votes = toxic_texts.select(map_texts(strongest, "text", "array<int>").alias("ranks"))
-    return candidates.take(votes.select(F.explode("ranks").alias("rank")).distinct().toArrow().sort_by("rank")["rank"])
-
-
-def learn_insults(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 50_000, max_terms: int = 20_000
-) -> dict[str, float]:
-    """Words and stems that mark label 1, in any language, each with the confidence that it is an insult.
-
-    At most ``max_terms`` of either kind are learned from at most ``max_examples`` labelled documents. Each toxic
-    example vouches only for its strongest few terms, so the harmless words of a much-copied toxic text do not become
-    insults. The words seen under a stem come first with their own confidence, which clears the harmless ones.
-    Null labels are ignored, and without toxic examples nothing is learned.
-    """
-    examples = labelled_examples(docs, labels, label, max_examples).select("positive", whole_text("text").alias("text"))
-    words = materialize(
-        examples.mapInArrow(_count_words, "word string, toxic long, clean long")
-        .where(F.length("word") <= _MAX_WORD_LENGTH)
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-    texts, toxic_texts = examples.agg(F.count("*"), F.count_if("positive")).first()
-    terms = _vouched(examples.where("positive"), _candidates(words, texts, toxic_texts, max_terms))
-    # A clean text speaks against a word more than a toxic one speaks for it, as any word may stand in a toxic text.
-    confidence = F.expr("max((toxic + 2 * prior) / (toxic + 3 * clean + 2)) AS confidence")
-    covered = (
-        _by_term(words)
-        .join(F.broadcast(docs.sparkSession.createDataFrame(terms)), "term")
-        .groupBy("word")
-        .agg(confidence, F.expr("max(toxic + clean) AS uses"))
-        .orderBy(F.desc("uses"), "word")
-        .limit(max_terms)
-    )
-    stems = {row["term"]: row["prior"] for row in terms.to_pylist() if row["term"].endswith("*")}
-    return {word: confidence for word, confidence, _ in covered.collect()} | stems
-
-
 def _lexicon(insults: dict[str, float]) -> pa.RecordBatch:
     """Rows (term, tag, confidence); of the terms that cover a word, the first one decides."""
     entries = {
@@ -154,7 +47,7 @@ def _lexicon(insults: dict[str, float]) -> pa.RecordBatch:
         for word in words.split()
     }
     for term, confidence in insults.items():
-        entries.setdefault(term, (Tag.INSULT, confidence) if confidence > _EVEN_ODDS else (Tag.WORD, 0.0))
+        entries.setdefault(term, (Tag.INSULT if confidence else Tag.WORD, confidence))
     tags, confidences = zip(*entries.values())
     return pa.record_batch({"term": list(entries), "tag": list(map(int, tags)), "confidence": confidences})
 
@@ -162,7 +55,7 @@ def _lexicon(insults: dict[str, float]) -> pa.RecordBatch:
 def _score_texts(texts: pa.StringArray, lexicon: pa.RecordBatch, grammar: Transducer) -> pa.StructArray:
     words = _tokens(texts)
     (codes, distinct), offsets = words.coded(), offsets_of(words.counts)
-    entries = _first_term(distinct, lexicon["term"])[codes]
+    entries = first_term(distinct, lexicon["term"])[codes]
     tags = np.append(lexicon["tag"], Tag.WORD).astype(np.int8)[entries]
     confidences = np.append(lexicon["confidence"], 0.0)
     # Only a clause with an insult or a harm in it can have a weight.
@@ -178,27 +71,34 @@ def _score_texts(texts: pa.StringArray, lexicon: pa.RecordBatch, grammar: Transd
         return " ".join(words.values[max(matched, key=lambda clause: clause[0])[1]].to_pylist()) if matched else None
 
     columns = {
-        "severity": pa.array([math.hypot(*(weight for weight, _ in matched)) for matched in clauses], pa.float64()),
+        "severity": pa.array([sum(weight for weight, _ in matched) for matched in clauses], pa.float64()),
         "matched_clauses": pa.array(map(len, clauses), pa.int32()),
         "worst_clause": pa.array(map(worst, clauses), pa.string()),
     }
     return pa.record_batch(columns).to_struct_array()
 
 
+def abusive_clauses(text: Column | str, insults: dict[str, float]) -> Column:
+    """A struct of a text's ``severity``, its number of ``matched_clauses`` and the ``worst_clause`` of those.
+
+    A clause weighs what the grammar gives it, times the confidence in its surest loaded word, and the weights of
+    all clauses add up to the severity.
+    """
+    lexicon, grammar = _lexicon(insults), abuse_grammar()
+    return map_texts(lambda texts: _score_texts(texts, lexicon, grammar), text, _FINDINGS)
+
+
 def score_toxicity(docs: DataFrame, insults: dict[str, float] | None = None, threshold: float = 0.3) -> DataFrame:
     """A row (doc_id, score, predicted, matched_clauses, worst_clause) per document, without a shuffle.
 
-    ``insults`` extends the built-in English word classes, as ``learn_insults`` returns them. A clause weighs what
-    the grammar gives it, times the confidence in its surest loaded word. Clauses combine by their Euclidean norm,
-    so many mild ones do not add up to one grave one. ``predicted`` is 1 from a score of ``threshold``.
+    ``score`` is the chance that some clause is toxic, and ``predicted`` is 1 from ``threshold`` on. ``insults``
+    extends the built-in English word classes, as ``insults.learn_insults`` returns them.
 
     A null or empty text scores 0 and has no worst clause. Of equally bad clauses the first is shown, in lower
     case. Repeated rows each get a result, and other columns are ignored.
     """
-    lexicon, grammar = _lexicon(insults or {}), abuse_grammar()
-    found = map_texts(lambda texts: _score_texts(texts, lexicon, grammar), "text", _SCORED)
     score = 1 - F.exp(-F.col("found.severity"))
-    return docs.select("doc_id", found.alias("found")).select(
+    return docs.select("doc_id", abusive_clauses("text", insults or {}).alias("found")).select(
         "doc_id",
         score.alias("score"),
         (score >= threshold).cast("int").alias("predicted"),

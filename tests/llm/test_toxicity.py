@@ -1,11 +1,14 @@
 """The clause grammar and the learned insults. The abusive sentences are made up for these tests."""
 
+from statistics import fmean
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hireloom.llm import queries
-from hireloom.llm.toxicity import learn_insults, score_toxicity
+from hireloom.llm.insults import learn_insults
+from hireloom.llm.toxicity import score_toxicity
 from hireloom.llm.transducers import Arc, Transducer
 from tests.llm.support import by_id, documents, prose
 from tests.support import assert_same, rows, stored_records
@@ -71,9 +74,11 @@ def test_stems_generalize_while_harmless_and_copied_words_do_not(spark):
     assert learn_insults(docs, spark.createDataFrame([(0, 0)], "doc_id long, toxic int")) == {}
 
 
-@pytest.mark.parametrize("scale, least", [("sf0.01", 0.85), ("sf0.1", 0.95)])
+@pytest.mark.parametrize("scale, least", [("sf0.01", 0.85), ("sf0.1", 0.98)])
 def test_held_out_precision_and_recall(spark, data_root, scale, least):
-    truth = {row["doc_id"]: row["toxic"] for row in stored_records(data_root / scale, "labels")}
     found = by_id(queries.toxicity_scores(spark, str(data_root / scale)).where("held_out"), "predicted")
-    flagged, toxic = ({key for key in found.keys() & truth.keys() if marks[key]} for marks in (found, truth))
-    assert len(flagged & toxic) >= least * max(len(flagged), len(toxic))
+    labels = [label for label in stored_records(data_root / scale, "labels") if label["doc_id"] in found]
+    assert fmean(label["toxic"] for label in labels if found[label["doc_id"]]) >= least
+    # Some junk documents are labelled toxic but hold no abusive word, so only good ones can all be found.
+    assert fmean(found[label["doc_id"]] for label in labels if label["toxic"] and label["quality"]) >= least
+    assert fmean(found[label["doc_id"]] for label in labels if label["toxic"]) >= min(least, 0.93)

@@ -33,7 +33,8 @@ def judged(spark, urls, rules, **options):
 def test_every_row_gets_the_longest_rule_that_fits(spark, request, broadcast):
     if not broadcast:
         request.getfixturevalue("nothing_is_small")
-    assert_same(rows(judged(spark, [case[0] for case in CASES * 2], URL_RULES)), CASES * 2)
+    found = judged(spark, [case[0] for case in CASES * 2], URL_RULES)
+    assert_same(rows(found, "url", "host", "path", "rule", "verdict"), CASES * 2)
 
 
 def test_colliding_hash_prefixes_are_told_apart_by_the_digest(spark):
