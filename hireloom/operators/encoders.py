@@ -48,7 +48,7 @@ class TokenMeanEncoder:
 
     def __init__(self, token_vectors: DataFrame, places: int = MODEL_TOKENS):
         listed = token_vectors.where("token != ''").selectExpr("token AS name", "vector")
-        self._lookup = VectorLookup(listed, np.float32)
+        self._lookup = VectorLookup(listed)
         self._places = places
 
     def embed(self, frame: DataFrame, texts: Mapping[str, Column | str]) -> DataFrame:
@@ -63,7 +63,7 @@ class TokenMeanEncoder:
         def embed_tokens(batch: pa.Array) -> pa.Array:
             distinct = batch.fill_null("").dictionary_encode()
             means = sum_vectors(pc.list_slice(_split_tokens(distinct.dictionary), 0, places)) / places
-            return to_vectors(means[distinct.indices.to_numpy()])
+            return to_vectors(means.astype(np.float32)[distinct.indices.to_numpy()])
 
         return frame.withColumns({name: embed_tokens(text) for name, text in texts.items()})
 

@@ -7,22 +7,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.arrays import sum_named_rows, to_matrix
+from hireloom.functions.arrays import sum_named_rows, to_matrix, to_vectors
 from hireloom.operators.joins import join_back
 from hireloom.runtime import collect_if_small
 
 
 class VectorLookup:
-    """A table of ``name`` and ``vector``, broadcast if it is small enough and joined otherwise."""
+    """A table of ``name`` and ``vector``, broadcast if it is small enough and joined otherwise.
 
-    def __init__(self, table: DataFrame, precision: type = np.float64):
+    Both routes sum in double precision.
+    """
+
+    def __init__(self, table: DataFrame):
         self._table = table
         self._shared = None
         listed = collect_if_small(table)
         if listed is not None:
             if not len(listed):
                 raise ValueError("The table of vectors is empty.")
-            contents = (listed["name"].combine_chunks(), to_matrix(listed["vector"], precision))
+            contents = (listed["name"].combine_chunks(), to_matrix(listed["vector"]))
             self._shared = table.sparkSession.sparkContext.broadcast(contents)
 
     def in_tasks(self) -> Callable[[pa.ListArray], np.ndarray] | None:
@@ -30,6 +33,18 @@ class VectorLookup:
         shared = self._shared
         return None if shared is None else lambda bags: sum_named_rows(bags, *shared.value)
 
+    def summed(self, frame: DataFrame, names: Column, output: str) -> DataFrame:
+        """``frame`` with the sum of the vectors of its ``names``, by whichever route the table's size allows."""
+        sum_vectors = self.in_tasks()
+        if sum_vectors is None:
+            return self.joined(frame, names, output)
+
+        @F.arrow_udf("array<double>")
+        def sum_named(bags: pa.Array) -> pa.Array:
+            return to_vectors(sum_vectors(bags))
+
+        return frame.withColumn(output, sum_named(names))
+
     def joined(self, frame: DataFrame, names: Column, output: str) -> DataFrame:
         """``frame`` with the sum of the vectors of its ``names``. Equal lists are summed once."""
         width = self._table.select(F.array_size("vector")).first()[0]

@@ -1,5 +1,7 @@
 """Shared working folders, reliable checkpoints and the size checks that guard every broadcast."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -11,6 +13,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NumericType
+
+from hireloom.functions.text import quoted_name
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 << 20
@@ -28,7 +33,7 @@ class Counted(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a temporary folder for as long as the process runs.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -36,6 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="hireloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -78,22 +84,36 @@ def is_small(rows: int, octets: int) -> bool:
     return rows <= MAX_BROADCAST_ROWS and octets <= MAX_BROADCAST_BYTES
 
 
+def _octets(frame: DataFrame) -> Column:
+    """An aggregate of about the bytes that the values of ``frame`` take."""
+
+    def size(name: str, kind: DataType) -> str:
+        if isinstance(kind, NumericType):
+            return "8"
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            return f"8L * array_size({name})"
+        return f"octet_length(string({name}))"
+
+    sizes = (f"coalesce({size(quoted_name(field.name), field.dataType)}, 0L)" for field in frame.schema)
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Materialize a join side, and mark it for broadcast only if its measured size allows.
 
     A larger side is left to a shuffle join, where adaptive execution splits the hot keys.
     """
-    stored, size = materialize_measured(
-        frame, rows=F.expr("count(1)"), octets=F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)")
-    )
+    stored, size = materialize_measured(frame, rows=F.expr("count(1)"), octets=_octets(frame))
     return F.broadcast(stored) if is_small(**size) else stored
 
 
 def collect_if_small(frame: DataFrame, share: float = 1.0) -> pa.Table | None:
-    """All rows of ``frame`` if they fit in ``share`` of the broadcast bounds, else ``None``."""
-    max_rows = int(MAX_BROADCAST_ROWS * share)
-    table = frame.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES * share else None
+    """All rows of ``frame`` if they fit in ``share`` of the broadcast bounds, else ``None``.
+
+    The executors measure the rows before any of them is collected.
+    """
+    rows, octets = frame.agg(F.expr("count(1)"), _octets(frame)).collect()[0]
+    return frame.toArrow() if is_small(rows / share, octets / share) else None
 
 
 def spread(scan: DataFrame) -> DataFrame:

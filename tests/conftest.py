@@ -69,3 +69,25 @@ def losing_shuffles(spark):
     yield
     done.set()
     thread.join()
+
+
+@pytest.fixture(params=["broadcast", "joined"])
+def either_route(request):
+    """Run a test once as it is, and once with nothing small enough to broadcast."""
+    if request.param == "joined":
+        request.getfixturevalue("nothing_is_small")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes spark.sql settings, named with underscores for dots, until the test ends."""
+    changed = []
+
+    def change(**values):
+        for name, value in values.items():
+            changed.append(f"spark.sql.{name.replace('_', '.')}")
+            spark.conf.set(changed[-1], value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
