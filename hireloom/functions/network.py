@@ -16,6 +16,7 @@ from hireloom.functions.arrays import sum_rows
 # The usual RMSprop constants: the decay of the mean squared gradient, and a guard against dividing by zero.
 DECAY = 0.99
 EPSILON = 1e-8
+_ROWS_PER_DRAW = 256
 
 
 class Layers(NamedTuple):
@@ -33,16 +34,28 @@ def as_layers(parameters: np.ndarray, widths: Sequence[int]) -> Layers:
     return Layers(views[0::2], views[1::2])
 
 
-def initial_parameters(widths: Sequence[int], mean_label: float, seed: int) -> np.ndarray:
-    """Random parameters, uniform within one over the square root of each layer's inputs.
+def initial_rows(features: np.ndarray, widths: Sequence[int], seed: int) -> np.ndarray:
+    """Random first-layer rows, uniform within one over the square root of the inputs.
+
+    Rows are drawn in fixed blocks, so a feature's row does not depend on which others are asked for.
+    """
+    blocks, block_of = np.unique(features // _ROWS_PER_DRAW, return_inverse=True)
+    drawn = [np.random.default_rng([seed, 1, block]).uniform(-1, 1, _ROWS_PER_DRAW * widths[1]) for block in blocks]
+    rows = np.reshape(drawn, (-1, _ROWS_PER_DRAW, widths[1]))[block_of, features % _ROWS_PER_DRAW]
+    return (rows / np.sqrt(max(widths[0], 1))).astype(np.float32)
+
+
+def initial_rest(widths: Sequence[int], mean_label: float, seed: int) -> np.ndarray:
+    """All parameters after the first matrix, uniform within one over the square root of each layer's inputs.
 
     The output starts at the mean label. Otherwise the first epochs go into reaching it, and the rush
     leaves units of the narrow last layers dead.
     """
     random = np.random.default_rng(seed)
-    drawn = [random.uniform(-1, 1, (inputs + 1) * units) / np.sqrt(inputs) for inputs, units in pairwise(widths)]
+    drawn = [random.uniform(-1, 1, widths[1]) / np.sqrt(max(widths[0], 1))]
+    drawn += [random.uniform(-1, 1, (inputs + 1) * units) / np.sqrt(inputs) for inputs, units in pairwise(widths[1:])]
     parameters = np.concatenate(drawn).astype(np.float32)
-    layers = as_layers(parameters, widths)
+    layers = as_layers(parameters, (0, *widths[1:]))
     parameters[-1] += mean_label - finish(np.zeros((1, widths[1])), layers.matrices[1:], layers.biases)[0]
     return parameters
 
@@ -58,6 +71,17 @@ def finish(sums: np.ndarray, matrices: Sequence[np.ndarray], biases: Sequence[np
     return values[:, 0]
 
 
+def finish_pairs(
+    left: np.ndarray, right: np.ndarray, matrices: Sequence[np.ndarray], biases: Sequence[np.ndarray]
+) -> np.ndarray:
+    """The matrix of predictions for first-layer sums that consist of a ``left`` row and a ``right`` row."""
+    values = ((left + biases[0])[:, None] + right).reshape(-1, left.shape[1])
+    for matrix, bias in zip(matrices, biases[1:]):
+        values = np.maximum(values, 0, out=values) @ matrix
+        values += bias
+    return values.reshape(len(left), len(right))
+
+
 def predict(layers: Layers, active: pa.ListArray) -> np.ndarray:
     """Predictions for rows given as lists of active inputs."""
     sums = sum_rows(layers.matrices[0], active.flatten().to_numpy(), pc.list_value_length(active).to_numpy())

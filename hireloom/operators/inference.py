@@ -7,11 +7,11 @@ both vocabularies. Later inputs are of kind 'unit', and each layer has a row of
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hireloom.functions.arrays import to_matrix, to_vectors
+from hireloom.functions.arrays import to_matrix
 from hireloom.functions.network import Layers, finish
 from hireloom.functions.resumes import has_finite_score, held_skills, required_skills
 from hireloom.operators.lookup import VectorLookup
@@ -22,18 +22,14 @@ from hireloom.schemas import DOUBLE, MODEL_WEIGHTS
 MAX_UNITS = 4096
 
 
-def weights_table(layers: Layers, vocabulary: DataFrame) -> DataFrame:
-    """A fitted network and the vocabulary of its inputs as one table of weights."""
-    spark, first = vocabulary.sparkSession, layers.matrices[0]
-    inputs = spark.createDataFrame(pa.table({"input": np.arange(len(first)), "weights": to_vectors(first)}))
-    skills = vocabulary.join(inputs, F.expr(f"feature % {len(first)} = input")).selectExpr(
-        "1 AS layer", "side AS kind", "term AS name", "weights"
-    )
+def weights_table(first: DataFrame, layers: Layers, vocabulary: DataFrame) -> DataFrame:
+    """One table of weights from first-layer rows (feature, weights), the rest of a network and its vocabulary."""
+    skills = vocabulary.join(first, "feature").selectExpr("1 AS layer", "side AS kind", "term AS name", "weights")
     rows = [(layer, "bias", "bias", bias) for layer, bias in enumerate(layers.biases, 1)]
     for layer, matrix in enumerate(layers.matrices[1:], 2):
         rows += [(layer, "unit", str(unit), weights) for unit, weights in enumerate(matrix)]
     dense = pa.table([list(column) for column in zip(*rows)], schema=to_arrow_schema(MODEL_WEIGHTS))
-    return skills.unionByName(spark.createDataFrame(dense))
+    return skills.unionByName(first.sparkSession.createDataFrame(dense))
 
 
 def _dense_layers(weights: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -49,16 +45,22 @@ def _dense_layers(weights: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray
     return matrices, biases
 
 
+def load_network(weights: DataFrame) -> tuple[VectorLookup, list[np.ndarray], list[np.ndarray]]:
+    """A saved network's first-layer rows by ``input_names``, its later matrices and all its biases."""
+    named = weights.where("layer = 1").selectExpr("concat(kind, ':', name) AS name", "weights AS vector")
+    first_layer, rest = concurrently(weights.sparkSession, lambda: VectorLookup(named), lambda: _dense_layers(weights))
+    return first_layer, *rest
+
+
+def input_names(side: str, skills: Column) -> Column:
+    """The names of the first-layer rows of 'held' or of 'required' skills."""
+    return F.transform(skills, lambda skill: F.concat(F.lit(f"{side}:"), skill))
+
+
 def with_predictions(resumes: DataFrame, weights: DataFrame) -> DataFrame:
     """Résumés with the network's unclamped ``prediction``. Skills that it does not list add nothing."""
-    named = weights.where("layer = 1").selectExpr("concat(kind, ':', name) AS name", "weights AS vector")
-    first_layer, (matrices, biases) = concurrently(
-        resumes.sparkSession, lambda: VectorLookup(named), lambda: _dense_layers(weights)
-    )
-    inputs = F.concat(
-        F.transform(held_skills(), lambda skill: F.concat(F.lit("held:"), skill)),
-        F.transform(required_skills(), lambda skill: F.concat(F.lit("required:"), skill)),
-    )
+    first_layer, matrices, biases = load_network(weights)
+    inputs = F.concat(input_names("held", held_skills()), input_names("required", required_skills()))
     sum_rows = first_layer.in_tasks()
 
     @F.arrow_udf(DOUBLE)

@@ -1,60 +1,22 @@
-"""Data-parallel fitting of the match regressor and its linear baseline.
+"""Data-parallel fitting of the match regressor.
 
-In each epoch every shard of the examples runs RMSprop from the same broadcast parameters, and the
-results are averaged by row count (McMahan et al., "Communication-Efficient Learning of Deep Networks
-from Decentralized Data", 2017). Examples stay on the executors; only parameters travel.
+In each epoch every shard of the examples runs RMSprop from the same parameters, and the results are
+averaged by row count (McMahan et al., "Communication-Efficient Learning of Deep Networks from
+Decentralized Data", 2017). A shard moves, and sends back, only the first-layer rows of its own features.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hireloom import runtime
 from hireloom.functions import network
-from hireloom.functions.resumes import has_finite_score
-from hireloom.operators.features import multi_hot, split_name
-from hireloom.operators.numbering import uniform_draw
-from hireloom.runtime import Counted, materialize_measured
-
-_ROWS_PER_SHARD = 100_000
-_SHARDS = (8, 4096)
-_STEPS_PER_EPOCH = 256
-_BATCH_ROWS = (32, 256)
-_PIECE_VALUES = 1 << 16
-
-
-@dataclass(frozen=True)
-class TrainingSettings:
-    """The network's shape and how it is fitted.
-
-    ``max_inputs`` bounds the model's size. In a larger vocabulary the late, rare terms share first-layer
-    rows with earlier ones, as in feature hashing, so no term or résumé is left out.
-    """
-
-    hidden: tuple[int, ...] = (64, 32, 16, 8)
-    learning_rate: float = 1e-3
-    epochs: int = 10
-    seed: int = 0
-    max_inputs: int = 1 << 16
-
-
-class Examples(NamedTuple):
-    """Stored rows of ``active`` inputs, ``label`` and ``part``, a shard per partition, and facts about them."""
-
-    frame: DataFrame
-    inputs: int
-    shards: int
-    part_rows: np.ndarray
-    part_label_sums: np.ndarray
-    checksum: int
+from hireloom.functions.arrays import to_vectors
+from hireloom.operators.examples import Examples, TrainingSettings
+from hireloom.operators.first_layer import FirstLayer, first_layer
 
 
 class Trial(NamedTuple):
@@ -65,38 +27,10 @@ class Trial(NamedTuple):
 
 
 class State(NamedTuple):
-    """Parameters and mean squared gradients, with a row per trial."""
-
-    parameters: np.ndarray
-    squares: np.ndarray
+    """Parameters and then mean squared gradients, each by trial: within every row of ``first``, and in ``rest``."""
 
-
-def _clamp(value: int, bounds: tuple[int, int]) -> int:
-    return min(max(value, bounds[0]), bounds[1])
-
-
-def shard_examples(
-    resumes: DataFrame, vocabulary: Counted, part: Column, parts: int, settings: TrainingSettings
-) -> Examples:
-    """Store the labelled résumés as examples, each in the ``part`` that its candidate id gives it.
-
-    Shards and their order follow from the ids alone, so a fit does not depend on the cluster.
-    """
-    labelled = resumes.where(has_finite_score())
-    shards = _clamp(math.ceil(labelled.count() / _ROWS_PER_SHARD), _SHARDS)
-    inputs = _clamp(vocabulary.rows, (1, settings.max_inputs))
-    draw = uniform_draw(["candidate_id"], "shard", settings.seed)
-    frame, facts = materialize_measured(
-        multi_hot(labelled, vocabulary)
-        .select("candidate_id", F.expr(f"transform(active, x -> x % {inputs}) AS active"), "label", part.alias("part"))
-        .repartitionById(shards, (draw * shards).cast("int"))
-        .sortWithinPartitions(draw, "candidate_id"),
-        checksum=F.expr("coalesce(bit_xor(xxhash64(candidate_id, active, label, part)), 0)"),
-        **{f"rows_{number}": F.expr(f"count_if(part = {number})") for number in range(parts)},
-        **{f"sum_{number}": F.expr(f"coalesce(sum(IF(part = {number}, label, 0)), 0)") for number in range(parts)},
-    )
-    rows, sums = (np.array([facts[f"{fact}_{number}"] for number in range(parts)]) for fact in ("rows", "sum"))
-    return Examples(frame, inputs, shards, rows, sums, facts["checksum"])
+    first: FirstLayer
+    rest: np.ndarray
 
 
 class Trainer:
@@ -105,7 +39,7 @@ class Trainer:
     def __init__(self, examples: Examples, trials: Sequence[Trial], settings: TrainingSettings):
         self._examples = examples
         self._trials = trials
-        self._seed = settings.seed
+        self._settings = settings
         self.widths = (examples.inputs, *settings.hidden, 1)
         held_out = examples.part_rows[[trial.held_out for trial in trials]]
         self.rows = np.column_stack([examples.part_rows.sum() - held_out, held_out])
@@ -116,8 +50,14 @@ class Trainer:
         """Untrained networks."""
         sums = self._examples.part_label_sums
         means = [(sums.sum() - sums[trial.held_out]) / rows for trial, rows in zip(self._trials, self.rows[:, 0])]
-        parameters = np.stack([network.initial_parameters(self.widths, round(mean, 6), self._seed) for mean in means])
-        return State(parameters, np.zeros_like(parameters))
+        widths, seed, trials = self.widths, self._settings.seed, len(self._trials)
+
+        def draw(features: np.ndarray) -> np.ndarray:
+            rows = np.tile(network.initial_rows(features, widths, seed), trials)
+            return np.hstack([rows, np.zeros_like(rows)])
+
+        rest = np.stack([network.initial_rest(widths, round(mean, 6), seed) for mean in means])
+        return State(first_layer(self._examples, draw), np.stack([rest, np.zeros_like(rest)]))
 
     def errors(self, state: State) -> np.ndarray:
         """Each trial's mean squared error on its training rows and on its held-out rows (NaN if it has none)."""
@@ -132,79 +72,55 @@ class Trainer:
         return self._pass(state, number, measure=True)
 
     def _pass(self, state: State, epoch: int | None, measure: bool) -> tuple[State, np.ndarray]:
-        batch_rows = _clamp(int(self.rows.max()) // (self._examples.shards * _STEPS_PER_EPOCH), _BATCH_ROWS)
-        shard_pass = _ShardPass(self._trials, self.widths, batch_rows, self._seed, epoch, measure)
-        length = self.rows.size + (0 if epoch is None else 2 * state.parameters.size)
-        shared = self._examples.frame.sparkSession.sparkContext.broadcast(np.stack(state))
-        try:
-            totals = _sum_over_shards(self._examples, lambda batches: shard_pass.run(shared.value, batches), length)
-        finally:
-            shared.destroy()
+        task = _ShardPass(self._trials, self.rows[:, 0], self.widths, self._settings, state.rest, epoch, measure)
+        length = self.rows.size + state.rest.size
+        first, totals = state.first.after(task.run, math.ceil(length / (self.rows.size * self.widths[1])))
         if not np.isfinite(totals).all():
             raise FloatingPointError("The loss is no longer finite; check the labels and the learning rate.")
-        squared_errors, weighted_state = np.split(totals, [self.rows.size])
-        if epoch is not None:
-            state = State(*(weighted_state.reshape(2, len(self._trials), -1) / self.rows[:, :1]).astype(np.float32))
-        return state, squared_errors.reshape(-1, 2) / np.where(self.rows > 0, self.rows, np.nan)
+        squared_errors, change = np.split(totals.ravel()[:length], [self.rows.size])
+        rest = (state.rest + change.reshape(state.rest.shape)).astype(np.float32)
+        return State(first, rest), squared_errors.reshape(-1, 2) / np.where(self.rows > 0, self.rows, np.nan)
 
 
 class _ShardPass(NamedTuple):
     """What a task does with its shard: measure the given networks, train them for an ``epoch``, or both."""
 
     trials: Sequence[Trial]
+    training_rows: np.ndarray
     widths: Sequence[int]
-    batch_rows: int
-    seed: int
+    settings: TrainingSettings
+    rest: np.ndarray
     epoch: int | None
     measure: bool
 
-    def run(self, given: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """The sums of squared errors, followed by the trained state times the rows it was trained on."""
-        moved = given.copy()
-        squared_errors, trained_rows = np.zeros((len(self.trials), 2)), np.zeros((len(self.trials), 1))
-        for batch in batches:
-            active, labels, parts = batch["active"], batch["label"].to_numpy(), batch["part"].to_numpy()
-            for number, (learning_rate, held_out) in enumerate(self.trials):
-                if self.measure:
-                    misses = network.predict(network.as_layers(given[0, number], self.widths), active) - labels
-                    squared_errors[number] += np.bincount(parts == held_out, misses**2, minlength=2)
-                if self.epoch is not None:
-                    rows = np.random.default_rng([self.seed, self.epoch]).permutation(np.flatnonzero(parts != held_out))
-                    lesson = (active.take(rows), labels[rows].astype(np.float32))
-                    network.descend(*moved[:, number], self.widths, *lesson, learning_rate, self.batch_rows)
-                    trained_rows[number] += len(rows)
-        moved *= trained_rows
-        return np.concatenate([squared_errors.ravel(), [] if self.epoch is None else moved.ravel()], dtype=np.float32)
-
-
-def _sum_over_shards(
-    examples: Examples, task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
-) -> np.ndarray:
-    """The sum of the single-precision vectors that ``task`` returns for the shards.
-
-    If together they exceed the broadcast bound, the executors add them up first, piece by piece.
-    """
-
-    def piece(start: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"start": [start], "values": [values.astype(np.float32).tobytes()]})
-
-    def unpacked(values: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
-
-    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = task(batches)
-        return (piece(start, vector[start : start + _PIECE_VALUES]) for start in range(0, length, _PIECE_VALUES))
-
-    def add_pieces(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield piece(key[0].as_py(), sum(unpacked(values) for batch in batches for values in batch["values"]))
-
-    pieces = examples.frame.mapInArrow(run_task, "start long, values binary")
-    if examples.shards * length * 4 > runtime.MAX_BROADCAST_BYTES:
-        pieces = pieces.groupBy("start").applyInArrow(add_pieces, pieces.schema)
-    total = np.zeros(length)
-    for start, values in zip(*pieces.toArrow().columns):
-        total[start.as_py() : start.as_py() + _PIECE_VALUES] += unpacked(values)
-    return total.astype(np.float32)
+    def run(self, shard: pa.Table, features: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        """The shard's share of the change of its ``rows``, then its squared errors and the change of the rest."""
+        shard = shard.sort_by("candidate_id")
+        flags, labels, parts = shard["active"].combine_chunks(), shard["label"].to_numpy(), shard["part"].to_numpy()
+        # The shard's own networks have only its features as inputs.
+        active = pa.ListArray.from_arrays(flags.offsets, np.searchsorted(features, flags.values))
+        widths, first_shape = (len(features), *self.widths[1:]), (2, len(self.trials), len(features), self.widths[1])
+        first = np.moveaxis(rows.reshape(len(features), 2, len(self.trials), widths[1]), 0, 2)
+        given = np.concatenate([first.reshape(2, len(self.trials), -1), self.rest], axis=2)
+
+        moved, squared_errors, shares = given.copy(), np.zeros((len(self.trials), 2)), np.zeros((len(self.trials), 1))
+        for number, (learning_rate, held_out) in enumerate(self.trials):
+            if self.measure:
+                misses = network.predict(network.as_layers(given[0, number], widths), active) - labels
+                squared_errors[number] = np.bincount(parts == held_out, misses**2, minlength=2)
+            if self.epoch is not None:
+                random = np.random.default_rng([self.settings.seed, self.epoch])
+                order = random.permutation(np.flatnonzero(parts != held_out))
+                lesson = (active.take(order), labels[order].astype(np.float32))
+                network.descend(*moved[:, number], widths, *lesson, learning_rate, self.settings.batch_rows)
+                shares[number] = len(order) / self.training_rows[number]
+
+        of_first, of_rest = np.split((moved - given) * shares, [len(features) * widths[1]], axis=2)
+        further = np.append(squared_errors, of_rest)
+        further = np.pad(further, (0, -len(further) % rows.shape[1])).reshape(-1, rows.shape[1])
+        values = np.vstack([np.moveaxis(of_first.reshape(first_shape), 2, 0).reshape(rows.shape), further])
+        numbers = np.append(features, self.widths[0] + np.arange(len(further)))
+        return pa.record_batch({"feature": numbers, "values": to_vectors(values.astype(np.float32))})
 
 
 def cross_validate(examples: Examples, learning_rates: Sequence[float], settings: TrainingSettings) -> DataFrame:
@@ -225,28 +141,3 @@ def cross_validate(examples: Examples, learning_rates: Sequence[float], settings
         "chosen": [trial.learning_rate == best for trial in trials],
     }
     return examples.frame.sparkSession.createDataFrame(pa.table(results))
-
-
-def split_examples(resumes: DataFrame, vocabulary: Counted, settings: TrainingSettings) -> Examples:
-    """Examples whose part 0 is the training split and part 1 the test split."""
-    return shard_examples(resumes, vocabulary, (split_name(seed=settings.seed) == "test").cast("int"), 2, settings)
-
-
-def linear_predictions(examples: Examples, penalty: float = 2.0, iterations: int = 20) -> DataFrame:
-    """Every example's prediction by a ridge regression that is fitted to the training split.
-
-    The penalty is on unscaled weights and against the total error, so it holds back only rare skills.
-    """
-    if not examples.part_rows[0]:
-        raise ValueError("Training needs résumés with a finite matched_score.")
-    # MLlib builds sparse vectors only from terms, so the input numbers serve as terms.
-    named = examples.frame.withColumn("terms", F.expr("array_append(CAST(active AS array<string>), 'any')"))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=examples.inputs + 1)
-    featured = vectorizer.fit(named).transform(named)
-    regression = LinearRegression(
-        solver="l-bfgs", regParam=penalty / examples.part_rows[0], standardization=False, maxIter=iterations, tol=1e-2
-    )
-    fitted = regression.fit(featured.where("part = 0"))
-    return fitted.transform(featured).selectExpr(
-        "candidate_id", "IF(part = 0, 'train', 'test') AS split", "label AS matched_score", "prediction"
-    )

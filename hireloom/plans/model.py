@@ -11,13 +11,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hireloom.functions.network import as_layers
-from hireloom.functions.resumes import has_finite_score
-from hireloom.operators import training
+from hireloom.functions.resumes import has_finite_score, held_skills, required_skills
+from hireloom.operators.examples import Examples, TrainingSettings, shard_examples, split_examples
 from hireloom.operators.features import build_vocabulary, fold_number, split_name
 from hireloom.operators.inference import weights_table, with_predictions
-from hireloom.operators.training import Examples, State, Trainer, TrainingSettings, Trial
+from hireloom.operators.ridge import linear_predictions
+from hireloom.operators.training import State, Trainer, Trial, cross_validate
 from hireloom.runtime import concurrently
 from hireloom.schemas import MODEL_WEIGHTS
 from hireloom.sources.folders import Folder
@@ -29,33 +31,36 @@ LEARNING_RATES = (0.0001, 0.001, 0.01)
 
 
 class Fit(NamedTuple):
-    """A fitted network as a table of weights, and its errors after each number of epochs."""
+    """A fitted network as a table of weights, its errors after each number of epochs, and its number of inputs."""
 
     weights: DataFrame
     history: DataFrame
+    features: int
 
 
 class _Progress:
     """The state after each finished epoch, kept apart from that of runs with other data or settings."""
 
-    def __init__(self, path: str, examples: Examples, settings: TrainingSettings):
-        identity = repr((replace(settings, epochs=0), examples.inputs, examples.checksum))
+    def __init__(self, path: str, examples: Examples, settings: TrainingSettings, start: State):
+        self._start = start
+        identity = repr((replace(settings, epochs=0), examples.inputs, examples.checksum, type(start.first).__name__))
         run = hashlib.sha256(identity.encode()).hexdigest()[:16]
         self._folder = Folder(examples.frame.sparkSession, f"{path}/{run}")
 
     def save(self, state: State, errors: list[np.ndarray]) -> None:
         content = io.BytesIO()
-        np.savez(content, parameters=state.parameters, squares=state.squares, errors=errors)
+        np.savez(content, rest=state.rest, errors=errors)
         name = f"{len(errors):06d}-{uuid.uuid4().hex}"
         self._folder.write_bytes(f"{name}/state.npz", content.getvalue())
+        state.first.save(self._folder, name)
         self._folder.mark_complete(name)
 
-    def latest(self, epochs: int) -> tuple[State, list[np.ndarray]] | None:
+    def latest(self, epochs: int) -> tuple[State, list[np.ndarray]]:
         for name in reversed(self._folder.names()):
             if int(name.partition("-")[0]) <= epochs and self._folder.is_complete(name):
                 saved = np.load(io.BytesIO(self._folder.read_bytes(f"{name}/state.npz")))
-                return State(saved["parameters"], saved["squares"]), list(saved["errors"])
-        return None
+                return State(self._start.first.restored(self._folder, name), saved["rest"]), list(saved["errors"])
+        return self._start, []
 
 
 def fit(resumes: DataFrame, progress_path: str, settings: TrainingSettings = TrainingSettings()) -> Fit:
@@ -64,10 +69,10 @@ def fit(resumes: DataFrame, progress_path: str, settings: TrainingSettings = Tra
     The vocabularies are built before the split. A loss that is not finite stops the run with an error.
     """
     vocabulary = build_vocabulary(resumes)
-    examples = training.split_examples(resumes, vocabulary, settings)
+    examples = split_examples(resumes, vocabulary, settings)
     trainer = Trainer(examples, [Trial(settings.learning_rate, held_out=1)], settings)
-    progress = _Progress(progress_path, examples, settings)
-    state, errors = progress.latest(settings.epochs) or (trainer.start(), [])
+    progress = _Progress(progress_path, examples, settings, trainer.start())
+    state, errors = progress.latest(settings.epochs)
     for epoch in range(len(errors), settings.epochs):
         state, before = trainer.measured_epoch(state, epoch)
         log.info("After %d epochs: train error %.6f, test error %.6f.", epoch, *before[0])
@@ -81,8 +86,9 @@ def fit(resumes: DataFrame, progress_path: str, settings: TrainingSettings = Tra
         "train_rows": np.full(len(train_errors), examples.part_rows[0]),
         "test_rows": np.full(len(train_errors), examples.part_rows[1]),
     }
-    weights = weights_table(as_layers(state.parameters[0], trainer.widths), vocabulary.frame)
-    return Fit(weights, resumes.sparkSession.createDataFrame(pa.table(history)))
+    first = state.first.table().select("feature", F.slice("values", 1, trainer.widths[1]).alias("weights"))
+    weights = weights_table(first, as_layers(state.rest[0, 0], (0, *trainer.widths[1:])), vocabulary.frame)
+    return Fit(weights, resumes.sparkSession.createDataFrame(pa.table(history)), vocabulary.rows)
 
 
 def train(resumes: DataFrame, path: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
@@ -90,6 +96,11 @@ def train(resumes: DataFrame, path: str, settings: TrainingSettings = TrainingSe
 
     The predictions come from the saved weights, so they are what a later load of the model gives.
     """
+    return train_in_detail(resumes, path, settings).drop("num_features", "active_features")
+
+
+def train_in_detail(resumes: DataFrame, path: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """``train``, with the model's number of features and the number that is active in each résumé."""
     spark = resumes.sparkSession
     fitted = fit(resumes, f"{path}/progress", settings)
     saved, _ = concurrently(
@@ -98,7 +109,12 @@ def train(resumes: DataFrame, path: str, settings: TrainingSettings = TrainingSe
         lambda: OutputTable(spark, f"{path}/history").replace(fitted.history.coalesce(1)),
     )
     return with_predictions(resumes.where(has_finite_score()), saved.frame).select(
-        "candidate_id", split_name(seed=settings.seed).alias("split"), "matched_score", "prediction"
+        "candidate_id",
+        split_name(seed=settings.seed).alias("split"),
+        "matched_score",
+        F.lit(fitted.features).alias("num_features"),
+        (F.size(held_skills()) + F.size(required_skills())).alias("active_features"),
+        "prediction",
     )
 
 
@@ -110,10 +126,10 @@ def tune(
 ) -> DataFrame:
     """Compare learning rates by cross-validation. All their networks are fitted in the same passes."""
     part = fold_number(folds, settings.seed)
-    examples = training.shard_examples(resumes, build_vocabulary(resumes), part, folds, settings)
-    return training.cross_validate(examples, learning_rates, settings)
+    examples = shard_examples(resumes, build_vocabulary(resumes), part, folds, settings)
+    return cross_validate(examples, learning_rates, settings)
 
 
 def linear_baseline(resumes: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Predictions of a linear model on the regressor's features and split, as the mark for it to beat."""
-    return training.linear_predictions(training.split_examples(resumes, build_vocabulary(resumes), settings))
+    return linear_predictions(split_examples(resumes, build_vocabulary(resumes), settings))

@@ -9,8 +9,10 @@ import pytest
 
 from hireloom.functions import network
 from hireloom.operators import features
+from hireloom.operators.examples import TrainingSettings, split_examples
 from hireloom.operators.inference import with_predictions
-from hireloom.operators.training import Trainer, TrainingSettings
+from hireloom.operators.ridge import linear_predictions
+from hireloom.operators.training import Trainer
 from hireloom.plans import model
 from hireloom.queries import model as model_queries
 from hireloom.sources.tables import open_table
@@ -20,6 +22,10 @@ WIDTHS = (6, 5, 4, 1)
 BRIEF = TrainingSettings(hidden=(8, 4), epochs=3)
 
 
+def initial_parameters():
+    return np.append(network.initial_rows(np.arange(6), WIDTHS, seed=1), network.initial_rest(WIDTHS, 0.5, seed=1))
+
+
 @pytest.fixture(scope="module")
 def resumes(spark):
     labelled = [
@@ -68,7 +74,7 @@ def test_the_split_is_a_quarter_and_ignores_partitioning(spark):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    parameters = network.initial_parameters(WIDTHS, 0.5, seed=1).astype(float)
+    parameters = initial_parameters().astype(float)
     inputs, labels = random.integers(2, size=(9, 6)).astype(float), random.random(9)
     active = pa.array([np.flatnonzero(row) for row in inputs])
 
@@ -84,7 +90,7 @@ def test_gradients_equal_finite_differences():
 def test_sparse_steps_equal_plain_rmsprop(batch_rows):
     random = np.random.default_rng(0)
     inputs, labels = (random.random((30, 6)) < 0.2).astype(np.float32), random.random(30).astype(np.float32)
-    found, expected = (np.stack([start := network.initial_parameters(WIDTHS, 0.5, 1), start * 0]) for _ in range(2))
+    found, expected = (np.stack([start := initial_parameters(), start * 0]) for _ in range(2))
     active = pa.array([np.flatnonzero(row) for row in inputs])
     network.descend(*found, WIDTHS, active, labels, 0.001, batch_rows)
     for first in range(0, 30, batch_rows):
@@ -96,9 +102,8 @@ def test_sparse_steps_equal_plain_rmsprop(batch_rows):
     assert np.allclose(found, expected, rtol=1e-3, atol=1e-7)
 
 
-@pytest.mark.parametrize("max_inputs", [1000, 4])
-def test_the_saved_model_gives_the_errors_of_its_last_epoch(spark, resumes, tmp_path, max_inputs):
-    predicted = model.train(resumes, tmp_path, replace(BRIEF, max_inputs=max_inputs))
+def test_the_saved_model_gives_the_errors_of_its_last_epoch(spark, resumes, tmp_path, either_route):
+    predicted = model.train(resumes, tmp_path, BRIEF)
     squared = predicted.selectExpr("split", "pow(prediction - matched_score, 2) AS error")
     errors = dict(rows(squared.groupBy("split").avg("error")))
     epoch, train_error, test_error, train_rows, test_rows = max(rows(open_table(spark, f"{tmp_path}/history")))
@@ -109,7 +114,7 @@ def test_the_saved_model_gives_the_errors_of_its_last_epoch(spark, resumes, tmp_
     assert len(set(rows(predicted, "prediction"))) <= 7 * 3 + 1
 
 
-def test_a_stopped_run_goes_on_from_its_last_finished_epoch(resumes, tmp_path, monkeypatch):
+def test_a_stopped_run_goes_on_from_its_last_finished_epoch(resumes, tmp_path, monkeypatch, either_route):
     expected = rows(model.fit(resumes, tmp_path / "unbroken", BRIEF).history)
     started, run_epoch = [], Trainer.measured_epoch
 
@@ -128,12 +133,42 @@ def test_a_stopped_run_goes_on_from_its_last_finished_epoch(resumes, tmp_path, m
     assert started == [0, 1, 2, 2, 0, 1, 2]
 
 
-def test_summing_on_the_executors_gives_the_same_model(resumes, tmp_path, request):
+def test_a_first_layer_held_as_a_table_gives_the_same_model(resumes, tmp_path, request):
     expected = rows(model.fit(resumes, tmp_path / "collected", BRIEF).history)
     request.getfixturevalue("nothing_is_small")
     assert_same(rows(model.fit(resumes, tmp_path / "summed", BRIEF).history), expected)
 
 
+def test_the_fit_does_not_depend_on_arrow_batches(spark, resumes, tmp_path, settings):
+    expected = rows(model.fit(resumes, tmp_path / "whole", replace(BRIEF, batch_rows=4, shards=2)).history)
+    settings(execution_arrow_maxRecordsPerBatch=7)
+    assert_same(rows(model.fit(resumes, tmp_path / "cut", replace(BRIEF, batch_rows=4, shards=2)).history), expected)
+
+
+def test_every_term_of_a_large_vocabulary_has_its_own_row(spark, tmp_path):
+    wide = spark.range(2100).selectExpr(
+        "id AS candidate_id",
+        "transform(sequence(0, 99), n -> concat('h', 100 * id + n)) AS skills",
+        "IF(id % 2 = 0, 'Python', 'Tea') AS skills_required",
+        "double(id % 2) AS matched_score",
+    )
+    fitted = model.fit(wide, tmp_path, replace(BRIEF, epochs=2, batch_rows=4, learning_rate=0.01))
+    first = fitted.weights.where("kind IN ('held', 'required')")
+    assert fitted.features == first.select("weights").distinct().count() == 210_002
+    assert max(rows(fitted.history, "epoch", "test_mse"))[1] < 0.8 * 0.25
+
+
+def test_the_linear_fit_is_the_ridge_solution(resumes, either_route):
+    examples = split_examples(resumes, features.build_vocabulary(resumes), BRIEF)
+    given = sorted(rows(examples.frame, "candidate_id", "active", "label", "part"))
+    flags = np.array([[feature in row[1] for feature in range(examples.inputs)] + [1] for row in given], float)
+    labels, train = np.array([row[2] for row in given]), np.array([row[3] == 0 for row in given])
+    penalties = np.diag([3.0] * examples.inputs + [0.0])
+    weights = np.linalg.solve(flags[train].T @ flags[train] + penalties, flags[train].T @ labels[train])
+    found = sorted(rows(linear_predictions(examples, penalty=3.0), "candidate_id", "prediction"))
+    assert np.allclose([prediction for _, prediction in found], flags @ weights, atol=1e-6)
+
+
 def test_a_loss_that_is_not_finite_stops_the_run(resumes, tmp_path):
     with pytest.raises(FloatingPointError):
         model.fit(resumes, tmp_path, replace(BRIEF, learning_rate=1e30))
