@@ -7,6 +7,10 @@ import numpy as np
 from hireloom.functions.arrays import unit_rows
 
 _SLACK = 1e-6
+# The quantiles that divide a cell into bands: of the cosine to the pivot, and of length plus offset.
+_COSINE_CUTS = (0.04, 0.2, 0.55)
+_REACH_CUTS = (0.5, 0.85)
+_BANDS_PER_CELL = (len(_COSINE_CUTS) + 1) * (len(_REACH_CUTS) + 1)
 
 
 def spread_pivots(sample: np.ndarray, wanted: int, iterations: int = 10) -> np.ndarray:
@@ -26,15 +30,36 @@ def nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.concatenate([(band @ pivots.T).argmax(axis=1) for band in bands]).astype(np.int32)
 
 
+class Layout:
+    """Pivots, and the edges between the bands of a cell, fitted to a sample of the items."""
+
+    def __init__(self, vectors: np.ndarray, offsets: np.ndarray, cells: int):
+        self.pivots = spread_pivots(vectors, cells)
+        _, cosines, lengths = self._measured(vectors)
+        self._cosine_edges = np.quantile(cosines, _COSINE_CUTS)
+        self._reach_edges = np.quantile(lengths + offsets, _REACH_CUTS) + _SLACK
+
+    def locate(self, vectors: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+        """Each item's ``cell`` and ``band``, its ``length``, and its parts ``along`` the pivot and ``off`` it."""
+        cells, cosines, lengths = self._measured(vectors)
+        by_cosine = self._cosine_edges.searchsorted(cosines)
+        by_reach = self._reach_edges.searchsorted(lengths + offsets)
+        bands = cells * _BANDS_PER_CELL + by_cosine * (len(_REACH_CUTS) + 1) + by_reach
+        along, off = lengths * cosines, lengths * np.sqrt(np.maximum(1 - cosines**2, 0))
+        return {"cell": cells, "band": bands.astype(np.int32), "length": lengths, "along": along, "off": off}
+
+    def _measured(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cells = nearest_pivot(vectors, self.pivots)
+        return cells, np.einsum("ij,ij->i", unit_rows(vectors), self.pivots[cells]), np.linalg.norm(vectors, axis=1)
+
+
 @dataclass(frozen=True)
 class Cells:
-    """The cells that hold items: their numbers, pivots, sizes, longest vectors and largest offsets."""
+    """The cells that hold items: their numbers, pivots and sizes."""
 
     numbers: np.ndarray
     pivots: np.ndarray
     sizes: np.ndarray
-    lengths: np.ndarray
-    offsets: np.ndarray
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
         """For each query and cell, how many cells are nearer to the query."""
@@ -48,18 +73,35 @@ class Cells:
         np.put_along_axis(mask, order, (np.arange(order.shape[1]) < cells) | (items_before < items), axis=1)
         return mask
 
+    def _nearest_first(self, vectors: np.ndarray) -> np.ndarray:
+        return np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")
+
+
+@dataclass(frozen=True)
+class Bands:
+    """The bands that hold items: their numbers and cells, and the extremes of what ``Layout.locate`` measures."""
+
+    pivots: np.ndarray
+    numbers: np.ndarray
+    cells: np.ndarray
+    least_along: np.ndarray
+    most_along: np.ndarray
+    most_off: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
     def ceilings(self, vectors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each query and cell, a score that no item of the cell exceeds.
+        """For each query and band, a score that no item of the band exceeds: the lower of two bounds.
 
         A cell lies wholly beyond the plane halfway between its pivot and the query's nearest pivot, so
-        only the part of the query that runs along this plane can add to a score there.
+        only the part of the query that runs along this plane can add to a score there. And an inner product
+        is at most that of the parts along the pivot plus that of the lengths off it.
         """
-        affinity = vectors @ self.pivots.T
+        affinity, squares = vectors @ self.pivots.T, np.square(vectors).sum(axis=1, keepdims=True)
         homes, home_of = np.unique(affinity.argmax(axis=1), return_inverse=True)
         distance = np.sqrt(np.maximum(2 - 2 * self.pivots[homes] @ self.pivots.T, 0) + _SLACK)[home_of]
         across = (affinity.max(axis=1, keepdims=True) - affinity) / distance
-        along = np.sqrt(np.maximum(np.square(vectors).sum(axis=1, keepdims=True) - np.square(across), 0))
-        return along * self.lengths + self.offsets + offsets[:, None] + _SLACK
-
-    def _nearest_first(self, vectors: np.ndarray) -> np.ndarray:
-        return np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")
+        in_plane, off = (np.sqrt(np.maximum(squares - part**2, 0))[:, self.cells] for part in (across, affinity))
+        along = affinity[:, self.cells]
+        by_angle = np.maximum(along * self.least_along, along * self.most_along) + off * self.most_off
+        return np.minimum(in_plane * self.lengths, by_angle) + self.offsets + offsets[:, None] + _SLACK

@@ -4,9 +4,10 @@ Each row has a ``vector``, which is scaled to length one where ``unit`` is true,
 and an item score the inner product of their vectors plus both offsets. All other columns are carried
 into the result.
 
-Up to a bounded number of items or pairs, the tables simply meet in tiles. Beyond that the items are
-divided into cells around pivots. A query first learns from its own cell what score it can count on, then
-visits only the cells that could match that score. The result is the same either way.
+Up to a bounded number of pairs, the tables simply meet in tiles. Beyond that the items are divided into
+cells around pivots, and each cell into bands. A query first learns from its own cell what score it can count
+on, then visits only the bands that could match that score. A sample of the queries tries this beforehand, and
+if it saves no work, the tables meet whole after all. The result is the same either way.
 """
 
 import math
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.functions.arrays import to_matrix, unit_rows
-from hireloom.functions.cells import Cells, nearest_pivot, spread_pivots
+from hireloom.functions.cells import Bands, Cells, Layout
 from hireloom.functions.scoring import LEVELS_PER_UNIT, Pairs, Points, best_pairs, level_start
 from hireloom.operators.numbering import uniform_draw
 from hireloom.operators.ranking import top_per_group
@@ -34,28 +35,33 @@ from hireloom.schemas import DOUBLE, INT, struct_of
 MAX_CELLS = 2048
 _SAMPLE_PER_CELL = 48
 _CALIBRATION_QUERIES = 256
-_ROUTED_AT_ONCE = 1024
-_SEARCH_COLUMNS = ("vector", "unit", "offset", "floor", "salt", "cell", "tile")
+_ROUTES_AT_ONCE = 1 << 20
+_SEARCH_COLUMNS = ("vector", "unit", "offset", "floor", "salt", "cell", "band", "tile")
 
-# Marks the cells that each query should visit, given the queries and their floors.
-Router = Callable[[Cells, Points, np.ndarray], np.ndarray]
+# Marks the cells or bands that each query should visit, given the queries and their floors.
+Router = Callable[[Points, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class SearchTuning:
-    """When dividing the items pays for its extra passes, and how large tiles get. Results do not depend on it."""
+    """When dividing the items pays for its extra passes, and how large tiles get. Results do not depend on it.
+
+    Sending a query to one more band costs about as much as scoring ``pairs_per_visit`` pairs.
+    """
 
     prune_from_pairs: int = 5_000_000_000
-    prune_from_items: int = 400_000
+    pairs_per_visit: int = 3000
+    always_prune: bool = False
     sides: Sides = Sides(3072, 49152)
     numbers_per_side: int = 8_000_000
 
 
 class _Division(NamedTuple):
-    """The items with their ``cell``, a summary of the cells, and their sizes as a table."""
+    """The items with their ``cell`` and ``band``, summaries of both, and the sizes of the bands as a table."""
 
     items: DataFrame
     cells: Cells
+    bands: Bands
     sizes: DataFrame
 
 
@@ -83,6 +89,11 @@ def _sample(table: Counted, rows: int) -> DataFrame:
     return table.frame.where(draw < 2 * rows / table.rows).orderBy(draw).limit(rows)
 
 
+def _per_key(rows: DataFrame, keys: str) -> DataFrame:
+    """Each row once per element of the array column ``keys``, in a cell of its own for that element."""
+    return rows.withColumn(keys, F.explode(keys)).withColumn("cell", F.concat_ws(":", "cell", keys)).drop(keys)
+
+
 def _best_in_tile(
     queries: pa.Table, items: pa.Table, k: int, ties: Sequence[str], versioned: bool
 ) -> tuple[pa.Table, Pairs]:
@@ -117,16 +128,14 @@ class VectorIndex:
         self._tuning = tuning
 
     def top_k(self, queries: Counted, k: int) -> DataFrame:
-        """Each query's exact ``k`` best items, with ``score`` and ``rank``."""
-        if self._worth_pruning(queries):
-            return self._merged(self._within_reach(self._with_floors(queries.frame, k)), k)
-        tiles = self.all_tiles(queries)
-        return self._best_per_tile(tiles, k) if tiles.left_whole else self._merged(tiles, k)
+        """Each query's exact ``k`` best items, with ``score`` and ``rank``; none below its ``floor``, if it has one."""
+        plain = self.all_tiles(queries)
+        tiles = self._cheaper_than(plain, queries, k)
+        return self._best_per_tile(tiles, k) if tiles is plain and plain.left_whole else self._merged(tiles, k)
 
     def top_k_sharing(self, queries: Counted, keys: str, k: int) -> DataFrame:
         """Each query's exact ``k`` best among the items that share an element of the array column ``keys``."""
-        left, right = (table.frame.withColumn("cell", F.explode(keys)).drop(keys) for table in (queries, self._items))
-        return self._merged(tile_cells(left, right, self._sides), k, may_repeat=True)
+        return self._merged(self._cheaper_than(self.all_tiles(queries, keys), queries, k, keys), k, may_repeat=True)
 
     def top_k_nearby(self, queries: Counted, k: int, recall: float) -> DataFrame:
         """Each query's ``k`` best items in its nearest cells, with true scores.
@@ -136,23 +145,48 @@ class VectorIndex:
         """
         if not (queries.rows and self._items.rows):
             return self.top_k(queries, k)
-        visits = self._visits_needed(queries, k, recall)
-        tiles = self._routed(queries.frame, lambda cells, asking, _: cells.nearest(asking.vectors, visits, k))
-        return self._merged(tiles, k)
+        return self._merged(self._nearby(queries.frame, self._visits_needed(queries, k, recall), k), k)
 
-    def all_tiles(self, queries: Counted) -> Tiles:
-        """Tiles that between them hold every pair exactly once."""
-        return tile_all(queries, self._items, self._sides)
+    def all_tiles(self, queries: Counted, keys: str | None = None) -> Tiles:
+        """Tiles that between them hold every pair exactly once, or once per shared element of ``keys``."""
+        if keys is None:
+            return tile_all(queries, self._items, self._sides)
+        left, right = (_per_key(table.frame.withColumn("cell", F.lit(0)), keys) for table in (queries, self._items))
+        return tile_cells(left, right, self._sides)
 
     def tiles_reaching(self, queries: Counted, score: float) -> Tiles:
         """Tiles that between them hold every pair scoring at least ``score``, each exactly once."""
-        if self._worth_pruning(queries):
-            return self._within_reach(queries.frame.withColumn("floor", F.lit(float(score))))
-        return self.all_tiles(queries)
+        queries = Counted(queries.frame.withColumn("floor", F.lit(float(score))), queries.rows)
+        return self._cheaper_than(self.all_tiles(queries), queries)
+
+    def _cheaper_than(self, plain: Tiles, queries: Counted, k: int | None = None, keys: str | None = None) -> Tiles:
+        """Pruned tiles if a sample shows that all their passes together cost less than ``plain``, else ``plain``."""
+
+        def cost(*passes: Tiles) -> float:
+            return sum(tiles.pairs + tiles.visits * self._tuning.pairs_per_visit for tiles in passes)
+
+        def pays() -> bool:
+            sample = salted(_sample(queries, _CALIBRATION_QUERIES))
+            return cost(*self.pruned_passes(sample.frame, k, keys)) < cost(self.all_tiles(sample, keys))
 
-    def _worth_pruning(self, queries: Counted) -> bool:
-        items = self._items.rows
-        return queries.rows * items > self._tuning.prune_from_pairs and items > self._tuning.prune_from_items
+        large = plain.pairs > max(self._tuning.prune_from_pairs, 2 * plain.visits * self._tuning.pairs_per_visit)
+        if plain.pairs and (self._tuning.always_prune or (large and pays())):
+            return self.pruned_passes(queries.frame, k, keys)[-1]
+        return plain
+
+    def pruned_passes(self, queries: DataFrame, k: int | None, keys: str | None = None) -> list[Tiles]:
+        """The tiles that raise each query's floor to a k-th best score, if ``k`` is given, then those within reach."""
+        if "floor" not in queries.columns:
+            queries = queries.withColumn("floor", F.lit(-math.inf))
+        passes, bands = [], self._division.bands
+        if k:
+            passes.append(self._nearby(queries.withColumn("query_salt", F.col("salt")), 1, 1, keys, one_band=True))
+            queries = self._with_raised_floors(queries, passes[0], k)
+
+        def reachable(asking: Points, floors: np.ndarray) -> np.ndarray:
+            return bands.ceilings(*asking) >= level_start(floors)[:, None]
+
+        return [*passes, self._routed(queries, "band", bands.numbers, reachable, keys)]
 
     @cached_property
     def _division(self) -> _Division:
@@ -160,60 +194,68 @@ class VectorIndex:
         items = self._items.frame
         wanted = min(math.isqrt(self._items.rows) // 16 + 4, MAX_CELLS)
         sample = _sample(self._items, wanted * _SAMPLE_PER_CELL).toArrow() or items.limit(1).toArrow()
-        pivots = spread_pivots(points(sample).vectors, wanted)
-
-        @F.arrow_udf("cell int, length double")
-        def locate(vector: pa.Array, unit: pa.Array) -> pa.Array:
-            vectors = _vectors(vector, unit)
-            found = [nearest_pivot(vectors, pivots), np.linalg.norm(vectors, axis=1)]
-            return pa.StructArray.from_arrays(found, ["cell", "length"])
-
-        located = materialize(items.withColumn("located", locate("vector", "unit"))).select(*items.columns, "located.*")
-        measures = (F.expr("count(1) AS count"), F.max("length"), F.max("offset"))
-        summary = located.groupBy("cell").agg(*measures).toArrow().sort_by("cell")
-        numbers, sizes, lengths, offsets = map(np.asarray, summary.columns)
+        layout = Layout(*points(sample), wanted)
+
+        @F.arrow_udf("cell int, band int, length double, along double, off double")
+        def locate(vector: pa.Array, unit: pa.Array, offset: pa.Array) -> pa.Array:
+            return pa.record_batch(layout.locate(_vectors(vector, unit), np.asarray(offset))).to_struct_array()
+
+        located = materialize(items.withColumn("located", locate("vector", "unit", "offset")))
+        extremes = (F.min("along"), *map(F.max, ("along", "off", "length", "offset")))
+        by_band = located.select("located.*", "offset").groupBy("band", "cell")
+        summary = by_band.agg(*extremes, F.expr("count(1) AS count")).toArrow().sort_by("band")
+        *measures, sizes = map(np.asarray, summary.columns)
+        numbers, cell_of = np.unique(summary["cell"], return_inverse=True)
         return _Division(
-            located.drop("length"),
-            Cells(numbers, pivots[numbers], sizes, lengths, offsets),
-            items.sparkSession.createDataFrame(summary.select(["cell", "count"])),
+            located.select(*items.columns, "located.cell", "located.band"),
+            Cells(numbers, layout.pivots[numbers], np.bincount(cell_of, sizes)),
+            Bands(layout.pivots, *measures),
+            items.sparkSession.createDataFrame(summary.select(["cell", "band", "count"])),
         )
 
-    def _routed(self, queries: DataFrame, router: Router, *, one_band: bool = False) -> Tiles:
-        """Tiles in which each query meets the cells that the router picks for it."""
-        items, cells, sizes = self._division
+    def _routed(
+        self, queries: DataFrame, by: str, places: np.ndarray, router: Router, keys: str | None, one_band: bool = False
+    ) -> Tiles:
+        """Tiles in which each query meets those ``places``, values of the column ``by``, that the router picks."""
+        at_once = max(_ROUTES_AT_ONCE // len(places), 1)
 
         @F.arrow_udf("array<int>")
-        def pick_cells(vector: pa.Array, unit: pa.Array, offset: pa.Array, floor: pa.Array) -> pa.Array:
-            vectors, offsets, floors = _vectors(vector, unit), np.asarray(offset), np.asarray(floor)
-            bands = (slice(start, start + _ROUTED_AT_ONCE) for start in range(0, len(vectors), _ROUTED_AT_ONCE))
-            picked = np.vstack([router(cells, Points(vectors[band], offsets[band]), floors[band]) for band in bands])
-            ends = np.cumsum([0, *picked.sum(axis=1)], dtype=np.int32)
-            return pa.ListArray.from_arrays(ends, cells.numbers[np.nonzero(picked)[1]])
+        def pick_places(vector: pa.Array, unit: pa.Array, offset: pa.Array, floor: pa.Array) -> pa.Array:
+            asking, floors, routes = Points(_vectors(vector, unit), np.asarray(offset)), np.asarray(floor), []
+            for start in range(0, len(floors), at_once):
+                picked = router(asking.take(slice(start, start + at_once)), floors[start : start + at_once])
+                ends = np.cumsum([0, *picked.sum(axis=1)], dtype=np.int32)
+                routes.append(pa.ListArray.from_arrays(ends, places[np.nonzero(picked)[1]]))
+            return pa.concat_arrays(routes)
 
         floor = F.col("floor") if "floor" in queries.columns else F.lit(-math.inf)
-        routes = salted(queries.withColumn("cell", pick_cells("vector", "unit", "offset", floor))).frame
-        visits = routes.withColumn("cell", F.explode("cell"))
+        routed = materialize(queries.withColumn("cell", pick_places("vector", "unit", "offset", floor)))
+        visits = routed.withColumn("cell", F.explode("cell"))
+        items = self._division.items.withColumn("cell", F.col(by)).drop("band")
+        if keys:
+            return tile_cells(_per_key(visits, keys), _per_key(items, keys), self._sides, one_band=one_band)
+        sizes = self._division.sizes.withColumn("cell", F.col(by))
         return tile_cells(visits, items, self._sides, right_sizes=sizes, one_band=one_band)
 
-    def _with_floors(self, queries: DataFrame, k: int) -> DataFrame:
-        """Queries with a ``floor``: their k-th best score in one tile of their own cell."""
-        ties, versioned = self._ties, self._versioned
-
-        def add_floors(asking: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
-            _, best = _best_in_tile(asking, items, k, ties, versioned)
-            last = best.at_place(k - 1)
-            floors = np.full(len(asking), -np.inf)
-            floors[last.queries] = last.scores
-            yield asking.append_column("floor", pa.array(floors))
+    def _nearby(
+        self, queries: DataFrame, visits: int, k: int, keys: str | None = None, one_band: bool = False
+    ) -> Tiles:
+        """Tiles in which each query meets its nearest cells, and more while those hold fewer than ``k`` items."""
+        cells = self._division.cells
+        return self._routed(
+            queries, "cell", cells.numbers, lambda asking, _: cells.nearest(asking.vectors, visits, k), keys, one_band
+        )
 
-        at_home = self._routed(queries, lambda cells, asking, _: cells.nearest(asking.vectors, 1), one_band=True)
-        return at_home.apply(add_floors, StructType([*queries.drop("salt").schema, *struct_of(floor=DOUBLE)]))
+    def _with_raised_floors(self, queries: DataFrame, tiles: Tiles, k: int) -> DataFrame:
+        """Queries whose ``floor`` is at least their k-th best score in any of the tiles."""
+        ties, versioned = self._ties, self._versioned
 
-    def _within_reach(self, queries: DataFrame) -> Tiles:
-        def reachable(cells: Cells, asking: Points, floors: np.ndarray) -> np.ndarray:
-            return cells.ceilings(*asking) >= level_start(floors)[:, None]
+        def kth_scores(asking: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
+            last = _best_in_tile(asking, items, k, ties, versioned)[1].at_place(k - 1)
+            yield pa.table({"salt": asking["query_salt"].take(last.queries), "kth": last.scores})
 
-        return self._routed(queries, reachable)
+        reached = tiles.apply(kth_scores, "salt long, kth double").groupBy("salt").agg(F.max("kth").alias("kth"))
+        return queries.join(reached, "salt", "left").withColumn("floor", F.greatest("floor", "kth")).drop("kth")
 
     def _best_per_tile(self, tiles: Tiles, k: int) -> DataFrame:
         """Each tile's ``k`` best items per query, with their ``score`` and their ``rank`` in that tile."""
@@ -239,7 +281,7 @@ class VectorIndex:
         return top_per_group(found, query, best_first("score", self._ties), k)
 
     def _visits_needed(self, queries: Counted, k: int, recall: float) -> int:
-        items, cells, _ = self._division
+        items, cells, *_ = self._division
         sample, sampled = salted(_sample(queries, _CALIBRATION_QUERIES))
         numbered = sample.selectExpr("salt AS query", "salt", "vector", "unit", "offset")
         marked = Counted(items.withColumnRenamed("cell", "found_in"), self._items.rows)

@@ -40,7 +40,7 @@ _PLACE = ("cell", "tile")
 
 
 def with_salt(frame: DataFrame) -> DataFrame:
-    """Give each row the ``salt`` that picks its band. It must be stored before use; no result depends on it."""
+    """Give each row a distinct ``salt`` that picks its band. It must be stored before use; no result depends on it."""
     return frame.withColumn("salt", F.expr("xxhash64(monotonically_increasing_id())"))
 
 
@@ -51,12 +51,17 @@ def salted(frame: DataFrame) -> Counted:
 
 @dataclass(frozen=True)
 class Tiles:
-    """Two tables whose rows have been copied to their tiles; ``left_whole`` if no cell splits its right rows."""
+    """Two tables whose rows have been copied to their tiles; ``left_whole`` if no cell splits its right rows.
+
+    ``pairs`` meet in all, and ``visits`` counts the left rows, once for each of their cells.
+    """
 
     left: DataFrame
     right: DataFrame
     tasks: int
     left_whole: bool
+    pairs: float
+    visits: int
 
     def join(self) -> DataFrame:
         """The equi-join of both tables on their ``cell``."""
@@ -93,7 +98,8 @@ def tile_all(left: Counted, right: Counted, sides: Sides) -> Tiles:
         key=lambda shape: _LEFT_COST * left.rows * shape[1] + right.rows * shape[0],
     )
     grid = ("*", "0 AS cell", f"{down}L AS down", f"{across}L AS across")
-    return _place(left.frame.selectExpr(*grid), right.frame.selectExpr(*grid), down, across, down * across)
+    work = left.rows * right.rows, left.rows
+    return _place(left.frame.selectExpr(*grid), right.frame.selectExpr(*grid), down, across, down * across, *work)
 
 
 def tile_cells(
@@ -114,6 +120,7 @@ def tile_cells(
         octets=F.expr("coalesce(sum(octet_length(string(cell))), 0)"),
         pairs=F.expr("coalesce(sum(double(left_rows) * right_rows), 0)"),
         rows=F.expr("coalesce(sum(left_rows + right_rows), 0)"),
+        visits=F.expr("coalesce(sum(left_rows), 0)"),
         most_left=F.expr("coalesce(max(left_rows), 0)"),
         most_right=F.expr("coalesce(max(right_rows), 0)"),
     )
@@ -127,11 +134,11 @@ def tile_cells(
     if one_band:
         left = left.withColumn("across", F.lit(1))
         right = right.where("pmod(salt, across) = 0").withColumn("across", F.lit(1))
-        across, pairs = 1, min(pairs, total["rows"] * width)
+        across, pairs = 1, min(pairs, total["visits"] * width)
     # Small cells share a task, so tasks follow from the work and the rows rather than from the tiles.
     busy_cores = min(_cores(left), total["rows"] / sides.smallest)
     tasks = math.ceil(max(pairs / (height * width), total["rows"] / sides.largest, busy_cores, 1))
-    return _place(left, right, down, across, tasks)
+    return _place(left, right, down, across, tasks, pairs, total["visits"])
 
 
 def _cores(frame: DataFrame) -> int:
@@ -149,7 +156,7 @@ def _shape(frame: DataFrame, pairs: float, right_rows: int, sides: Sides) -> tup
     return min(max(area // width, 1), sides.largest), width
 
 
-def _place(left: DataFrame, right: DataFrame, down: int, across: int, tasks: int) -> Tiles:
+def _place(left: DataFrame, right: DataFrame, down: int, across: int, tasks: int, pairs: float, visits: int) -> Tiles:
     """Copy each left row along one row of its cell's grid, and each right row down one column."""
     tasks = min(tasks, _MAX_TASKS)
 
@@ -160,7 +167,7 @@ def _place(left: DataFrame, right: DataFrame, down: int, across: int, tasks: int
 
     along = "sequence(pmod(salt, down) * across, (pmod(salt, down) + 1) * across - 1)"
     downwards = "sequence(pmod(salt, across), down * across - 1, bigint(across))"
-    return Tiles(copied(left, across, along), copied(right, down, downwards), tasks, left_whole=across <= 1)
+    return Tiles(copied(left, across, along), copied(right, down, downwards), tasks, across <= 1, pairs, visits)
 
 
 def _stacked(sides: dict[str, DataFrame]) -> DataFrame:

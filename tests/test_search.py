@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hireloom.functions.arrays import to_vectors
-from hireloom.functions.cells import Cells, nearest_pivot, spread_pivots
+from hireloom.functions.cells import Bands, Layout
 from hireloom.functions.scoring import Points, best_pairs, bucket_counts
 from hireloom.operators.search import SearchTuning, VectorIndex
 from hireloom.operators.tiles import Sides, salted, tile_cells
@@ -19,7 +19,8 @@ SMALL_TILES = Sides(40, 120)
 TUNINGS = {
     "one tile": SearchTuning(),
     "many tiles": SearchTuning(sides=SMALL_TILES),
-    "pruned": SearchTuning(prune_from_pairs=0, prune_from_items=0, sides=SMALL_TILES),
+    "pruned": SearchTuning(always_prune=True, sides=SMALL_TILES),
+    "tried on a sample": SearchTuning(prune_from_pairs=0, pairs_per_visit=0, sides=SMALL_TILES),
 }
 
 
@@ -72,16 +73,15 @@ def test_a_tile_finds_exactly_the_best_items(seed, queries, items, k, versions,
 
 @settings(max_examples=40, deadline=None, database=None)
 @given(seed=st.integers(0, 1000), wanted=st.integers(1, 30), spread=st.sampled_from([0, 1e-7, 0.15, 3]))
-def test_no_item_exceeds_the_ceiling_of_its_cell(seed, wanted, spread):
+def test_no_item_exceeds_the_ceiling_of_its_band(seed, wanted, spread):
     queries, items = cloud(seed, 50, spread), cloud(seed + 1, 400, spread)
-    pivots = spread_pivots(items.vectors[:100], wanted)
-    numbers, cell_of, sizes = np.unique(nearest_pivot(items.vectors, pivots), return_inverse=True, return_counts=True)
-    lengths, offsets = (
-        np.array([values[cell_of == cell].max() for cell in range(len(numbers))])
-        for values in (np.linalg.norm(items.vectors, axis=1), items.offsets)
-    )
-    ceilings = Cells(numbers, pivots[numbers], sizes, lengths, offsets).ceilings(*queries)
-    assert (all_scores(queries, items) <= ceilings[:, cell_of]).all()
+    layout = Layout(*items.take(np.arange(100)), wanted)
+    located = pa.table(layout.locate(*items) | {"offset": items.offsets})
+    extremes = [("along", "min"), *((name, "max") for name in ("along", "off", "length", "offset"))]
+    summary = located.group_by(["band", "cell"]).aggregate(extremes).sort_by("band")
+    bands = Bands(layout.pivots, *map(np.asarray, summary.columns))
+    ceilings = bands.ceilings(*queries)[:, bands.numbers.searchsorted(located["band"])]
+    assert (all_scores(queries, items) <= ceilings).all()
 
 
 def test_bucket_counts_weigh_copies():
@@ -124,6 +124,13 @@ def test_cells_out_of_reach_are_not_visited(spark):
     assert len(met) < 100 * 9000 / 3
 
 
+@pytest.mark.parametrize(("spread", "pruned"), [(0.05, True), (30, False)])
+def test_pruning_is_chosen_only_where_it_saves_work(spark, spread, pruned):
+    items = as_table(spark, cloud(5, 9000, spread), "id", np.arange(9000))
+    index = VectorIndex(items, ["id"], tuning=SearchTuning(prune_from_pairs=0, pairs_per_visit=100))
+    assert (index.tiles_reaching(as_queries(spark, cloud(4, 100, spread)), 1.0).pairs < 100 * 9000) == pruned
+
+
 def test_nearby_search_fills_lists_from_few_items(spark):
     queries, items = cloud(6, 20), cloud(7, 7)
     index = VectorIndex(as_table(spark, items, "id", np.arange(7)), ["id"])
