@@ -29,7 +29,7 @@ from hireloom.operators.overlap import PositionWords
 from hireloom.operators.ranking import top_per_group
 from hireloom.operators.search import SearchTuning, VectorIndex, best_first, points
 from hireloom.operators.tiles import salted
-from hireloom.runtime import Counted, concurrently
+from hireloom.runtime import Counted, broadcast_if_small, concurrently, materialize
 from hireloom.schemas import EXPLAINED_MATCH, RANKED_MATCH
 
 
@@ -126,15 +126,22 @@ class Matcher:
         A posting that is seen again keeps its higher score, so merging the same postings twice changes nothing.
         """
         new = self.search(profiles, self.index(postings.select("id", "description"), versioned=True))
-        merged = (
-            lists.selectExpr("candidate_id", "id", "match_score", "rank AS previous_rank")
-            .unionByName(new.drop("rank"), allowMissingColumns=True)
-            .repartition("candidate_id")
-            .groupBy("candidate_id", "id")
-            .agg(F.max("match_score").alias("match_score"), F.min("previous_rank").alias("previous_rank"))
-        )
-        ranked = top_per_group(merged, ["candidate_id"], best_first("match_score", ["id"]), self.list_length)
-        return ranked.select(*RANKED_MATCH.names, "previous_rank")
+        return self._merged(lists, new).drop("previous_score")
+
+    def changed_ranks(self, profiles: Profiles, lists: DataFrame, postings: DataFrame) -> DataFrame:
+        """The rows of ``refreshed`` that differ from ``lists``.
+
+        The search starts from the last score of each full list, so only postings that can enter a list are
+        found, and only the lists that they enter are ranked again.
+        """
+        last = lists.where(F.col("rank") == self.list_length).select("candidate_id", "match_score")
+        floor = F.min(F.coalesce("match_score", F.lit(-np.inf))).alias("floor")
+        floors = profiles.members.join(last, "candidate_id", "left").groupBy("profile").agg(floor)
+        seeded = Profiles(profiles.members, salted(profiles.vectors.frame.join(floors, "profile")))
+        new = materialize(self.search(seeded, self.index(postings.select("id", "description"), versioned=True)))
+        entered = lists.join(broadcast_if_small(new.select("candidate_id").distinct()), "candidate_id", "left_semi")
+        changed = self._merged(entered, new).where("NOT (rank <=> previous_rank AND match_score <=> previous_score)")
+        return changed.select(*RANKED_MATCH.names)
 
     def good_postings(self, candidates: DataFrame, postings: DataFrame, recall: float = 0.97) -> DataFrame:
         """Lists that hold about ``recall`` of the best postings, from a small share of the pairs."""
@@ -177,6 +184,17 @@ class Matcher:
         counts = index.all_tiles(queries).apply(partial(_counted_pairs, buckets_per_unit), "bucket int, pairs long")
         return counts.groupBy("bucket").agg(F.sum("pairs").alias("pairs"))
 
+    def _merged(self, lists: DataFrame, new: DataFrame) -> DataFrame:
+        merged = (
+            lists.selectExpr(*RANKED_MATCH.names, "rank AS previous_rank", "match_score AS previous_score")
+            .unionByName(new, allowMissingColumns=True)
+            .repartition("candidate_id")
+            .groupBy("candidate_id", "id")
+            .agg(*(F.max(name).alias(name) for name in ("match_score", "previous_rank", "previous_score")))
+        )
+        ranked = top_per_group(merged, ["candidate_id"], best_first("match_score", ["id"]), self.list_length)
+        return ranked.select(*RANKED_MATCH.names, "previous_rank", "previous_score")
+
     def _stored(self, queries: DataFrame, items: DataFrame, ties: Sequence[str]) -> tuple[Counted, VectorIndex]:
         return concurrently(
             queries.sparkSession, lambda: salted(queries), lambda: VectorIndex(items, ties, tuning=self.tuning)

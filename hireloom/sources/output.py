@@ -1,16 +1,30 @@
 """Output tables whose writes take effect wholly or not at all."""
 
+import json
 import re
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireloom.runtime import Counted
+from hireloom.runtime import Counted, materialize_counted
 from hireloom.sources.folders import Folder
 
-_WRITE_NAME = re.compile(r"(\d{8})-(full|added)")
+_WRITE_NAME = re.compile(r"(\d{8})-(full|added)(?:-from-(\d{8}))?")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
+_FOLDERS_PER_MERGE = 6
+
+
+class _Write(NamedTuple):
+    """A subfolder, which holds the rows of the writes from number ``first`` to its own."""
+
+    name: str
+    first: int
+    number: int
+    full: bool
 
 
 class OutputTable:
@@ -22,6 +36,7 @@ class OutputTable:
     deleted. One writer at a time is assumed.
 
     ``base`` holds the rows that the table starts with. They are read in place and never copied.
+    With a ``key``, an added row takes the place of the earlier one that agrees with it in those columns.
     """
 
     def __init__(
@@ -32,12 +47,25 @@ class OutputTable:
         *,
         file_format: str = "parquet",
         base: DataFrame | None = None,
+        key: Sequence[str] = (),
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._format = file_format
         self._base = base
+        self._key = list(key)
+
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> "OutputTable | None":
+        """The table at ``path`` in the format and with the key of its last write, if there was one."""
+        table = cls(spark, path)
+        if not (current := table._current()):
+            return None
+        if (note := f"_{current[-1].name}") in table._folder.names():
+            file_format, key, schema = json.loads(table._folder.read_bytes(note)).values()
+            return cls(spark, path, StructType.fromJson(schema), file_format=file_format, key=key)
+        return table
 
     def replace(self, rows: DataFrame) -> Counted:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -50,11 +78,26 @@ class OutputTable:
         """
         return self._write(rows, "added")
 
+    def append_batch(self, rows: DataFrame) -> int:
+        """Add one of many small batches, and return its size. An empty one leaves no trace.
+
+        Whenever the newest folders stand for about equally many batches, they are merged into one. After n
+        batches the table thus has O(log n) folders, and each row has been written O(log n) times.
+        """
+        batch = materialize_counted(rows)
+        if batch.rows:
+            self.append(batch.frame)
+        while batch.rows and len(newest := self._added()[-_FOLDERS_PER_MERGE:]) == _FOLDERS_PER_MERGE:
+            if newest[0].number - newest[0].first > 2 * (newest[-1].number - newest[-1].first):
+                break
+            self._write(self._scan(newest, None), f"added-from-{newest[0].first:08d}")
+        return batch.rows
+
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not change the returned frame."""
-        names = self._current()
-        rows = self._scan(names, self._schema)
-        if self._base is None or (names and names[0].endswith("full")):
+        current = self._current()
+        rows = self._scan(current, self._schema)
+        if self._base is None or (current and current[0].full):
             return rows
         return self._base.select(*rows.columns).unionByName(rows)
 
@@ -64,33 +107,51 @@ class OutputTable:
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table, for other tools to read. All others may be expired."""
-        return [self._path(name) for name in self._current()]
+        return [self._path(write.name) for write in self._current()]
 
     def _path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
 
-    def _writes(self) -> list[str]:
-        return [name for name in self._folder.names() if _WRITE_NAME.fullmatch(name)]
-
-    def _current(self) -> list[str]:
-        names = []
-        for name in filter(self._folder.is_complete, reversed(self._writes())):
-            names.append(name)
-            if name.endswith("full"):
-                break
-        return names[::-1]
-
-    def _scan(self, names: list[str], schema: StructType | None) -> DataFrame:
-        if names:
-            return self._spark.read.load([self._path(name) for name in names], format=self._format, schema=schema)
+    def _writes(self) -> list[_Write]:
+        """All writes that were begun, whether they left a folder or only a note."""
+        names = sorted({name.removeprefix("_") for name in self._folder.names()})
+        parts = filter(None, map(_WRITE_NAME.fullmatch, names))
+        return [_Write(part[0], int(part[3] or part[1]), int(part[1]), part[2] == "full") for part in parts]
+
+    def _current(self) -> list[_Write]:
+        current = []
+        for write in reversed(self._writes()):
+            if (not current or write.number < current[-1].first) and self._folder.is_complete(write.name):
+                current.append(write)
+                if write.full:
+                    break
+        return current[::-1]
+
+    def _added(self) -> list[_Write]:
+        return [write for write in self._current() if not write.full]
+
+    def _load(self, names: Sequence[str], schema: StructType | None) -> DataFrame:
+        paths = [self._path(name) for name in names]
+        return self._spark.read.load(paths, self._format, schema, mode="FAILFAST", mergeSchema=len(paths) > 1)
+
+    def _scan(self, writes: list[_Write], schema: StructType | None) -> DataFrame:
+        if self._key and len(writes) > 1:
+            parts = (self._load([write.name], schema).withColumn("_write", F.lit(write.number)) for write in writes)
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_write")))
+            return reduce(DataFrame.unionByName, parts).withColumn("_write", age).where("_write = 1").drop("_write")
+        if writes:
+            return self._load([write.name for write in writes], schema)
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.path}.")
         return self._spark.createDataFrame([], schema).limit(0)
 
     def _write(self, rows: DataFrame, kind: str) -> Counted:
-        last = max((int(_WRITE_NAME.fullmatch(name)[1]) for name in self._writes()), default=0)
-        name = f"{last + 1:08d}-{kind}"
+        name = f"{max((write.number for write in self._writes()), default=0) + 1:08d}-{kind}"
+        if self._key or self._format != "parquet":
+            # The files do not say how they are to be read, so a note beside their folder does.
+            note = {"format": self._format, "key": self._key, "schema": rows.schema.jsonValue()}
+            self._folder.write_bytes(f"_{name}", json.dumps(note).encode())
         observation = Observation()
         counted = rows.observe(observation, F.expr("count(1) AS rows"))
         counted.write.options(**_WRITE_OPTIONS).save(self._path(name), format=self._format)
-        return Counted(self._scan([name], rows.schema), observation.get["rows"])
+        return Counted(self._load([name], rows.schema), observation.get["rows"])

@@ -33,7 +33,7 @@ def recommend_to_arrivals(
     def append_lists(batch: DataFrame) -> None:
         served = stored_keys(table.read().where("rank = 1"), batch, "candidate_id")
         waiting = first_per_key(batch, "candidate_id", ["submitted_at"]).join(served, "candidate_id", "left_anti")
-        table.append(matcher.search(matcher.profiles(materialize(waiting)), index))
+        table.append_batch(matcher.search(matcher.profiles(materialize(waiting)), index))
 
     needed = ("candidate_id", "submitted_at", "career_objective", "skills", "responsibilities_1")
     run_batches(strong(resumes, min_score).select(*needed), append_lists, checkpoint, every=every)
@@ -52,13 +52,13 @@ def follow_best_matches(
     """Merge each batch of a stream of hits into every candidate's list, and return the lists.
 
     Scores only ever rise, so a displaced posting never returns on its old score and the lists
-    themselves are all the state there is.
+    themselves are all the state there is. A batch writes only the ranks that it changes.
     """
-    table = OutputTable(hits.sparkSession, path, RANKED_MATCH)
+    table = OutputTable(hits.sparkSession, path, RANKED_MATCH, key=("candidate_id", "rank"))
     candidates = matcher.profiles(strong(resumes, min_score))
 
     def upsert_lists(batch: DataFrame) -> None:
-        table.replace(matcher.refreshed(candidates, table.read(), batch).drop("previous_rank"))
+        table.append_batch(matcher.changed_ranks(candidates, table.read(), batch))
 
     run_batches(hits.where(USABLE_ID).select("id", "description"), upsert_lists, checkpoint, every=every)
     return table.read()

@@ -27,8 +27,8 @@ def load_pages(pages: DataFrame, table: OutputTable, checkpoint: str, every: str
 
     def insert(batch: DataFrame) -> None:
         hits = materialize(page_hits(batch))
-        inserted = table.append(unseen_postings(hits, stored_keys(table.read(), hits, "id"), ARRIVAL))
-        log.info("Inserted %d new postings.", inserted.rows)
+        inserted = table.append_batch(unseen_postings(hits, stored_keys(table.read(), hits, "id"), ARRIVAL))
+        log.info("Inserted %d new postings.", inserted)
 
     run_batches(pages, insert, checkpoint, every=every)
 
@@ -38,13 +38,6 @@ def monitor_hits(hits: DataFrame, path: str, checkpoint: str, every: str | None
 
     Lateness has no bound, so there is no watermark; the state is one counter row per day and location.
     """
-    table = OutputTable(hits.sparkSession, path, DAILY_HITS)
-
-    def upsert(batch: DataFrame) -> None:
-        changed = materialize(batch)
-        keys = changed.selectExpr("fetch_day AS day", "location AS place")
-        untouched = table.read().join(keys, F.expr("fetch_day <=> day AND location <=> place"), "left_anti")
-        table.replace(untouched.unionByName(changed))
-
-    run_batches(daily_hits(hits), upsert, checkpoint, output_mode="update", every=every)
+    table = OutputTable(hits.sparkSession, path, DAILY_HITS, key=("fetch_day", "location"))
+    run_batches(daily_hits(hits), table.append_batch, checkpoint, output_mode="update", every=every)
     return table.read()

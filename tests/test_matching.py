@@ -105,10 +105,17 @@ def test_of_many_equal_postings_the_lowest_ids_are_listed(spark, matcher):
 
 
 @pytest.mark.parametrize(
-    "name", ["recommend_jobs", "top_candidates_per_posting", "strong_matches", "top_matches_stream"]
+    "name",
+    [
+        "recommend_jobs",
+        "top_candidates_per_posting",
+        "recommend_within_overlap",
+        "strong_matches",
+        "top_matches_stream",
+    ],
 )
 def test_the_route_for_large_tables_gives_the_same_results(spark, data_dir, monkeypatch, name):
-    tuning = SearchTuning(prune_from_pairs=0, prune_from_items=0, sides=Sides(50, 200))
+    tuning = SearchTuning(always_prune=True, sides=Sides(50, 200))
     monkeypatch.setattr(matching_queries, "Matcher", lambda encoder: Matcher(encoder, tuning=tuning))
     expected = run_sql(getattr(matching_sql, name.upper()), data_dir).to_pylist()
     assert_same(records(getattr(matching_queries, name)(spark, data_dir)), expected)
@@ -176,3 +183,26 @@ def test_job_families_are_settled_tight_and_repeatable(spark, data_dir):
     assert np.mean(to_means.argmin(axis=1) == clusters) >= 0.98
     assert np.sum(distances**2) <= 0.65 * np.sum((vectors - vectors.mean(axis=0)) ** 2)
     assert_same(rows(embedding_queries.cluster_postings(spark, data_dir)), found)
+
+
+def test_both_routes_give_equal_embeddings(spark, request):
+    draw = np.random.default_rng(0)
+    vectors = [{"token": f"t{n}", "vector": draw.normal(size=4).tolist()} for n in range(50)]
+    texts = described(spark, [(n, " ".join(f"t{token}" for token in draw.integers(50, size=128))) for n in range(40)])
+
+    def embedded():
+        encoder = TokenMeanEncoder(table(spark, "token_vectors", vectors))
+        return sorted(rows(encoder.embed(texts, {"vector": "description"}), "id", "vector"))
+
+    expected = embedded()
+    request.getfixturevalue("nothing_is_small")
+    assert embedded() == expected
+
+
+@pytest.mark.parametrize("always_prune", [False, True])
+def test_a_batch_changes_only_the_ranks_that_it_enters(spark, matcher, always_prune):
+    matcher = Matcher(matcher.encoder, list_length=2, tuning=SearchTuning(always_prune=always_prune))
+    profiles = matcher.profiles(candidates(spark, {}, {"career_objective": "y"}, {}))
+    stored = [(0, 1, 1, 0.4), (0, 2, 2, 0.1), (1, 1, 3, 0.4), (1, 2, 4, 0.3), (2, 1, 1, 0.4), (2, 2, 5, 0.4)]
+    changed = matcher.changed_ranks(profiles, spark.createDataFrame(stored, RANKED_MATCH), described(spark, [(5, "x")]))
+    assert_same(rows(changed), [(0, 2, 5, 0.4)])

@@ -96,3 +96,29 @@ def test_json_output_spells_out_nulls(spark, tmp_path):
     table.replace(spark.range(1).withColumn("title", F.lit(None).cast("string")))
     text = "".join(path.read_text() for path in Path(table.current_paths()[0]).glob("*.json"))
     assert json.loads(text) == {"id": 0, "title": None}
+
+
+def test_a_json_table_opens_under_the_schema_it_was_written_with(spark, tmp_path):
+    written = spark.range(3).selectExpr("int(id)", "string(NULL) AS title", "array(map('a', 1D)) AS nested")
+    OutputTable(spark, tmp_path, file_format="json").replace(written)
+    opened = open_table(spark, str(tmp_path))
+    assert opened.dtypes == written.dtypes and ids(opened) == [0, 1, 2]
+
+
+def test_many_batches_leave_few_folders_and_rewrite_few_rows(spark, tmp_path):
+    table = OutputTable(spark, tmp_path, NUMBERS)
+    table.replace(spark.range(-500, 0))
+    for number in range(50):
+        assert table.append_batch(spark.range(number, number + 1, numPartitions=1)) == 1
+        assert len(table.current_paths()) <= 11
+    before = sorted(tmp_path.iterdir())
+    assert table.append_batch(spark.range(0)) == 0 and sorted(tmp_path.iterdir()) == before
+    assert ids(open_table(spark, str(tmp_path))) == list(range(-500, 50))
+    assert spark.read.parquet(f"{tmp_path}/*added*").count() <= 3 * 50
+
+
+def test_a_keyed_table_holds_the_latest_row_of_each_key(spark, tmp_path):
+    table = OutputTable(spark, tmp_path, key=["key"])
+    for number in range(8):
+        table.append_batch(spark.range(number, number + 1, numPartitions=1).selectExpr("id % 5 AS key", "id"))
+    assert ids(table.read()) == ids(open_table(spark, str(tmp_path))) == [3, 4, 5, 6, 7]
