@@ -21,7 +21,8 @@ INDEX_COLUMN = "unnamed_0"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL = rf'(?:"{_IN_QUOTES}"|(?!")){_BARE}'
-_RECORD = rf"\G(?:\r?\n)*+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+CLOSED_RECORD = rf"{_CELL}(?:,{_CELL})*+"
+_RECORD = rf"\G(?:\r?\n)*+({CLOSED_RECORD})(?:\r?\n|\z)"
 _QUOTED_CELL = rf'(?s)\A"({_IN_QUOTES})"(.*)'
 _NAME_SEPARATORS = r"[ \t\r\n.:-]+"
 
@@ -31,7 +32,8 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
 
 
-def _cells(record: Column) -> Column:
+def record_cells(record: Column) -> Column:
+    """The unquoted cells of one record, which is given without its line end."""
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_CELL})")), _unquote)
 
 
@@ -43,7 +45,9 @@ def csv_rows(content: Column) -> Column:
     # Only a scan that reaches the end of the text finishes with an empty match.
     rows = let(
         F.regexp_extract_all(content, F.lit(_RECORD)),
-        lambda found: F.when(F.try_element_at(found, F.lit(-1)) == "", F.transform(F.array_remove(found, ""), _cells)),
+        lambda found: F.when(
+            F.try_element_at(found, F.lit(-1)) == "", F.transform(F.array_remove(found, ""), record_cells)
+        ),
     )
     return let(
         rows,

@@ -1,5 +1,7 @@
 """Strict JSON parsing with Spark's own parser."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,18 +20,19 @@ def parse_whole(text: Column, data_type: str) -> Column:
     """``text`` as a value of ``data_type``, or null unless all of it is one valid value of that type.
 
     On its own ``from_json`` ignores whatever follows the first value and keeps the readable part of
-    a damaged one. Inside an envelope both faults show.
+    a damaged one. Inside an envelope both faults show. The envelope's keys are random, so no text can close
+    it and open another.
     """
+    keys = [uuid.uuid4().hex for _ in range(2)]
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
-        f"found array<{data_type}>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"found":{{"{keys[0]}":'), text, F.lit(f',"{keys[1]}":null}}}}')),
+        f"found map<string, {data_type}>, corrupt string",
         _STRICT,
     )
     return let(
         envelope,
         lambda parsed: F.when(
-            parsed["closed"] & parsed["corrupt"].isNull() & (F.array_size(parsed["found"]) == 1),
-            F.get(parsed["found"], 0),
+            parsed["corrupt"].isNull() & (F.map_keys(parsed["found"]) == F.lit(keys)), parsed["found"][keys[0]]
         ),
     )
 

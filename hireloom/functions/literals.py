@@ -44,7 +44,11 @@ def parse_literal(cell: str) -> Any:
 def _text(value: Any) -> str | None:
     if type(value) is str:
         return valid_text(value)
-    return None if value is None or isinstance(value, _CONTAINERS) else str(value)
+    try:
+        return None if value is None or isinstance(value, _CONTAINERS) else str(value)
+    except ValueError:
+        # Python refuses to spell a number of thousands of digits, which a hexadecimal literal can hold.
+        return None
 
 
 def _inner_list(value: Any) -> list[str | None] | None:

@@ -29,8 +29,9 @@ def _with_records(files: DataFrame, records: Column) -> DataFrame:
 
 def file_records(parsed: DataFrame) -> DataFrame:
     """One row per record of parsed JSON files, with its file and its place in that file."""
-    records = parsed.selectExpr("file_id", "file_name", "posexplode(records) AS (record_no, record)")
-    return records.select("file_id", "file_name", "record_no", "record.*")
+    file = [name for name in parsed.columns if name.startswith("file_")]
+    records = parsed.selectExpr(*file, "posexplode(records) AS (record_no, record)")
+    return records.select(*file, "record_no", "record.*")
 
 
 def _text_objects(content: Column, fields: Sequence[str]) -> Column:

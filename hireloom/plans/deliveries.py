@@ -31,13 +31,14 @@ def load_posting_files(files: DataFrame, table: OutputTable) -> Counted:
 def load_resume_files(files: DataFrame, path: str) -> DataFrame:
     """Add the résumés of files that are not loaded yet to the résumé table, and return that table.
 
+    A file is known by its name and content, so copying it again does not load it twice.
     A row gets its ``candidate_id`` as it is written, above all earlier ids, and keeps it for good.
     """
     table = OutputTable(files.sparkSession, path, LOADED_RESUME)
-    next_id = 0
+    files, identity, next_id = files.withColumn("file_digest", F.sha2("content", 256)), ["file_name", "file_digest"], 0
     if table.current_paths():
         next_id = table.read().selectExpr("coalesce(max(candidate_id) + 1, 0)").first()[0]
-        files = files.join(table.read().select(*_FILE).distinct(), _FILE, "left_anti")
+        files = files.join(table.read().select(*identity).distinct(), identity, "left_anti")
     with _reporting_skipped(landed.parse_resume_files(files)) as parsed:
         numbered = landed.file_records(parsed).withColumn("candidate_id", F.monotonically_increasing_id() + next_id)
         loaded = table.append(numbered.select(*LOADED_RESUME.names))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.operators import conversion
 from hireloom.runtime import Counted, observed
 from hireloom.schemas import FLAT_RESUME_FIELDS, JOB_DESCRIPTION_FIELDS, MERGED_JOB_FIELDS
-from hireloom.sources.files import read_csv_export
+from hireloom.sources.csv_exports import read_csv_export
 from hireloom.sources.output import OutputTable
 
 log = logging.getLogger(__name__)
@@ -62,6 +62,9 @@ EXPORTS = {
 }
 
 
-def convert_csv(spark: SparkSession, kind: str, source: str, path: str) -> Counted:
-    """Read a headed CSV export of any size from ``source``, repair its header and convert it."""
-    return EXPORTS[kind].convert(read_csv_export(spark, source), path)
+def convert_csv(spark: SparkSession, kind: str, source: str, path: str, numbered: bool = False) -> Counted:
+    """Read a headed CSV export of any size from ``source``, repair its header and convert it.
+
+    If ``numbered``, each record keeps its ``row_no``, by which later jobs can name it.
+    """
+    return EXPORTS[kind].convert(read_csv_export(spark, source, numbered), path)

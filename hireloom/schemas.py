@@ -109,7 +109,7 @@ POSTING = struct_of(**_POSTING)
 RESUME = struct_of(**_RESUME)
 PAGE = struct_of(crawl_id=LONG, location=TEXT, location_ord=LONG, page=INT, status=INT, fetched_at=TIME, body=TEXT)
 CRAWLED_HIT = struct_of(crawl_id=LONG, location_ord=LONG, page=INT, pos=INT, **_POSTING)
-LOADED_RESUME = struct_of(file_id=LONG, file_name=TEXT, record_no=INT, candidate_id=LONG, **_RESUME)
+LOADED_RESUME = struct_of(file_id=LONG, file_name=TEXT, file_digest=TEXT, record_no=INT, candidate_id=LONG, **_RESUME)
 RANKED_MATCH = struct_of(candidate_id=LONG, rank=INT, id=LONG, match_score=DOUBLE)
 RECOMMENDATION = struct_of(candidate_id=LONG, rank=INT, id=LONG, title=TEXT, company=TEXT, match_score=DOUBLE)
 EXPLAINED_MATCH = struct_of(

@@ -1,67 +1,74 @@
-"""Readers for raw CSV exports and JSON files."""
+"""Readers for raw JSON files and for deliveries of whole files."""
 
 import logging
+import re
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hireloom.functions.csv_text import field_names
-from hireloom.functions.text import quoted_name, whole_number
+from hireloom.functions.json_text import parse_whole
+from hireloom.functions.text import BYTE_ORDER_MARK, whole_number
 from hireloom.runtime import materialize, spread
 from hireloom.schemas import POSTING_FIELDS, TABLE_SCHEMAS, TEXT, struct_of
 
 log = logging.getLogger(__name__)
 
-# Left to detect CRLF itself, the reader would also rewrite the line breaks inside quoted cells.
-_CSV_DIALECT = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
 
+def _json_layouts(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files that hold one JSON value per line (False), and those that hold a single one (True)."""
 
-def _common_header(spark: SparkSession, path: str) -> list[str]:
-    """The header of the files at ``path``. Spark assigns cells by position, so all files must share it."""
-    lines = spark.read.options(**_CSV_DIALECT).csv(path)
-    first = lines.first()
-    if first is None:
-        raise ValueError(f"{path} has no header.")
-    header = [(title or "").rstrip("\r") for title in first]
-    if len(lines.inputFiles()) > 1:
-        line = F.rtrim(F.array_join(F.array(*lines.columns), ",", ""), F.lit("\r"))
-        files = lines.groupBy("_metadata.file_path").agg(F.bool_or(line == ",".join(header)).alias("agrees"))
-        if odd := files.where("NOT agrees").first():
-            raise ValueError(f"{odd.file_path} has another header than the first file; convert them as a delivery.")
-    return header
+    def soundness(texts: DataFrame) -> dict[str, bool]:
+        is_json = parse_whole(F.ltrim("value", F.lit(BYTE_ORDER_MARK)), "string").isNotNull()
+        by_file = texts.where(F.col("value").rlike(r"\S")).groupBy("_metadata.file_path").agg(F.bool_and(is_json))
+        # A reader takes its paths as patterns and not as URLs.
+        return {re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)): sound for file, sound in sorted(by_file.collect())}
 
+    layouts = {}
+    for file, by_line in soundness(spark.read.text(path)).items():
+        layouts.setdefault(not by_line, []).append(file)
+    for file, sound in soundness(spark.read.text(layouts[True], wholetext=True)).items() if True in layouts else ():
+        if not sound:
+            raise ValueError(f"{file} is neither JSON Lines nor one whole JSON value.")
+    return layouts
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of a headed CSV export as text, under repaired snake-case column names.
 
-    ``path`` is one file or several with the same header. Cells may span lines, so a file cannot be
-    split, and its records are spread out after the scan.
+def _read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Every record of files that each hold a JSON array or JSON Lines.
+
+    Spark reads only the first value of a line or a file and says nothing of the rest, so each file is checked
+    for its layout beforehand.
     """
-    names = field_names(_common_header(spark, path))
-    cells = spark.read.options(**_CSV_DIALECT).csv(path, struct_of(**dict.fromkeys(names, TEXT)), header=True)
-    return (
-        spread(cells)
-        .where(~F.col(quoted_name(names[0])).eqNullSafe("\r"))
-        .select(*(F.rtrim(quoted_name(name), F.lit("\r")).alias(name) for name in names))
-    )
+    layouts = _json_layouts(spark, path) or {False: [path]}
+    parts = [spark.read.json(files, schema, multiLine=single, mode="FAILFAST") for single, files in layouts.items()]
+    return spread(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
 
 
 def read_posting_json(spark: SparkSession, path: str) -> DataFrame:
-    """The ten posting fields from files that each hold a JSON array. A damaged file is an error, a bad id null."""
-    as_text = struct_of(**dict.fromkeys(POSTING_FIELDS, TEXT))
-    records = spark.read.json(path, as_text, multiLine=True, mode="FAILFAST")
-    return spread(records).withColumn("id", whole_number(F.col("id")))
+    """The ten posting fields from JSON arrays or JSON Lines. A damaged file is an error, a bad id null."""
+    records = _read_json(spark, path, struct_of(**dict.fromkeys(POSTING_FIELDS, TEXT)))
+    return records.withColumn("id", whole_number(F.col("id")))
 
 
-def read_resume_json(spark: SparkSession, path: str) -> DataFrame:
-    """Nested résumés from files that each hold a JSON array, under their inferred schema and repaired names.
+def with_candidate_ids(resumes: DataFrame) -> DataFrame:
+    """Résumés with a ``candidate_id``: their own, else their ``row_no``, else a new one.
 
-    The rows are stored as they get their ``candidate_id``, so it holds for as long as the result is used.
+    Rows are stored as they get new ids, so that those hold for as long as the result is used.
     """
-    records = spark.read.json(path, multiLine=True, mode="FAILFAST")
-    repaired = spread(records).toDF(*field_names(records.columns))
-    return materialize(repaired.withColumn("candidate_id", F.monotonically_increasing_id()))
+    for key in ("candidate_id", "row_no"):
+        if key in resumes.columns:
+            return resumes.withColumn("candidate_id", F.col(key).cast("long"))
+    return materialize(resumes.withColumn("candidate_id", F.monotonically_increasing_id()))
+
+
+def read_resume_json(spark: SparkSession, path: str) -> DataFrame:
+    """Nested résumés from JSON arrays or JSON Lines, under their inferred schema and repaired names, with ids."""
+    records = _read_json(spark, path)
+    return with_candidate_ids(records.toDF(*field_names(records.columns)))
 
 
 def read_landed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.schemas import TABLE_SCHEMAS
+from hireloom.sources.files import read_posting_json, read_resume_json, with_candidate_ids
 from hireloom.sources.output import OutputTable
 
+_JSON_SUFFIXES = (".json", ".jsonl")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder, as a single file or a folder of files."""
@@ -22,9 +25,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that a job wrote, or else plain Parquet files."""
-    written = OutputTable(spark, path)
-    return written.read() if written.current_paths() else spark.read.parquet(path)
+    """The current rows of a Parquet or JSON table that a job wrote, or else plain Parquet files."""
+    written = OutputTable.found_at(spark, path)
+    return written.read() if written else spark.read.parquet(path)
+
+
+def open_postings(spark: SparkSession, path: str) -> DataFrame:
+    """The postings or hits of a table, a crawl's hand-off, or files that end in .json."""
+    return read_posting_json(spark, path) if path.endswith(_JSON_SUFFIXES) else open_table(spark, path)
+
+
+def open_resumes(spark: SparkSession, path: str) -> DataFrame:
+    """The résumés of a table, a conversion's output, or files that end in .json, each with a ``candidate_id``."""
+    if path.endswith(_JSON_SUFFIXES):
+        return read_resume_json(spark, path)
+    return with_candidate_ids(open_table(spark, path))
 
 
 def read_files(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:

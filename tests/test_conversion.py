@@ -19,7 +19,7 @@ from hireloom.plans import exports
 from hireloom.queries import exports as export_queries
 from hireloom.queries import market, resumes, resumes_sql
 from hireloom.schemas import FLAT_RESUME_FIELDS, GROUP_FIELDS, LIST_VALUED_FIELDS, RESUME, RESUME_GROUPS
-from hireloom.sources.files import read_csv_export
+from hireloom.sources.csv_exports import read_csv_export
 from hireloom.sources.output import OutputTable
 from tests.support import assert_same, records, rows, run_sql, stored_records, table
 

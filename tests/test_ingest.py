@@ -162,5 +162,5 @@ def test_large_json_arrays_are_read_with_or_without_a_schema(spark, tmp_path):
     path.write_text('[{"id": 3}, {"id": "", "salary": 5}]')
     assert_same(rows(read_posting_json(spark, str(path)), "id", "salary"), [(3, None), (None, "5")])
     path.write_text('[{"id": 3}, {"id"')
-    with pytest.raises(Exception, match="FAILFAST"):
+    with pytest.raises(ValueError, match="one whole JSON value"):
         read_posting_json(spark, str(path)).collect()
