@@ -1,9 +1,9 @@
-"""Row numbers and repeatable random draws that need no single-task window."""
+"""Row numbers, running totals and repeatable random draws that need no single-task window."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.runtime import Counted, materialize
@@ -25,6 +25,23 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> Counted:
     return Counted(ordered.withColumn(name, number).drop("_part", "_tick"), starts[-1])
 
 
+def with_running_total(frame: DataFrame, key: str, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the rows of the same ``key``, which is short and never null, up to each one.
+
+    The rows are cut into ranges, so a hot key spans many tasks. Only the first key of a range can have earlier
+    rows elsewhere, so the sums that are carried over number one per range at most.
+    """
+    rows = materialize(frame.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(key, "_range").agg(F.sum(F.sum(amount)).over(earlier).alias("_carried")).dropna()
+    so_far = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.join(F.broadcast(carried), [key, "_range"], "left")
+        .withColumn(name, F.sum(amount).over(so_far) + F.zeroifnull("_carried"))
+        .drop("_range", "_carried")
+    )
+
+
 def uniform_draw(keys: Sequence[str], purpose: str, seed: int = 0) -> Column:
     """A number in [0, 1) that depends only on a row's keys, so no retry or repartitioning changes it.
 

@@ -13,8 +13,9 @@ from hireloom.functions.evaluation import once
 from hireloom.functions.json_text import has_null, parse_whole, quote_fractions
 from hireloom.functions.text import whole_number
 from hireloom.operators.joins import join_back
+from hireloom.operators.numbering import with_running_total
 from hireloom.operators.tiles import JOIN_SIDES, salted, tile_all
-from hireloom.runtime import LITERAL_SHARE, collect_if_small, materialize
+from hireloom.runtime import LITERAL_SHARE, broadcast_if_small, collect_if_small, materialize
 from hireloom.schemas import CRAWLED_HIT
 
 SEARCH = ["crawl_id", "location_ord"]
@@ -38,50 +39,65 @@ def _outcome(envelope: Column) -> Column:
     return (
         F.when(~F.col("status").eqNullSafe(200), "http_error")
         .when(envelope.isNull() | has_null(envelope["jobs"]), "bad_body")
-        .when(F.array_size(envelope["jobs"]) > 0, "listed")
+        .when(F.array_size(envelope["jobs"]) > 0, "ok")
         .otherwise("exhausted")
     )
 
 
 def _page_outcomes(pages: DataFrame) -> DataFrame:
-    """One narrow row per page that a search has or should have had, with its ``outcome`` and ``hits``.
+    """One narrow row per page that a search has or should have had: its status, ``outcome``, ``hits`` and ``copies``.
 
     Each page also calls for page 1 and for its successor. A page that is only called for is missing,
     so gaps are found by aggregation and a long search is never sorted in one task.
     """
     envelope = parse_whole(F.col("body"), "struct<jobs: array<struct<>>>")
-    parsed = pages.select(*SEARCH, "page", "status", once(envelope).alias("envelope")).select(
-        *SEARCH, "page", _outcome(F.col("envelope")).alias("outcome"), F.array_size("envelope.jobs").alias("hits")
+    parsed = pages.select(*SEARCH, "page", "status", once(envelope).alias("envelope")).withColumns(
+        {"outcome": _outcome(F.col("envelope")), "hits": F.array_size("envelope.jobs")}
     )
-    mentions = "stack(3, bigint(page), outcome, hits, page + 1L, NULL, NULL, 1L, NULL, NULL) AS (page, outcome, hits)"
+    mentions = "stack(3, bigint(page), struct(status, outcome, hits), page + 1L, NULL, 1L, NULL) AS (page, seen)"
     return (
         parsed.selectExpr(*SEARCH, mentions)
         .where("page >= 1")
         .groupBy(*SEARCH, "page")
-        .agg(F.expr("coalesce(max(outcome), 'missing_page') AS outcome"), F.max("hits").alias("hits"))
+        .agg(
+            F.expr("max(seen.status) AS status"),
+            F.expr("coalesce(max(seen.outcome), 'missing_page') AS outcome"),
+            F.expr("max(seen.hits) AS hits"),
+            F.expr("count(seen.outcome) AS copies"),
+        )
     )
 
 
 def _stops(outcomes: DataFrame) -> DataFrame:
-    return (
-        outcomes.where("outcome != 'listed'")
-        .groupBy(*SEARCH)
-        .agg(F.min("page").alias("stop_page"), F.min_by("outcome", "page").alias("stop_reason"))
+    """Per search, the page that it stops at and why, and the range of its pages that came more than once."""
+    return outcomes.groupBy(*SEARCH).agg(
+        F.expr("min(page) FILTER (WHERE outcome != 'ok') AS stop_page"),
+        F.expr("min_by(outcome, page) FILTER (WHERE outcome != 'ok') AS stop_reason"),
+        F.expr("coalesce(min(page) FILTER (WHERE copies > 1), 0) AS first_repeat"),
+        F.expr("coalesce(max(page) FILTER (WHERE copies > 1), 0) AS last_repeat"),
     )
 
 
+def _counted_pages(pages: DataFrame) -> DataFrame:
+    """Each page that counts, once. While the stops can be broadcast, only repeated pages are shuffled."""
+    stops = broadcast_if_small(_stops(_page_outcomes(pages)).drop("stop_reason"))
+    answered = pages.where("status = 200 AND page >= 1").select(*SEARCH, "page", "location", "body")
+    counted = join_back(answered, stops, SEARCH).where("page < stop_page")
+    repeated = F.expr("page BETWEEN first_repeat AND last_repeat")
+    return counted.where(~repeated).union(counted.where(repeated).dropDuplicates([*SEARCH, "page"]))
+
+
 def page_hits(pages: DataFrame) -> DataFrame:
     """One row per job on a counted page, with its arrival order and the ten posting fields.
 
     An absent key gives '' while a JSON null stays null, so jobs are parsed as maps. The location is
     the one searched, not the town that the job names.
     """
-    bodies = pages.select(*SEARCH, "page", "location", "body").dropDuplicates([*SEARCH, "page"])
-    counted = join_back(bodies, _stops(_page_outcomes(pages)), SEARCH).where("page >= 1 AND page < stop_page")
     jobs = F.from_json(quote_fractions(F.col("body")), "jobs array<map<string, string>>")["jobs"]
     fields = [f"IF(map_contains_key(job, '{key}'), job['{key}'], '') AS {name}" for name, key in RESPONSE_KEYS.items()]
     return (
-        counted.select(*SEARCH, "page", "location", F.posexplode(jobs).alias("pos", "job"))
+        _counted_pages(pages)
+        .select(*SEARCH, "page", "location", F.posexplode(jobs).alias("pos", "job"))
         .selectExpr(*ARRIVAL, "location", *fields)
         .withColumn("id", whole_number(F.col("id")))
         .select(*CRAWLED_HIT.names)
@@ -117,3 +133,25 @@ def crawl_coverage(pages: DataFrame, locations: DataFrame) -> DataFrame:
             "coalesce(stop_reason, 'not_searched') AS stop_reason",
         )
     )
+
+
+def request_log(pages: DataFrame, locations: DataFrame, crawls: DataFrame) -> DataFrame:
+    """One row per request of each of the ``crawls`` in each location, up to and including the one that stopped it.
+
+    ``outcome`` is 'ok' or the reason for the stop, and ``hits_so_far`` follows the crawl through its locations.
+    """
+    outcomes = materialize(_page_outcomes(pages))
+    requested = join_back(outcomes, _stops(outcomes), SEARCH).where("page <= stop_page")
+    requests = (
+        _planned_searches(crawls.select("crawl_id").distinct(), locations)
+        .join(requested, SEARCH, "left")
+        .selectExpr(
+            *SEARCH,
+            "int(coalesce(page, 1)) AS page",
+            "location",
+            "status",
+            "coalesce(outcome, 'missing_page') AS outcome",
+            "IF(outcome = 'ok', bigint(hits), 0) AS hits",
+        )
+    )
+    return with_running_total(requests, "crawl_id", ["location_ord", "page"], "hits", "hits_so_far")

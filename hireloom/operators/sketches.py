@@ -1,12 +1,14 @@
-"""Estimates from mergeable sketches, whose size does not grow with the feed."""
-
-import math
+"""Summaries of the whole feed in one pass, from counts and sketches that merge."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.resumes import known_score
 from hireloom.functions.text import words
+from hireloom.runtime import materialize_measured
+
+# Sketches are merged within so many groups of splits first, so that no task gets one from every split.
+_MERGE_GROUPS = 512
 
 
 def distinct_by_location(hits: DataFrame, precision_bits: int = 15) -> DataFrame:
@@ -15,10 +17,16 @@ def distinct_by_location(hits: DataFrame, precision_bits: int = 15) -> DataFrame
     The overall row merges the sketches of the locations, so the feed is read once. With 15 bits the
     standard error is about 0.6%.
     """
-    sketches = hits.groupBy("location").agg(
-        F.expr("count(1) AS hits"),
-        F.hll_sketch_agg(F.expr("nullif(id, 0)"), precision_bits).alias("postings"),
-        F.hll_sketch_agg(F.expr("nullif(company, '')"), precision_bits).alias("companies"),
+    sketches = (
+        hits.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("location", "group")
+        .agg(
+            F.expr("count(1) AS hits"),
+            F.hll_sketch_agg(F.expr("nullif(id, 0)"), precision_bits).alias("postings"),
+            F.hll_sketch_agg(F.expr("nullif(company, '')"), precision_bits).alias("companies"),
+        )
+        .groupBy("location")
+        .agg(F.sum("hits").alias("hits"), *(F.hll_union_agg(name).alias(name) for name in ("postings", "companies")))
     )
     overall = sketches.selectExpr(
         "string(NULL) AS location",
@@ -32,19 +40,15 @@ def distinct_by_location(hits: DataFrame, precision_bits: int = 15) -> DataFrame
 
 
 def frequent_title_words(hits: DataFrame, share: float = 0.002) -> DataFrame:
-    """Title words that make up at least ``share`` of all words, with estimated counts.
+    """Title words that make up at least ``share`` of all words, with their counts.
 
-    A frequent-items sketch of m counters errs by at most 3.5 / m of the total. Here that is under a
-    quarter of ``share``, so a cut at three quarters keeps every frequent word and none below half of it.
+    Counts combine within each split and then spread over the tasks by word. That shuffles little more than a
+    frequent-items sketch would, ends in no single task, and leaves the estimates without error.
     """
-    counters = math.ceil(16 / share)
-    return (
-        hits.select(F.explode(words("title")).alias("word"))
-        .selectExpr(f"approx_top_k(word, {math.ceil(2 / share)}, {counters}) AS frequent", "count(1) AS total")
-        .selectExpr("inline(frequent) AS (word, estimated_count)", "total")
-        .where(F.col("estimated_count") >= F.col("total") * (0.75 * share))
-        .drop("total")
-    )
+    per_word = hits.select(F.explode(words("title")).alias("word")).groupBy("word").count()
+    counts, total = materialize_measured(per_word, words=F.expr("coalesce(sum(count), 0)"))
+    # Rounding down keeps a word that lies exactly on the bound.
+    return counts.where(F.col("count") >= total["words"] * share * (1 - 1e-12)).toDF("word", "estimated_count")
 
 
 def score_quantiles(resumes: DataFrame, accuracy: int = 1000) -> DataFrame:

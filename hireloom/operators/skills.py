@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.evaluation import once
 from hireloom.functions.resumes import held_skills, required_skills
-from hireloom.functions.text import tokens
+from hireloom.functions.text import digest, tokens
 from hireloom.operators.features import skill_terms
 from hireloom.operators.joins import join_back
-from hireloom.runtime import broadcast_if_small, materialize_measured
+from hireloom.runtime import broadcast_if_small, materialize, materialize_measured
 
 # These belong to a token, so that C, C++ and C# stay apart.
 _SKILL_SIGNS = "+#"
+# Descriptions are matched with skills on so many tokens; the rest of a longer skill is checked where those match.
+_OPENING_TOKENS = 4
 
 
 def skill_gaps(resumes: DataFrame) -> DataFrame:
@@ -33,27 +35,50 @@ def supply_and_demand(resumes: DataFrame, postings: DataFrame) -> DataFrame:
         skill_terms(resumes)
         .groupBy(F.col("term").alias("skill"))
         .agg(F.expr("count_if(side = 'held') AS held_by"), F.expr("count_if(side = 'required') AS required_by"))
-        .withColumn("tokens", tokens("skill", _SKILL_SIGNS))
-        .withColumn("phrase", F.array_join("tokens", " ")),
-        longest=F.expr("coalesce(max(array_size(tokens)), 0)"),
+        .select("*", once(tokens("skill", _SKILL_SIGNS)).alias("tokens"))
+        .withColumns({"phrase": digest("tokens"), "length": F.array_size("tokens")})
+        .withColumn("tokens", F.slice("tokens", 1, _OPENING_TOKENS)),
+        longest=F.expr("coalesce(max(length), 0)"),
+    )
+    texts = postings.select("id", once(tokens("description", _SKILL_SIGNS)).alias("words"))
+    runs = _opening_runs(texts, skills.where("length > 0").select("tokens", "length"))
+    if measures["longest"] > _OPENING_TOKENS:
+        runs = _completed(materialize(runs), postings)
+    phrases = broadcast_if_small(skills.select("phrase").distinct())
+    mentions = (
+        runs.select("id", digest("tokens").alias("phrase"))
+        .join(phrases, "phrase", "left_semi")
+        .groupBy("phrase")
+        .agg(F.count_distinct("id").alias("postings"))
     )
-    openers = skills.where("phrase != ''").selectExpr("tokens[0] AS token", "array_size(tokens) AS length").distinct()
-    mentions = _count_runs(postings, broadcast_if_small(openers), measures["longest"])
     return join_back(skills, mentions, ["phrase"], "left").selectExpr(
         "skill", "held_by", "required_by", "coalesce(postings, 0) AS postings"
     )
 
 
-def _count_runs(postings: DataFrame, openers: DataFrame, longest: int) -> DataFrame:
-    """The number of ``postings`` whose whole description has each run of adjacent tokens as a ``phrase``.
+def _opening_runs(texts: DataFrame, openings: DataFrame) -> DataFrame:
+    """Each ``place`` in a description whose ``tokens`` are the opening of a skill, with that skill's ``length``.
 
-    Only runs with the first token and the length of some skill are formed.
+    Only runs with the first token and the size of some opening are formed.
     """
+    starts = openings.selectExpr("tokens[0] AS token", "array_size(tokens) AS size").distinct()
     return (
-        postings.select("id", once(tokens("description", _SKILL_SIGNS)).alias("tokens"))
-        .selectExpr("id", "tokens", "posexplode(tokens) AS (place, token)")
-        .selectExpr("id", "token", f"slice(tokens, place + 1, {longest}) AS ahead")
-        .join(openers, "token")
-        .groupBy(F.expr("array_join(slice(ahead, 1, length), ' ') AS phrase"))
-        .agg(F.count_distinct("id").alias("postings"))
+        texts.selectExpr("id", "words", "posexplode(words) AS (place, token)")
+        .selectExpr("id", "place", "token", f"slice(words, place + 1, {_OPENING_TOKENS}) AS ahead")
+        .join(broadcast_if_small(starts), "token")
+        .selectExpr("id", "place", "slice(ahead, 1, size) AS tokens")
+        .join(broadcast_if_small(openings.distinct()), "tokens")
+    )
+
+
+def _completed(runs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Runs (id, tokens) at the full length of their skills, for which only the postings concerned are read again."""
+    is_whole = F.col("length") <= _OPENING_TOKENS
+    spans = runs.where(~is_whole).groupBy("id").agg(F.expr("collect_list(struct(place, length)) AS spans"))
+    return (
+        postings.join(broadcast_if_small(spans), "id")
+        .select("id", "spans", once(tokens("description", _SKILL_SIGNS)).alias("words"))
+        .selectExpr("id", "words", "inline(spans)")
+        .selectExpr("id", "slice(words, place + 1, length) AS tokens")
+        .union(runs.where(is_whole).select("id", "tokens"))
     )

@@ -14,6 +14,8 @@ from hireloom.sources.pages import PageSource
 
 log = logging.getLogger(__name__)
 
+_STOPS_SHOWN = 100
+
 
 def posting_table(spark: SparkSession, path: str, base: DataFrame | None = None) -> OutputTable:
     """The table with one row per posting id; ``base`` holds the postings stored before any load."""
@@ -25,6 +27,26 @@ def hand_off(spark: SparkSession, path: str) -> OutputTable:
     return OutputTable(spark, path, CRAWLED_HIT, file_format="json")
 
 
+def record_requests(
+    source: PageSource, locations: DataFrame, path: str, crawls: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Search every location, and return the tables ``pages`` and ``requests`` that are kept under ``path``.
+
+    The first has every response, failed ones too. The second has a row per request of the ``crawls``, by default
+    those that have a page, and so the reason and HTTP status of every stop. The log shows the first stops, failures
+    foremost.
+    """
+    spark = locations.sparkSession
+    pages = OutputTable(spark, f"{path}/pages").replace(source(locations)).frame
+    logged = paging.request_log(pages, locations, pages if crawls is None else crawls)
+    requests = OutputTable(spark, f"{path}/requests").replace(logged).frame
+    stops = requests.where("outcome != 'ok'").orderBy(requests["outcome"] == "exhausted", *paging.SEARCH)
+    for stop in stops.take(_STOPS_SHOWN):
+        level = logging.INFO if stop.outcome == "exhausted" else logging.WARNING
+        log.log(level, "%(location)s stopped at page %(page)d: %(outcome)s, HTTP status %(status)s.", stop.asDict())
+    return pages, requests
+
+
 def crawl(source: PageSource, locations: DataFrame | None, output: OutputTable) -> Counted:
     """Page through the search for every location and save the hits with their arrival order."""
     saved = output.replace(paging.page_hits(source(locations)))

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from hireloom.operators import hits, paging
+from hireloom.operators import hits, paging, sketches
 from hireloom.operators.joins import join_back, stored_keys
+from hireloom.operators.numbering import with_running_total
 from hireloom.queries.catalog import all_queries
+from hireloom.sources.tables import read_table
 
 
 def plan(frame):
@@ -18,20 +20,6 @@ def final_plan(frame):
     return plan(frame).split("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def settings(spark):
-    changed = []
-
-    def change(**values):
-        for name, value in values.items():
-            changed.append(f"spark.sql.{name.replace('_', '.')}")
-            spark.conf.set(changed[-1], value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def kilobytes_are_large(settings, nothing_is_small):
     settings(
@@ -99,3 +87,25 @@ def test_the_score_threshold_reaches_the_scan(spark, data_root):
 def test_row_by_row_work_needs_no_shuffle_and_at_most_one_python_step(spark, data_root, name):
     steps = plan(all_queries()[name](spark, str(data_root / "sf0.001")))
     assert "Exchange" not in steps and steps.count("EvalPython") <= 1
+
+
+def test_only_repeated_and_answered_pages_are_shuffled(spark, data_root, settings):
+    settings(autoBroadcastJoinThreshold=-1, maxMetadataStringLength=1000)
+    steps = plan(paging.page_hits(read_table(spark, data_root / "sf0.001", "api_pages")))
+    _, below_shuffle = steps.split("Exchange hashpartitioning")
+    assert "first_repeat" in below_shuffle
+    assert steps.count("FileScan") == steps.count("EqualTo(status,200)")
+
+
+def test_no_task_merges_a_sketch_from_every_split(spark, data_root):
+    feed = read_table(spark, data_root / "sf0.001", "posting_hits")
+    assert re.search(r"hashpartitioning\(location#\d+, group#", plan(sketches.distinct_by_location(feed)))
+    assert "SinglePartition" not in plan(sketches.frequent_title_words(feed))
+
+
+def test_running_totals_carry_a_hot_key_across_tasks(spark, settings):
+    settings(adaptive_coalescePartitions_enabled=False)
+    amounts = spark.range(600).selectExpr("id", "IF(id < 400, 7, id % 10) AS key", "id % 5 AS amount")
+    found = with_running_total(amounts, "key", ["id"], "amount", "total")
+    expected = amounts.selectExpr("*", "sum(amount) OVER (PARTITION BY key ORDER BY id)")
+    assert sorted(found.select("id", "key", "amount", "total").collect()) == sorted(expected.collect())
