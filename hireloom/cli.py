@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from hireloom.operators import market
 from hireloom.operators.candidates import MIN_SCORE
 from hireloom.operators.encoders import TokenMeanEncoder, TransformerEncoder
+from hireloom.operators.examples import TrainingSettings
 from hireloom.operators.inference import with_predictions
 from hireloom.operators.matching import Matcher, Weights
-from hireloom.operators.training import TrainingSettings
-from hireloom.plans import deliveries, exports, ingest, model, recommend, reports
+from hireloom.plans import deliveries, exports, ingest, model, recommend, reports, workflows
 from hireloom.queries.catalog import all_queries
 from hireloom.schemas import TABLE_SCHEMAS
-from hireloom.sources.files import read_csv_export, read_landed_files, read_posting_json, read_resume_json
+from hireloom.sources.csv_exports import read_csv_export
+from hireloom.sources.files import read_landed_files
 from hireloom.sources.output import OutputTable
 from hireloom.sources.pages import PageSource, live_pages, recorded_pages
-from hireloom.sources.tables import open_table, stream_files
+from hireloom.sources.tables import open_postings, open_resumes, open_table, stream_files
 from hireloom.streaming import matches, postings
 from hireloom.streaming.reports import publish_reports
 
@@ -39,8 +40,9 @@ _OPTIONS = {
     "start-from": {"help": "postings to fill a new posting table with"},
     "files": {"help": "file, folder or pattern of input files"},
     "kind": {"help": "which export the CSV is", "choices": list(exports.EXPORTS)},
-    "postings": {"help": "table of postings or search hits, or a .json array of them"},
-    "resumes": {"help": "table of nested résumés with a candidate_id, or a .json array of résumés"},
+    "postings": {"help": "table of postings, a crawl's hand-off, or .json files of either"},
+    "resumes": {"help": "table of nested résumés, the output of convert, or .json files of résumés"},
+    "work": {"help": "folder that keeps the outputs of the steps"},
     "out": {"help": "folder for the result"},
     "region-name": {"help": "text that a location may contain", "default": market.REGION_NAME},
     "region-code": {"help": "text that a location may equal", "default": market.REGION_CODE},
@@ -53,6 +55,8 @@ _OPTIONS = {
     "model": {"help": "folder of a saved match model"},
     "epochs": {"help": "passes over the training rows", "type": int, "default": TrainingSettings.epochs},
     "learning-rate": {"help": "RMSprop step size", "type": float, "default": TrainingSettings.learning_rate},
+    "batch-rows": {"help": "examples per step", "type": int, "default": TrainingSettings.batch_rows},
+    "shards": {"help": "fewest shards that train side by side", "type": int, "default": TrainingSettings.shards},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "files-per-batch": {"help": "most files to take in one micro-batch; all waiting ones by default", "type": int},
     "every": {"help": "polling interval such as '5 minutes'; without it the stream ends when it has caught up"},
@@ -60,6 +64,7 @@ _OPTIONS = {
 _SOURCE = "pages fetch"
 _PACE = "every files-per-batch"
 _MATCHING = "token-vectors transformer min-score weights list-length"
+_TRAINING = "epochs learning-rate batch-rows shards"
 
 _COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
 
@@ -72,22 +77,20 @@ def _command(name: str, required: str, optional: str = "") -> Callable[[Command]
     return register
 
 
-def _page_source(spark: SparkSession, args: Arguments) -> PageSource:
+def _page_source(spark: SparkSession, args: Arguments, folder: str) -> PageSource:
+    """Recorded pages. A live search is recorded first, with the log of its requests, under ``folder``."""
     if bool(args.pages) == bool(args.fetch):
         raise SystemExit("Give either --pages or --fetch.")
     if args.pages:
         return recorded_pages(open_table(spark, args.pages))
-    return live_pages(pkgutil.resolve_name(args.fetch), crawl_id=int(datetime.now().timestamp()))
+    live = live_pages(pkgutil.resolve_name(args.fetch), crawl_id=int(datetime.now().timestamp()))
+    return recorded_pages(ingest.record_requests(live, open_table(spark, args.locations), folder)[0])
 
 
-def _postings(spark: SparkSession, args: Arguments) -> DataFrame:
-    read = read_posting_json if args.postings.endswith(".json") else open_table
-    return read(spark, args.postings)
-
-
-def _resumes(spark: SparkSession, args: Arguments) -> DataFrame:
-    read = read_resume_json if args.resumes.endswith(".json") else open_table
-    return read(spark, args.resumes)
+def _training(args: Arguments) -> TrainingSettings:
+    return TrainingSettings(
+        epochs=args.epochs, learning_rate=args.learning_rate, batch_rows=args.batch_rows, shards=args.shards
+    )
 
 
 def _posting_table(spark: SparkSession, args: Arguments) -> OutputTable:
@@ -121,7 +124,8 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 @_command("crawl", "locations hand-off", _SOURCE)
 def _crawl(spark: SparkSession, args: Arguments) -> None:
     """Page through the posting search and save the hits as JSON."""
-    ingest.crawl(_page_source(spark, args), open_table(spark, args.locations), ingest.hand_off(spark, args.hand_off))
+    locations, hits = open_table(spark, args.locations), ingest.hand_off(spark, args.hand_off)
+    ingest.crawl(_page_source(spark, args, args.hand_off), locations, hits)
 
 
 @_command("load", "hand-off table", "start-from")
@@ -134,7 +138,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Crawl, then load."""
     locations, hits = open_table(spark, args.locations), ingest.hand_off(spark, args.hand_off)
-    ingest.ingest(_page_source(spark, args), locations, hits, _posting_table(spark, args))
+    ingest.ingest(_page_source(spark, args, args.hand_off), locations, hits, _posting_table(spark, args))
 
 
 @_command("load-posting-files", "files table", "start-from")
@@ -157,8 +161,8 @@ def _load_resume_csv(spark: SparkSession, args: Arguments) -> None:
 
 @_command("convert", "kind files out")
 def _convert(spark: SparkSession, args: Arguments) -> None:
-    """Convert one CSV export of any size to JSON records."""
-    exports.convert_csv(spark, args.kind, args.files, args.out)
+    """Convert one CSV export of any size to JSON records; résumés keep their record number."""
+    exports.convert_csv(spark, args.kind, args.files, args.out, numbered=args.kind == "resumes_csv")
 
 
 @_command("convert-delivery", "files out")
@@ -172,34 +176,48 @@ def _convert_delivery(spark: SparkSession, args: Arguments) -> None:
 @_command("resume-report", "resumes out")
 def _resume_report(spark: SparkSession, args: Arguments) -> None:
     """Publish the five daily résumé reports."""
-    reports.publish_resume_reports(_resumes(spark, args), args.out)
+    reports.publish_resume_reports(open_resumes(spark, args.resumes), args.out)
 
 
 @_command("market-report", "postings table", "region-name region-code as-of out")
 def _market_report(spark: SparkSession, args: Arguments) -> None:
     """Store a region's postings and report on its job market."""
     region, as_of = (args.region_name, args.region_code), args.as_of or datetime.now(timezone.utc)
-    _deliver(reports.regional_market_report(_postings(spark, args), args.table, as_of, *region), args)
+    _deliver(reports.regional_market_report(open_postings(spark, args.postings), args.table, as_of, *region), args)
 
 
 @_command("recommend", "postings resumes", f"{_MATCHING} out")
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Recommend postings to every strong candidate."""
-    hits, resumes = _postings(spark, args), _resumes(spark, args)
+    hits, resumes = open_postings(spark, args.postings), open_resumes(spark, args.resumes)
     _deliver(recommend.recommend(hits, resumes, _matcher(spark, args), args.min_score), args)
 
 
-@_command("train", "resumes model", "epochs learning-rate out")
+@_command("crawl-and-recommend", "locations files work", f"{_SOURCE} {_MATCHING} out")
+def _crawl_and_recommend(spark: SparkSession, args: Arguments) -> None:
+    """Crawl, convert a résumé CSV, and recommend from both."""
+    matcher, cells = _matcher(spark, args), read_csv_export(spark, args.files, numbered=True)
+    search = _page_source(spark, args, args.work), open_table(spark, args.locations)
+    _deliver(workflows.crawl_and_recommend(*search, cells, matcher, args.work, args.min_score), args)
+
+
+@_command("convert-and-train", "files work", f"{_TRAINING} out")
+def _convert_and_train(spark: SparkSession, args: Arguments) -> None:
+    """Convert a résumé CSV, then train and save the match model."""
+    cells = read_csv_export(spark, args.files, numbered=True)
+    _deliver(workflows.convert_and_train(cells, args.work, _training(args)), args)
+
+
+@_command("train", "resumes model", f"{_TRAINING} out")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and save the match model, going on from its last finished epoch."""
-    settings = TrainingSettings(epochs=args.epochs, learning_rate=args.learning_rate)
-    _deliver(model.train(_resumes(spark, args), args.model, settings), args)
+    _deliver(model.train(open_resumes(spark, args.resumes), args.model, _training(args)), args)
 
 
 @_command("predict", "resumes model", "out")
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Score résumés with a saved match model."""
-    scored = with_predictions(_resumes(spark, args), open_table(spark, f"{args.model}/weights"))
+    scored = with_predictions(open_resumes(spark, args.resumes), open_table(spark, f"{args.model}/weights"))
     _deliver(scored.select("candidate_id", "prediction"), args)
 
 
@@ -224,14 +242,14 @@ def _stream_reports(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-recommend", "files postings table checkpoint", f"{_MATCHING} {_PACE}")
 def _stream_recommend(spark: SparkSession, args: Arguments) -> None:
     """Recommend postings to résumés as they land."""
-    inputs = _stream(spark, args, "resumes"), _postings(spark, args), _matcher(spark, args)
+    inputs = _stream(spark, args, "resumes"), open_postings(spark, args.postings), _matcher(spark, args)
     matches.recommend_to_arrivals(*inputs, args.table, args.checkpoint, args.min_score, args.every)
 
 
 @_command("stream-matches", "files resumes table checkpoint", f"{_MATCHING} {_PACE}")
 def _stream_matches(spark: SparkSession, args: Arguments) -> None:
     """Keep every candidate's list current as hits land."""
-    inputs = _stream(spark, args, "posting_hits"), _resumes(spark, args), _matcher(spark, args)
+    inputs = _stream(spark, args, "posting_hits"), open_resumes(spark, args.resumes), _matcher(spark, args)
     matches.follow_best_matches(*inputs, args.table, args.checkpoint, args.min_score, args.every)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators import hits, landed, paging, sketches
+from hireloom.operators import history, hits, landed, paging, sketches
 from hireloom.plans import deliveries, ingest
 from hireloom.runtime import scratch_path, spread
 from hireloom.schemas import CRAWLED_HIT, POSTING_FIELDS
@@ -30,6 +30,12 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.crawl_coverage(pages, locations)
 
 
+def crawl_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request of the recorded crawls with its status, its outcome and the crawl's hits so far."""
+    pages, locations = (read_table(spark, data_dir, name) for name in ("api_pages", "search_locations"))
+    return ingest.record_requests(recorded_pages(pages), locations, scratch_path(spark, "crawl"), crawls=pages)[1]
+
+
 def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting table after crawling and loading all recorded pages; ``is_new`` marks the inserted rows."""
     pages, table = read_table(spark, data_dir, "api_pages"), fresh_posting_table(spark, data_dir)
@@ -67,6 +73,12 @@ def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.posting_versions(read_table(spark, data_dir, "posting_hits"))
 
 
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of every posting in the feed: its versions, when each held and what it changed."""
+    versions = history.posting_history(read_table(spark, data_dir, "posting_hits"))
+    return OutputTable(spark, scratch_path(spark, "history")).replace(versions).frame
+
+
 def cap_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first thousand hits, for a trial run of the recommender."""
     return hits.earliest_hits(read_table(spark, data_dir, "posting_hits"))

@@ -56,6 +56,18 @@ CRAWL_COVERAGE = f"""
       ON stop.crawl_id = progress.crawl_id AND stop.location_ord = progress.location_ord
      AND stop.page = pages_read + 1"""
 
+CRAWL_REQUEST_LOG = f"""
+    WITH {_PAGES},
+    requests AS (
+        SELECT *, CAST(unnest(range(1, pages_read + 2)) AS INTEGER) AS page FROM ({CRAWL_COVERAGE})),
+    answered AS (
+        SELECT crawl_id, location_ord, page, requests.location, status,
+               IF(page <= pages_read, 'ok', replace(stop_reason, 'not_searched', 'missing_page')) AS outcome,
+               IF(page <= pages_read, len(jobs), 0) AS hits
+        FROM requests LEFT JOIN parsed_pages USING (crawl_id, location_ord, page))
+    SELECT *, CAST(sum(hits) OVER (PARTITION BY crawl_id ORDER BY location_ord, page) AS BIGINT) AS hits_so_far
+    FROM answered"""
+
 INGEST_POSTINGS_STREAM = f"""
     SELECT {TEN_FIELDS}, crawl_id FROM ({_PAGE_HITS}) WHERE {_UNSEEN}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY crawl_id, location_ord, page, pos) = 1"""
@@ -89,6 +101,22 @@ LOAD_OUTCOMES_BY_BATCH = """
 
 DISTINCT_POSTINGS = f"SELECT {TEN_FIELDS}, count(*) AS hits FROM posting_hits GROUP BY ALL"
 
+_EDITABLE = [field for field in POSTING_FIELDS if field not in ("id", "location")]
+_EDITS = ", ".join(f"IF({field} IS DISTINCT FROM lag({field}) OVER by_time, '{field}', NULL)" for field in _EDITABLE)
+
+POSTING_HISTORY = f"""
+    WITH compared AS (
+        SELECT *, row_number() OVER by_time AS place, list_filter([{_EDITS}], lambda name: name IS NOT NULL) AS edits
+        FROM posting_hits WHERE id != 0
+        WINDOW by_time AS (PARTITION BY id ORDER BY fetched_at, hit_id)),
+    numbered AS (
+        SELECT *, CAST(count_if(place = 1 OR len(edits) > 0) OVER (PARTITION BY id ORDER BY place) AS INT) AS version
+        FROM compared)
+    SELECT id, version, {", ".join(_EDITABLE)}, min(fetched_at) AS valid_from,
+           lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to, count(*) AS hits,
+           IF(version = 1, [], min_by(edits, place)) AS changed_fields
+    FROM numbered GROUP BY id, version, {", ".join(_EDITABLE)}"""
+
 CAP_POSTINGS = f"SELECT hit_id, {TEN_FIELDS} FROM posting_hits ORDER BY hit_id LIMIT 1000"
 
 DAILY_HITS_STREAM = """

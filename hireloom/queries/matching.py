@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators import matching, overlap, paging
+from hireloom.operators import agreement, matching, overlap, paging
 from hireloom.operators.candidates import prepared, strong
 from hireloom.operators.hits import unseen_postings
 from hireloom.operators.matching import Matcher
-from hireloom.plans import recommend
+from hireloom.plans import recommend, workflows
 from hireloom.plans.ingest import load_hits
 from hireloom.queries.embeddings import standard_encoder
 from hireloom.queries.ingest import fresh_posting_table
 from hireloom.queries.market import recent_postings
-from hireloom.runtime import scratch_path
+from hireloom.runtime import scratch_path, spread
 from hireloom.schemas import RANKED_MATCH
 from hireloom.sources.output import OutputTable
+from hireloom.sources.pages import recorded_pages
 from hireloom.sources.tables import read_files, read_table, stream_table
 from hireloom.streaming import matches
 
@@ -49,6 +50,13 @@ def recommend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_from_files(posting_files, resume_files, _matcher(spark, data_dir))
 
 
+def crawl_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten crawled postings for every strong record of the raw résumé cells, through the JSON of both."""
+    pages, locations = (read_table(spark, data_dir, name) for name in ("api_pages", "search_locations"))
+    cells, folder = spread(read_table(spark, data_dir, "resume_cells")), scratch_path(spark, "workflow")
+    return workflows.crawl_and_recommend(recorded_pages(pages), locations, cells, _matcher(spark, data_dir), folder)
+
+
 def ingest_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten different postings per candidate from the posting table, after loading the recorded pages into it."""
     table = fresh_posting_table(spark, data_dir)
@@ -127,6 +135,11 @@ def match_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matcher(spark, data_dir).score_histogram(_candidates(spark, data_dir), _postings(spark, data_dir))
 
 
+def evaluate_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well text scores rank résumés as their labels do, per target position and overall."""
+    return agreement.score_agreement(_resumes(spark, data_dir), _matcher(spark, data_dir))
+
+
 def company_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which companies fill the recommendation lists."""
     return matching.company_exposure(recommend_jobs(spark, data_dir))

@@ -132,3 +132,29 @@ COMPANY_EXPOSURE = f"""
     SELECT company, count(*) AS slots, count(DISTINCT candidate_id) AS candidates,
            count(*) FILTER (rank = 1) AS first_places, avg(match_score) AS avg_score
     FROM ({RECOMMEND_JOBS}) GROUP BY company"""
+
+
+def _mean_rank(value: str) -> str:
+    group = "PARTITION BY scope, job_position_name"
+    return f"rank() OVER ({group} ORDER BY {value}) + (count(*) OVER ({group}, {value}) - 1) / 2"
+
+
+EVALUATE_RECOMMENDER = f"""
+    WITH scored AS (
+        SELECT job_position_name, matched_score,
+               round(0.6 * {cosine("responsibilities_embedding", "objective_embedding")}
+                     + 0.4 * {cosine("responsibilities_embedding", "skills_embedding")}, 6) AS text_score
+        FROM ({with_embeddings("SELECT * FROM resumes WHERE isfinite(matched_score)")})),
+    ranked AS (
+        SELECT *, {_mean_rank("text_score")} AS text_rank, {_mean_rank("matched_score")} AS label_rank
+        FROM (SELECT 'position' AS scope, * FROM scored
+              UNION ALL SELECT 'all', NULL, matched_score, text_score FROM scored))
+    SELECT scope, job_position_name, count(text_rank) AS n, count(*) FILTER (matched_score > 0.85) AS strong,
+           (SELECT avg((sign(high.text_score - low.text_score) + 1) / 2)
+            FROM ranked AS high, ranked AS low
+            WHERE high.matched_score > 0.85 AND low.matched_score <= 0.85
+              AND high.scope = own.scope AND high.job_position_name IS NOT DISTINCT FROM own.job_position_name
+              AND low.scope = own.scope AND low.job_position_name IS NOT DISTINCT FROM own.job_position_name) AS auc,
+           nullif(corr(text_rank, label_rank), 'NaN') AS rank_correlation
+    FROM (SELECT * FROM ranked UNION ALL BY NAME SELECT 'all' AS scope) AS own
+    GROUP BY scope, job_position_name"""

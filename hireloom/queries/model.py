@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators import features, inference
-from hireloom.plans import model
-from hireloom.runtime import scratch_path
+from hireloom.operators import features, inference, suggestions
+from hireloom.plans import model, workflows
+from hireloom.runtime import scratch_path, spread
 from hireloom.sources.tables import read_table
 
 
@@ -33,6 +33,12 @@ def train_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.train(_resumes(spark, data_dir), scratch_path(spark, "model"))
 
 
+def convert_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled record of the raw résumé cells, scored by a regressor trained on their converted JSON."""
+    cells = spread(read_table(spark, data_dir, "resume_cells"))
+    return workflows.convert_and_train(cells, scratch_path(spark, "workflow"))
+
+
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regressor's train and test error before training and after each epoch."""
     return model.fit(_resumes(spark, data_dir), scratch_path(spark, "progress")).history
@@ -54,6 +60,11 @@ def predict_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.with_predictions(_resumes(spark, data_dir), weights).select("candidate_id", "prediction")
 
 
+def suggest_target_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every résumé, the ten known target positions that the network in ``model_weights`` scores highest."""
+    return suggestions.suggest_positions(_resumes(spark, data_dir), read_table(spark, data_dir, "model_weights"))
+
+
 def match_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean squared error of the network in ``model_weights`` per target position."""
     return inference.error_by_position(_resumes(spark, data_dir), read_table(spark, data_dir, "model_weights"))

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from hireloom.cli import main
 from hireloom.queries import ingest_sql, market_sql, matching_sql, resumes_sql
-from hireloom.sources.tables import open_table
+from hireloom.sources.tables import open_postings, open_table
 from tests.support import assert_same, records, rows, run_sql
 
 ENCODER = "--token-vectors {data}/token_vectors.parquet"
@@ -93,6 +93,34 @@ def test_from_json_files_to_recommendations(run, tmp_path, suffix):
     assert_same(rows(lists, "rank", "id"), [(1, 1), (2, 2)])
 
 
+@pytest.fixture
+def resume_csv(tmp_path):
+    lines = (f"['SQL'],Data Engineer,sql,{0.9 if number % 2 else 0.1}\n" for number in range(30))
+    (tmp_path / "resumes.csv").write_text("skills,job_position_name,career_objective,matched_score\n" + "".join(lines))
+    return "--files {tmp}/resumes.csv"
+
+
+@pytest.mark.parametrize("form", ["", "/0*/*.json"], ids=["folder", "files"])
+def test_training_reads_all_that_convert_wrote(run, resume_csv, form):
+    convert = f"convert --kind resumes_csv {resume_csv} --out {{tmp}}/json"
+    stepwise = run(convert, f"train --resumes {{tmp}}/json{form} --model {{tmp}}/model --epochs 1 --out {{out}}")
+    assert sorted(rows(stepwise, "candidate_id")) == [(number,) for number in range(30)]
+    at_once = run(f"convert-and-train {resume_csv} --work {{tmp}}/work --epochs 1 --out {{tmp}}/both", read="both")
+    assert_same(rows(at_once, "row_no", "split", "matched_score", "prediction"), rows(stepwise))
+    assert set(rows(at_once, "num_features", "active_features")) == {(1, 1)}
+
+
+@pytest.mark.parametrize("form", ["", "/0*/*.json"], ids=["folder", "files"])
+def test_the_recommender_reads_all_that_the_crawl_wrote(spark, run, resume_csv, data_root, tmp_path, form):
+    search = CRAWL.partition(" --hand-off")[0]
+    at_once = run(f"crawl-and-recommend {search} {resume_csv} {ENCODER} --work {{tmp}} --out {{tmp}}/both", read="both")
+    hits = open_postings(spark, f"{tmp_path}/hits{form}")
+    assert hits.count() == len(run_sql(ingest_sql.CRAWL_POSTINGS, data_root / "sf0.001"))
+    again = run(f"recommend --postings {{tmp}}/hits{form} --resumes {{tmp}}/resumes{form} {ENCODER} --out {{out}}")
+    assert_same(rows(again), rows(at_once))
+    assert set(rows(at_once, "row_no")) == {(number,) for number in range(1, 30, 2)}
+
+
 def test_streamed_reports_are_published(run):
     command = "stream-reports --files {data}/resumes.parquet --out {out} --checkpoint {tmp}/progress"
     assert run(command, read="out/Top_Skills").count() == 5

@@ -9,7 +9,13 @@ from hireloom.queries.catalog import all_queries
 from tests.support import NOON, arrow_table, assert_same, records, run_sql
 from tests.test_queries_against_sql import STATED
 
-NEED_LABELS = {"train_match_model", "training_loss_history", "tune_match_model", "linear_match_baseline"}
+NEED_LABELS = {
+    "train_match_model",
+    "convert_and_train",
+    "training_loss_history",
+    "tune_match_model",
+    "linear_match_baseline",
+}
 FILE_KINDS = ("postings_json", "resumes_json", "resumes_csv", "merged_csv", "descriptions_csv")
 BARE_ROWS = {
     "search_locations": [{"location_ord": 0, "location": "California"}],
