@@ -7,9 +7,8 @@ texts is reduced to its distinct words, each is merged once, and array gathers s
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,53 +18,23 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hireloom.llm.text import map_texts, offsets_of, split_words, to_lists
+from hireloom.llm.merges import MergeTable
+from hireloom.llm.text import bounded_slices, offsets_of, split_words, to_lists, whole_text
 
 MAX_VOCABULARY_BYTES = 64 << 20
-_CACHED_WORDS = 400_000
-_CACHED_WORD_LENGTH = 64
-_POSITION_BITS = 32
-_NO_MERGE = (1 << 28) << _POSITION_BITS
+_CACHED_WORDS = 500_000
+_CACHED_BYTES = 32 << 20
+# No text holds a surrogate code point, so among a word's pieces each can stand for a special token.
+_SURROGATES = range(0xD800, 0xE000)
 
 
-def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
-    """Merge the leftmost lowest-ranked adjacent pair until none has a rank, in O(n log n).
-
-    ``merged[rank]`` is the symbol that the pair of that rank becomes. Leaf i of the tree holds the rank of the
-    pair that starts at position i, followed by i itself, and each inner node the least of its two children.
-    """
-    size = len(symbols)
-    if size < 2:
-        return symbols
-    tree = [_NO_MERGE] * (2 * size)
-    for position, pair in enumerate(pairwise(symbols)):
-        if pair in ranks:
-            tree[size + position] = ranks[pair] << _POSITION_BITS | position
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(position: int, rank: int | None) -> None:
-        node = size + position
-        least = _NO_MERGE if rank is None else rank << _POSITION_BITS | position
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    # The closing None stands beside both ends of the word, and pairs with nothing.
-    symbols = [*symbols, None]
-    before, after = list(range(-1, size)), list(range(1, size + 1))
-    while tree[1] != _NO_MERGE:
-        rank, left = divmod(tree[1], 1 << _POSITION_BITS)
-        right = after[left]
-        symbols[left], symbols[right] = merged[rank], None
-        after[left], before[after[right]] = after[right], left
-        update(right, None)
-        update(left, ranks.get((symbols[left], symbols[after[left]])))
-        if left:
-            update(before[left], ranks.get((symbols[before[left]], symbols[left])))
-    return [symbol for symbol in symbols if symbol is not None]
+def _alphabet(ids: dict[str, int], word_end: str) -> np.ndarray:
+    """The id of each code point inside a piece and at its end, or -1; the last column is for all higher ones."""
+    letters = {letter for token in ids if len(letter := token.removesuffix(word_end)) == 1}
+    table = np.full((2, ord(max(letters)) + 2), -1, np.int32)
+    for letter in letters:
+        table[:, ord(letter)] = ids.get(letter, -1), ids.get(letter + word_end, -1)
+    return table
 
 
 def _read_vocabulary(path: str) -> dict:
@@ -82,38 +51,85 @@ def _read_vocabulary(path: str) -> dict:
         or spec["decoder"]
         or any(model.get(option) for option in options)
         or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        or len(added) > len(_SURROGATES)
         or splitter.pre_tokenizer.pre_tokenize_str(" \t\n")
     ):
         raise ValueError(f"{path} is not a plain BPE vocabulary that drops white space and marks word ends.")
     ids, special = model["vocab"], {token["content"]: token["id"] for token in added}
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     names = {number: token for token, number in (ids | special).items()}
+    word_end, stand_ins = model["end_of_word_suffix"], dict(zip(special, map(chr, _SURROGATES)))
     return {
-        "ids": ids,
-        "special": special,
-        "special_pattern": re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len)[::-1])) or '(?!)'})"),
-        "word_end": model["end_of_word_suffix"],
-        "ranks": {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-        "merged": [ids[left + right] for left, right in merges],
+        "alphabet": _alphabet(ids | {stand_ins[token] + word_end: special[token] for token in special}, word_end),
+        "rules": np.array([(ids[left], ids[right], ids[left + right]) for left, right in merges], int).reshape(-1, 3),
         "names": pa.array([names.get(number) for number in range(max(names) + 1)], pa.string()),
+        "stand_ins": stand_ins,
         "normalizer": splitter.normalizer,
         "pre_tokenizer": splitter.pre_tokenizer,
     }
 
 
-class _Memo(dict):
-    """The results of a function for short strings; it starts afresh when full."""
-
-    def __init__(self, compute):
-        self._compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(key) <= _CACHED_WORD_LENGTH:
-            self[key] = value
-        return value
+def _regrouped(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of ``sizes`` over consecutive runs of the given lengths."""
+    return np.diff(offsets_of(sizes)[offsets_of(counts)])
+
+
+class _Encoder:
+    """Encodes the texts of one task, remembering the ids of a bounded number of words."""
+
+    def __init__(self, vocabulary: dict):
+        self._alphabet, self._stand_ins = vocabulary["alphabet"], vocabulary["stand_ins"]
+        self._normalize = vocabulary["normalizer"].normalize_str
+        self._cut = vocabulary["pre_tokenizer"].pre_tokenize_str
+        longest_first = sorted(self._stand_ins, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._merges = MergeTable(vocabulary["rules"])
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        if len(self._known) > _CACHED_WORDS or self._known_bytes > _CACHED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        words = split_words(texts)
+        codes, distinct = words.coded()
+        spellings = distinct.to_numpy(zero_copy_only=False)
+        self._learn([word for word in spellings if word not in self._known])
+        packed = list(map(self._known.get, spellings))
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ids = to_lists(np.frombuffer(b"".join(packed), np.int32), lengths).take(codes).flatten()
+        return to_lists(ids, _regrouped(lengths[codes], words.counts))
+
+    def _pieces(self, word: str) -> list[str]:
+        pieces = []
+        for part in self._special.split(word):
+            if part in self._stand_ins:
+                pieces.append(self._stand_ins[part])
+            else:
+                pieces += [piece for piece, _ in self._cut(self._normalize(part))]
+        return pieces
+
+    def _learn(self, words: list[str]) -> None:
+        by_word = list(map(self._pieces, words))
+        pieces = list(chain.from_iterable(by_word))
+        lengths, counts = (np.fromiter(map(len, runs), np.int64, len(runs)) for runs in (pieces, by_word))
+        letters = np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), "<i4")
+        symbols, ends = self._alphabet[0].take(letters, mode="clip"), np.cumsum(lengths) - 1
+        symbols[ends] = self._alphabet[1].take(letters[ends], mode="clip")
+        lengths = _regrouped(symbols >= 0, lengths)
+        merged = self._merges.merge_pieces(symbols[symbols >= 0], lengths)
+        packed = merged[merged >= 0].astype(np.int32).tobytes()
+        bounds = (4 * offsets_of(_regrouped(merged >= 0, _regrouped(lengths, counts)))).tolist()
+        self._known.update(zip(words, map(packed.__getitem__, map(slice, bounds, bounds[1:]))))
+        self._known_bytes += len(packed) + len(letters)
+
+
+def _decoded(ids: pa.ListArray, names: pa.StringArray) -> pa.StringArray:
+    numbers = ids.flatten().fill_null(-1).to_numpy()
+    tokens = names.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(names))))
+    counts = pc.list_value_length(ids).fill_null(0).to_numpy()
+    if tokens.null_count:
+        counts = _regrouped(tokens.is_valid().to_numpy(zero_copy_only=False), counts)
+    return pc.binary_join(to_lists(tokens.drop_null(), counts), " ")
 
 
 class BytePairCodec:
@@ -128,61 +144,30 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, with nothing added, cut off or padded."""
-        return map_texts(self._encoder(), text, "array<int>")
+
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return self._encoded(batches)
+
+        return F.arrow_udf(encode_texts, "array<int>")(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The tokens joined by spaces, word-end marks included. Null and unknown ids are skipped."""
 
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(self._decoded, batches)
+        def decode_ids(batch: pa.Array) -> pa.Array:
+            return _decoded(batch, self._vocabulary.value["names"])
 
         return F.arrow_udf(decode_ids, "string")(ids)
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's ``ids`` and the text ``decoded`` from them, made in one pass."""
-        encode = self._encoder()
 
-        def both(texts: pa.StringArray) -> pa.StructArray:
-            ids = encode(texts)
-            return pa.StructArray.from_arrays([ids, self._decoded(ids)], ["ids", "decoded"])
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encoded(batches):
+                decoded = _decoded(ids, self._vocabulary.value["names"])
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-        return map_texts(both, text, "ids array<int>, decoded string")
+        return F.arrow_udf(encode_and_decode, "ids array<int>, decoded string")(whole_text(text))
 
-    def _piece_ids(self, piece: str) -> bytes:
-        tables = self._vocabulary.value
-        letters = map(tables["ids"].get, [*piece[:-1], piece[-1] + tables["word_end"]])
-        symbols = [symbol for symbol in letters if symbol is not None]
-        return array("i", merge_symbols(symbols, tables["ranks"], tables["merged"])).tobytes()
-
-    def _word_ids(self, word: str, pieces: _Memo) -> bytes:
-        tables, found = self._vocabulary.value, []
-        for part in tables["special_pattern"].split(word):
-            if part in tables["special"]:
-                found.append(array("i", [tables["special"][part]]).tobytes())
-            else:
-                cut = tables["pre_tokenizer"].pre_tokenize_str(tables["normalizer"].normalize_str(part))
-                found += [pieces[piece] for piece, _ in cut]
-        return b"".join(found)
-
-    def _encoder(self):
-        pieces = _Memo(self._piece_ids)
-        known = _Memo(lambda word: self._word_ids(word, pieces))
-
-        def encode(texts: pa.StringArray) -> pa.ListArray:
-            words = split_words(texts)
-            codes, distinct = words.coded()
-            packed = [known[word] for word in distinct.to_numpy(zero_copy_only=False)]
-            lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-            ids = to_lists(np.frombuffer(b"".join(packed), np.int32), lengths).take(codes).flatten()
-            return to_lists(ids, np.diff(offsets_of(lengths[codes])[offsets_of(words.counts)]))
-
-        return encode
-
-    def _decoded(self, ids: pa.ListArray) -> pa.StringArray:
-        names = self._vocabulary.value["names"]
-        numbers = ids.flatten().fill_null(-1).to_numpy()
-        tokens = names.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(names))))
-        counts = pc.list_value_length(ids).fill_null(0).to_numpy()
-        if tokens.null_count:
-            counts = np.diff(offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets_of(counts)])
-        return pc.binary_join(to_lists(tokens.drop_null(), counts), " ")
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        encoder = _Encoder(self._vocabulary.value)
+        return (encoder.encode(texts[part]) for texts in batches for part in bounded_slices(texts))

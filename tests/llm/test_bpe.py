@@ -4,17 +4,20 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hireloom.llm import queries
-from hireloom.llm.bpe import BytePairCodec, merge_symbols
+from hireloom.llm.bpe import BytePairCodec
+from hireloom.llm.merges import MergeTable
 from tests.llm.support import documents, prose
 from tests.support import assert_same, rows, stored_records
 
 SYMBOLS = st.integers(0, 5)
+PAIRS = st.tuples(SYMBOLS, SYMBOLS)
 ODD_TEXTS = [
     None,
     "",
@@ -39,14 +42,21 @@ def library():
     return round_trip
 
 
-@given(st.lists(SYMBOLS, max_size=40), st.dictionaries(st.tuples(SYMBOLS, SYMBOLS), SYMBOLS, min_size=8))
-@settings(max_examples=300, deadline=None)
-def test_the_tree_takes_the_leftmost_lowest_rank(symbols, merges):
-    ranks, merged, expected = {pair: rank for rank, pair in enumerate(merges)}, list(merges.values()), list(symbols)
-    while choices := [(ranks[pair], at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in ranks]:
+def merged_plainly(symbols, merges):
+    ranks, merged, symbols = {pair: rank for rank, pair in enumerate(merges)}, list(merges.values()), list(symbols)
+    while choices := [(ranks[pair], at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]:
         rank, at = min(choices)
-        expected[at : at + 2] = [merged[rank]]
-    assert merge_symbols(symbols, ranks, merged) == expected
+        symbols[at : at + 2] = [merged[rank]]
+    return symbols
+
+
+@pytest.mark.parametrize("copies", [1, 30], ids=["one by one", "in arrays"])
+@given(st.lists(st.lists(SYMBOLS, max_size=40), max_size=5), st.dictionaries(PAIRS, SYMBOLS, min_size=8))
+@settings(max_examples=300, deadline=None)
+def test_the_tree_takes_the_leftmost_lowest_rank(copies, pieces, merges):
+    table, pieces = MergeTable(np.array([(*pair, merged) for pair, merged in merges.items()])), pieces * copies
+    found = table.merge_pieces(np.array(sum(pieces, []), int), np.array(list(map(len, pieces)), int))
+    assert found[found >= 0].tolist() == sum((merged_plainly(piece, merges) for piece in pieces), [])
 
 
 def test_odd_texts_are_coded_as_the_library_does(spark, library):
