@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.operators.numbering import uniform_draw
 from hireloom.runtime import broadcast_if_small
 
 
@@ -12,11 +13,14 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     Labels other than 0 and 1 are ignored, and an id with both counts as 1. The draw is made among the labels,
     so the ids travel to the scan of the texts and no text is shuffled.
     """
+    usable = labels.where(F.col(label).isin(0, 1))
+    ids, draw = usable.agg(F.approx_count_distinct("doc_id")).first()[0], uniform_draw(["doc_id"], "examples")
+    # Only the lowest draws can be among the first, so the sort sees a bounded number of rows.
     drawn = (
-        labels.where(F.col(label).isin(0, 1))
+        usable.where(draw * ids < 2 * max_examples + 100)
         .groupBy("doc_id")
         .agg(F.max(F.col(label) == 1).alias("positive"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(draw, "doc_id")
         .limit(max_examples)
     )
     return docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id")

@@ -10,8 +10,8 @@ from tests.support import assert_same, rows
 
 
 def searched(spark, vectors, k, **options):
-    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").selectExpr("*", "1 AS id", "2 AS rank")
-    sparse = quantize(frame, "vec_id", "embedding", 4)
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    sparse = quantize(frame.selectExpr("*", "1 AS id", "2 AS rank"), "vec_id", "embedding", 4)
     return rows(top_k_inner_product(sparse.where("id % 5 = 0"), sparse, k, **options))
 
 
