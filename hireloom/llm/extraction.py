@@ -1,12 +1,14 @@
 """The main text of web pages by tag-path ratios (after Wu et al., CIKM 2013).
 
 The blocks of an article share a few tag paths, and hold more text and punctuation than the rest of a page. Both
-are averaged per path, smoothed across neighbouring paths, fused, and held against the page's best path. Deciding
+are summed per path, smoothed across neighbouring paths, fused, and held against the page's best path. Deciding
 by path keeps a one-word paragraph of the article, and smoothing keeps its headings, lists and quotations.
 """
 
 import math
+import operator
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,13 +34,21 @@ _BOX_TAGS = _CONTENT_TAGS | {"body", "div", "section"}
 _ACROSS_BOX = 0.15
 # The weight of paths outside the part that a page declares as its content.
 _OUTSIDE_CONTENT = 0.02
+# The weight of paths outside the story of a headline.
+_OUTSIDE_STORY = 0.4
+# A story has at least so many times its headline's text, and lies at most so many levels above it.
+_STORY_LENGTH, _STORY_LEVELS = 4, 3
 
 
-def _totals(paths: list[TagPath], own) -> dict[TagPath, float]:
-    """A measure summed over each path and all below it."""
+def _length(path: TagPath) -> int:
+    return sum(map(len, path.blocks))
+
+
+def _totals(paths: list[TagPath], own: Callable[[TagPath], float], combine=operator.add) -> dict[TagPath, float]:
+    """A measure summed, or otherwise combined, over each path and all below it."""
     totals = {path: own(path) for path in paths}
     for path in paths[:0:-1]:
-        totals[path.parent] += totals[path]
+        totals[path.parent] = combine(totals[path.parent], totals[path])
     return totals
 
 
@@ -52,7 +62,7 @@ def _eligible(paths: list[TagPath]) -> dict[TagPath, bool]:
 
     An element that wraps <main>, or the headline and most of the text, is a frame whatever it is named.
     """
-    characters = _totals(paths, lambda path: sum(map(len, path.blocks)))
+    characters = _totals(paths, _length)
     mains = _totals(paths, lambda path: path.tag == "main")
     headlines = _totals(paths, lambda path: path.tag == "h1")
     declared = {paths[0]: False}
@@ -67,7 +77,7 @@ def _eligible(paths: list[TagPath]) -> dict[TagPath, bool]:
 
 
 def _unlinked_share(path: TagPath) -> float:
-    return max(0.0, 1 - path.linked_characters / sum(map(len, path.blocks)))
+    return max(0.0, 1 - path.linked_characters / _length(path))
 
 
 def _smoothed(ratios: dict[TagPath, float], declared: dict[TagPath, bool]) -> dict[TagPath, float]:
@@ -90,34 +100,64 @@ def _smoothed(ratios: dict[TagPath, float], declared: dict[TagPath, bool]) -> di
     return smoothed
 
 
+def _stories(paths: list[TagPath], leaves: list[TagPath]) -> dict[TagPath, TagPath]:
+    """For each headline, the innermost path close around it that holds several times its text.
+
+    A headline over the whole page, or over another one's story, names the site and has none.
+    """
+    eligible, stories = set(leaves), {}
+    characters = _totals(paths, lambda path: path in eligible and _unlinked_share(path) * _length(path))
+    for headline in (path for path in leaves if path.tag == "h1"):
+        story = headline.parent
+        for _ in range(_STORY_LEVELS):
+            if story.parent and characters[story] >= _STORY_LENGTH * _length(headline):
+                stories.setdefault(headline, story)
+            story = story.parent or story
+    within = _totals(paths, set(stories.values()).__contains__)
+    return {headline: story for headline, story in stories.items() if within[story] == 1}
+
+
 def content_paths(paths: list[TagPath], threshold: float) -> set[TagPath]:
-    """The paths whose fused ratio reaches ``threshold`` times the page's highest."""
+    """The paths whose fused ratio reaches ``threshold`` times the page's highest.
+
+    A path's sums are divided by the root of its number of blocks, so that neither one long notice nor many short
+    remarks outweigh a run of paragraphs.
+    """
     declared = _eligible(paths)
     leaves = [path for path in declared if path.blocks]
+    stories = _stories(paths, leaves)
+    told = set(stories.values())
+    for path in paths:
+        if path.parent in told:
+            told.add(path)
     outside = _OUTSIDE_CONTENT if any(declared[path] for path in leaves) else 1.0
     lengths, punctuation = {}, {}
     for path in leaves:
-        weight = _unlinked_share(path) * (1.0 if declared[path] else outside) / len(path.blocks)
-        lengths[path] = weight * sum(map(len, path.blocks))
+        standing = (1.0 if declared[path] else outside) * (1.0 if path in told else _OUTSIDE_STORY)
+        weight = standing * _unlinked_share(path) / math.sqrt(len(path.blocks))
+        lengths[path] = weight * _length(path)
         punctuation[path] = weight * sum(1 + len(_PUNCTUATION.findall(block)) for block in path.blocks)
     lengths, punctuation = _smoothed(lengths, declared), _smoothed(punctuation, declared)
-    # A list of links borrows nothing from its neighbours, but a headline may be a link.
-    fused = {
-        path: math.sqrt(lengths[path] * punctuation[path]) * (1.0 if path.tag == "h1" else _unlinked_share(path))
-        for path in leaves
-    }
+
+    def fusion(path: TagPath) -> float:
+        return math.sqrt(lengths[path] * punctuation[path])
+
+    # A list of links borrows nothing from its neighbours. A headline, linked or boxed, stands with its story.
+    fused = {path: fusion(path) * _unlinked_share(path) for path in leaves}
+    best_below = _totals(paths, lambda path: fused.get(path, 0.0), max)
+    fused |= {headline: best_below[story] for headline, story in stories.items()}
     floor = threshold * max(fused.values(), default=0.0)
     return {path for path, ratio in fused.items() if ratio >= floor and ratio > 0}
 
 
-def page_text(markup: str, threshold: float = 0.3) -> str:
+def page_text(markup: str, threshold: float = 0.5) -> str:
     """The content blocks of one page, in page order and joined by empty lines."""
     page = Page(markup)
     content = content_paths(page.paths, threshold)
     return "\n\n".join(text for path, text in page.blocks if path in content)
 
 
-def main_text(markup: Column | str, threshold: float = 0.3) -> Column:
+def main_text(markup: Column | str, threshold: float = 0.5) -> Column:
     """The article in a column of HTML, without menus, notices, adverts, forms, comments, scripts or markup.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by two

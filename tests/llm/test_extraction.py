@@ -40,6 +40,14 @@ def test_ratios_alone_find_the_content_of_an_unlabelled_page():
     assert blocks(page) == ["Title", FIRST, "Yes.", SECOND]
 
 
+def test_the_headline_tells_its_story_from_long_unlabelled_remarks():
+    remarks = "".join(f"<div><p>{prose(40, number)}</div>" for number in range(6))
+    page = f"""<div><h1>Site</h1><ul>{LINKS}</ul></div><div class="a">{prose(40, 9)}</div>
+        <div class="b"><div class="c"><h1>Title</h1></div><div class="d"><p>{FIRST}<p>{SECOND}<p>{OTHER}</div></div>
+        <div class="e">{remarks}</div>"""
+    assert blocks(page) == ["Title", FIRST, SECOND, OTHER]
+
+
 def test_frames_around_the_content_are_not_furniture():
     page = f'<form><div class="sidebar-layout"><div><h1>Title</h1><p>{FIRST}</div><aside>Tags</aside></div></form>'
     assert blocks(page) == ["Title", FIRST]
@@ -64,7 +72,7 @@ def test_odd_markup(markup, expected):
     assert page_text(markup) == expected
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div <li> </ul> <h1> <!-- <script> <label> \" = &# a . \n".split(" "))))
+@given(st.lists(st.sampled_from('< > </ <p> </p> <div <li> <h1> <!-- <script> <label> " = &# a . \n'.split(" "))))
 @settings(deadline=None)
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in blocks("".join(parts)))
