@@ -29,7 +29,10 @@ _FURNITURE_NAMES = frozenset(
 # Words that turn the next one into a remark about the layout, as in 'has-sidebar'.
 _QUALIFIERS = frozenset(("has", "no", "with", "without"))
 _CONTENT_TAGS = frozenset(("article", "main"))
+# Words that make a header that of an article and not of the page.
+_ARTICLE_NAMES = frozenset(("article", "entry", "post", "story"))
 _BOX_TAGS = _CONTENT_TAGS | {"body", "div", "section"}
+_ARRANGING = frozenset((("article", "div"), ("article", "section"), ("main", "section")))
 # The share of a ratio that smoothing carries across the edge of a box. Other elements pass it on whole.
 _ACROSS_BOX = 0.15
 # The weight of paths outside the part that a page declares as its content.
@@ -57,22 +60,23 @@ def _is_furniture(path: TagPath) -> bool:
     return path.tag in _FURNITURE_TAGS or (path.tag not in HEADINGS and not _FURNITURE_NAMES.isdisjoint(names))
 
 
-def _eligible(paths: list[TagPath]) -> dict[TagPath, bool]:
-    """The paths outside furniture, and whether each lies in declared content.
+def _eligible(paths: list[TagPath]) -> dict[TagPath, str]:
+    """The paths outside furniture, each with the innermost tag that declares it to be content, or ''.
 
     An element that wraps <main>, or the headline and most of the text, is a frame whatever it is named.
     """
     characters = _totals(paths, _length)
     mains = _totals(paths, lambda path: path.tag == "main")
     headlines = _totals(paths, lambda path: path.tag == "h1")
-    declared = {paths[0]: False}
+    declared = {paths[0]: ""}
     for path in paths[1:]:
         if path.parent in declared:
-            page_header = not declared[path.parent] and "header" in (path.tag, *path.names)
+            in_article = declared[path.parent] or not _ARTICLE_NAMES.isdisjoint(path.names + path.parent.names)
+            page_header = not in_article and "header" in (path.tag, *path.names)
             dominant = headlines[path] and 2 * characters[path] > characters[paths[0]]
             frame = mains[path] or (dominant and (path.tag in _BOX_TAGS or path.tag == "form"))
             if frame or not (page_header or _is_furniture(path)):
-                declared[path] = declared[path.parent] or path.tag in _CONTENT_TAGS
+                declared[path] = path.tag if path.tag in _CONTENT_TAGS else declared[path.parent]
     return declared
 
 
@@ -80,14 +84,14 @@ def _unlinked_share(path: TagPath) -> float:
     return max(0.0, 1 - path.linked_characters / _length(path))
 
 
-def _smoothed(ratios: dict[TagPath, float], declared: dict[TagPath, bool]) -> dict[TagPath, float]:
+def _smoothed(ratios: dict[TagPath, float], declared: dict[TagPath, str]) -> dict[TagPath, float]:
     """For each path the largest ratio of any path, damped by the boxes that lie between the two.
 
-    Boxes inside declared content only arrange it, and do not damp.
+    The boxes of an article, and the sections of <main>, only arrange it and do not damp.
     """
 
     def damping(path: TagPath) -> float:
-        arranging = path.tag != "article" and declared[path.parent]
+        arranging = (declared.get(path.parent), path.tag) in _ARRANGING
         return _ACROSS_BOX if path.tag in _BOX_TAGS and not arranging else 1.0
 
     smoothed = dict.fromkeys(declared, 0.0) | ratios

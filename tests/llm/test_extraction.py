@@ -24,7 +24,8 @@ def test_an_article_keeps_its_short_blocks_and_loses_all_furniture():
     page = f"""<!DOCTYPE html><html><head><title>Tab</title><style>p {{}}</style><script>a = "</p><p>b"</script>
         <body class="has-sidebar"><header><h1>Site</h1><p>{OTHER}</header><nav><ul>{LINKS}</ul></nav>
         <div id="cookieNotice">{OTHER}</div>
-        <main><article><header><h1><a href="/">Head &amp; line</a></h1></header><p>{FIRST}<div class="ad-slot">Buy!</div>
+        <main><article><header><h1><a href="/">Head &amp; line</a></h1></header><p>{FIRST}
+        <div class="ad-slot">Buy!</div>
         <h2 id="comments-on-x">Part</h2><div class="body"><p>No.<ul><li>one<li>two</ul></div><!-- <p>note</p> -->
         <p hidden>{OTHER}<blockquote><p>Quoted</blockquote><table><tr><td>a<td>b</table><ul>{LINKS}</ul><p>{SECOND}
         <form><p>{OTHER}</p><button>Send</button></form>
@@ -48,6 +49,16 @@ def test_the_headline_tells_its_story_from_long_unlabelled_remarks():
     assert blocks(page) == ["Title", FIRST, SECOND, OTHER]
 
 
+def test_the_header_of_a_post_is_not_the_header_of_the_page():
+    page = f'<div class="header">Site</div><div class="post"><header><h1>Title</h1></header><p>{FIRST}</div>'
+    assert blocks(page) == ["Title", FIRST]
+
+
+def test_sections_of_main_stay_together_but_its_other_boxes_compete():
+    page = f'<main><section id="a"><p>{FIRST}</section><section id="b"><p>End.</section><div>Try us!</div></main>'
+    assert blocks(page) == [FIRST, "End."]
+
+
 def test_frames_around_the_content_are_not_furniture():
     page = f'<form><div class="sidebar-layout"><div><h1>Title</h1><p>{FIRST}</div><aside>Tags</aside></div></form>'
     assert blocks(page) == ["Title", FIRST]
