@@ -1,7 +1,9 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus itself."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,10 @@ from hireloom.runtime import materialize
 # The model grows with the units alone, and takes 37 MB at this many.
 MAX_UNITS = 384
 _WAVE_GROWTH = 6
+_MAX_COPIES = 4096
 _MODELS_PER_MERGE = 16
 _SCORING_BYTES = 8 << 20
-_MODEL = "shard long, tokens long, model binary"
+_MODEL = "copy long, tokens long, model binary"
 
 
 def _packed(tables: tuple[gru.Weights, ...]) -> np.ndarray:
@@ -35,35 +38,40 @@ def _unpacked(model: np.ndarray, shapes: dict[str, tuple]) -> tuple[gru.Weights,
     )
 
 
-def _stream(documents: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(documents.to_pylist()), np.int16)
+def _stream(documents: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(documents), np.int16)
 
 
 def _averaged(models: pa.Table) -> pa.Table:
     """One model from several, each counting by the tokens that it was trained on."""
-    models = models.sort_by("shard")
+    models = models.sort_by("copy")
     tokens = models["tokens"].to_numpy()
     shares = zip(tokens / tokens.sum(), models["model"])
     mean = sum(share * np.frombuffer(model.as_buffer(), np.float32) for share, model in shares).astype(np.float32)
-    shard = models["shard"][0].as_py() // _MODELS_PER_MERGE
-    return pa.table({"shard": [shard], "tokens": [tokens.sum()], "model": [mean.tobytes()]})
+    merge = models["copy"][0].as_py() // _MODELS_PER_MERGE
+    return pa.table({"copy": [merge], "tokens": [tokens.sum()], "model": [mean.tobytes()]})
 
 
 def _train_wave(documents: DataFrame, shards: int, model: np.ndarray, shapes: dict[str, tuple]) -> np.ndarray:
-    """Train a copy of ``model`` on each shard, and average the copies in a tree of bounded merges."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            shard = pa.Table.from_batches(held).sort_by([("draw", "ascending"), ("symbols", "ascending")])
-            symbols, own = _stream(shard["symbols"]), shared.value.copy()
+    """Share the shards among a bounded number of copies of ``model``, and average those in a tree of merges."""
+    shared, copies = documents.sparkSession.sparkContext.broadcast(model), min(shards, _MAX_COPIES)
+
+    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["symbols"].to_pylist()))
+        own, tokens = shared.value.copy(), 0
+        for shard, members in groupby(rows, itemgetter(0)):
+            symbols = _stream(map(itemgetter(1), members))
             gru.train(*_unpacked(own, shapes), symbols)
-            yield pa.record_batch({"shard": held[0]["shard"][:1], "tokens": [len(symbols)], "model": [own.tobytes()]})
-
-    models = documents.repartitionById(shards, F.col("shard").cast("int")).mapInArrow(train_shard, _MODEL)
-    while shards > _MODELS_PER_MERGE:
-        merges = models.groupBy(F.floor(F.col("shard") / _MODELS_PER_MERGE).alias("merge"))
-        models, shards = merges.applyInArrow(_averaged, _MODEL), math.ceil(shards / _MODELS_PER_MERGE)
+            tokens += len(symbols)
+        if tokens:
+            yield pa.record_batch({"copy": [shard % copies], "tokens": [tokens], "model": [own.tobytes()]})
+
+    dealt = documents.repartitionById(copies, (F.col("shard") % copies).cast("int"))
+    models = dealt.sortWithinPartitions("shard", "draw").mapInArrow(train_copy, _MODEL)
+    remaining = copies
+    while remaining > _MODELS_PER_MERGE:
+        merges = models.groupBy(F.floor(F.col("copy") / _MODELS_PER_MERGE).alias("merge"))
+        models, remaining = merges.applyInArrow(_averaged, _MODEL), math.ceil(remaining / _MODELS_PER_MERGE)
     last = models.toArrow()
     shared.destroy()
     return np.frombuffer(_averaged(last)["model"][0].as_py(), np.float32) if last.num_rows else model
@@ -73,6 +81,7 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, units: int, epochs: int,
     """Pass over every document ``epochs`` times, in waves of shards that each start from the wave before.
 
     Waves grow from one shard, because copies of a network average well only once they share their features.
+    The first wave that employs all copies takes every remaining shard, so an epoch has six waves at most.
     """
     tables = gru.initial_weights(vocabulary.masses, units)
     model, shapes = _packed(tables), {name: values.shape for name, values in tables[0].items()}
@@ -82,7 +91,7 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, units: int, epochs: int,
         first = 0
         while first < shards:
             wave = drawn.withColumn("shard", F.pmod("draw", F.lit(shards)) - first)
-            count = min(width, shards - first)
+            count = min(width, shards - first) if width < _MAX_COPIES else shards - first
             model = _train_wave(wave.where(F.col("shard").between(0, count - 1)), count, model, shapes)
             first, width = first + count, width * _WAVE_GROWTH
     return _unpacked(model, shapes)[0]
@@ -108,7 +117,8 @@ def _network_scores(encoded: DataFrame, weights: gru.Weights) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in (batch[part] for part in bounded_slices(batch["symbols"], _SCORING_BYTES)):
-                scores = gru.log_likelihoods(shared.value, _stream(rows["symbols"]), rows["n_tokens"].to_numpy())
+                symbols, lengths = _stream(rows["symbols"].to_pylist()), rows["n_tokens"].to_numpy()
+                scores = gru.log_likelihoods(shared.value, symbols, lengths)
                 yield rows.drop_columns(["symbols"]).append_column("network", pa.array(scores / math.log(10)))
 
     return encoded.drop("rare").mapInArrow(score, encoded.drop("rare", "symbols").schema.add("network", "double"))
@@ -128,8 +138,8 @@ def score_documents(
     (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) per document. ``score`` is the model's
     log10 probability of the whole text, and ``base_score`` that under add-one smoothed token frequencies.
 
-    A training task holds about ``shard_tokens`` tokens. The counts of the ``common_tokens`` most frequent words
-    are broadcast and all others are joined, so no count is lost.
+    A training task holds about ``shard_tokens`` tokens at a time. The counts of the ``common_tokens`` most frequent
+    words are broadcast and all others are joined, so no count is lost.
 
     A null or blank text is just its end, and a null ``held_out`` is false. Repeated rows are each learned from and
     scored, and other columns are ignored. With nothing to learn from, the untrained model gives the scores.
