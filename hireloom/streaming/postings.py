@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from hireloom.operators.hits import daily_hits, unseen_postings

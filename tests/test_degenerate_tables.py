@@ -23,7 +23,7 @@ BARE_ROWS = {
     "posting_hits": [{"hit_id": 1, "batch_id": 1, "fetched_at": NOON, "location": "California"}],
     "stored_postings": [{"id": 1}, {"id": -2}],
     "resumes": [{"candidate_id": n, "submitted_at": NOON, "matched_score": 0.9 if n else None} for n in range(-6, 6)],
-    "resume_cells": [{"row_no": 1}],
+    "resume_cells": [{"row_no": n, "matched_score": "0.9" if n else None} for n in range(-6, 6)],
     "merged_job_cells": [{"row_no": 1}],
     "job_description_cells": [{"row_no": 1}],
     "landed_files": [
