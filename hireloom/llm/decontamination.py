@@ -25,9 +25,9 @@ SEED_MASKS = ("1110111", "11011011", "1110000111", "1110001011", "11010000111")
 MIN_ITEM_WORDS = 8
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-# The filter has two 64-bit slots per seed, within these bounds; the upper one is 32 MB.
+# The filter has eight 64-bit slots per seed, within these bounds; the upper one is 32 MB.
 _SLOT_BITS = range(12, 23)
-_PROBE_SHIFTS = (18, 24, 30, 36)
+_PROBE_SHIFTS = range(6, 42, 6)
 _SEEDED = "id long, words array<long>, seeds array<struct<position: int, seed: long>>"
 
 
@@ -91,7 +91,7 @@ def _seeded(texts: DataFrame, key: str, bloom=None) -> DataFrame:
 
 def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
     """A filter of bounded size. A benchmark too large for it lets more documents through to the exact join."""
-    bits = int(np.clip((2 * count).bit_length(), _SLOT_BITS[0], _SLOT_BITS[-1]))
+    bits = int(np.clip((8 * count).bit_length(), _SLOT_BITS[0], _SLOT_BITS[-1]))
     probes = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {shift}) & 63))" for shift in _PROBE_SHIFTS)
     filled = seeds.groupBy(F.shiftrightunsigned("seed", 64 - bits)).agg(F.bit_or(F.expr(probes))).toArrow()
     slots = np.zeros(1 << bits, np.uint64)
