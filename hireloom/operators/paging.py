@@ -83,7 +83,8 @@ def _counted_pages(pages: DataFrame) -> DataFrame:
     stops = broadcast_if_small(_stops(_page_outcomes(pages)).drop("stop_reason"))
     answered = pages.where("status = 200 AND page >= 1").select(*SEARCH, "page", "location", "body")
     counted = join_back(answered, stops, SEARCH).where("page < stop_page")
-    repeated = F.expr("page BETWEEN first_repeat AND last_repeat")
+    # The first test reaches the stops, so without any repeat Spark drops that branch and its scan.
+    repeated = F.expr("last_repeat > 0 AND page BETWEEN first_repeat AND last_repeat")
     return counted.where(~repeated).union(counted.where(repeated).dropDuplicates([*SEARCH, "page"]))
 
 
