@@ -59,4 +59,4 @@ def resume_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_resume_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed résumé table after loading the landed résumé files."""
     files = spread(read_files(spark, data_dir, "resumes_json"))
-    return deliveries.load_resume_files(files, scratch_path(spark, "resumes")).drop("file_name")
+    return deliveries.load_resume_files(files, scratch_path(spark, "resumes")).drop("file_name", "file_digest")
