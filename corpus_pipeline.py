@@ -5,6 +5,9 @@ of the tables documents, labels and benchmark. All stages but the last return th
 ones included, and an empty table passes through every stage.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,26 @@ from hireloom.operators.joins import unused_name
 from hireloom.runtime import broadcast_if_small, scratch_path, spread
 from hireloom.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand texts to Python in small batches from this stage on, unless it names a size itself.
+
+    Spark's default is 64 MB, and each task holds several copies of a batch outside the JVM's heap.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality ranking rejects. A null text is judged as empty, and copies alike."""
     return docs.where(rank_quality(docs, quality_training_labels(spark, sf_dir)).model.accepts("text"))
@@ -37,11 +59,13 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     )
 
 
+@_in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, that with the smallest doc_id. Null and blank texts are one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of a doc_id that shares a passage with the benchmark. Null and empty texts stay."""
     leaks = benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak"))
@@ -49,6 +73,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak"]), "left_anti")
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row (doc_id, n_tokens, ids, decoded) per document; a null or blank text has no tokens."""
     coded = docs.select("doc_id", standard_codec(spark).round_trip("text").alias("coded"))

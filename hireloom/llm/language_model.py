@@ -21,7 +21,8 @@ MAX_UNITS = 384
 _WAVE_GROWTH = 6
 _MAX_COPIES = 4096
 _MODELS_PER_MERGE = 16
-_SCORING_BYTES = 8 << 20
+# Every slice pays for indexing the common tokens, or for stepping through its longest document, so both are large.
+_ENCODING_BYTES, _SCORING_BYTES = 4 << 20, 8 << 20
 _MODEL = "copy long, tokens long, model binary"
 
 
@@ -102,7 +103,7 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in (batch[part] for part in bounded_slices(batch["text"])):
+            for rows in (batch[part] for part in bounded_slices(batch["text"], _ENCODING_BYTES)):
                 coded = encode(rows["text"], *tables.value)
                 yield coded.append_column("doc_id", rows["doc_id"]).append_column("held_out", rows["held_out"])
 
