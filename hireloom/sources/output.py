@@ -90,7 +90,7 @@ class OutputTable:
         while batch.rows and len(newest := self._added()[-_FOLDERS_PER_MERGE:]) == _FOLDERS_PER_MERGE:
             if newest[0].number - newest[0].first > 2 * (newest[-1].number - newest[-1].first):
                 break
-            self._write(self._scan(newest, None), f"added-from-{newest[0].first:08d}")
+            self._write(self._scan(newest, None, mergeSchema=True), f"added-from-{newest[0].first:08d}")
         return batch.rows
 
     def read(self) -> DataFrame:
@@ -130,17 +130,17 @@ class OutputTable:
     def _added(self) -> list[_Write]:
         return [write for write in self._current() if not write.full]
 
-    def _load(self, names: Sequence[str], schema: StructType | None) -> DataFrame:
+    def _load(self, names: Sequence[str], schema: StructType | None, **options) -> DataFrame:
         paths = [self._path(name) for name in names]
-        return self._spark.read.load(paths, self._format, schema, mode="FAILFAST", mergeSchema=len(paths) > 1)
+        return self._spark.read.load(paths, self._format, schema, mode="FAILFAST", **options)
 
-    def _scan(self, writes: list[_Write], schema: StructType | None) -> DataFrame:
+    def _scan(self, writes: list[_Write], schema: StructType | None, **options) -> DataFrame:
         if self._key and len(writes) > 1:
             parts = (self._load([write.name], schema).withColumn("_write", F.lit(write.number)) for write in writes)
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_write")))
             return reduce(DataFrame.unionByName, parts).withColumn("_write", age).where("_write = 1").drop("_write")
         if writes:
-            return self._load([write.name for write in writes], schema)
+            return self._load([write.name for write in writes], schema, **options)
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.path}.")
         return self._spark.createDataFrame([], schema).limit(0)
