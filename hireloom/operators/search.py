@@ -35,6 +35,8 @@ from hireloom.schemas import DOUBLE, INT, struct_of
 MAX_CELLS = 2048
 _SAMPLE_PER_CELL = 48
 _CALIBRATION_QUERIES = 256
+# Tiles skip many hopeless pairs by themselves, so routing wins only below this share of their nominal cost.
+_BREAK_EVEN = 0.7
 _ROUTES_AT_ONCE = 1 << 20
 _SEARCH_COLUMNS = ("vector", "unit", "offset", "floor", "salt", "cell", "band", "tile")
 
@@ -167,7 +169,7 @@ class VectorIndex:
 
         def pays() -> bool:
             sample = salted(_sample(queries, _CALIBRATION_QUERIES))
-            return cost(*self.pruned_passes(sample.frame, k, keys)) < cost(self.all_tiles(sample, keys))
+            return cost(*self.pruned_passes(sample.frame, k, keys)) < _BREAK_EVEN * cost(self.all_tiles(sample, keys))
 
         large = plain.pairs > max(self._tuning.prune_from_pairs, 2 * plain.visits * self._tuning.pairs_per_visit)
         if plain.pairs and (self._tuning.always_prune or (large and pays())):
