@@ -61,7 +61,7 @@ def linked_groups(fingerprints: np.ndarray, radius: int) -> np.ndarray:
 def _with_ladder_steps(rows: DataFrame) -> DataFrame:
     distances = [f"bit_count(fingerprint ^ {pivot}L)" for pivot in _LADDER.view(np.int64)]
     steps = ", ".join(f"tinyint({upper} - {lower})" for lower, upper in zip(distances, distances[1:]))
-    return rows.selectExpr("id", "fingerprint", "0L AS cell", f"array({steps}) AS steps")
+    return rows.selectExpr("id", "fingerprint", "0L AS cell", "double('inf') AS size", f"array({steps}) AS steps")
 
 
 def _divided(rows: DataFrame, groups: int) -> DataFrame:
@@ -69,30 +69,33 @@ def _divided(rows: DataFrame, groups: int) -> DataFrame:
     cells = f"""inline(transform(sequence(0, {groups - 1}), g -> struct(
         xxhash64(cell, g, filter(steps, (step, i) -> i % {groups} = g)) AS cell,
         filter(steps, (step, i) -> i % {groups} != g) AS steps)))"""
-    return rows.selectExpr("id", "fingerprint", cells)
+    return rows.selectExpr("id", "fingerprint", "size AS parent_size", cells)
 
 
 def _cells(rows: DataFrame, radius: int, cell_rows: int, max_divisions: int) -> DataFrame:
     """Rows by cell, with the number of ``parts`` that their cell has to be cut into."""
-    rows, settled = _with_ladder_steps(rows), []
+    rows, settled, size = _with_ladder_steps(rows), [], F.col("size")
     for level in range(1, max_divisions + 1):
         rows = _divided(rows, radius + 1)
-        sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("parts"))
-        crowded = broadcast_if_small(sizes.where(F.col("parts") > 1))
-        rows = join_back(rows, crowded, ["cell"], "left").fillna({"parts": 1})
+        sizes = rows.groupBy("cell").agg(F.count("*").alias("size"))
+        crowded = broadcast_if_small(sizes.where(size > cell_rows))
+        rows = join_back(rows, crowded, ["cell"], "left").fillna({"size": 1})
         if level == max_divisions or crowded.isEmpty():
             break
-        settled.append(rows.where(F.col("parts") == 1))
-        rows = materialize(rows.where(F.col("parts") > 1))
-    return reduce(DataFrame.unionByName, settled, rows).drop("steps")
+        # In a dense cluster, the cells that a division makes hold more pairs between them than their parent did.
+        divisible = (size > cell_rows) & (size * (radius + 1) ** 0.5 < F.col("parent_size"))
+        settled.append(rows.where(~divisible))
+        rows = materialize(rows.where(divisible))
+    parts = F.ceil(size / cell_rows).alias("parts")
+    return reduce(DataFrame.unionByName, settled, rows).select("id", "fingerprint", "cell", parts)
 
 
 def spanning_links(rows: DataFrame, radius: int, cell_rows: int = 4096, max_divisions: int = 4) -> DataFrame:
     """Links (left, right) that connect the ids of rows (id, fingerprint) just as all pairs within ``radius`` do.
 
-    A cell that is still over ``cell_rows`` after ``max_divisions`` is cut into parts, and every two parts meet in
-    a task of their own. Neither setting changes the result. A task links each row to one other at most, so a
-    dense cluster costs rows in proportion to its size and not to its pairs.
+    A cell over ``cell_rows`` that has stopped shrinking, or has had ``max_divisions``, is cut into parts, and every
+    two parts meet in a task of their own. Neither setting changes the result. A task links each row to one other at
+    most, so a dense cluster does not turn its pairs into rows.
     """
 
     def link_tile(tile: pa.Table) -> pa.Table:
