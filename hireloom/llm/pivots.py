@@ -61,7 +61,7 @@ def linked_groups(fingerprints: np.ndarray, radius: int) -> np.ndarray:
 def _with_ladder_steps(rows: DataFrame) -> DataFrame:
     distances = [f"bit_count(fingerprint ^ {pivot}L)" for pivot in _LADDER.view(np.int64)]
     steps = ", ".join(f"tinyint({upper} - {lower})" for lower, upper in zip(distances, distances[1:]))
-    return rows.selectExpr("id", "fingerprint", "0L AS cell", "double('inf') AS size", f"array({steps}) AS steps")
+    return rows.selectExpr("fingerprint", "0L AS cell", "double('inf') AS size", f"array({steps}) AS steps")
 
 
 def _divided(rows: DataFrame, groups: int) -> DataFrame:
@@ -69,7 +69,7 @@ def _divided(rows: DataFrame, groups: int) -> DataFrame:
     cells = f"""inline(transform(sequence(0, {groups - 1}), g -> struct(
         xxhash64(cell, g, filter(steps, (step, i) -> i % {groups} = g)) AS cell,
         filter(steps, (step, i) -> i % {groups} != g) AS steps)))"""
-    return rows.selectExpr("id", "fingerprint", "size AS parent_size", cells)
+    return rows.selectExpr("fingerprint", "size AS parent_size", cells)
 
 
 def _cells(rows: DataFrame, radius: int, cell_rows: int, max_divisions: int) -> DataFrame:
@@ -87,11 +87,11 @@ def _cells(rows: DataFrame, radius: int, cell_rows: int, max_divisions: int) ->
         settled.append(rows.where(~divisible))
         rows = materialize(rows.where(divisible))
     parts = F.ceil(size / cell_rows).alias("parts")
-    return reduce(DataFrame.unionByName, settled, rows).select("id", "fingerprint", "cell", parts)
+    return reduce(DataFrame.unionByName, settled, rows).select("fingerprint", "cell", parts)
 
 
 def spanning_links(rows: DataFrame, radius: int, cell_rows: int = 4096, max_divisions: int = 4) -> DataFrame:
-    """Links (left, right) that connect the ids of rows (id, fingerprint) just as all pairs within ``radius`` do.
+    """Links (left, right) that connect distinct values of ``fingerprint`` just as all pairs within ``radius`` do.
 
     A cell over ``cell_rows`` that has stopped shrinking, or has had ``max_divisions``, is cut into parts, and every
     two parts meet in a task of their own. Neither setting changes the result. A task links each row to one other at
@@ -99,17 +99,17 @@ def spanning_links(rows: DataFrame, radius: int, cell_rows: int = 4096, max_divi
     """
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        ids = tile["id"].to_numpy()
-        labels = linked_groups(tile["fingerprint"].to_numpy().view(np.uint64), radius)
-        least = np.full(len(ids), ids.max())
-        np.minimum.at(least, labels, ids)
-        linked = least[labels] != ids
-        return pa.table({"left": ids[linked], "right": least[labels][linked]})
+        prints = tile["fingerprint"].to_numpy()
+        labels = linked_groups(prints.view(np.uint64), radius)
+        least = np.full(len(prints), prints.max())
+        np.minimum.at(least, labels, prints)
+        linked = least[labels] != prints
+        return pa.table({"left": prints[linked], "right": least[labels][linked]})
 
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("parts")), F.col("other")
     tiles = (
         _cells(rows, radius, cell_rows, max_divisions)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("id", "fingerprint", F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"))
+        .select("fingerprint", F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"))
     )
     return tiles.groupBy("tile").applyInArrow(link_tile, "left long, right long")

@@ -5,7 +5,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.components import smallest_reachable
@@ -39,6 +39,31 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     return map_texts(fingerprints, text, "long")
 
 
+def _row_key() -> Column:
+    """What tells rows apart even where ids are repeated or null. Keys order by doc_id, with null last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+
+
+def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """For the fingerprints of every group of several rows, the least key in the group as ``leader``."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("least"), F.count("*").alias("copies")))
+    roots = smallest_reachable(spanning_links(distinct, max_distance))
+    linked = roots.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root").distinct()
+    members = (
+        distinct.join(linked, "fingerprint", "left")
+        .where((F.col("copies") > 1) | F.col("root").isNotNull())
+        .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    )
+    leaders = members.groupBy("root").agg(F.min("least").alias("leader"))
+    return join_back(members, leaders, ["root"]).select("fingerprint", "leader")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """A row (key, fingerprint, leader) per document; one that is alone in its group has no leader."""
+    prints = materialize(docs.select(_row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
+    return join_back(prints, broadcast_if_small(_leaders(prints, max_distance)), ["fingerprint"], "left")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """A row (doc_id, fingerprint, component_id) per document.
 
@@ -46,41 +71,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     links lead to. No link is missed. Equal fingerprints collapse before the search, so a group of copies of any
     size takes part as one row.
 
-    Null and blank texts have the fingerprint 0 and link like any other. Repeated rows each get a result, rows
-    without a doc_id take no part, and other columns are ignored.
+    Null and blank texts have the fingerprint 0. They link like any other, as do rows without a doc_id; a group
+    of only such rows has a null ``component_id``. Repeated rows each get a result, and other columns are ignored.
     """
-    identified = docs.where(F.col("doc_id").isNotNull())
-    prints = materialize(identified.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id"), F.count("*").alias("copies"))
-    )
-    roots = smallest_reachable(spanning_links(distinct, max_distance)).withColumnRenamed("node", "id")
-    shared = (
-        distinct.join(roots, "id", "left")
-        .where((F.col("copies") > 1) | F.col("root").isNotNull())
-        .select("fingerprint", F.coalesce("root", "id").alias("root"))
-    )
-    grouped = join_back(prints, broadcast_if_small(shared), ["fingerprint"], "left")
-    return grouped.select("doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id"))
+    grouped = _grouped(docs, shingle_words, max_distance)
+    return grouped.select("key.doc_id", "fingerprint", F.coalesce("leader", "key")["doc_id"].alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row of ``docs`` for each group: that with the smallest doc_id, with all its columns.
+    """Exactly one row of ``docs`` for each group: that with the smallest doc_id, with all its columns.
 
-    Where that id is repeated, one of its rows stays. Rows without a doc_id belong to no group and stay too.
+    Only texts form groups, so unlike texts under one id all stay. A row without a doc_id stays only if its group
+    has no other kind. Texts are shuffled only where the row that stays is itself repeated, or the keys of the rows
+    that go are too many to broadcast.
     """
-    surplus = (
-        near_duplicate_groups(docs, shingle_words, max_distance)
-        .groupBy("doc_id")
-        .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("rows"))
-        .where(~F.col("leads") | (F.col("rows") > 1))
+    key = unused_name(docs, "key")
+    surplus = broadcast_if_small(
+        _grouped(docs, shingle_words, max_distance)
+        .where(F.col("leader").isNotNull())
+        .groupBy(F.col("key").alias(key), (F.col("key") == F.col("leader")).alias("leads"))
+        .count()
+        .where(~F.col("leads") | (F.col("count") > 1))
+        .drop("count")
     )
-    surplus = broadcast_if_small(surplus.select(F.col("doc_id").alias("id"), "leads"))
-    kept = docs.join(surplus, docs["doc_id"] == surplus["id"], "left_anti")
-    repeated = surplus.where("leads")
-    if repeated.isEmpty():
-        return kept
-    place = unused_name(docs, "place")
-    rivals = docs.join(repeated, docs["doc_id"] == repeated["id"], "left_semi")
-    placed = rivals.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
-    return kept.union(placed.where(F.col(place) == 1).drop(place))
+    keyed = docs.withColumn(key, _row_key())
+    kept, repeated = keyed.join(surplus, key, "left_anti"), surplus.where("leads")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)

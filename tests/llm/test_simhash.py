@@ -60,8 +60,8 @@ def test_the_pivot_filter_discards_no_link(prints, radius):
 @pytest.mark.parametrize("bounds", [{}, {"cell_rows": 12, "max_divisions": 2}])
 def test_dividing_and_tiling_crowded_cells_loses_no_link(spark, prints, bounds):
     signed = np.array(list(prints.values()), np.uint64).view(np.int64).tolist()
-    links = spanning_links(spark.createDataFrame(enumerate(signed), "id long, fingerprint long"), 4, **bounds)
-    assert least_reachable(prints, rows(links)) == brute_force(prints)
+    links = spanning_links(spark.createDataFrame(zip(signed), "fingerprint long"), 4, **bounds)
+    assert least_reachable(prints, [tuple(map(signed.index, link)) for link in rows(links)]) == brute_force(prints)
 
 
 def test_components_of_a_chain_and_a_hub(spark, nothing_is_small):
@@ -75,12 +75,21 @@ def test_components_of_a_chain_and_a_hub(spark, nothing_is_small):
 def test_odd_rows(spark):
     long = prose(30_000, 1)
     texts = [None, "", " \n", "Two WORDS", "two\twords", "É", "é", long, long + " more", (4, "two words"), (None, "é")]
-    docs = documents(spark, [*texts, (5, "É")], fingerprint=1, component_id=2, id=3, leads=4, place=5)
-    expected = [(0, 0), (1, 0), (2, 0), (3, 3), (4, 3), (4, 3), (5, 5), (5, 5), (6, 6), (7, 7), (8, 7)]
+    docs = documents(spark, [*texts, (5, "É")], fingerprint=1, component_id=2, key=3, leads=4, leader=5)
+    expected = [(0, 0), (1, 0), (2, 0), (3, 3), (4, 3), (4, 3), (5, 5), (5, 5), (6, 6), (7, 7), (8, 7), (None, 6)]
     assert_same(rows(near_duplicate_groups(docs), "doc_id", "component_id"), expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same(rows(kept, "doc_id"), [(0,), (3,), (5,), (6,), (7,), (None,)])
+    assert_same(rows(kept, "doc_id"), [(0,), (3,), (5,), (6,), (7,)])
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_each_text_stays_once_whatever_its_ids(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
+    staying = [(1, "copied"), (2, "alone"), (3, "one"), (3, "other"), (None, "unnamed"), (None, "unnamed twice")]
+    going = [(2, "copied"), (None, "copied"), (None, "unnamed twice"), *[(3, "one")] * 20]
+    assert_same(rows(drop_near_duplicates(documents(spark, going + staying))), staying)
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
