@@ -10,7 +10,7 @@ from functools import reduce
 
 from hireloom.llm.transducers import Arc, Transducer
 
-Tag = IntEnum("Tag", "WORD INSULT HARM INTENT PERSON NEGATOR REPORT QUOTE PAUSE END ABUSE THREAT", start=0)
+Tag = IntEnum("Tag", "WORD INSULT HARM INTENT PERSON SPEAKER NEGATOR REPORT QUOTE PAUSE END BREAK ABUSE THREAT", start=0)
 
 # The English words of each class. An apostrophe separates words, so "isn't" ends in 't' and "I'll" in 'll'.
 WORD_CLASSES = {
@@ -19,11 +19,13 @@ WORD_CLASSES = {
     Tag.HARM: "beat burn choke destroy hang hurt kill murder punch shoot slap stab strangle torture",
     Tag.INTENT: "going gonna ll shall should wanna want will",
     Tag.PERSON: "he her him she them they u you your yourself yourselves",
+    Tag.SPEAKER: "i we",
     Tag.NEGATOR: "cannot hardly neither never no nobody nor not t",
     Tag.REPORT: "accused alleged called claimed claims quoted reported said says shouted told writes wrote yelled",
     Tag.QUOTE: '"',
     Tag.PAUSE: ", but",
     Tag.END: ".",
+    Tag.BREAK: "/",
 }
 
 # How many words a negator, an intention or a target reaches.
@@ -42,14 +44,20 @@ _LOADED = (Tag.INSULT, Tag.HARM)
 
 
 def _negation(reach: int, tag: Tag) -> Arc:
+    """Disarm what closely follows a negator, up to a pause or a new statement about the speaker."""
     if tag == Tag.NEGATOR:
         return Arc(_REACH, Tag.WORD)
     if reach and tag in _LOADED:
         return Arc(reach, Tag.WORD, _NEGATED)
-    return Arc(0 if tag == Tag.PAUSE else max(reach - 1, 0), tag)
+    return Arc(0 if tag in (Tag.PAUSE, Tag.SPEAKER) else max(reach - 1, 0), tag)
 
 
 def _reported_speech(voice: str, tag: Tag) -> Arc:
+    """Disarm what is quoted or put in another's mouth. Speakers who report themselves still mean it."""
+    if voice == "speaker":
+        return Arc("own", Tag.WORD) if tag == Tag.REPORT else _reported_speech("own", tag)
+    if voice == "own" and tag == Tag.SPEAKER:
+        return Arc("speaker", tag)
     if tag == Tag.QUOTE:
         return Arc("own" if voice == "quoted" else "quoted", Tag.WORD)
     if voice != "quoted" and tag in (Tag.REPORT, Tag.PAUSE):

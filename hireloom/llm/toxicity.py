@@ -12,8 +12,8 @@ from hireloom.llm.transducers import Transducer
 
 # A term is a whole word, or a stem of one of these lengths followed by '*'.
 STEM_LENGTHS = range(3, 9)
-# What the grammar sees of punctuation: clause ends, pauses and quotation marks.
-_MARKS = {**dict.fromkeys(".!?;\n", "."), ",": ",", '"': '"'}
+# What the grammar sees of punctuation: clause ends, line breaks, pauses and quotation marks.
+_MARKS = {**dict.fromkeys(".!?;", "."), "\n": "/", ",": ",", '"': '"'}
 _FINDINGS = "severity double, matched_clauses int, worst_clause string"
 
 
@@ -52,19 +52,30 @@ def _lexicon(insults: dict[str, float]) -> pa.RecordBatch:
     return pa.record_batch({"term": list(entries), "tag": list(map(int, tags)), "confidence": confidences})
 
 
+def _stray_quotes(tags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The positions of the quotation marks that are left over when those of each line are paired."""
+    quotes = np.flatnonzero(tags == Tag.QUOTE)
+    lines = np.searchsorted(np.union1d(offsets, np.flatnonzero(tags == Tag.BREAK)), quotes, "right")
+    counts = np.unique(lines, return_counts=True)[1]
+    return quotes[np.cumsum(counts)[counts % 2 == 1] - 1]
+
+
 def _score_texts(texts: pa.StringArray, lexicon: pa.RecordBatch, grammar: Transducer) -> pa.StructArray:
     words = _tokens(texts)
     (codes, distinct), offsets = words.coded(), offsets_of(words.counts)
     entries = first_term(distinct, lexicon["term"])[codes]
     tags = np.append(lexicon["tag"], Tag.WORD).astype(np.int8)[entries]
     confidences = np.append(lexicon["confidence"], 0.0)
+    tags[_stray_quotes(tags, offsets)] = Tag.WORD
     # Only a clause with an insult or a harm in it can have a weight.
-    bounds = np.union1d(offsets, np.flatnonzero(tags == Tag.END) + 1)
+    bounds = np.union1d(offsets, np.flatnonzero((tags == Tag.END) | (tags == Tag.BREAK)) + 1)
     loaded = np.unique(np.searchsorted(bounds, np.flatnonzero((tags == Tag.INSULT) | (tags == Tag.HARM)), "right"))
     starts, stops = bounds[loaded - 1], bounds[loaded]
+    # A clause that begins inside a quotation is read with its opening mark.
+    open_quotes = (np.searchsorted(np.flatnonzero(tags == Tag.QUOTE), starts) % 2).tolist()
     clauses = [[] for _ in range(len(texts))]
-    for owner, start, stop in zip(np.searchsorted(offsets, starts, "right") - 1, starts, stops):
-        if weight := grammar.weigh(tags[start:stop].tolist()):
+    for owner, start, stop, quoted in zip(np.searchsorted(offsets, starts, "right") - 1, starts, stops, open_quotes):
+        if weight := grammar.weigh([Tag.QUOTE] * quoted + tags[start:stop].tolist()):
             clauses[owner].append((weight * confidences[entries[start:stop]].max(), slice(start, stop)))
 
     def worst(matched: list[tuple[float, slice]]) -> str | None:
@@ -82,7 +93,7 @@ def abusive_clauses(text: Column | str, insults: dict[str, float]) -> Column:
     """A struct of a text's ``severity``, its number of ``matched_clauses`` and the ``worst_clause`` of those.
 
     A clause weighs what the grammar gives it, times the confidence in its surest loaded word, and the weights of
-    all clauses add up to the severity.
+    all clauses add up to the severity. A quotation may span the clauses of a line; a mark left open quotes nothing.
     """
     lexicon, grammar = _lexicon(insults), abuse_grammar()
     return map_texts(lambda texts: _score_texts(texts, lexicon, grammar), text, _FINDINGS)

@@ -22,6 +22,11 @@ TOXIC = [
     "It is not so. Idiot.",
     'She said "hello" and you are a jerk',
     "You are not smart but stupid",
+    'She said "hello." You are a jerk',
+    'Take the 5" nail you moron',
+    'An open " mark\nyou moron " and another',
+    "If you don't pay I will kill you",
+    "I told you I will hurt you",
 ]
 HARMLESS = [
     "You are not an idiot",
@@ -31,6 +36,9 @@ HARMLESS = [
     "The note read “you idiot” in red",
     "I will kill the process",
     "The idiom and the jerky",
+    'The note read "Go away. You idiot. I will kill you." in red',
+    "He said I am an idiot",
+    "I was called an idiot",
 ]
 THREE = st.integers(0, 2)
 ARCS = st.builds(Arc, THREE, THREE, st.integers(0, 9))
