@@ -37,16 +37,19 @@ def drop_site_boilerplate(
     max_ratio: float = 0.02,
     min_pages: int = 3,
     count_column: str = "dropped_lines",
+    count_copies: bool = True,
 ) -> DataFrame:
     """Remove from ``text`` each line that more than ``max_ratio`` of the pages of its ``host`` contain.
 
     A line must also be on ``min_pages`` pages, or every line of a small site would count as boilerplate.
     Lines end at LF, compare without surrounding white space, and count once per page. Blank lines stay.
     Counting moves only hashes, and texts are joined by page and never by host, so a hot host fills no task.
+    Without ``count_copies``, the pages of a site that have the same lines count as one. A much-copied page then
+    keeps its own text, and is left for document deduplication.
 
     Every row comes back with its other columns, and with the number of lines removed in ``count_column``, which
     replaces a column of that name. A null text stays null, a page of nothing but boilerplate becomes empty, null
-    hosts form one site, and a repeated row counts as another page.
+    hosts form one site, and a repeated row is a copy like any other.
     """
     page, dropped, lines = (unused_name(docs, name) for name in ("page", "dropped", "lines"))
     page_key = F.struct("doc_id", F.xxhash64(host, "text").alias("content"))
@@ -55,9 +58,10 @@ def drop_site_boilerplate(
             page_key.alias(page), F.xxhash64(host).alias("site"), F.transform(_lines(), _line_hash).alias("lines")
         )
     )
+    counted = pages if count_copies else pages.select("site", "lines").distinct()
     drops = (
         pages.select(page, "site", F.posexplode("lines").alias("position", "line"))
-        .join(broadcast_if_small(_boilerplate(pages, max_ratio, min_pages)), ["site", "line"], "left_semi")
+        .join(broadcast_if_small(_boilerplate(counted, max_ratio, min_pages)), ["site", "line"], "left_semi")
         .groupBy(page)
         .agg(F.collect_set("position").alias(dropped))
     )

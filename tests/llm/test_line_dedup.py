@@ -27,6 +27,12 @@ def test_lines_go_only_above_the_ratio_of_their_own_site(spark, request, broadca
     assert_same(rows(drop_site_boilerplate(docs, max_ratio=0.5)), [case[:2] + case[3:] for case in CASES])
 
 
+def test_copies_counted_once_keep_their_text_and_do_not_dilute_boilerplate(spark):
+    texts = ["story\nmenu"] * 40 + ["one\nmenu\nfoot", "two\nmenu\nfoot", "three\nfoot", None]
+    cleaned = drop_site_boilerplate(documents(spark, texts, source="a"), max_ratio=0.5, count_copies=False)
+    assert_same(rows(cleaned, "doc_id", "text"), list(enumerate(["story"] * 40 + ["one", "two", "three", None])))
+
+
 def test_very_long_pages_and_clashing_columns(spark):
     shared = "\n".join(map(str, range(60_000)))
     extra = {"source": "a", "page": 1, "lines": 2, "dropped": 3, "site": 4, "dropped_lines": 5}
