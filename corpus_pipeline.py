@@ -48,10 +48,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the documents that held nothing else; ``n_chars`` follows.
 
+    Copies of a page count once, so that a much-copied text reaches the next stage, where one of them stays.
     A text that was null or blank already passes unchanged.
     """
     dropped = unused_name(docs, "dropped_lines")
-    cleaned, touched = drop_site_boilerplate(docs, count_column=dropped), F.col(dropped) > 0
+    cleaned, touched = drop_site_boilerplate(docs, count_column=dropped, count_copies=False), F.col(dropped) > 0
     return (
         cleaned.where(~touched | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.when(touched, F.length("text")).otherwise(F.col("n_chars")))
