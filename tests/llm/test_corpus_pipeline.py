@@ -13,6 +13,7 @@ ITEM = prose(20, 999)
 CLEAN = {number: prose(600 + number, number) for number in range(30)}
 JUNK = {100 + number: prose(80, number).upper().replace(" ", "!! ") for number in range(8)}
 ONLY_NOTICE, COPY, NEAR_COPY, LEAK, NULL, EMPTY, LONG = range(200, 207)
+MIRRORS = dict.fromkeys(range(300, 320), CLEAN[8])
 CLASHING = dict.fromkeys(("score", "dropped_lines", "component_id", "leak", "coded", "id"), "own")
 
 
@@ -21,6 +22,7 @@ def corpus(tmp_path_factory):
     texts = {
         **{number: f"{text}\n{NOTICE}" if number % 2 else text for number, text in CLEAN.items()},
         **JUNK,
+        **MIRRORS,
         ONLY_NOTICE: NOTICE,
         COPY: CLEAN[1],
         NEAR_COPY: CLEAN[2] + " Also.",
@@ -50,7 +52,7 @@ def test_each_stage_removes_just_its_own_faults(spark, corpus, tmp_path, monkeyp
     monkeypatch.setattr(corpus_pipeline, "scratch_path", lambda *_: str(tmp_path))
     result = corpus_pipeline.run(spark, corpus)
     before = spark.read.parquet(f"{corpus}/documents.parquet")
-    removed = [set(JUNK), {ONLY_NOTICE}, {COPY, NEAR_COPY, EMPTY}, {LEAK}]
+    removed = [set(JUNK), {ONLY_NOTICE}, {COPY, NEAR_COPY, EMPTY, *MIRRORS}, {LEAK}]
     for (name, _), expected in zip(corpus_pipeline.STAGES, removed):
         after = spark.read.parquet(f"{tmp_path}/{name}")
         assert after.schema == before.schema
