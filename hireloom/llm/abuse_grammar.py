@@ -10,7 +10,9 @@ from functools import reduce
 
 from hireloom.llm.transducers import Arc, Transducer
 
-Tag = IntEnum("Tag", "WORD INSULT HARM INTENT PERSON SPEAKER NEGATOR REPORT QUOTE PAUSE END BREAK ABUSE THREAT", start=0)
+Tag = IntEnum(
+    "Tag", "WORD INSULT HARM INTENT PERSON SPEAKER NEGATOR REPORT QUOTE PAUSE END BREAK ABUSE THREAT", start=0
+)
 
 # The English words of each class. An apostrophe separates words, so "isn't" ends in 't' and "I'll" in 'll'.
 WORD_CLASSES = {

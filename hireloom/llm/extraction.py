@@ -13,21 +13,21 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column
 
-from hireloom.llm.html_blocks import HEADINGS, Page, TagPath
+from hireloom.llm.html_blocks import ADVERT_NAMES, HEADINGS, STORY_LENGTH, Page, TagPath
 from hireloom.llm.text import map_texts
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 # Tags, and words of class, id or role, by which a page declares a part to be furniture around its content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    commentlist complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr hidden login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+_FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    """alert banner comment comments complementary consent contentinfo copyright dialog disqus foot gdpr hidden login
+    masthead menu modal nav notice pager pagination popup promo recommended related replies reply respond share
+    sharing signup social subscribe toolbar topbar widget""".split()
 )
-# Words that turn the next one into a remark about the layout, as in 'has-sidebar'.
-_QUALIFIERS = frozenset(("has", "no", "with", "without"))
+# Such words that also count as part of a longer one, as in 'rightsidebar'.
+_FURNITURE_PARTS = re.compile("breadcrumb|commentlist|cookie|footer|navbar|navigation|newsletter|sidebar")
+# Words that turn the next one into a remark about the layout or the topic, as in 'has-sidebar' and 'tag-social'.
+_QUALIFIERS = frozenset(("category", "has", "no", "tag", "with", "without"))
 _CONTENT_TAGS = frozenset(("article", "main"))
 # Words that make a header that of an article and not of the page.
 _ARTICLE_NAMES = frozenset(("article", "entry", "post", "story"))
@@ -39,8 +39,10 @@ _ACROSS_BOX = 0.15
 _OUTSIDE_CONTENT = 0.02
 # The weight of paths outside the story of a headline.
 _OUTSIDE_STORY = 0.4
-# A story has at least so many times its headline's text, and lies at most so many levels above it.
-_STORY_LENGTH, _STORY_LEVELS = 4, 3
+# A story lies at most so many levels above its headline.
+_STORY_LEVELS = 3
+# An article with so many characters of its own is no mere wrapper, so the articles inside it are comments on it.
+_OWN_ARTICLE = 200
 
 
 def _length(path: TagPath) -> int:
@@ -57,7 +59,18 @@ def _totals(paths: list[TagPath], own: Callable[[TagPath], float], combine=opera
 
 def _is_furniture(path: TagPath) -> bool:
     names = (name for before, name in zip(("", *path.names), path.names) if before not in _QUALIFIERS)
-    return path.tag in _FURNITURE_TAGS or (path.tag not in HEADINGS and not _FURNITURE_NAMES.isdisjoint(names))
+    named = any(name in _FURNITURE_NAMES or _FURNITURE_PARTS.search(name) for name in names)
+    return path.tag in _FURNITURE_TAGS or (named and path.tag not in HEADINGS)
+
+
+def _nested_articles(paths: list[TagPath], characters: dict[TagPath, float]) -> set[TagPath]:
+    """The articles that lie in another one with a text of its own."""
+    around, nested = {paths[0]: None}, set()
+    for path in paths[1:]:
+        outer = around[path] = path.parent if path.parent.tag == "article" else around[path.parent]
+        if path.tag == "article" and outer and characters[outer] - characters[path] >= _OWN_ARTICLE:
+            nested.add(path)
+    return nested
 
 
 def _eligible(paths: list[TagPath]) -> dict[TagPath, str]:
@@ -68,6 +81,7 @@ def _eligible(paths: list[TagPath]) -> dict[TagPath, str]:
     characters = _totals(paths, _length)
     mains = _totals(paths, lambda path: path.tag == "main")
     headlines = _totals(paths, lambda path: path.tag == "h1")
+    remarks = {path for path in _nested_articles(paths, characters) if not headlines[path]}
     declared = {paths[0]: ""}
     for path in paths[1:]:
         if path.parent in declared:
@@ -75,7 +89,7 @@ def _eligible(paths: list[TagPath]) -> dict[TagPath, str]:
             page_header = not in_article and "header" in (path.tag, *path.names)
             dominant = headlines[path] and 2 * characters[path] > characters[paths[0]]
             frame = mains[path] or (dominant and (path.tag in _BOX_TAGS or path.tag == "form"))
-            if frame or not (page_header or _is_furniture(path)):
+            if frame or not (page_header or path in remarks or _is_furniture(path)):
                 declared[path] = path.tag if path.tag in _CONTENT_TAGS else declared[path.parent]
     return declared
 
@@ -92,7 +106,7 @@ def _smoothed(ratios: dict[TagPath, float], declared: dict[TagPath, str]) -> dic
 
     def damping(path: TagPath) -> float:
         arranging = (declared.get(path.parent), path.tag) in _ARRANGING
-        return _ACROSS_BOX if path.tag in _BOX_TAGS and not arranging else 1.0
+        return _ACROSS_BOX if (path.tag in _BOX_TAGS or path.holds_story) and not arranging else 1.0
 
     smoothed = dict.fromkeys(declared, 0.0) | ratios
     below_root = list(declared)[1:]
@@ -114,7 +128,7 @@ def _stories(paths: list[TagPath], leaves: list[TagPath]) -> dict[TagPath, TagPa
     for headline in (path for path in leaves if path.tag == "h1"):
         story = headline.parent
         for _ in range(_STORY_LEVELS):
-            if story.parent and characters[story] >= _STORY_LENGTH * _length(headline):
+            if story.parent and characters[story] >= STORY_LENGTH * _length(headline):
                 stories.setdefault(headline, story)
             story = story.parent or story
     within = _totals(paths, set(stories.values()).__contains__)

@@ -33,6 +33,19 @@ _BLOCKS = HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Inline elements whose text is a control or a fallback.
 _MUTED = frozenset("audio button canvas datalist label object select video".split())
+# Words of class, id or role that mark an advert.
+ADVERT_NAMES = frozenset(
+    "ad ads adsbygoogle adsense advert adverts advertisement advertising sponsor sponsored".split()
+)
+_MUTING_NAMES = ADVERT_NAMES | {"hidden"}
+# Headings, in English, German, French and Spanish, that open a box of reader comments.
+_COMMENTS_HEADING = re.compile(
+    r"""[\W\d]*+(?:(?:reader|user)s?'?\ )?
+        (?:comments?|replies|responses|leave\ a\ (?:comment|reply)|kommentare?|commentaires?|comentarios?)[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# A story has at least so many times its headline's text.
+STORY_LENGTH = 4
 # The open elements that a start tag ends by itself, beyond a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -42,6 +55,22 @@ _ENDED_BY = {
 }
 
 
+@dataclass(eq=False, slots=True)
+class _Element:
+    """A block element. ``characters`` and ``headline``, the length of an <h1>, cover those closed inside it too."""
+
+    parent: "_Element | None"
+    tag: str
+    names: tuple[str, ...] = ()
+    characters: int = 0
+    headline: int = 0
+    linked_characters: int = 0
+
+    def holds_story(self) -> bool:
+        """Whether this is a layout box around a headline and its text."""
+        return self.tag in ("div", "td") and 0 < STORY_LENGTH * self.headline <= self.characters
+
+
 @dataclass(eq=False, slots=True)
 class TagPath:
     """The block elements from the root down to one, each known by its tag and the words that name it."""
@@ -49,7 +78,7 @@ class TagPath:
     parent: "TagPath | None"
     tag: str
     names: tuple[str, ...] = ()
-    children: dict = field(default_factory=dict)
+    holds_story: bool = False
     blocks: list[str] = field(default_factory=list)
     linked_characters: int = 0
 
@@ -68,16 +97,16 @@ def _names(attributes: str) -> tuple[str, ...]:
     return tuple(word.lower() for word in _NAME_WORD.findall(naming))
 
 
-class Page:
-    """The ``blocks`` of a page in order, as (path, text), and its ``paths``, each after its parent."""
+class _Reader:
+    """The ``blocks`` of a page in order, as (element, text), and its ``elements``, each after its parent."""
 
     def __init__(self, markup: str):
-        self.paths = [TagPath(None, "body")]
-        self.blocks: list[tuple[TagPath, str]] = []
-        self._path, self._open = self.paths[0], Counter()
+        self.elements = [_Element(None, "body")]
+        self.blocks: list[tuple[_Element, str]] = []
+        self._element, self._open = self.elements[0], Counter()
         self._pieces: list[str] = []
         self._in_link = self._after_break = False
-        self._muted_tag, self._muted_depth, self._muted_in = "", 0, self._path
+        self._muted_tag, self._muted_depth, self._muted_in = "", 0, self._element
         parts = _MARKUP.split(markup)
         self._text(parts[0].removeprefix(BYTE_ORDER_MARK))
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -88,6 +117,8 @@ class Page:
             if text:
                 self._text(text)
         self._end_block()
+        while self._element.parent:
+            self._leave()
 
     def _text(self, text: str) -> None:
         if not self._muted_depth:
@@ -95,19 +126,26 @@ class Page:
             self._pieces.append(text)
             self._after_break &= text.isspace()
             if self._in_link:
-                self._path.linked_characters += len(text.strip())
+                self._element.linked_characters += len(text.strip())
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._path.blocks.append(text)
-                self.blocks.append((self._path, text))
+                self._element.characters += len(text)
+                self.blocks.append((self._element, text))
+                if self._heads_box() and _COMMENTS_HEADING.fullmatch(text):
+                    self._element.parent.names = ("comments",)
             self._pieces.clear()
 
+    def _heads_box(self) -> bool:
+        """Whether the open element is a subheading, and the first thing in its <div> or <section>."""
+        tag, box = self._element.tag, self._element.parent
+        return tag in HEADINGS and tag != "h1" and box.tag in ("div", "section") and not box.characters
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            while self._path.tag == "p" or self._path.tag in HEADINGS or self._path.tag in _ENDED_BY.get(tag, ()):
+            while (inner := self._element.tag) == "p" or inner in HEADINGS or inner in _ENDED_BY.get(tag, ()):
                 self._leave()
             self._enter(tag, _names(attributes) if attributes else ())
         elif tag == "hr" or (tag == "br" and self._after_break):
@@ -120,8 +158,8 @@ class Page:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
-            if tag in _MUTED or (attributes and _names(attributes) == ("hidden",)):
-                self._muted_tag, self._muted_depth, self._muted_in = tag, 1, self._path
+            if tag in _MUTED or (attributes and not _MUTING_NAMES.isdisjoint(_names(attributes))):
+                self._muted_tag, self._muted_depth, self._muted_in = tag, 1, self._element
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -135,16 +173,37 @@ class Page:
             self._in_link = False
 
     def _enter(self, tag: str, names: tuple[str, ...]) -> None:
-        children = self._path.children
-        if (tag, names) not in children:
-            children[tag, names] = TagPath(self._path, tag, names)
-            self.paths.append(children[tag, names])
-        self._path = children[tag, names]
+        self._element = _Element(self._element, tag, names)
+        self.elements.append(self._element)
         self._open[tag] += 1
 
     def _leave(self) -> None:
         """Close the innermost block, and with it the inline elements that were left open."""
-        if self._muted_in is self._path:
+        closed, parent = self._element, self._element.parent
+        if self._muted_in is closed:
             self._muted_depth = 0
-        self._open[self._path.tag] -= 1
-        self._path, self._in_link = self._path.parent, False
+        self._open[closed.tag] -= 1
+        parent.characters += closed.characters
+        parent.headline = parent.headline or (closed.characters if closed.tag == "h1" else closed.headline)
+        self._element, self._in_link = parent, False
+
+
+class Page:
+    """The ``blocks`` of a page in order, as (path, text), and its ``paths``, each after its parent.
+
+    Elements with the same tags and names from the root down share a path. The box of a story is set apart from
+    boxes like it, or else a page without names would have one path for its article, sidebar and footer.
+    """
+
+    def __init__(self, markup: str):
+        read, by_step, path_of = _Reader(markup), {}, {None: None}
+        for element in read.elements:
+            step = path_of[element.parent], element.tag, element.names, element.holds_story()
+            if step not in by_step:
+                by_step[step] = TagPath(*step)
+            path_of[element] = by_step[step]
+            path_of[element].linked_characters += element.linked_characters
+        self.paths: list[TagPath] = list(by_step.values())
+        self.blocks = [(path_of[element], text) for element, text in read.blocks]
+        for path, text in self.blocks:
+            path.blocks.append(text)

@@ -64,6 +64,32 @@ def test_frames_around_the_content_are_not_furniture():
     assert blocks(page) == ["Title", FIRST]
 
 
+STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+LAYOUTS = {
+    "table cells": f"<table><tr><td><ul>{LINKS}</ul><p>Buy now</td><td>{STORY}</td><tr><td>© Nobody</table>",
+    "bare boxes": f"<div><p>Welcome!</div><div>{STORY}</div><div><h3>About</h3><p>We make things.</div>",
+    "numbered boxes": f"<div class=c1><p>We use cookies.</div><div class=c2>{STORY}",
+    "joined names": f"<div id=maincontent>{STORY}</div><div id=rightsidebar>{f'<p>{OTHER}' * 5}</div>",
+    "topics as names": f'<article class="post category-social tag-login">{STORY}</article><aside>{OTHER}</aside>',
+    "inline adverts": f'<article>{STORY}<span class="ad">Buy!</span><ins class="adsbygoogle">Deal</ins></article>',
+    "headed comments": f"<article>{STORY}<section><h2>3 Comments</h2><p>{OTHER}</section></article>",
+    "comments in main": f"<main><section>{STORY}</section><section><h2>Kommentare (1)</h2><p>{OTHER}</section></main>",
+    "nested articles": f"<article>{STORY}<section>{f'<article><p>{OTHER}</article>' * 2}</section></article>",
+    "wrapped article": f"<article><h1>Title</h1><article><p>{FIRST}<p>{SECOND}</article></article>",
+    "a box per block": f"<div><h1>Title</h1></div><div><p>{FIRST}</div><div><p>{SECOND}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_one_story_is_found_in_any_layout(layout):
+    assert blocks(LAYOUTS[layout]) == ["Title", FIRST, SECOND]
+
+
+def test_a_section_about_comments_is_not_a_box_of_them():
+    page = f"<article>{STORY}<section><h2>Comments in code</h2><p>{OTHER}</section></article>"
+    assert blocks(page) == ["Title", FIRST, SECOND, "Comments in code", OTHER]
+
+
 @pytest.mark.parametrize(
     "markup, expected",
     [
