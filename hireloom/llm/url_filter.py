@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.joins import join_back
+from hireloom.operators.joins import join_back, unused_name
 from hireloom.runtime import broadcast_if_small
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
@@ -33,9 +33,16 @@ def _usable(rules: DataFrame) -> DataFrame:
     )
 
 
-def _expressions(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each (host, path) with its host suffixes and path prefixes, of just the sizes that some rule has."""
-    label_counts, path_lengths = rules.agg(F.collect_set(_labels("host")), F.collect_set(F.length("path"))).first()
+def _stem(label_counts: list[int], path_lengths: list[int]) -> Column:
+    """As much of a host's end and of a path's start as any rule can see."""
+    return F.struct(
+        F.substring_index("host", ".", -max(label_counts, default=0)).alias("host"),
+        F.substring("path", 1, max(path_lengths, default=0)).alias("path"),
+    )
+
+
+def _expressions(places: DataFrame, label_counts: list[int], path_lengths: list[int]) -> DataFrame:
+    """Each (host, path) with its host suffixes and path prefixes of the given sizes."""
 
     def up_to(sizes: list[int], most: Column) -> Column:
         return F.explode(F.filter(F.lit(sorted(sizes)).cast("array<int>"), lambda size: size <= most))
@@ -55,7 +62,8 @@ def filter_urls(
     A row (host, path, verdict) of ``rules`` fits its host and all subdomains if the URL's path starts with its
     own. URLs and rules meet on the first ``prefix_bytes`` of a digest, and the whole digest confirms the match.
     The longest rule wins; among equally long ones the longer host does, then 'block'. Without a fitting rule,
-    ``rule`` is null and the verdict is ``default``.
+    ``rule`` is null and the verdict is ``default``. URLs that no rule could tell apart are judged once, and the pages
+    themselves are shuffled only if those verdicts are too many to broadcast.
 
     The host is what stands between '://' and the path, with A-Z lower-cased. A null URL, or one without '://',
     has an empty host and path. Rules without a host or a verdict are ignored, and a null rule path fits every
@@ -69,17 +77,20 @@ def filter_urls(
         }
     )
     rules = _usable(rules)
+    sizes = rules.agg(F.collect_set(_labels("host")), F.collect_set(F.length("path"))).first()
+    stem = unused_name(located, "stem")
+    located = located.withColumn(stem, _stem(*sizes))
     name = F.concat("host", "path")
     precedence = F.struct(F.length(name), F.length("host"), F.col("verdict"), name.alias("rule"))
     hashed_rules = rules.select(*_hashed(name, prefix_bytes, "rule_digest"), precedence.alias("precedence"))
     winners = (
-        _expressions(located.select("host", "path"), rules)
+        _expressions(located.select(f"{stem}.*").distinct(), *sizes)
         .select("host", "path", *_hashed(F.col("expression"), prefix_bytes, "digest"))
         .join(broadcast_if_small(hashed_rules.distinct()), "hash_prefix")
         .where(F.col("digest") == F.col("rule_digest"))
         .groupBy("host", "path")
         .agg(F.max("precedence").alias("winner"))
-        .select("host", "path", "winner.rule", "winner.verdict")
+        .select(F.struct("host", "path").alias(stem), "winner.rule", "winner.verdict")
     )
-    judged = join_back(located, winners, ["host", "path"], "left")
+    judged = join_back(located, broadcast_if_small(winners), [stem], "left").drop(stem)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from hireloom import runtime
 from hireloom.llm.queries import URL_RULES
 from hireloom.llm.url_filter import filter_urls
 from tests.support import assert_same, rows
@@ -53,6 +54,14 @@ def test_ties_go_to_the_longer_host_and_then_to_block(spark):
 
 def test_empty_tables_and_clashing_columns(spark):
     assert rows(judged(spark, [], URL_RULES)) == []
-    pages = spark.sql("SELECT 'http://a.org/' AS url, 1 AS host, 2 AS verdict, 3 AS digest, 4 AS _key_hash")
+    pages = spark.sql("SELECT 'http://a.org/' AS url, 1 AS host, 2 AS verdict, 3 AS digest, 4 AS _key_hash, 5 AS stem")
     found = filter_urls(pages, spark.createDataFrame([], RULE_SCHEMA))
-    assert rows(found, "host", "rule", "verdict", "digest", "_key_hash") == [("a.org", None, "allow", 3, 4)]
+    assert rows(found, "host", "rule", "verdict", "digest", "_key_hash", "stem") == [("a.org", None, "allow", 3, 4, 5)]
+
+
+def test_pages_are_not_shuffled_under_few_rules_however_many_urls_there_are(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 20)
+    pages = spark.range(5000).selectExpr("concat('http://h', id, '.example.org/es/', id) AS url")
+    found = filter_urls(pages, spark.createDataFrame(URL_RULES, RULE_SCHEMA))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found.groupBy("rule", "verdict").count()) == [("example.org/es/", "block", 5000)]
