@@ -19,6 +19,7 @@ from hireloom.runtime import materialize_measured
 
 # So many queries share one pass over the postings, which keeps their scores in the processor's cache.
 _QUERIES_PER_PASS = 32
+_LONG_LIST_SHARE = 0.25
 _MATCH_COLUMNS = ["query_id", "id", "score"]
 _LONG = np.iinfo(np.int64)
 
@@ -52,6 +53,17 @@ def _inverted(rows: pa.Table, dtype: type) -> dict[int, tuple[np.ndarray, np.nda
     return {term: (owners[start:stop], weights[start:stop]) for term, (start, stop) in zip(distinct.tolist(), spans)}
 
 
+def _shard_index(shard: pa.Table, dtype: type) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
+    """Posting lists, of which the long ones are padded with zeros so that they are added as one run of memory."""
+    index = _inverted(shard, dtype)
+    for term, (holders, weights) in index.items():
+        if len(holders) >= _LONG_LIST_SHARE * shard.num_rows:
+            padded = np.zeros(shard.num_rows, dtype)
+            padded[holders] = weights
+            index[term] = slice(None), padded
+    return index
+
+
 def _score_type(queries: pa.Table, shard: pa.Table) -> type:
     """The narrowest integer type that holds any score of this tile, with room for a row number beside it."""
     largest = [np.abs(_field(rows, "weight").astype(float)).max(initial=1) for rows in (queries, shard)]
@@ -61,26 +73,26 @@ def _score_type(queries: pa.Table, shard: pa.Table) -> type:
 
 
 def _accumulate(queries: pa.Table, index: dict, candidates: int, dtype: type) -> np.ndarray:
-    """The score of every candidate (row) for every query (column)."""
-    scores = np.zeros((candidates, queries.num_rows), dtype)
+    """The score of every query (row) with every candidate (column)."""
+    scores = np.zeros((queries.num_rows, candidates), dtype)
     for term, (asking, query_weights) in _inverted(queries, dtype).items():
         if term in index:
             holders, weights = index[term]
             factors = np.zeros(queries.num_rows, dtype)
             factors[asking] = query_weights
-            scores[holders] += weights[:, None] * factors
+            scores[:, holders] += factors[:, None] * weights
     return scores
 
 
 def _best_in_shard(queries: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> Iterator[pa.RecordBatch]:
     shard = shard.sort_by([("id", "descending")])
     ids, size, dtype = shard["id"].to_numpy(), shard.num_rows, _score_type(queries, shard)
-    index = _inverted(shard, dtype)
+    index = _shard_index(shard, dtype)
     for start in range(0, queries.num_rows, _QUERIES_PER_PASS):
         block = queries.slice(start, _QUERIES_PER_PASS)
         query_ids = block["id"].to_numpy()
         # A key orders by score and then by smaller id, so one partition step also settles ties.
-        keys = np.ascontiguousarray(_accumulate(block, index, size, dtype).T) * size + np.arange(size, dtype=dtype)
+        keys = _accumulate(block, index, size, dtype) * size + np.arange(size, dtype=dtype)
         excluded = keys.min() - 1
         if exclude_own:
             keys[query_ids[:, None] == ids] = excluded
