@@ -53,15 +53,14 @@ def _inverted(rows: pa.Table, dtype: type) -> dict[int, tuple[np.ndarray, np.nda
     return {term: (owners[start:stop], weights[start:stop]) for term, (start, stop) in zip(distinct.tolist(), spans)}
 
 
-def _shard_index(shard: pa.Table, dtype: type) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
-    """Posting lists, of which the long ones are padded with zeros so that they are added as one run of memory."""
-    index = _inverted(shard, dtype)
+def _padded(index: dict, candidates: int) -> dict[int, np.ndarray]:
+    """The long posting lists with a zero for every other candidate, so that they add as one run of memory."""
+    runs = {}
     for term, (holders, weights) in index.items():
-        if len(holders) >= _LONG_LIST_SHARE * shard.num_rows:
-            padded = np.zeros(shard.num_rows, dtype)
-            padded[holders] = weights
-            index[term] = slice(None), padded
-    return index
+        if len(holders) >= _LONG_LIST_SHARE * candidates:
+            runs[term] = np.zeros(candidates, weights.dtype)
+            runs[term][holders] = weights
+    return runs
 
 
 def _score_type(queries: pa.Table, shard: pa.Table) -> type:
@@ -72,27 +71,30 @@ def _score_type(queries: pa.Table, shard: pa.Table) -> type:
     return np.int32 if bound < 2**31 else np.int64 if bound < 2**62 else object
 
 
-def _accumulate(queries: pa.Table, index: dict, candidates: int, dtype: type) -> np.ndarray:
+def _accumulate(queries: pa.Table, index: dict, runs: dict, candidates: int, dtype: type) -> np.ndarray:
     """The score of every query (row) with every candidate (column)."""
     scores = np.zeros((queries.num_rows, candidates), dtype)
     for term, (asking, query_weights) in _inverted(queries, dtype).items():
-        if term in index:
-            holders, weights = index[term]
+        if term in runs:
             factors = np.zeros(queries.num_rows, dtype)
             factors[asking] = query_weights
-            scores[:, holders] += factors[:, None] * weights
+            scores += np.outer(factors, runs[term])
+        elif term in index:
+            holders, weights = index[term]
+            scores[np.ix_(asking, holders)] += np.outer(query_weights, weights)
     return scores
 
 
 def _best_in_shard(queries: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> Iterator[pa.RecordBatch]:
     shard = shard.sort_by([("id", "descending")])
     ids, size, dtype = shard["id"].to_numpy(), shard.num_rows, _score_type(queries, shard)
-    index = _shard_index(shard, dtype)
+    index = _inverted(shard, dtype)
+    runs = _padded(index, size)
     for start in range(0, queries.num_rows, _QUERIES_PER_PASS):
         block = queries.slice(start, _QUERIES_PER_PASS)
         query_ids = block["id"].to_numpy()
         # A key orders by score and then by smaller id, so one partition step also settles ties.
-        keys = _accumulate(block, index, size, dtype) * size + np.arange(size, dtype=dtype)
+        keys = _accumulate(block, index, runs, size, dtype) * size + np.arange(size, dtype=dtype)
         excluded = keys.min() - 1
         if exclude_own:
             keys[query_ids[:, None] == ids] = excluded

@@ -39,6 +39,13 @@ def test_lists_equal_brute_force_with_ties_and_odd_rows(spark, sizes):
     assert_same(searched(spark, vectors, 7, **sizes), brute_force(vectors, 7))
 
 
+def test_rare_and_common_terms_add_to_the_same_scores(spark):
+    random = np.random.default_rng(1)
+    drawn = random.normal(0, 2, (200, 40)) * (random.random((200, 40)) < np.geomspace(0.01, 1, 40))
+    vectors = list(enumerate(drawn.tolist()))
+    assert_same(searched(spark, vectors, 7), brute_force(vectors, 7))
+
+
 @pytest.mark.parametrize("size", [1e4, 5e8])
 def test_large_components_stay_exact_and_short_lists_are_whole(spark, size):
     vectors = [(0, [size, 0.25]), (1, [size, 0.5]), (2, [size, 0.75]), (3, [-size, 0.0])]
