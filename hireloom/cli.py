@@ -272,4 +272,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hireloom").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"hireloom {args.command}").config("spark.ui.enabled", "false")
+    # A stream checkpoints every batch, and would otherwise fill the shared folder.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
