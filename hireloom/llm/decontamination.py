@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.evaluation import once
 from hireloom.llm.text import bounded_slices, fold, offsets_of, split_words, to_lists, whole_text
 from hireloom.operators.joins import join_back
 from hireloom.runtime import materialize, materialize_measured
@@ -101,14 +102,17 @@ def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
 
 def _verified(alignments: DataFrame) -> DataFrame:
     """Keep the alignments that have a window with enough equal words, with the span of all such windows."""
+    # Cutting out the aligned words first spares each alignment a copy of its whole document.
+    passage = once(F.expr("slice(words, greatest(shift, 0) + 1, size(item_words))"))
     equal_at = """filter(sequence(greatest(0, -shift), size(item_words) - 1),
-                         i -> item_words[i] = get(words, i + shift))"""
+                         i -> item_words[i] = get(passage, i + least(shift, 0)))"""
     windows = f"""filter(transform(equal_at, (at, i) -> struct(at AS first, get(equal_at, i + needed - 1) AS last)),
                          window -> window.last - window.first < {WINDOW_WORDS})"""
     needed = F.least(F.size("item_words"), F.lit(WINDOW_WORDS - MAX_SUBSTITUTIONS))
     return (
-        alignments.select("doc_id", "item_id", "shift", F.expr(equal_at).alias("equal_at"), needed.alias("needed"))
-        .withColumn("windows", F.explode(F.array(F.expr(windows))))
+        alignments.select("doc_id", "item_id", "shift", "item_words", passage.alias("passage"))
+        .select("doc_id", "item_id", "shift", F.expr(equal_at).alias("equal_at"), needed.alias("needed"))
+        .withColumn("windows", once(F.expr(windows)))
         .where(F.size("windows") > 0)
         .withColumns({"first": F.array_min("windows.first"), "last": F.array_max("windows.last")})
         .selectExpr(

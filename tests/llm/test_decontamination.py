@@ -73,6 +73,12 @@ def test_odd_rows(spark):
     assert rows(benchmark_overlaps(docs, benchmark(spark, []))) == []
 
 
+def test_a_long_document_that_repeats_an_item_has_every_passage_found(spark):
+    item = prose(20, 1)
+    found = benchmark_overlaps(documents(spark, [f"{item} " * 5000]), benchmark(spark, [item]))
+    assert sorted(rows(found, "doc_start", "equal_words")) == [(20 * copy, 20) for copy in range(5000)]
+
+
 def test_the_query_flags_whole_items_and_no_clean_document(spark, data_dir):
     items = [item["text"] for item in stored_records(data_dir, "benchmark") if item["text"]]
     phrases = [" ".join(words_of(item)) for item in items]
