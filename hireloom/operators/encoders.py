@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.arrays import to_vectors
-from hireloom.functions.text import digest, tokens
-from hireloom.operators.joins import join_back
+from hireloom.functions.text import tokens
+from hireloom.operators.joins import unused_name
 from hireloom.operators.lookup import VectorLookup
-from hireloom.runtime import materialize, materialize_counted
+from hireloom.runtime import broadcast_if_small, materialize_counted
 from hireloom.schemas import VECTOR
 
 # The input length that the models are defined for; a shorter text is padded to it.
 MODEL_TOKENS = 128
 
 _TEXTS_PER_TASK = 5000
+# A task of texts with this many copies each has so few embeddings that Parquet stores them as a dictionary.
+_COMMON_COPIES = 16
 _TOKEN_BYTES = bytes(ord(chr(code).lower()) if code < 128 and chr(code).isalnum() else ord(" ") for code in range(256))
 
 
@@ -85,25 +87,40 @@ class TransformerEncoder:
     def embed(self, frame: DataFrame, texts: Mapping[str, Column | str]) -> DataFrame:
         """``frame`` with an embedding per key of ``texts``.
 
-        Inference costs far more than a shuffle, so each distinct text is encoded once, in tasks sized by
-        their number of texts, and the stored embeddings are joined back.
+        An embedding is far larger than its text, so only texts are shuffled, and embeddings are made where the
+        result is read. Rows are sorted into even tasks by their texts, and each distinct text of a batch is
+        encoded once. Store the result if it is read more than once.
         """
-        settings = self._settings
+        settings, names = self._settings, list(texts)
 
-        @F.arrow_udf(VECTOR)
-        def embed_transformer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def embed_transformer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encode = _load_transformer(*settings)
-            return (to_vectors(encode(batch)) for batch in batches)
-
-        frame = materialize(frame.withColumns({name: F.coalesce(text, F.lit("")) for name, text in texts.items()}))
-        distinct, count = materialize_counted(frame.select(F.explode(F.array(*texts)).alias("text")).distinct())
-        tasks = max(frame.sparkSession.sparkContext.defaultParallelism, count // _TEXTS_PER_TASK)
-        encoded = materialize(distinct.repartition(tasks, "text").select(digest("text"), embed_transformer("text")))
-        # Spark's size estimate ignores the length of arrays, so it must not be left to choose a broadcast.
-        for name in texts:
-            keyed = frame.withColumn("_text_key", digest(name)).drop(name)
-            frame = join_back(keyed, encoded.toDF("_text_key", name).hint("merge"), ["_text_key"]).drop("_text_key")
-        return frame
+            return (_embedded(batch, names, encode) for batch in batches)
+
+        filled = frame.withColumns({name: F.coalesce(text, F.lit("")) for name, text in texts.items()})
+        schema = filled.withColumns({name: F.lit(None).cast(VECTOR) for name in names}).schema
+        return _dealt_by_text(filled, names).mapInArrow(embed_transformer, schema)
+
+
+def _dealt_by_text(frame: DataFrame, names: list[str]) -> DataFrame:
+    """The rows in even tasks, with equal texts side by side and common texts apart from the others."""
+    row, key, copies = (unused_name(frame, name) for name in ("_row", "_text_key", "_copies"))
+    keyed = frame.withColumns({row: F.monotonically_increasing_id(), key: F.xxhash64(names[0])})
+    stored, count = materialize_counted(keyed)
+    common = stored.groupBy(key).count().toDF(key, copies).where(F.col(copies) >= _COMMON_COPIES)
+    tasks = max(frame.sparkSession.sparkContext.defaultParallelism, count // _TEXTS_PER_TASK)
+    order = [copies, key, *map(F.xxhash64, names[1:])]
+    # The row number lets the copies of a very common text span several tasks.
+    dealt = stored.join(broadcast_if_small(common), key, "left").repartitionByRange(tasks, *order, row)
+    return dealt.sortWithinPartitions(*order).drop(row, key, copies)
+
+
+def _embedded(batch: pa.RecordBatch, names: list[str], encode: Callable[[pa.Array], np.ndarray]) -> pa.RecordBatch:
+    """The batch with embeddings in place of the named texts."""
+    distinct = pa.concat_arrays([batch[name] for name in names]).dictionary_encode()
+    vectors, picks = encode(distinct.dictionary), distinct.indices.to_numpy().reshape(len(names), -1)
+    columns = dict(zip(batch.column_names, batch.columns))
+    return pa.record_batch(columns | {name: to_vectors(vectors[rows]) for name, rows in zip(names, picks)})
 
 
 def _load_transformer(model: str, tokenizer: str, places: int, texts_per_call: int) -> Callable[[pa.Array], np.ndarray]:

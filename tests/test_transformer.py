@@ -63,6 +63,25 @@ def test_the_mean_includes_padding_and_blank_text_gives_zeros(spark, encoder):
     )
 
 
+def test_only_texts_are_shuffled_and_a_common_text_spans_tasks(spark, encoder):
+    given = spark.range(12_000).selectExpr("id", "IF(id % 4 = 0, 'stew', 'cook') AS a", "repeat('cook ', id % 2) AS b")
+    embedded = encoder.embed(given, {"first": "a", "second": "b"})
+    steps = embedded._jdf.queryExecution().executedPlan().toString()
+    after_encoding, _, before_encoding = steps.partition("embed_transformer")
+    assert "Exchange" not in after_encoding and "Exchange" in before_encoding
+    assert embedded.columns == ["id", "a", "b", "first", "second"]
+    stew, cook, blank = [125, 1, 1, 1, 0, 0], [125, 0, 1, 1, 1, 0], [0] * 6
+    expected = [(stew, blank, 3000), (cook, blank, 3000), (cook, cook, 6000)]
+    assert_same(rows(embedded.groupBy("first", "second").count()), expected)
+    alike = encoder.embed(given.where("a = 'cook'").union(given.where("a = 'cook'")), {"first": "a"})
+    assert len(set(rows(alike.selectExpr("spark_partition_id()")))) > 1
+
+
+def test_common_texts_are_kept_apart_from_the_others(spark, encoder, either_route):
+    given = spark.range(400).selectExpr("id < 200 AS common", "string(IF(id < 200, id % 10, id)) AS text")
+    assert rows(encoder.embed(given, {"vector": "text"}), "common") == [(False,)] * 200 + [(True,)] * 200
+
+
 def test_the_recommender_takes_the_transformer(spark, encoder):
     postings = table(spark, "stored_postings", [{"id": 1, "description": "stew"}, {"id": 2, "description": "cooks"}])
     resumes = table(spark, "resumes", [{"candidate_id": 9, "career_objective": "Cooks"}])
