@@ -1,6 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -59,6 +62,15 @@ def rows(frame, *columns):
     return [tuple(record.values()) for record in records(frame.select(*columns) if columns else frame)]
 
 
+def shuffled_columns(frame):
+    """The names of the columns that pass through a shuffle in the frame's plan, which must have one."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", plan.getvalue())
+    assert inputs
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -12,8 +12,9 @@ from hireloom.functions.arrays import to_vectors
 from hireloom.functions.cells import Bands, Layout
 from hireloom.functions.scoring import Points, best_pairs, bucket_counts
 from hireloom.operators.search import SearchTuning, VectorIndex
+from hireloom.operators.sweep import Step
 from hireloom.operators.tiles import Sides, salted, tile_cells
-from tests.support import assert_same, rows
+from tests.support import assert_same, rows, shuffled_columns
 
 SMALL_TILES = Sides(40, 120)
 TUNINGS = {
@@ -115,6 +116,37 @@ def test_every_strategy_gives_the_exact_lists(spark, tuning, versions):
     assert_same(rows(found, "query", "rank", "id", "score"), lists_by_hand(queries, items, ids, 10))
 
 
+def lengthened(points, seed, noise):
+    """The points turned into 400 dimensions, with noise in all of those on every other point."""
+    turn = np.linalg.qr(np.random.default_rng(0).normal(size=(400, 8))).Q
+    vectors = points.vectors @ turn.T
+    vectors[1::2] += np.random.default_rng(seed).normal(0, noise, vectors[1::2].shape)
+    return Points(vectors, points.offsets)
+
+
+@pytest.mark.parametrize(("versions", "noise"), [(1, 0), (4, 0.05)])
+def test_long_vectors_get_exact_lists_without_being_shuffled_to_tiles(spark, versions, noise):
+    queries, items = lengthened(cloud(2, 130), 0, noise), lengthened(cloud(3, 1500), 1, noise)
+    ids = np.arange(1500) // versions
+    tuning = SearchTuning(step=Step(50, 90))
+    index = VectorIndex(as_table(spark, items, "id", ids), ["id"], versioned=versions > 1, tuning=tuning)
+    found = index.top_k(as_queries(spark, queries), 10)
+    assert not [name for name in shuffled_columns(found) if name.endswith(("vector", "band", "block"))]
+    assert_same(rows(found, "query", "rank", "id", "score"), lists_by_hand(queries, items, ids, 10))
+
+
+def test_tables_that_both_exceed_a_tile_are_not_copied_to_each_tile(spark):
+    index = VectorIndex(as_table(spark, cloud(3, 500), "id", np.arange(500)), ["id"], tuning=TUNINGS["many tiles"])
+    found = index.top_k(as_queries(spark, cloud(2, 300)), 10)
+    assert not [name for name in shuffled_columns(found) if name.endswith(("vector", "band", "block"))]
+
+
+def test_long_vectors_and_no_queries_give_no_lists(spark):
+    items = lengthened(cloud(3, 20), 1, 0)
+    nobody = salted(as_table(spark, items, "query", np.arange(20)).where("query < 0"))
+    assert rows(VectorIndex(as_table(spark, items, "id", np.arange(20)), ["id"]).top_k(nobody, 10)) == []
+
+
 def test_cells_out_of_reach_are_not_visited(spark):
     queries, items = cloud(4, 100, 0.05), cloud(5, 9000, 0.05)
     index = VectorIndex(as_table(spark, items, "id", np.arange(9000)), ["id"], tuning=SearchTuning(0, 0))
