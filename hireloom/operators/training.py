@@ -104,6 +104,8 @@ class _ShardPass(NamedTuple):
         given = np.concatenate([first.reshape(2, len(self.trials), -1), self.rest], axis=2)
 
         moved, squared_errors, shares = given.copy(), np.zeros((len(self.trials), 2)), np.zeros((len(self.trials), 1))
+        # Over a long shard an idle mean square decays to almost nothing, and the rounded changes can overshoot zero.
+        np.maximum(moved[1], 0, out=moved[1])
         for number, (learning_rate, held_out) in enumerate(self.trials):
             if self.measure:
                 misses = network.predict(network.as_layers(given[0, number], widths), active) - labels
