@@ -1,9 +1,10 @@
 """Training with thousands of steps per shard, over which the mean squares of idle weights decay to nothing."""
 
 import numpy as np
+import pytest
 
 from hireloom.operators.examples import TrainingSettings
-from hireloom.plans import workflows
+from hireloom.plans import model, workflows
 from tests.support import rows, table
 
 COUNT = 8400
@@ -30,3 +31,13 @@ def assert_learned(predicted):
 def test_converted_cells_train_on_long_shards(spark, tmp_path):
     cells = [{"row_no": n, "skills": repr(skills(n)), "matched_score": repr(label(n))} for n in range(COUNT)]
     assert_learned(workflows.convert_and_train(table(spark, "resume_cells", cells), str(tmp_path), LONG_SHARDS))
+
+
+@pytest.fixture(scope="module")
+def resumes(spark):
+    given = [{"candidate_id": n, "skills": skills(n), "matched_score": label(n)} for n in range(COUNT)]
+    return table(spark, "resumes", given)
+
+
+def test_resumes_train_on_long_shards(resumes, tmp_path):
+    assert_learned(model.train(resumes, tmp_path, LONG_SHARDS))
