@@ -41,3 +41,9 @@ def resumes(spark):
 
 def test_resumes_train_on_long_shards(resumes, tmp_path):
     assert_learned(model.train(resumes, tmp_path, LONG_SHARDS))
+
+
+def test_the_losses_of_long_shards_stay_finite_and_fall(resumes, tmp_path):
+    history = np.array(sorted(rows(model.fit(resumes, tmp_path, LONG_SHARDS).history)))
+    assert history[:, 0].tolist() == [0, 1, 2, 3, 4] and np.isfinite(history).all()
+    assert (history[-1, 1:3] < BOUND).all()
