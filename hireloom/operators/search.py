@@ -31,7 +31,7 @@ from hireloom.functions.cells import Bands, Cells, Layout
 from hireloom.functions.scoring import LEVELS_PER_UNIT, Pairs, Points, best_pairs, keep_best, level_start
 from hireloom.operators.numbering import uniform_draw
 from hireloom.operators.ranking import top_per_group
-from hireloom.operators.sweep import Step, SweepKernel, sweep
+from hireloom.operators.sweep import Step, SweepKernel, in_steps, sweep
 from hireloom.operators.tiles import Sides, Tiles, salted, tile_all, tile_cells, with_salt
 from hireloom.runtime import Counted, materialize, materialize_measured
 from hireloom.schemas import DOUBLE, INT, struct_of
@@ -283,11 +283,12 @@ class VectorIndex:
         """Queries whose ``floor`` is at least their k-th best score in any of the tiles."""
         ties, versioned = self._ties, self._versioned
 
-        def kth_scores(asking: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
-            last = _best_in_blocks(asking, [items], k, ties, versioned)[1].at_place(k - 1)
+        def kth_scores(asking: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+            last = _best_in_blocks(asking, blocks, k, ties, versioned)[1].at_place(k - 1)
             yield pa.table({"salt": asking["query_salt"].take(last.queries), "kth": last.scores})
 
-        reached = tiles.apply(kth_scores, "salt long, kth double").groupBy("salt").agg(F.max("kth").alias("kth"))
+        per_tile = tiles.apply(in_steps(kth_scores, self._step), "salt long, kth double")
+        reached = per_tile.groupBy("salt").agg(F.max("kth").alias("kth"))
         return queries.join(reached, "salt", "left").withColumn("floor", F.greatest("floor", "kth")).drop("kth")
 
     def _lister(self, queries: DataFrame, items: DataFrame, k: int) -> tuple[SweepKernel, StructType]:
@@ -308,7 +309,7 @@ class VectorIndex:
     def _best_per_tile(self, tiles: Tiles, k: int) -> DataFrame:
         """Each tile's ``k`` best items per query, with their ``score`` and their ``rank`` in that tile."""
         list_best, schema = self._lister(tiles.left, tiles.right, k)
-        return tiles.apply(lambda asking, items: list_best(asking, [items]), schema)
+        return tiles.apply(in_steps(list_best, self._step), schema)
 
     def _swept(self, queries: Counted, k: int) -> DataFrame:
         """The ``k`` best per query over all items, which are read where they are stored."""

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from hireloom.operators.tiles import TileKernel
 from hireloom.runtime import Counted, materialize
 
 SweepKernel = Callable[[pa.Table, Iterable[pa.Table]], Iterator[pa.Table]]
@@ -40,6 +41,16 @@ def blocks_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def in_steps(kernel: SweepKernel, step: Step) -> TileKernel:
+    """A sweep within one tile, so that the working memory of ``kernel`` follows from the step and not the tile."""
+
+    def run_tile(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
+        for band in _even_parts(left, step.left):
+            yield from kernel(band, _even_parts(right, step.right))
+
+    return run_tile
+
+
 def sweep(left: Counted, right: DataFrame, step: Step, kernel: SweepKernel, schema: StructType | str) -> DataFrame:
     """Call ``kernel`` with a band of left rows and a run of right blocks, so that every two rows meet exactly once."""
 
@@ -71,6 +82,10 @@ def sweep(left: Counted, right: DataFrame, step: Step, kernel: SweepKernel, sche
     )
 
 
+def _even_parts(rows: pa.Table, most: int) -> Iterator[pa.Table]:
+    return blocks_of(rows.to_batches(), math.ceil(len(rows) / math.ceil(len(rows) / most)))
+
+
 def _packed(rows: pa.Table) -> pa.Array:
     """A table as a single binary value."""
     sink = pa.BufferOutputStream()

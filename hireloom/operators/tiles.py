@@ -72,8 +72,9 @@ class Tiles:
         """Call ``kernel`` with both tables' rows of each tile, so that pairs never become Spark rows."""
 
         def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            left, right = _own_rows(rows, "left"), _own_rows(rows, "right")
+            # Each batch is divided as it arrives, so the tile is held only once.
+            divided = [(_own_rows(batch, "left"), _own_rows(batch, "right")) for batch in batches]
+            left, right = map(pa.Table.from_batches, zip(*divided))
             if len(left) and len(right):
                 for result in kernel(left, right):
                     yield from result.to_batches()
@@ -190,6 +191,6 @@ def _stacked(sides: dict[str, DataFrame]) -> DataFrame:
     return widened("left").union(widened("right"))
 
 
-def _own_rows(rows: pa.Table, side: str) -> pa.Table:
+def _own_rows(rows: pa.RecordBatch, side: str) -> pa.RecordBatch:
     names = {name: name.removeprefix(f"{side}_") for name in rows.column_names if name.startswith(f"{side}_")}
-    return rows.select(list(names)).rename_columns(names).filter(pc.equal(rows["side"], side)).combine_chunks()
+    return rows.select(list(names)).rename_columns(names).filter(pc.equal(rows["side"], side))

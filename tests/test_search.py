@@ -1,6 +1,8 @@
 """Tiles and the vector search, against scoring every pair."""
 
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +149,31 @@ def test_long_vectors_and_no_queries_give_no_lists(spark):
     assert rows(VectorIndex(as_table(spark, items, "id", np.arange(20)), ["id"]).top_k(nobody, 10)) == []
 
 
+@pytest.mark.parametrize(("versions", "always_prune"), [(1, False), (4, True)])
+def test_tiles_of_several_steps_give_the_exact_lists(spark, versions, always_prune):
+    queries, items, ids = cloud(2, 110), cloud(3, 1500), np.arange(1500) // versions
+    tuning = SearchTuning(always_prune=always_prune, sides=SMALL_TILES, step=Step(25, 7))
+    index = VectorIndex(as_table(spark, items, "id", ids), ["id"], versioned=versions > 1, tuning=tuning)
+    found = index.top_k(as_queries(spark, queries), 10)
+    assert_same(rows(found, "query", "rank", "id", "score"), lists_by_hand(queries, items, ids, 10))
+
+
+def test_working_memory_does_not_grow_with_the_tile(spark):
+    queries, items = (as_table(spark, cloud(0, 32_768), name, np.arange(32_768)) for name in ("query", "id"))
+    tiles = SimpleNamespace(left=queries, right=items, apply=lambda kernel, _: kernel)
+    kernel, sides = VectorIndex(items, ["id"])._best_per_tile(tiles, 10), (queries.toArrow(), items.toArrow())
+
+    def peak(count):
+        tracemalloc.start()
+        try:
+            assert sum(map(len, kernel(*(side.slice(0, count) for side in sides)))) == 10 * count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(32_768) < 1.3 * peak(16_384)
+
+
 def test_cells_out_of_reach_are_not_visited(spark):
     queries, items = cloud(4, 100, 0.05), cloud(5, 9000, 0.05)
     index = VectorIndex(as_table(spark, items, "id", np.arange(9000)), ["id"], tuning=SearchTuning(0, 0))
