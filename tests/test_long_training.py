@@ -47,3 +47,8 @@ def test_the_losses_of_long_shards_stay_finite_and_fall(resumes, tmp_path):
     history = np.array(sorted(rows(model.fit(resumes, tmp_path, LONG_SHARDS).history)))
     assert history[:, 0].tolist() == [0, 1, 2, 3, 4] and np.isfinite(history).all()
     assert (history[-1, 1:3] < BOUND).all()
+
+
+def test_every_fold_learns_on_long_shards(resumes):
+    errors = rows(model.tune(resumes, [0.001], settings=LONG_SHARDS), "mse")
+    assert len(errors) == 3 and np.max(errors) < BOUND
