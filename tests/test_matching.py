@@ -14,6 +14,7 @@ from hireloom.operators.candidates import strong
 from hireloom.operators.encoders import TokenMeanEncoder
 from hireloom.operators.matching import Matcher, Weights
 from hireloom.operators.search import SearchTuning
+from hireloom.operators.sweep import Step
 from hireloom.operators.tiles import Sides
 from hireloom.plans import embeddings, recommend
 from hireloom.queries import embeddings as embedding_queries
@@ -22,7 +23,7 @@ from hireloom.queries import matching as matching_queries
 from hireloom.schemas import RANKED_MATCH
 from hireloom.sources.output import OutputTable
 from hireloom.sources.tables import open_table
-from tests.support import assert_same, records, rows, run_sql, table
+from tests.support import assert_same, records, rows, run_sql, shuffled_columns, table
 
 AXES = [{"token": "x", "vector": [1, 0]}, {"token": "y", "vector": [0, 1]}, {"token": "k", "vector": [5, 5]}]
 
@@ -79,6 +80,26 @@ def test_the_score_is_a_weighted_sum_of_three_cosines(spark, matcher):
     assert rows(reweighted.score_histogram(resumes, postings)) == [(-14, 1)]
 
 
+def test_many_candidates_get_all_their_pairs_without_copies_of_their_vectors(spark, matcher):
+    def text(number):
+        return " ".join(["x"] * (number % 5) + ["y"] * (number % 7)) or None
+
+    def similarity(first, second):
+        vectors = unit_rows(np.array([[number % 5, number % 7] for number in (first, second)], float))
+        return vectors[0] @ vectors[1]
+
+    given = [{"career_objective": text(n), "skills": [text(2 * n)], "responsibilities_1": text(3)} for n in range(40)]
+    resumes, postings = candidates(spark, *given), described(spark, [(n, text(n)) for n in range(150)])
+    parts = [(c, p, similarity(c, p), similarity(2 * c, p), similarity(c, 3)) for c in range(40) for p in range(150)]
+    scored = [(*pair, np.dot(pair[2:], Weights())) for pair in parts]
+
+    stepwise = Matcher(matcher.encoder, tuning=SearchTuning(step=Step(15, 8)))
+    found = stepwise.pairs_scoring(resumes, postings)
+    assert_same(rows(found), [pair for pair in scored if round(pair[-1], 6) >= 0.75])
+    assert shuffled_columns(found.repartition("id")) == set(found.columns)
+    assert rows(stepwise.pairs_scoring(resumes, postings.where("id < 0"))) == []
+
+
 def test_the_title_filter_is_shared_by_all_candidates_and_keeps_versions(spark, matcher, caplog):
     hits = [
         {"id": 2, "title": "Head Chef", "location": "here"},

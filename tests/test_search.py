@@ -14,7 +14,7 @@ from hireloom.functions.arrays import to_vectors
 from hireloom.functions.cells import Bands, Layout
 from hireloom.functions.scoring import Points, best_pairs, bucket_counts
 from hireloom.operators.search import SearchTuning, VectorIndex
-from hireloom.operators.sweep import Step
+from hireloom.operators.sweep import Step, _packed
 from hireloom.operators.tiles import Sides, salted, tile_cells
 from tests.support import assert_same, rows, shuffled_columns
 
@@ -174,6 +174,13 @@ def test_working_memory_does_not_grow_with_the_tile(spark):
     assert peak(32_768) < 1.3 * peak(16_384)
 
 
+def test_a_sweep_frees_the_blocks_that_it_has_packed():
+    block, before = pa.table({"id": np.arange(100_000)}), pa.total_allocated_bytes()
+    for _ in range(20):
+        _packed(block)
+    assert pa.total_allocated_bytes() - before < block.nbytes
+
+
 def test_cells_out_of_reach_are_not_visited(spark):
     queries, items = cloud(4, 100, 0.05), cloud(5, 9000, 0.05)
     index = VectorIndex(as_table(spark, items, "id", np.arange(9000)), ["id"], tuning=SearchTuning(0, 0))
