@@ -6,13 +6,12 @@ shard is lent only the rows that it uses. Either way a task returns changes by r
 
 import io
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +25,31 @@ from hireloom.sources.folders import Folder
 # shards. Those of the features are added to the layer; further ones, numbered beyond them, go to the caller.
 ShardTask = Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch]
 _ROWS = "feature long, values array<float>"
+_PIECE_BYTES = 2 << 20
+
+
+def _in_pieces(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Rows in batches of bounded size, since whoever reads a batch holds all of it."""
+    length = len(rows) * _PIECE_BYTES // max(rows.nbytes, 1) + 1
+    return [rows.slice(start, length) for start in range(0, len(rows), length)]
 
 
 def _summed(changes: DataFrame) -> DataFrame:
-    totals = changes.groupBy("feature").agg(Summarizer.sum(array_to_vector(F.col("values"))).alias("total"))
-    return totals.select("feature", vector_to_array(F.col("total")).alias("values"))
+    """The sums by feature, in double precision. A shard names a row once, so nothing adds up before the shuffle."""
+
+    def sum_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_feature, last_sum = [], []
+        for piece in chain.from_iterable(map(_in_pieces, batches)):
+            features, starts = np.unique(np.concatenate([*last_feature, piece["feature"]]), return_index=True)
+            sums = np.add.reduceat(np.concatenate([*last_sum, to_matrix(piece["values"])]), starts)
+            # The last feature may go on in the next piece.
+            last_feature, last_sum = [features[-1:]], [sums[-1:]]
+            yield pa.record_batch({"feature": features[:-1], "values": to_vectors(sums[:-1])})
+        for features, sums in zip(last_feature, last_sum):
+            yield pa.record_batch({"feature": features, "values": to_vectors(sums)})
+
+    ordered = changes.repartition("feature").sortWithinPartitions("feature")
+    return ordered.mapInArrow(sum_runs, "feature long, values array<double>")
 
 
 class BroadcastLayer(NamedTuple):
@@ -47,7 +66,7 @@ class BroadcastLayer(NamedTuple):
             if held := list(batches):
                 shard = pa.Table.from_batches(held)
                 features = np.unique(pc.list_flatten(shard["active"]))
-                yield task(shard, features, shared.value[features])
+                yield from _in_pieces(task(shard, features, shared.value[features]))
 
         totals, shards = np.zeros((len(self.rows) + further, self.rows.shape[1])), self.examples.shards
         changes = self.examples.frame.mapInArrow(run_shard, _ROWS)
@@ -92,7 +111,7 @@ class TableLayer(NamedTuple):
         def run_shard(shard: pa.Table, lent: pa.Table) -> pa.Table:
             lent = lent.sort_by("feature")
             rows = to_matrix(lent["values"], np.float32).reshape(-1, width)
-            return pa.table(task(shard, lent["feature"].to_numpy(), rows))
+            return pa.Table.from_batches(_in_pieces(task(shard, lent["feature"].to_numpy(), rows)))
 
         own, lent = (
             side.repartition(self.examples.shards, "shard").groupBy("shard")

@@ -99,30 +99,34 @@ class _ShardPass(NamedTuple):
         flags, labels, parts = shard["active"].combine_chunks(), shard["label"].to_numpy(), shard["part"].to_numpy()
         # The shard's own networks have only its features as inputs.
         active = pa.ListArray.from_arrays(flags.offsets, np.searchsorted(features, flags.values))
-        widths, first_shape = (len(features), *self.widths[1:]), (2, len(self.trials), len(features), self.widths[1])
-        first = np.moveaxis(rows.reshape(len(features), 2, len(self.trials), widths[1]), 0, 2)
-        given = np.concatenate([first.reshape(2, len(self.trials), -1), self.rest], axis=2)
-
-        moved, squared_errors, shares = given.copy(), np.zeros((len(self.trials), 2)), np.zeros((len(self.trials), 1))
-        # Over a long shard an idle mean square decays to almost nothing, and the rounded changes can overshoot zero.
-        np.maximum(moved[1], 0, out=moved[1])
+        widths, trials = (len(features), *self.widths[1:]), len(self.trials)
+        first = rows.reshape(len(features), 2, trials, widths[1])
+
+        # The rows grow with the vocabulary, so their changes are written straight into the result.
+        further = math.ceil((2 * trials + self.rest.size) / rows.shape[1])
+        values = np.zeros((len(features) + further, rows.shape[1]), np.float32)
+        squared_errors, of_rest, _ = np.split(values[-further:].ravel(), [2 * trials, 2 * trials + self.rest.size])
+        of_first, of_rest = values[:-further].reshape(-1, *first.shape[1:]), of_rest.reshape(self.rest.shape)
         for number, (learning_rate, held_out) in enumerate(self.trials):
+            given = first[:, :, number].swapaxes(0, 1), self.rest[:, number]
+            own = np.hstack([part.reshape(2, -1) for part in given])
             if self.measure:
-                misses = network.predict(network.as_layers(given[0, number], widths), active) - labels
-                squared_errors[number] = np.bincount(parts == held_out, misses**2, minlength=2)
+                misses = network.predict(network.as_layers(own[0], widths), active) - labels
+                squared_errors[2 * number : 2 * number + 2] = np.bincount(parts == held_out, misses**2, minlength=2)
             if self.epoch is not None:
+                # On a long shard an idle mean square decays to almost nothing, and rounded changes can overshoot zero.
+                np.maximum(own[1], 0, out=own[1])
                 random = np.random.default_rng([self.settings.seed, self.epoch])
                 order = random.permutation(np.flatnonzero(parts != held_out))
                 lesson = (active.take(order), labels[order].astype(np.float32))
-                network.descend(*moved[:, number], widths, *lesson, learning_rate, self.settings.batch_rows)
-                shares[number] = len(order) / self.training_rows[number]
-
-        of_first, of_rest = np.split((moved - given) * shares, [len(features) * widths[1]], axis=2)
-        further = np.append(squared_errors, of_rest)
-        further = np.pad(further, (0, -len(further) % rows.shape[1])).reshape(-1, rows.shape[1])
-        values = np.vstack([np.moveaxis(of_first.reshape(first_shape), 2, 0).reshape(rows.shape), further])
-        numbers = np.append(features, self.widths[0] + np.arange(len(further)))
-        return pa.record_batch({"feature": numbers, "values": to_vectors(values.astype(np.float32))})
+                network.descend(*own, widths, *lesson, learning_rate, self.settings.batch_rows)
+                changes = of_first[:, :, number].swapaxes(0, 1), of_rest[:, number]
+                for change, before, moved in zip(changes, given, np.hsplit(own, [len(features) * widths[1]])):
+                    np.subtract(moved.reshape(before.shape), before, out=change)
+                    change *= len(order) / self.training_rows[number]
+
+        numbers = np.append(features, self.widths[0] + np.arange(further))
+        return pa.record_batch({"feature": numbers, "values": to_vectors(values)})
 
 
 def cross_validate(examples: Examples, learning_rates: Sequence[float], settings: TrainingSettings) -> DataFrame:
