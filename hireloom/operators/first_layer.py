@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.arrays import to_matrix, to_vectors
 from hireloom.operators.examples import Examples
 from hireloom.operators.joins import join_back
-from hireloom.runtime import is_small, materialize
+from hireloom.runtime import is_small, materialize, materialize_counted
 from hireloom.sources.folders import Folder
 
 # Takes a shard, its ascending features and their rows, and returns rows (feature, values) to be summed over all
@@ -117,8 +117,10 @@ class TableLayer(NamedTuple):
             side.repartition(self.examples.shards, "shard").groupBy("shard")
             for side in (self.examples.frame, join_back(self.uses, self.rows, ["feature"]))
         )
-        totals = materialize(_summed(own.cogroup(lent).applyInArrow(run_shard, _ROWS)))
+        totals, sent = materialize_counted(_summed(own.cogroup(lent).applyInArrow(run_shard, _ROWS)))
         rest = totals.where(F.col("feature").between(inputs, inputs + further - 1)).toArrow().sort_by("feature")
+        if sent == further:
+            return self, to_matrix(rest["values"])
         moved = self.rows.join(totals.withColumnRenamed("values", "change"), "feature", "left").selectExpr(
             "feature", "coalesce(zip_with(values, change, (value, step) -> float(value + step)), values) AS values"
         )

@@ -94,7 +94,7 @@ class _ShardPass(NamedTuple):
     measure: bool
 
     def run(self, shard: pa.Table, features: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-        """The shard's share of the change of its ``rows``, then its squared errors and the change of the rest."""
+        """The shard's share of any change of its ``rows``, then its squared errors and the change of the rest."""
         shard = shard.sort_by("candidate_id")
         flags, labels, parts = shard["active"].combine_chunks(), shard["label"].to_numpy(), shard["part"].to_numpy()
         # The shard's own networks have only its features as inputs.
@@ -104,7 +104,8 @@ class _ShardPass(NamedTuple):
 
         # The rows grow with the vocabulary, so their changes are written straight into the result.
         further = math.ceil((2 * trials + self.rest.size) / rows.shape[1])
-        values = np.zeros((len(features) + further, rows.shape[1]), np.float32)
+        numbers = np.append(features[:0] if self.epoch is None else features, self.widths[0] + np.arange(further))
+        values = np.zeros((len(numbers), rows.shape[1]), np.float32)
         squared_errors, of_rest, _ = np.split(values[-further:].ravel(), [2 * trials, 2 * trials + self.rest.size])
         of_first, of_rest = values[:-further].reshape(-1, *first.shape[1:]), of_rest.reshape(self.rest.shape)
         for number, (learning_rate, held_out) in enumerate(self.trials):
@@ -124,8 +125,6 @@ class _ShardPass(NamedTuple):
                 for change, before, moved in zip(changes, given, np.hsplit(own, [len(features) * widths[1]])):
                     np.subtract(moved.reshape(before.shape), before, out=change)
                     change *= len(order) / self.training_rows[number]
-
-        numbers = np.append(features, self.widths[0] + np.arange(further))
         return pa.record_batch({"feature": numbers, "values": to_vectors(values)})
 
 

@@ -5,14 +5,23 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from hireloom.functions.arrays import to_vectors
-from hireloom.operators.examples import Examples, TrainingSettings
+from hireloom.operators.examples import Examples, TrainingSettings, split_examples
+from hireloom.operators.features import build_vocabulary
 from hireloom.operators.first_layer import _summed
 from hireloom.operators.training import Trainer, Trial
-from tests.support import assert_same, rows
+from tests.support import assert_same, rows, table
 
 FEATURES = 40_000
+BRIEF = TrainingSettings(hidden=(8, 4), epochs=1, shards=2)
+
+
+@pytest.fixture(scope="module")
+def resumes(spark):
+    given = [{"candidate_id": n, "skills": [f"s{n % 50}"], "matched_score": n % 5 / 5} for n in range(200)]
+    return table(spark, "resumes", given)
 
 
 def wide_shard_pass(action):
@@ -46,3 +55,15 @@ def test_changes_are_summed_across_batches_in_double_precision(spark, settings):
     given = [(feature, [1.0, step]) for feature in range(9) for step in [2.0**30] + [1.0] * feature]
     totals = _summed(spark.createDataFrame(given, "feature long, values array<float>"))
     assert_same(rows(totals), [(feature, [feature + 1, 2**30 + feature]) for feature in range(9)])
+
+
+def test_measuring_the_errors_sends_no_rows_of_the_first_layer():
+    assert wide_shard_pass(Trainer.errors).sent["feature"].to_numpy().min() == FEATURES
+
+
+def test_measuring_the_errors_stores_no_second_first_layer(resumes, nothing_is_small):
+    trainer = Trainer(split_examples(resumes, build_vocabulary(resumes), BRIEF), [Trial(0.001, held_out=1)], BRIEF)
+    state = trainer.start()
+    measured, errors = trainer._pass(state, None, measure=True)
+    assert measured.first is state.first
+    assert np.array_equal(errors, trainer.measured_epoch(state, 0)[1])
