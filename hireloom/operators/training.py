@@ -6,7 +6,7 @@ Decentralized Data", 2017). A shard moves, and sends back, only the first-layer
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ from hireloom.functions import network
 from hireloom.functions.arrays import to_vectors
 from hireloom.operators.examples import Examples, TrainingSettings
 from hireloom.operators.first_layer import FirstLayer, first_layer
+from hireloom.runtime import is_small
 
 
 class Trial(NamedTuple):
@@ -128,20 +129,31 @@ class _ShardPass(NamedTuple):
         return pa.record_batch({"feature": numbers, "values": to_vectors(values)})
 
 
+def _held_out_errors(examples: Examples, trials: Sequence[Trial], settings: TrainingSettings) -> Iterator[float]:
+    """Each trial's final error on its held-out rows.
+
+    A task holds the first layers of all networks in its pass, so only as many share one as fit the broadcast bounds.
+    """
+    octets = 2 * examples.inputs * (*settings.hidden, 1)[0] * np.float32().itemsize
+    together = max((count for count in range(1, len(trials) + 1) if is_small(count, count * octets)), default=1)
+    for start in range(0, len(trials), together):
+        trainer = Trainer(examples, trials[start : start + together], settings)
+        state = trainer.start()
+        for number in range(settings.epochs):
+            state = trainer.epoch(state, number)
+        yield from trainer.errors(state)[:, 1]
+
+
 def cross_validate(examples: Examples, learning_rates: Sequence[float], settings: TrainingSettings) -> DataFrame:
     """The error of each learning rate on each held-out part; ``chosen`` marks the rate with the lowest mean."""
     rates, folds = sorted(learning_rates), range(len(examples.part_rows))
     trials = [Trial(rate, fold) for rate in rates for fold in folds]
-    trainer = Trainer(examples, trials, settings)
-    state = trainer.start()
-    for number in range(settings.epochs):
-        state = trainer.epoch(state, number)
-    errors = trainer.errors(state)[:, 1]
+    errors = np.fromiter(_held_out_errors(examples, trials, settings), float)
     best = rates[np.nanmean(errors.reshape(len(rates), -1), axis=1).argmin()]
     results = {
         "learning_rate": [np.format_float_positional(trial.learning_rate) for trial in trials],
         "fold": pa.array([trial.held_out for trial in trials], pa.int32()),
-        "fold_rows": trainer.rows[:, 1],
+        "fold_rows": examples.part_rows[[trial.held_out for trial in trials]],
         "mse": pa.array(errors, from_pandas=True),
         "chosen": [trial.learning_rate == best for trial in trials],
     }

@@ -124,7 +124,7 @@ def tune(
     folds: int = 3,
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
-    """Compare learning rates by cross-validation. All their networks are fitted in the same passes."""
+    """Compare learning rates by cross-validation. Their networks share passes as far as their size allows."""
     part = fold_number(folds, settings.seed)
     examples = shard_examples(resumes, build_vocabulary(resumes), part, folds, settings)
     return cross_validate(examples, learning_rates, settings)

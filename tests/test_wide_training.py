@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hireloom import runtime
 from hireloom.functions.arrays import to_vectors
 from hireloom.operators.examples import Examples, TrainingSettings, split_examples
 from hireloom.operators.features import build_vocabulary
-from hireloom.operators.first_layer import _summed
+from hireloom.operators.first_layer import BroadcastLayer, _summed
 from hireloom.operators.training import Trainer, Trial
+from hireloom.plans import model
 from tests.support import assert_same, rows, table
 
 FEATURES = 40_000
@@ -67,3 +69,19 @@ def test_measuring_the_errors_stores_no_second_first_layer(resumes, nothing_is_s
     measured, errors = trainer._pass(state, None, measure=True)
     assert measured.first is state.first
     assert np.array_equal(errors, trainer.measured_epoch(state, 0)[1])
+
+
+def test_networks_too_large_to_share_a_pass_are_tuned_in_groups_to_the_same_errors(resumes, monkeypatch):
+    expected = rows(model.tune(resumes, settings=BRIEF))
+    layers, run_epoch = [], Trainer.epoch
+
+    def note_layer(trainer, state, number):
+        layers.append(state.first)
+        return run_epoch(trainer, state, number)
+
+    one_layer = 50 * 8 * 2 * 4
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 4 * one_layer)
+    monkeypatch.setattr(Trainer, "epoch", note_layer)
+    assert_same(rows(model.tune(resumes, settings=BRIEF)), expected)
+    assert all(isinstance(layer, BroadcastLayer) for layer in layers)
+    assert [layer.rows.nbytes / one_layer for layer in layers] == [4, 4, 1]
